@@ -1,0 +1,199 @@
+"""Statistics of the questionnaires: their items, subscales and sheets, and how they relate to play."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from ticscope.model import Model
+from ticscope.operators.histograms import histogram, lower_median, upper_median
+from ticscope.operators.relational import first_per_group
+from ticscope.plans import links
+from ticscope.plans.reports import Reports
+from ticscope.schema import EXPERIENCE_LEVELS, GENRES, MAIN_QUESTIONNAIRE
+from ticscope.sources.tables import open_model
+
+REVERSED_MARK = "(R)"
+MOVEMENT_MEASURES = ["distancia_total", "tics_totales", "velocidad_media"]
+MIN_CORRELATION_PAIRS = 3
+MIN_STRAIGHT_LINE_ITEMS = 5
+
+
+def keyed_responses(responses: DataFrame, items: DataFrame) -> DataFrame:
+    """One on-scale response per sheet and item, the least id of several, with its item's columns.
+
+    ``keyed`` is the score mirrored on its scale if the item is worded in reverse, so that high
+    always means more of the subscale. Items without both bounds have no such score.
+    """
+    on_scale = responses.join(items, "item_id").where("score BETWEEN scale_min AND scale_max")
+    score = F.col("score").cast("long")
+    keyed = F.when(F.col("item_text").endswith(REVERSED_MARK), F.col("scale_min") - score + F.col("scale_max")).otherwise(score)
+    scored = on_scale.select("response_item_id", "answer_id", "item_id", "instrument_id", "subscale", "score", keyed.alias("keyed"))
+    return first_per_group(scored, ["answer_id", "item_id"], ["response_item_id"])
+
+
+def ux_item_distribution(model: Model) -> DataFrame:
+    """Per item, answered or not: its responses, the blank and off-scale ones, and statistics of the rest as ticked."""
+    score = F.col("score")
+    responses = model.ux_responses.join(model.ux_items, "item_id").withColumn(
+        "off", F.expr("(score < scale_min OR score > scale_max) IS TRUE")
+    )
+    usable = F.when(~F.col("off"), score)
+    moments = responses.groupBy("item_id").agg(
+        F.count("*").alias("responses"),
+        F.count_if(score.isNull()).alias("null_scores"),
+        F.count_if("off").alias("off_scale"),
+        F.avg(usable).alias("mean_score"),
+        F.stddev_samp(usable).alias("sd_score"),
+    )
+    middles = (
+        histogram(responses.where(usable.isNotNull()), ["item_id"], "score")
+        .groupBy("item_id")
+        .agg(
+            (lower_median("score") / 2 + upper_median("score") / 2).alias("median_score"),
+            F.min_by(score, F.struct(-F.col("frequency"), score)).alias("mode_score"),
+        )
+    )
+    items = model.ux_items.select("item_id")
+    return items.join(moments, "item_id", "left").join(middles, "item_id", "left").fillna(0, ["responses", "null_scores", "off_scale"])
+
+
+def ux_keyed_scores(model: Model) -> DataFrame:
+    """Per sheet and subscale: the mean keyed score of the items that belong to the sheet's questionnaire."""
+    return (
+        keyed_responses(model.ux_responses, model.ux_items)
+        .join(model.ux_answers, ["answer_id", "instrument_id"])
+        .groupBy("answer_id", "subscale", "user_id")
+        .agg(F.count("*").alias("items"), F.avg("keyed").alias("keyed_mean"))
+    )
+
+
+def complete_subscales(model: Model) -> tuple[DataFrame, DataFrame]:
+    """The subscales with several ``items``, and the keyed responses of the sheets that answer all of one.
+
+    Each response comes with its sheet's ``total`` on that subscale.
+    """
+    subscale = ["instrument_id", "subscale"]
+    subscales = model.ux_items.where("subscale IS NOT NULL").groupBy(*subscale).agg(F.count("*").alias("items")).where("items > 1")
+    sheet = Window.partitionBy("answer_id", *subscale)
+    responses = (
+        keyed_responses(model.ux_responses, model.ux_items)
+        .join(subscales, subscale)
+        .withColumns({"answered": F.count("*").over(sheet), "total": F.sum("keyed").over(sheet)})
+    )
+    return subscales, responses.where("answered = items")
+
+
+def ux_subscale_reliability(model: Model) -> DataFrame:
+    """Cronbach's alpha of each subscale over its complete sheets; null if their totals don't vary."""
+    subscales, responses = complete_subscales(model)
+    per_item = responses.groupBy("instrument_id", "subscale", "item_id").agg(
+        F.count("*").alias("sheets"), F.var_samp("keyed").alias("item_variance"), F.var_samp("total").alias("total_variance")
+    )
+    agreement = per_item.groupBy("instrument_id", "subscale").agg(
+        F.max("sheets").alias("sheets"), F.try_divide(F.sum("item_variance"), F.max("total_variance")).alias("unshared")
+    )
+    return subscales.join(agreement, ["instrument_id", "subscale"], "left").selectExpr(
+        "instrument_id", "subscale", "items", "zeroifnull(sheets) AS sheets", "items / (items - 1) * (1 - unshared) AS alpha"
+    )
+
+
+def ux_movement_correlation(model: Model) -> DataFrame:
+    """Per subscale and movement measure: Pearson's r across players, and the slope of the score on the measure."""
+    reports = Reports(model)
+    players = reports.player_movement().join(reports.player_ux_summary().where("puntaje_medio IS NOT NULL"), "player_id")
+    amount, score = F.col("amount"), F.when(F.col("amount").isNotNull(), F.col("puntaje_medio"))
+    defined = (F.count(amount) >= MIN_CORRELATION_PAIRS) & (F.min(amount) < F.max(amount)) & (F.min(score) < F.max(score))
+    covariance = F.when(defined, F.covar_pop(amount, score))
+    return (
+        players.unpivot(["subscale", "puntaje_medio"], MOVEMENT_MEASURES, "measure", "amount")
+        .groupBy("subscale", "measure")
+        .agg(
+            F.count(amount).alias("pairs"),
+            F.try_divide(covariance, F.stddev_pop(amount) * F.stddev_pop(score)).alias("pearson"),
+            F.try_divide(covariance, F.var_pop(amount)).alias("slope"),
+        )
+    )
+
+
+def ux_by_demographics(model: Model, questionnaire: str = MAIN_QUESTIONNAIRE) -> DataFrame:
+    """Consenting volunteers' mean scores per subscale, gender and experience, with subtotals under ``all``.
+
+    Each volunteer weighs the same, however many sheets they filled in.
+    """
+
+    def category(column: str, allowed: Sequence[str]) -> Column:
+        return F.when(F.col(column).isin(*allowed), F.col(column)).otherwise("unknown")
+
+    respondents = (
+        links.subscale_totals(model, questionnaire)
+        .where("scored > 0")
+        .join(links.consenting_volunteers(model), "user_id")
+        .withColumns({"genre": category("user_genre", GENRES), "experience": category("user_level_of_exp", EXPERIENCE_LEVELS)})
+    )
+    breakdowns = [["subscale", "genre", "experience"], ["subscale", "genre"], ["subscale", "experience"], ["subscale"]]
+    return (
+        respondents.groupingSets(breakdowns, *breakdowns[0])
+        .agg(F.count("*").alias("respondents"), F.avg(F.col("score_sum") / F.col("scored")).alias("mean_score"))
+        .fillna("all", ["genre", "experience"])
+    )
+
+
+def survey_completion(model: Model) -> DataFrame:
+    """Per sheet: how many of its questionnaire's items have a score, contradict themselves, or all read the same."""
+    own_items = ["answer_id", "instrument_id"]
+    per_item = (
+        model.ux_responses.where("score IS NOT NULL")
+        .groupBy("answer_id", "item_id")
+        .agg(F.min("score").alias("lowest"), F.max("score").alias("highest"))
+    )
+    filled = (
+        per_item.join(model.ux_items, "item_id")
+        .groupBy(*own_items)
+        .agg(
+            F.count("*").alias("items_answered"),
+            F.count_if(F.col("lowest") < F.col("highest")).alias("conflicts"),
+            ((F.count("*") >= MIN_STRAIGHT_LINE_ITEMS) & (F.min("lowest") == F.max("highest"))).alias("straight_line"),
+        )
+    )
+    expected = model.ux_items.groupBy("instrument_id").agg(F.count("*").alias("items_expected"))
+    answered = F.col("items_answered")
+    status = F.when(answered == 0, "blank").when(answered == F.col("items_expected"), "complete").otherwise("partial")
+    return (
+        model.ux_answers.join(filled, own_items, "left")
+        .join(expected, "instrument_id", "left")
+        .fillna({"items_expected": 0, "items_answered": 0, "conflicts": 0, "straight_line": False})
+        .select("answer_id", "items_expected", "items_answered", status.alias("status"), "conflicts", "straight_line")
+    )
+
+
+def run_ux_item_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """The score distribution of every questionnaire item."""
+    return ux_item_distribution(open_model(spark, folder))
+
+
+def run_ux_keyed_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sheet's subscale scores, with reverse-worded items mirrored."""
+    return ux_keyed_scores(open_model(spark, folder))
+
+
+def run_ux_subscale_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the items of each subscale agree with one another."""
+    return ux_subscale_reliability(open_model(spark, folder))
+
+
+def run_ux_movement_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """How distance, play time and speed go together with each subscale."""
+    return ux_movement_correlation(open_model(spark, folder))
+
+
+def run_ux_by_demographics(spark: SparkSession, folder: str, questionnaire: str = MAIN_QUESTIONNAIRE) -> DataFrame:
+    """Questionnaire results by gender and experience, with subtotals."""
+    return ux_by_demographics(open_model(spark, folder), questionnaire)
+
+
+def run_survey_completion(spark: SparkSession, folder: str) -> DataFrame:
+    """Which answer sheets are blank, half filled or ticked straight down."""
+    return survey_completion(open_model(spark, folder))
