@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticscope.errors import LoadRefusedError
 from ticscope.loading.normalise import build_telemetry, normalise, visited_sectors
 from ticscope.loading.staging import QUARANTINE, loadable, unloadable
 from ticscope.operators.constraints import utc_now
@@ -33,10 +34,6 @@ SUMMARY_COUNTS = {
 }
 
 
-class LoadRefusedError(ValueError):
-    """Staging holds rows that the model cannot take."""
-
-
 def require_loadable(staging: DataFrame) -> None:
     """Raise, naming the commonest reasons, unless every staging row is loadable."""
     commonest = unloadable(staging).groupBy("reasons").count().orderBy(F.desc("count"), "reasons").take(REASONS_SHOWN)

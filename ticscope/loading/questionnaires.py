@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticscope.errors import UnknownQuestionnaireError
 from ticscope.functions.keys import stable_id
 from ticscope.model import Model, instruments_of
 from ticscope.operators.constraints import apply_defaults, satisfies, utc_now
@@ -20,10 +21,6 @@ SHEET_KEY = ["user_id", "instrument_id"]
 REGISTERED = "registered"
 
 
-class UnknownQuestionnaireError(LookupError):
-    """No registered questionnaire has the name that was asked for."""
-
-
 def sheet_id() -> Column:
     return stable_id("sheet", *SHEET_KEY)
 

@@ -76,6 +76,19 @@ def local_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"node": nodes, "root": nodes[root]})
 
 
+def expected_scores(scores: np.ndarray, models: np.ndarray, gaussians: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Each entry's conditional mean given the other known entries of its row, under the row's Gaussian model."""
+    expected = np.empty_like(scores)
+    kinds, kind_of_row = np.unique(np.column_stack([models, ~np.isnan(scores)]), axis=0, return_inverse=True)
+    for number, (model, *pattern) in enumerate(kinds):
+        (means, covariance), known, rows = gaussians[model], np.flatnonzero(pattern), kind_of_row.ravel() == number
+        precision = np.linalg.inv(covariance[np.ix_(known, known)])
+        weights = precision @ covariance[known]
+        weights[:, known] = np.eye(len(known)) - precision / precision.diagonal()
+        expected[rows] = means + (scores[np.ix_(rows, known)] - means[known]) @ weights
+    return expected
+
+
 def _number_cells(rows: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
     """The distinct cells among one tile's edges, and each edge's origin and destination as an index into them."""
     ends = np.concatenate([rows[["from_x", "from_y"]].to_numpy(), rows[["cell_x", "cell_y"]].to_numpy()])

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticscope.errors import DeleteBlockedError
 from ticscope.model import Model
 from ticscope.operators.relational import union_all
 from ticscope.quality.dependants import Dependant, cascading, dependants, flattened, restraining, with_dependant_counts
@@ -22,10 +23,6 @@ ENTITIES = {"map": MAPS, "player": PLAYERS, "volunteer": VOLUNTEERS, "item": ITE
 BLOCKED_IDS_SHOWN = 5
 
 
-class DeleteBlockedError(ValueError):
-    """Other rows still depend on a row that was to be deleted."""
-
-
 def _blocking_tables(table: Table) -> list[str]:
     return [child.table.name for child in flattened(restraining(dependants(table))) if not child.link.cascade]
 

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticscope.errors import IntegrityError
 from ticscope.model import Model, empty_table
 from ticscope.operators.constraints import orphans, repeated_keys, rule_violations
 from ticscope.operators.relational import join_summary, union_all
@@ -19,10 +20,6 @@ from ticscope.sources.tables import open_model
 VIOLATIONS = Table("violations", dict.fromkeys(("table_name", "row_id", "kind", "column_name", "value"), TEXT))
 
 
-class IntegrityError(ValueError):
-    """Tables that were about to be published break a key."""
-
-
 def _combined(model: Model, findings: Iterable[tuple[Table, DataFrame]]) -> DataFrame:
     labelled = [found.select(F.lit(table.name).alias("table_name"), "*") for table, found in findings]
     return union_all(labelled) if labelled else empty_table(model.spark, VIOLATIONS.schema)

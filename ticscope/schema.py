@@ -15,6 +15,7 @@ from ticscope.rules import ForeignKey, Rule, Table, check, consented, max_length
 TICS_PER_SECOND = 35
 CELL_SIZE = 250
 MAIN_QUESTIONNAIRE = "NEEDS9"
+MAIN_SCALE = (1, 5)
 MAX_LABEL_LENGTH = 64
 
 # The values allowed in the three enumerated columns.

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticscope.errors import MissingInputError
 from ticscope.model import Model
 from ticscope.rules import Table
 from ticscope.schema import INPUT_TABLES, MODEL_TABLES
@@ -22,7 +23,7 @@ def open_folder(spark: SparkSession, folder: str) -> Snapshot:
         return Warehouse(spark, folder).snapshot()
     found = [table for name, table in {**INPUT_TABLES, **MODEL_TABLES}.items() if place.has(f"{name}.parquet")]
     if not found:
-        raise FileNotFoundError(f"No tables in {place.uri}")
+        raise MissingInputError(f"No tables in {place.uri}")
     return Snapshot(
         spark,
         place.uri,
@@ -40,7 +41,7 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """One table that ``folder`` must hold."""
     tables = open_folder(spark, folder)
     if table.name not in tables:
-        raise FileNotFoundError(f"No table {table.name} in {tables.root}")
+        raise MissingInputError(f"No table {table.name} in {tables.root}")
     return tables.read(table.name)
 
 

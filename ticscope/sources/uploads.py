@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from ticscope.errors import MalformedUploadError
 from ticscope.schema import DOUBLE, INT, SCORE_FEED, STAGING, TEXT
 from ticscope.session import materialize
 
@@ -28,10 +29,6 @@ _FIELD_OF_TYPE = {TEXT: _ANY_FIELD, INT: f'{_INTEGER}|"{_INTEGER}"|', DOUBLE: f'
 _DATA_LINE = r"\A" + ",".join(f"(?:{_FIELD_OF_TYPE[kind]})" for kind in STAGING.columns.values()) + r"\z"
 
 
-class MalformedUploadError(ValueError):
-    """A file has a line that is not a row of the staging table."""
-
-
 def read_upload_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the files at ``path``: ``file_name``, ``line_no`` from 1, and ``line_text``.
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ticscope.errors import ConcurrentChangeError
 from ticscope.model import Model, empty_table
 from ticscope.rules import Table
 from ticscope.schema import MODEL_TABLES
@@ -29,10 +30,6 @@ from ticscope.sources.files import Folder
 VERSIONS = "versions"
 
 
-class ConcurrentChangeError(RuntimeError):
-    """Another job published first; the change was dropped and can be run again."""
-
-
 @dataclass
 class Snapshot:
     """One version of the tables. ``progress`` holds the last batch taken from each feed."""
@@ -42,6 +39,7 @@ class Snapshot:
     version: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
+    artifacts: dict[str, str] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
 
     def __contains__(self, name: str) -> bool:
@@ -63,7 +61,7 @@ class Snapshot:
         return Model(self.spark, {name: partial(frozen.read, name) for name in MODEL_TABLES if name in self})
 
     def manifest(self) -> str:
-        return json.dumps({"folders": self.folders, "schemas": self.schemas, "progress": self.progress})
+        return json.dumps({part: getattr(self, part) for part in ("folders", "schemas", "artifacts", "progress")})
 
 
 class Change(Snapshot):
@@ -76,6 +74,15 @@ class Change(Snapshot):
         for name, rows in tables.items():
             self._extend(name, rows.schema, [targets[name]])
 
+    def last_appended(self, name: str) -> DataFrame:
+        """Just the rows of a table's latest ``append``, read back from their files."""
+        return self.spark.read.schema(StructType.fromJson(self.schemas[name])).parquet(self.folders[name][-1])
+
+    def new_artifact(self, name: str) -> str:
+        """A fresh path for something that is not a table, such as a fitted model, to publish with the tables."""
+        self.artifacts[name] = self._new_folder(name)
+        return self.artifacts[name]
+
     def replace(self, **tables: DataFrame) -> None:
         """Swap the contents of tables. The new rows may be computed from the old ones."""
         self.clear(*tables)
@@ -154,7 +161,9 @@ class Warehouse:
 
         They hold replaced rows and the output of failed jobs. Ask while no writer is running.
         """
-        used = {path.partition("/set_aside=")[0] for paths in self.snapshot().folders.values() for path in paths}
+        latest = self.snapshot()
+        used = {path.partition("/set_aside=")[0] for paths in latest.folders.values() for path in paths}
+        used.update(latest.artifacts.values())
         data = Folder(self.spark, f"{self.root}/data")
         tables = [Folder(self.spark, f"{data.uri}/{name}") for name in data.names()]
         return sorted({f"{table.uri}/{name}" for table in tables for name in table.names()} - used)
