@@ -21,7 +21,7 @@ NAN, INFINITY = float("nan"), float("inf")
 # A Sunday on which many clocks skip the hour from two to three.
 START = datetime(2025, 3, 9, 1, 30)
 
-NAMES = ["", "ana", "Ana", "ana ", "é", "é", 'a,"b"', "\U0001f3ae", "￮", "x" * 1200, "twin", "twin"]
+NAMES = ["", "ana", "Ana", "ana ", "\u00e9", "e\u0301", 'a,"b"', "\U0001f3ae", "\uffee", "x" * 1200, "twin", "twin"]
 LOBBY_SIZE = MEMBERS_PER_BLOCK + 6
 PEOPLE = len(NAMES) + LOBBY_SIZE
 
@@ -71,7 +71,9 @@ def _volunteers(chance: random.Random) -> list[tuple]:
 
 def _players(volunteers: list[tuple]) -> list[tuple]:
     profiles = [(f"p{number}", user[0], user[1]) for number, user in enumerate(volunteers[:PEOPLE])]
-    return [*profiles, ("", "u1", "second profile"), ("p-stray", "u-unknown", "stray"), ("p-gone", "u-gone", "withdrawn")]
+    return [
+        *profiles, ("", "u1", "second profile"), ("p-stray", "u-unknown", "stray"), ("p-gone", "u-gone", "withdrawn")
+    ]
 
 
 def _maps() -> list[tuple]:
@@ -98,8 +100,13 @@ def _games(chance: random.Random) -> list[tuple]:
 def _participants(chance: random.Random) -> list[tuple]:
     regulars = [*(f"p{number}" for number in range(len(NAMES) + 3)), "", "p-stray", "p-unknown"]
     seats = [("lobby", f"p{number}") for number in range(len(NAMES), PEOPLE)]
-    seats += [(f"g{game}", chance.choice(regulars)) for game in range(32) for _ in range(chance.choice([1, 1, 1, 2, 4]))]
-    return [(f"s{number}", game, player, _moment(chance), _moment(chance)) for number, (game, player) in enumerate(seats)]
+    seats += [
+        (f"g{game}", chance.choice(regulars)) for game in range(32) for _ in range(chance.choice([1, 1, 1, 2, 4]))
+    ]
+    seats += [("g1", "p3"), ("g2", "p4"), ("g3", "p5")]
+    return [
+        (f"s{number}", game, player, _moment(chance), _moment(chance)) for number, (game, player) in enumerate(seats)
+    ]
 
 
 def _telemetry(chance: random.Random, participants: list[str]) -> list[dict]:
@@ -109,7 +116,9 @@ def _telemetry(chance: random.Random, participants: list[str]) -> list[dict]:
         for _ in range(3 if number < LOBBY_SIZE else chance.choice([1, 2, 40, 40, 70])):
             points.append((participant, tic, x, y))
             tic += chance.choice([0, 1, 35, 35, 35, 35, 35, 35, 70, 71] * 3 + [350, 351, 3 * SLICE_WIDTH])
-            east, north = chance.choice([(0, 0)] * 6 + [(250, 0), (250, 0), (0, 250), (-250, 0), (-0.5, 0), (18, 24), (0, -1050)])
+            east, north = chance.choice(
+                [(0, 0)] * 6 + [(250, 0), (250, 0), (0, 250), (-250, 0), (-0.5, 0), (18, 24), (0, -1050)]
+            )
             x, y = x + east, y + north
     points += [
         (participants[-2], INT_MIN, INT_MIN * 250.0, INT_MAX * 250.0),
@@ -120,7 +129,8 @@ def _telemetry(chance: random.Random, participants: list[str]) -> list[dict]:
     ]
     points += [(participants[-3], tic, 9.0, 9.0) for tic in range(20 * SLICE_WIDTH - 100, 22 * SLICE_WIDTH + 100, 70)]
     chance.shuffle(points)
-    delays = [timedelta(minutes=minutes) for minutes in (0, 0, 30, 60, 100, 1350)] + [timedelta(minutes=130, microseconds=1)]
+    delays = [timedelta(minutes=minutes) for minutes in (0, 0, 30, 60, 100, 1350)]
+    delays.append(timedelta(minutes=130, microseconds=1))
     return [
         {
             "tel_id": f"t{number}",
@@ -162,8 +172,13 @@ def _items() -> list[tuple]:
 
 def _answers(chance: random.Random) -> list[tuple]:
     sheets = [(f"u{number}", "needs") for number in range(2, 50)] + [("u-gone", "needs"), ("u-unknown", "needs")]
-    sheets += [(f"u{chance.randrange(14)}", chance.choice(["needs", "wide", "open", "twin-b", "unknown"])) for _ in range(25)]
-    return [(f"a{number}", *sheet, chance.choice([_moment(chance), datetime(2025, 4, 1)])) for number, sheet in enumerate(sheets)]
+    sheets += [
+        (f"u{chance.randrange(14)}", chance.choice(["needs", "wide", "open", "twin-b", "unknown"])) for _ in range(25)
+    ]
+    return [
+        (f"a{number}", *sheet, chance.choice([_moment(chance), datetime(2025, 4, 1)]))
+        for number, sheet in enumerate(sheets)
+    ]
 
 
 def _responses(chance: random.Random, answers: list[tuple], items: list[tuple]) -> list[tuple]:
@@ -171,25 +186,40 @@ def _responses(chance: random.Random, answers: list[tuple], items: list[tuple])
     for answer_id, _, instrument, _ in [*answers[:-1], ("a-unknown", None, "needs", None)]:
         scores = chance.choice([[1, 2, 3, 4, 5]] * 4 + [[3], [None], [-4, -1, 0, 2, 99, None]])
         own = [item[0] for item in items if item[1] == instrument and chance.random() < 0.95]
-        ticks += [(answer_id, item, chance.choice(scores)) for item in [*own, *chance.choices(["needs-0", "open-0", "lost"])]]
+        ticks += [
+            (answer_id, item, chance.choice(scores)) for item in [*own, *chance.choices(["needs-0", "open-0", "lost"])]
+        ]
     return [(f"r{number}", *tick) for number, tick in enumerate(ticks)]
 
 
 def _staging(chance: random.Random) -> list[dict]:
     faults = [(column, None) for column in STAGING.columns] + [
         *(("episode", 0), ("tic", 0), ("tic", INT_MAX), ("pos_x", NAN), ("pos_y", -INFINITY), ("pos_z", NAN)),
-        *(("pos_x", 2**31 * 250.0), ("pos_x", 2**31 * 250.0 - 1), ("pos_y", INT_MIN * 250.0), ("pos_y", INT_MIN * 250.0 - 1)),
+        *(
+            ("pos_x", 2**31 * 250.0),
+            ("pos_x", 2**31 * 250.0 - 1),
+            ("pos_y", INT_MIN * 250.0),
+            ("pos_y", INT_MIN * 250.0 - 1),
+        ),
         *(("angulo", 360.0), ("angulo", NAN), ("salud", 201), ("armadura", -1), ("municion", 1000), ("fov", NAN)),
     ]
 
     def row() -> dict:
         where = chance.choice([(3, "E3M2"), (4, "E3M2"), (3, "e3m2"), (9, "")])
         who = chance.choice([*NAMES, "absent", "stray", "newcomer"])
-        values = (who, *where, chance.choice(["", "c1,r1", "c2"]), chance.randrange(1, 4), 1.0, 2.0, chance.choice([0.0, 8.0]))
+        values = (
+            who, *where, chance.choice(["", "c1,r1", "c2"]), chance.randrange(1, 4), 1.0, 2.0, chance.choice([0.0, 8.0])
+        )
         return dict(zip(STAGING.columns, (*values, 0.0, 0.0, 0.0, 0.0, 90.0, 200, 0, 999)))
 
     sound = [row() for _ in range(120)]
-    return [*sound, *sound[:9], *sound[:3], *({**row(), name: value} for name, value in faults), dict.fromkeys(STAGING.columns)]
+    return [
+        *sound,
+        *sound[:9],
+        *sound[:3],
+        *({**row(), name: value} for name, value in faults),
+        dict.fromkeys(STAGING.columns),
+    ]
 
 
 def _uploads() -> list[tuple]:
@@ -215,7 +245,9 @@ def _uploads() -> list[tuple]:
     files = {"sound": accepted, "more": [line(tic="1", pos_x="4.5", pos_y="6")], "header only": []}
     files.update({f"bad {number}": [line(), bad, line()] for number, bad in enumerate([*invalid, *malformed])})
     files["both"] = [line(), invalid[0], malformed[0], malformed[1]]
-    return [(name, number, text) for name, lines in files.items() for number, text in enumerate(['any "header', *lines], 1)][::-1]
+    return [
+        (name, number, text) for name, lines in files.items() for number, text in enumerate(['any "header', *lines], 1)
+    ][::-1]
 
 
 def _feed(chance: random.Random) -> list[tuple]:

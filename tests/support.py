@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -49,9 +51,12 @@ def stated(folder: str, name: str) -> list[dict]:
     return sql(folder, statement(name)).to_pylist()
 
 
+def collected(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in collected(result).columns)))
 
 
 def records(result: DataFrame) -> list[dict]:
@@ -81,18 +86,46 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple], ordered
     assert len(found) == len(wanted), f"{len(found)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, folder: str, query: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str, query: str) -> None:
     """The same column names, types and rows as the query gives."""
-    found, wanted = result.toArrow(), sql(folder, query)
+    found, wanted = collected(result), sql(folder, query)
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in wanted.schema]
     assert_rows(found, tuples(wanted))
 
 
-def assert_as_stated(result: DataFrame, folder: str, name: str) -> None:
+def assert_as_stated(result: DataFrame | pa.Table, folder: str, name: str) -> None:
     assert_matches_sql(result, folder, statement(name))
 
 
+def side_by_side(request: pytest.FixtureRequest, work: Callable[[str], object]) -> dict[str, Future]:
+    """Do the work for each ``name`` of the selected tests that use this fixture. Tiny jobs leave most cores idle."""
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(work, name) for name in (item.callspec.params["name"] for item in users)}
+
+
 def executed_plan(result: DataFrame) -> str:
     """The physical plan after running it, without the plan that adaptive execution started from."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def samples(**trajectories: Iterable[Sequence]) -> list[dict]:
+    """Telemetry rows from each participant's ``(tic, x, y)`` or ``(tic, x, y, health)``."""
+    return [
+        {
+            "tel_id": f"{participant}-{number:06}",
+            "participant_id": participant,
+            **dict(zip(("tic", "pos_x", "pos_y", "salud"), point)),
+        }
+        for participant, points in trajectories.items()
+        for number, point in enumerate(points)
+    ]
+
+
+def solo_games(maps: Mapping[str, str], **game: object) -> dict[str, list]:
+    """A game and a player of the same name for each participant, on the map it is given."""
+    return {
+        "participants": [(name, name, name) for name in maps],
+        "games": [{"game_id": name, "map_id": map_id, **game} for name, map_id in maps.items()],
+    }

@@ -8,11 +8,14 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticscope.errors import TicscopeError
 from ticscope.jobs import Job, all_jobs, purpose
 from ticscope.loading.catalogue import STOCK_QUESTIONNAIRE, stock_map_titles, stock_questionnaire
+from ticscope.loading.staging import ACCEPTED, FILE_VERDICTS
 from ticscope.model import empty_table
 from ticscope.plans.publishing import register_views
 from ticscope.plans.reports import Reports
@@ -23,8 +26,11 @@ from ticscope.sources.tables import open_folder, open_model
 from ticscope.sources.uploads import read_score_csv, read_upload_lines
 from ticscope.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 _OPTION_TYPES = {"int": int, "float": float}
 _TABLES_HELP = "a warehouse, or a folder with one <table>.parquet per table"
+_TARGET_HELP = "the warehouse to write to, which may be the one read (default: a trial copy in the shared folder)"
 
 
 def _options(job: Job) -> list[inspect.Parameter]:
@@ -41,7 +47,11 @@ def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         definitions=catalogue.ux_items if catalogue else stock_questionnaire(spark),
         questionnaire=args.questionnaire,
     )
-    return player_overview(conduct_study(inputs, Warehouse(spark, args.warehouse), args.run_name))
+    warehouse = Warehouse(spark, args.warehouse)
+    reports = conduct_study(inputs, warehouse, args.run_name)
+    if refused := warehouse.read(FILE_VERDICTS).where(F.col("verdict") != ACCEPTED).count():
+        log.warning("%d uploaded files were refused; the table %s says where they go wrong", refused, FILE_VERDICTS)
+    return player_overview(reports)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -79,7 +89,7 @@ def build_parser() -> argparse.ArgumentParser:
                 f"--{option.name.replace('_', '-')}",
                 type=_OPTION_TYPES.get(option.annotation, str),
                 default=option.default,
-                help="the warehouse to write to" if option.name == "target" else "(default: %(default)s)",
+                help=_TARGET_HELP if option.name == "target" else "(default: %(default)s)",
             )
         run.set_defaults(command=_run, job=job)
 
@@ -96,11 +106,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("ticscope").setLevel(logging.INFO)
     try:
         result = args.command(SparkSession.getActiveSession() or build_session(), args)
-    except TicscopeError as error:
-        print(f"ticscope: {error}", file=sys.stderr)
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show(args.rows, truncate=40)
+    except (TicscopeError, AnalysisException) as error:
+        print(f"ticscope: {str(error).splitlines()[0]}", file=sys.stderr)
         return 1
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows, truncate=40)
     return 0

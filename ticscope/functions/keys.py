@@ -32,6 +32,11 @@ def stable_id(kind: str, *natural_key: Column | str) -> Column:
     return F.concat_ws("-", *(F.substring(digits, start, length) for start, length in _UUID_GROUPS))
 
 
+def content_hash(seed: int, *columns: str) -> Column:
+    """A fast 64-bit hash of a row's values that also tells which of them are null."""
+    return F.xxhash64(F.lit(seed), *(part for name in columns for part in (F.col(name), F.isnull(name))))
+
+
 def bucket_of(count: Column | int, *values: Column | str) -> Column:
     """Which of ``count`` buckets the values belong to: evenly spread, and the same on every run."""
     return F.pmod(F.xxhash64(*values), F.lit(count))

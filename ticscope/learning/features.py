@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from ticscope.operators.trajectories import MAX_GAP_TICS, steps
-from ticscope.plans.movement import is_jump
+from ticscope.operators.trajectories import MAX_GAP_TICS, is_jump, steps
 from ticscope.schema import TICS_PER_SECOND
 
+# What the features read besides the trajectory.
+MEASURES = ("salud", "municion")
+
 # A *pair* is two consecutive samples of ordinary play: at most a second apart, and no jump.
 _TOTALS = {
     "samples": "count(*)",
@@ -21,8 +23,8 @@ _TOTALS = {
     "tics": "sum(IF(pair, elapsed, 0))",
     "moving_tics": "sum(IF(pair AND step > 0, elapsed, 0))",
     "idle_pairs": "count_if(pair AND step = 0)",
-    "hurt_pairs": "count_if(pair AND salud < health_before)",
-    "firing_pairs": "count_if(pair AND municion < ammunition_before)",
+    "hurt_pairs": "count_if(pair AND salud < salud_before)",
+    "firing_pairs": "count_if(pair AND municion < municion_before)",
     "jumps": "count_if(jump)",
     "repeated_tics": "count_if(elapsed = 0)",
     "gaps": f"count_if(elapsed > {MAX_GAP_TICS})",
@@ -51,7 +53,7 @@ SKILL_FEATURES = ["moving_speed", "idle_share", "hurt_rate", "firing_rate", "sam
 
 def session_totals(samples: DataFrame) -> DataFrame:
     """The additive totals of each participant."""
-    marked = steps(samples, previous={"health_before": "salud", "ammunition_before": "municion"}).withColumns(
+    marked = steps(samples, previous={f"{name}_before": name for name in MEASURES}).withColumns(
         {"jump": is_jump(), "pair": F.col("elapsed").between(1, TICS_PER_SECOND) & ~is_jump()}
     )
     return marked.groupBy("participant_id").agg(*(F.expr(f"{total} AS {name}") for name, total in _TOTALS.items()))
@@ -63,5 +65,8 @@ def play_features(sessions: GroupedData) -> DataFrame:
         F.sum("samples").alias("samples"),
         F.sum("pairs").alias("pairs"),
         F.signum(F.sum("moving_tics")).alias("moved"),
-        *(F.expr(f"zeroifnull(try_divide(sum({part}), sum({whole}))) AS {name}") for name, (part, whole) in _RATIOS.items()),
+        *(
+            F.expr(f"zeroifnull(try_divide(sum({part}), sum({whole}))) AS {name}")
+            for name, (part, whole) in _RATIOS.items()
+        ),
     )

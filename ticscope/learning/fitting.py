@@ -20,7 +20,7 @@ FOLDS = 3
 
 @dataclass(frozen=True)
 class Fitted:
-    """A learning job's ``predictions``, its one-row ``quality`` report, and its model, if there was anything to learn."""
+    """A job's ``predictions``, its one-row ``quality`` report, and its model, if there was anything to learn."""
 
     predictions: DataFrame
     quality: DataFrame
@@ -29,7 +29,7 @@ class Fitted:
     def publish(self, warehouse: Warehouse, name: str) -> DataFrame:
         """Store the tables ``<name>`` and ``<name>_quality`` together with the model, and return the first."""
         with warehouse.change() as change:
-            writes = [lambda: change.replace(**{name: self.predictions, f"{name}_quality": self.quality})]
+            writes = [lambda: change.replace({name: self.predictions, f"{name}_quality": self.quality})]
             change.artifacts.pop(name, None)
             if self.model is not None:
                 writes.append(lambda: self.model.save(change.new_artifact(name)))

@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticscope.functions.geometry import cell_index
-from ticscope.learning.features import SKILL_FEATURES, play_features, session_totals
+from ticscope.learning.features import MEASURES, SKILL_FEATURES, play_features, session_totals
 from ticscope.learning.fitting import Fitted, pipeline
 from ticscope.model import Model
 from ticscope.operators.relational import first_per_group, join_summary
-from ticscope.operators.sequences import shifted
-from ticscope.operators.trajectories import SESSIONS, tic_spans
+from ticscope.operators.sequences import SLICE, shifted
+from ticscope.operators.trajectories import SESSIONS
 from ticscope.plans import links
 from ticscope.schema import CELL_SIZE, TICS_PER_SECOND, TIME
 from ticscope.session import materialize
@@ -38,12 +38,16 @@ def _is_later(first_day: str) -> Column:
 
 
 def game_openings(model: Model, opening_tics: int = OPENING_TICS) -> DataFrame:
-    """The games that have samples, with the features of their first ``opening_tics`` only."""
-    sessions = materialize(links.with_player(tic_spans(model.telemetry), model).select("participant_id", "game_id", "first_tic"))
-    ends = sessions.groupBy("game_id").agg((F.min("first_tic").cast("long") + opening_tics).alias("opening_end"))
-    sessions = join_summary(sessions, ends, ["game_id"])
-    opening = model.telemetry.join(sessions, "participant_id").where("tic <= opening_end")
-    return play_features(links.with_player(session_totals(opening), model).groupBy("game_id")).join(model.games, "game_id")
+    """The games that have samples, with the features of their first ``opening_tics`` only.
+
+    Samples learn where their game's opening ends slice by slice, so no session is joined in one piece.
+    """
+    points, by_slice = SESSIONS.points(model.telemetry, *MEASURES), ["participant_id", SLICE]
+    slices = materialize(links.with_player(points.groupBy(*by_slice).agg(F.min("tic").alias("first_tic")), model))
+    ends = slices.groupBy("game_id").agg((F.min("first_tic").cast("long") + opening_tics).alias("opening_end"))
+    opening = points.join(join_summary(slices, ends, ["game_id"]), by_slice).where("tic <= opening_end")
+    sessions = links.with_player(session_totals(opening), model)
+    return play_features(sessions.groupBy("game_id")).join(model.games, "game_id")
 
 
 def abandonment_risk(model: Model, first_day: str = FIRST_PREDICTED_DAY) -> Fitted:
@@ -52,11 +56,8 @@ def abandonment_risk(model: Model, first_day: str = FIRST_PREDICTED_DAY) -> Fitt
     Unless the earlier games include both outcomes there is nothing to learn, and every risk is 0.5.
     """
     outcome = F.expr("CASE state WHEN 'abandoned' THEN true WHEN 'finished' THEN false END")
-    games = materialize(
-        game_openings(model).select(
-            "game_id", *SKILL_FEATURES, _is_later(first_day).alias("later"), outcome.alias("abandoned"), outcome.cast("double").alias("label")
-        )
-    )
+    labels = {"later": _is_later(first_day), "abandoned": outcome, "label": outcome.cast("double")}
+    games = materialize(game_openings(model).withColumns(labels).select("game_id", *SKILL_FEATURES, *labels))
     outcomes_before, outcomes_after = games.selectExpr(
         "count(DISTINCT label) FILTER (WHERE NOT later)", "count(DISTINCT label) FILTER (WHERE later)"
     ).first()
@@ -76,38 +77,43 @@ def abandonment_risk(model: Model, first_day: str = FIRST_PREDICTED_DAY) -> Fitt
 
 
 def moves_with_heading(model: Model, cell_size: float = CELL_SIZE) -> DataFrame:
-    """Every change of cell, with the side of the old cell that the two samples before it were heading for.
+    """Every change of cell, with the neighbour that keeping up the pace of the two samples before it leads into.
 
-    ``heading_x`` and ``heading_y`` are -1, 0 or 1; both are 0 for someone who stood still.
+    ``heading_x`` and ``heading_y`` are -1, 0 or 1; both are 0 for someone who stood still. Crossing
+    two sides between the same two samples makes a diagonal move.
     """
-    recent = {f"{axis}{back}": (f"pos_{axis}", back) for axis in "xy" for back in (1, 2)}
-    cells = {f"{end}_{axis}": cell_index(source, cell_size) for axis in "xy" for end, source in (("from", f"{axis}1"), ("to", f"pos_{axis}"))}
+    recent = {"x1": ("pos_x", 1), "y1": ("pos_y", 1), "x2": ("pos_x", 2), "y2": ("pos_y", 2)}
+    ends = {"from_x": "x1", "from_y": "y1", "to_x": "pos_x", "to_y": "pos_y"}
     moves = (
         shifted(SESSIONS.points(model.telemetry), SESSIONS.keys, SESSIONS.sample_order, recent)
-        .withColumns(cells)
+        .withColumns({name: cell_index(source, cell_size) for name, source in ends.items()})
         .where("from_x <> to_x OR from_y <> to_y")
     )
 
     def approach(axis: str) -> tuple[Column, Column]:
-        """The direction along an axis, and the steps it would take to reach the cell's side that way."""
+        """The direction along an axis, and the whole steps it would take to cross the cell's side that way."""
         pace = F.zeroifnull(F.col(f"{axis}1") - F.col(f"{axis}2"))
         side = (F.col(f"from_{axis}") + (pace > 0).cast("double")) * cell_size
-        return F.signum(pace).cast("int"), F.coalesce(F.try_divide(side - F.col(f"{axis}1"), pace), F.lit(float("inf")))
+        needed = F.coalesce(F.try_divide(side - F.col(f"{axis}1"), pace), F.lit(float("inf")))
+        return F.signum(pace).cast("int"), F.ceil(F.greatest(needed, F.lit(1)))
 
     (east, steps_east), (north, steps_north) = approach("x"), approach("y")
-    sideways = steps_east <= steps_north
-    headed = moves.withColumns({"heading_x": F.when(sideways, east).otherwise(0), "heading_y": F.when(sideways, 0).otherwise(north)})
-    return links.with_map(headed, model, "start_timestamp").select("tel_id", "start_timestamp", *_HEADING, "to_x", "to_y")
+    heading = {
+        "heading_x": F.when(steps_east <= steps_north, east).otherwise(0),
+        "heading_y": F.when(steps_north <= steps_east, north).otherwise(0),
+    }
+    placed = links.with_map(moves.withColumns(heading), model, "start_timestamp")
+    return placed.select("tel_id", "start_timestamp", *_HEADING, "to_x", "to_y")
 
 
 def learn_next_cells(change: Change, moves: DataFrame) -> None:
     """Store the commonest destination of ``moves_with_heading``, per cell and heading and per cell alone."""
+    destination = F.struct(F.col("to_x").alias("x"), F.col("to_y").alias("y")).alias("destination")
 
     def commonest(context: list[str]) -> DataFrame:
-        counts = moves.groupBy(*context, F.struct(F.col("to_x").alias("x"), F.col("to_y").alias("y")).alias("destination")).count()
-        return first_per_group(counts, context, [F.desc("count"), "destination"])
+        return first_per_group(moves.groupBy(*context, destination).count(), context, [F.desc("count"), "destination"])
 
-    change.replace(**{NEXT_CELL_BY_HEADING: commonest(_HEADING), NEXT_CELL_BY_ORIGIN: commonest(_ORIGIN)})
+    change.replace({NEXT_CELL_BY_HEADING: commonest(_HEADING), NEXT_CELL_BY_ORIGIN: commonest(_ORIGIN)})
 
 
 def predict_next_cells(learned: Snapshot, moves: DataFrame) -> DataFrame:
@@ -135,7 +141,9 @@ def run_abandonment_prediction(
     spark: SparkSession, folder: str, target: str | None = None, first_day: str = FIRST_PREDICTED_DAY
 ) -> DataFrame:
     """Predict from its first ten seconds whether each later game is abandoned, and store the model and its quality."""
-    return abandonment_risk(open_model(spark, folder), first_day).publish(open_target(spark, target), "abandonment_risk")
+    return abandonment_risk(open_model(spark, folder), first_day).publish(
+        open_target(spark, target), "abandonment_risk"
+    )
 
 
 def run_next_cell_prediction(

@@ -35,7 +35,7 @@ PRIOR_SHEETS = 10
 
 @dataclass(frozen=True)
 class PairSums:
-    """For each pair of items, over the sheets that have both: their number, the first item's sum, and the sum of products."""
+    """Per pair of items, over the sheets with both: their number, the first item's sum and the sum of products."""
 
     sheets: np.ndarray
     sums: np.ndarray
@@ -99,7 +99,9 @@ def item_components(model: Model, questionnaire: str = MAIN_QUESTIONNAIRE, compo
     return model.spark.createDataFrame(table, "component int, item_id string, eigenvalue double, weight double")
 
 
-def impute_scores(model: Model, questionnaire: str = MAIN_QUESTIONNAIRE, scale: tuple[int, int] = MAIN_SCALE) -> DataFrame:
+def impute_scores(
+    model: Model, questionnaire: str = MAIN_QUESTIONNAIRE, scale: tuple[int, int] = MAIN_SCALE
+) -> DataFrame:
     """For every item of every sheet with an on-scale answer: the stored ``score`` and a ``predicted`` one.
 
     The prediction is the item's conditional mean given the sheet's other answers, under a Gaussian
@@ -111,7 +113,9 @@ def impute_scores(model: Model, questionnaire: str = MAIN_QUESTIONNAIRE, scale:
     responses = first_per_group(on_scale, ["answer_id", "item_id"], ["response_item_id"])
     sheets = materialize(_sheets(responses, item_ids, "score").withColumn("fold", bucket_of(FOLDS, "answer_id")))
     by_fold = _pair_sums(sheets, len(item_ids), FOLDS)
-    gaussians = [_gaussian(PairSums(*np.delete(by_fold, fold, axis=0).sum(axis=0)), (low + high) / 2) for fold in range(FOLDS)]
+    gaussians = [
+        _gaussian(PairSums(*np.delete(by_fold, fold, axis=0).sum(axis=0)), (low + high) / 2) for fold in range(FOLDS)
+    ]
 
     @F.pandas_udf("array<double>")
     def estimates(folds: pd.Series, scores: pd.Series) -> pd.Series:
@@ -119,7 +123,10 @@ def impute_scores(model: Model, questionnaire: str = MAIN_QUESTIONNAIRE, scale:
 
     return (
         sheets.withColumn("predicted", estimates("fold", "scores"))
-        .select("answer_id", F.inline(F.arrays_zip(F.lit(item_ids).cast("array<string>").alias("item_id"), "scores", "predicted")))
+        .select(
+            "answer_id",
+            F.inline(F.arrays_zip(F.lit(item_ids).cast("array<string>").alias("item_id"), "scores", "predicted")),
+        )
         .select("answer_id", "item_id", F.col("scores").cast("int").alias("score"), "predicted")
     )
 
@@ -140,5 +147,5 @@ def run_ux_item_components(spark: SparkSession, folder: str, questionnaire: str
 def run_ux_score_imputation(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Estimate the scores missing from half-filled sheets, and store the estimates apart from the responses."""
     with open_target(spark, target).change() as change:
-        change.replace(**{SCORE_ESTIMATES: impute_scores(open_model(spark, folder))})
+        change.replace({SCORE_ESTIMATES: impute_scores(open_model(spark, folder))})
     return change.read(SCORE_ESTIMATES)

@@ -38,7 +38,9 @@ def play_styles(model: Model, styles: int = 4, min_pairs: int = 20) -> Fitted:
 
     costs = {fitted: fitted.stages[-1].summary.trainingCost for fitted in concurrently(model.spark, fit, STYLE_SEEDS)}
     best = min(costs, key=costs.get)
-    return Fitted(best.transform(players).select(*players.columns, "style"), _clustering_quality(players, costs[best]), best)
+    return Fitted(
+        best.transform(players).select(*players.columns, "style"), _clustering_quality(players, costs[best]), best
+    )
 
 
 def _clustering_quality(players: DataFrame, cost: float | None) -> DataFrame:
@@ -56,7 +58,9 @@ def experience_levels(model: Model) -> Fitted:
     levels = F.array(*map(F.lit, EXPERIENCE_LEVELS))
     reported = F.when(F.col("user_level_of_exp").isin(*EXPERIENCE_LEVELS), F.col("user_level_of_exp"))
     volunteers = _volunteer_features(model).select(
-        "user_id", *SKILL_FEATURES, reported.alias("reported"), (F.array_position(levels, reported) - 1.0).alias("label")
+        "user_id", *SKILL_FEATURES, reported.alias("reported"), (
+            F.array_position(levels, reported) - 1.0
+        ).alias("label")
     )
     learner = pipeline(SKILL_FEATURES, LogisticRegression(family="multinomial", regParam=1e-3, maxIter=20))
     scored, fitted = cross_fit(volunteers, "user_id", learner, fallback=0)
@@ -72,7 +76,12 @@ def experience_levels(model: Model) -> Fitted:
     return Fitted(predictions, quality, fitted)
 
 
-def felt_skill(model: Model, questionnaire: str = MAIN_QUESTIONNAIRE, subscale: str = "Mastery", scale: tuple[int, int] = MAIN_SCALE) -> Fitted:
+def felt_skill(
+    model: Model,
+    questionnaire: str = MAIN_QUESTIONNAIRE,
+    subscale: str = "Mastery",
+    scale: tuple[int, int] = MAIN_SCALE,
+) -> Fitted:
     """Predict each volunteer's mean on-scale score for one subscale by ridge regression, answered or not."""
     low, high = scale
     items = model.ux_items.where((F.col("instrument_name") == questionnaire) & (F.col("subscale") == subscale))

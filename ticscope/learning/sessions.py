@@ -48,7 +48,9 @@ def movement_anomaly_scores(model: Model, threshold: float = ANOMALY_THRESHOLD)
     ``main_feature`` is the one that contributes most, and ``main_deviation`` its signed deviation.
     """
     features = play_features(session_totals(model.telemetry).groupBy("participant_id"))
-    sessions = materialize(links.with_map(features, model).select("participant_id", "player_id", "map_id", "samples", *ANOMALY_FEATURES))
+    sessions = materialize(
+        links.with_map(features, model).select("participant_id", "player_id", "map_id", "samples", *ANOMALY_FEATURES)
+    )
     quartiles = F.struct(*(F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(name) for name in ANOMALY_FEATURES))
     norms = sessions.groupBy("map_id").agg(F.when(F.count("*") >= MIN_MAP_SESSIONS, quartiles).alias("norm"))
     norms = norms.withColumn("norm", F.coalesce("norm", sessions.agg(quartiles).scalar()))
@@ -61,7 +63,9 @@ def movement_anomaly_scores(model: Model, threshold: float = ANOMALY_THRESHOLD)
 
     deviations = {name: F.col(f"{name}_deviation") for name in ANOMALY_FEATURES}
     score = F.sqrt(sum(value * value for value in deviations.values()))
-    main = F.greatest(*(F.struct(F.abs(value), F.lit(name).alias("name"), value.alias("value")) for name, value in deviations.items()))
+    main = F.greatest(
+        *(F.struct(F.abs(value), F.lit(name).alias("name"), value.alias("value")) for name, value in deviations.items())
+    )
     return (
         join_summary(sessions, norms, ["map_id"])
         .withColumns({f"{name}_deviation": deviation(name) for name in ANOMALY_FEATURES})
@@ -82,7 +86,9 @@ def route_shapes(samples: DataFrame, waypoints: int) -> DataFrame:
     """
     visits = materialize(cell_entries(samples).withColumn("one", F.lit(1)))
     lengths = visits.groupBy("participant_id").agg(F.count("*").alias("visits"))
-    numbered = join_summary(running_total(visits, SESSIONS.keys, SESSIONS.path_order, "one", "visit_no"), lengths, SESSIONS.keys)
+    numbered = join_summary(
+        running_total(visits, SESSIONS.keys, SESSIONS.path_order, "one", "visit_no"), lengths, SESSIONS.keys
+    )
     coordinates = [
         F.max(F.when(F.col("visit_no") == 1 + F.round((F.col("visits") - 1) * waypoint / (waypoints - 1)), F.col(axis)))
         for waypoint in range(waypoints)
@@ -98,13 +104,18 @@ def route_archetypes(model: Model, archetypes: int = 4, waypoints: int = 8) -> D
     ``deviation`` is how far the session's waypoints lie from the cluster's mean route, as a root
     mean square in map units, and ``typical_route`` lists the typical session's waypoints.
     """
-    shapes = links.with_map(route_shapes(model.telemetry, waypoints), model).select("map_id", "participant_id", "vector")
+    shapes = links.with_map(route_shapes(model.telemetry, waypoints), model).select(
+        "map_id", "participant_id", "vector"
+    )
     sessions = materialize(kmeans_by_group(shapes, "map_id", "participant_id", 2 * waypoints, archetypes))
     clusters = sessions.groupBy("map_id", "cluster").agg(
         F.count("*").alias("members"), F.min(F.struct("squared_distance", "participant_id", "vector")).alias("typical")
     )
     typical = F.col("typical")
-    route = [cell_label(typical["vector"][2 * at].cast("int"), typical["vector"][2 * at + 1].cast("int")) for at in range(waypoints)]
+    route = [
+        cell_label(typical["vector"][2 * at].cast("int"), typical["vector"][2 * at + 1].cast("int"))
+        for at in range(waypoints)
+    ]
     by_size = Window.partitionBy("map_id").orderBy(F.desc("members"), typical["participant_id"])
     described = clusters.select(
         "map_id",

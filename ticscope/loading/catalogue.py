@@ -53,10 +53,15 @@ def define_questionnaire(
 
     End the text of an item that is worded in reverse with ``(R)``.
     """
-    rows = [(name, version, description, *scale, position, text, subscale) for position, (subscale, text) in enumerate(items, 1)]
+    rows = [
+        (name, version, description, *scale, position, text, subscale)
+        for position, (subscale, text) in enumerate(items, 1)
+    ]
     defined = spark.createDataFrame(rows, ITEMS.schema[2:])
     return defined.select(
-        stable_id("item", F.lit(name), "item_pos").alias("item_id"), stable_id("instrument", F.lit(name)).alias("instrument_id"), "*"
+        stable_id(
+            "item", F.lit(name), "item_pos"
+        ).alias("item_id"), stable_id("instrument", F.lit(name)).alias("instrument_id"), "*"
     )
 
 

@@ -54,7 +54,7 @@ def load_core(
         require_loadable(staging)
     rows = loadable(staging)
     tables = normalise(build_telemetry(rows), visited_sectors(rows), titles, loaded_at or utc_now())
-    change.replace(**tables, **{QUARANTINE: unloadable(staging)})
+    change.replace({**tables, QUARANTINE: unloadable(staging)})
     change.clear(ANSWERS.name, RESPONSES.name)
     require_integrity(change.model, GAME_TABLES)
 
@@ -89,6 +89,8 @@ def run_core_reload_all_or_nothing(spark: SparkSession, folder: str, target: str
         seen[moment] = warehouse.snapshot().model
     names = [table.name for table in (*GAME_TABLES, ITEMS, ANSWERS, RESPONSES)]
     counts = union_all(
-        row_counts({name: model[name] for name in names}).withColumn("moment", F.lit(moment)) for moment, model in seen.items()
+        row_counts(
+            {name: model[name] for name in names}
+        ).withColumn("moment", F.lit(moment)) for moment, model in seen.items()
     )
     return counts.groupBy("table_name").pivot("moment", list(seen)).sum("rows")

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticscope.functions.keys import content_hash
 from ticscope.functions.numbers import wide
 from ticscope.loading import normalise
 from ticscope.loading.normalise import MAP_KEY, SESSION_KEY
@@ -21,6 +22,7 @@ from ticscope.sources.tables import open_target, read_table
 from ticscope.sources.warehouse import Change
 
 MERGED_GAMES = "merged_games"
+RECEIPT_COLUMNS = [*SESSION_KEY, "stored_player_id", "stored_map_id", "new_user", "samples"]
 
 
 def append_rows(change: Change, table: Table, rows: DataFrame, loaded_at: datetime | None = None) -> None:
@@ -37,12 +39,13 @@ def append_rows(change: Change, table: Table, rows: DataFrame, loaded_at: dateti
 
 def batch_fingerprint(staging: DataFrame) -> str:
     """A name for a batch that depends on its rows, but not on their order or where they lie."""
-    values = [part for name in STAGING.columns for part in (F.col(name), F.col(name).isNull())]
-    rows, digest = staging.agg(F.count("*"), F.sum(wide(F.xxhash64(*values)))).first()
+    rows, digest = staging.agg(F.count("*"), F.sum(wide(content_hash(0, *STAGING.columns)))).first()
     return f"{rows}:{digest}"
 
 
-def merge_staging(change: Change, staging: DataFrame, batch: str | None = None, loaded_at: datetime | None = None) -> DataFrame:
+def merge_staging(
+    change: Change, staging: DataFrame, batch: str | None = None, loaded_at: datetime | None = None
+) -> DataFrame:
     """Add a staging batch as new games, reusing the volunteers, players and maps that are stored.
 
     A batch is merged once: it is known by the name ``batch`` or else by its content. Returns one
@@ -55,11 +58,9 @@ def merge_staging(change: Change, staging: DataFrame, batch: str | None = None,
         sessions = materialize(_resolve_sessions(model, visited, batch))
         additions = {**_absent_parents(model, sessions, visited), "games": sessions, "participants": sessions}
         additions["telemetry"] = normalise.build_telemetry(rows, scope=batch)
-        receipt = sessions.select(F.lit(batch).alias("batch"), *SESSION_KEY, "stored_player_id", "stored_map_id", "new_user", "samples")
-        change.append(
-            **normalise.as_game_tables(additions, loaded_at or utc_now()),
-            **{QUARANTINE: unloadable(staging), MERGED_GAMES: receipt},
-        )
+        tables = normalise.as_game_tables(additions, loaded_at or utc_now())
+        receipt = sessions.select(F.lit(batch).alias("batch"), *RECEIPT_COLUMNS)
+        change.append({**tables, QUARANTINE: unloadable(staging), MERGED_GAMES: receipt})
     return change.read(MERGED_GAMES).where(F.col("batch") == batch).drop("batch")
 
 
@@ -72,7 +73,11 @@ def _resolve_sessions(model: Model, visited: DataFrame, batch: str) -> DataFrame
     players = model.players.groupBy("player_name").agg(F.min("player_id").alias("stored_player_id"))
     users = model.volunteers.groupBy(F.col("user_name").alias("player_name")).agg(F.min("id").alias("stored_user_id"))
     sizes = visited.groupBy(*SESSION_KEY).agg(F.sum("samples").alias("samples"))
-    sessions = normalise.build_sessions(visited, scope=batch).join(sizes, SESSION_KEY).join(_stored_maps(model), MAP_KEY, "left")
+    sessions = (
+        normalise.build_sessions(visited, scope=batch)
+        .join(sizes, SESSION_KEY)
+        .join(_stored_maps(model), MAP_KEY, "left")
+    )
     return join_summary(sessions, players.join(users, "player_name", "full"), ["player_name"], "left").withColumns(
         {
             "player_id": F.coalesce("stored_player_id", "player_id"),

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticscope.functions.keys import stable_id
+from ticscope.functions.keys import content_hash, stable_id
 from ticscope.loading.staging import loadable
 from ticscope.operators.constraints import apply_defaults
 from ticscope.operators.relational import expand_copies
@@ -54,7 +54,9 @@ def build_users(staging: DataFrame) -> DataFrame:
 
 def build_players(users: DataFrame) -> DataFrame:
     """Add each volunteer's one player profile, under the same name."""
-    return users.withColumns({"player_id": _player_id("user_name"), "user_id": F.col("id"), "player_name": F.col("user_name")})
+    return users.withColumns(
+        {"player_id": _player_id("user_name"), "user_id": F.col("id"), "player_name": F.col("user_name")}
+    )
 
 
 def build_maps(staging: DataFrame, titles: DataFrame) -> DataFrame:
@@ -117,11 +119,13 @@ def build_telemetry(staging: DataFrame, scope: str = "", delivery: str = "") ->
     if set(LINE_KEY) <= set(staging.columns):
         rows, identity = staging, LINE_KEY
     else:
-        content = F.md5(F.to_json(F.struct("celda_250", *SAMPLE_COLUMNS))).alias("content")
-        distinct = staging.groupBy(*SESSION_KEY, content).agg(
-            F.count("*").alias("copies"), *(F.first(name).alias(name) for name in SAMPLE_COLUMNS)
+        content = {f"content_{seed}": content_hash(seed, "celda_250", *SAMPLE_COLUMNS) for seed in (1, 2)}
+        distinct = (
+            staging.withColumns(content)
+            .groupBy(*SESSION_KEY, *content)
+            .agg(F.count("*").alias("copies"), *(F.first(name).alias(name) for name in SAMPLE_COLUMNS))
         )
-        rows, identity = expand_copies(distinct, "copies", "copy_no"), ["content", "copy_no"]
+        rows, identity = expand_copies(distinct, "copies", "copy_no"), [*content, "copy_no"]
     return rows.select(
         stable_id("sample", F.lit(scope), F.lit(delivery), *SESSION_KEY, *identity).alias("tel_id"),
         _participant_id(scope).alias("participant_id"),

@@ -39,7 +39,9 @@ def judge_questionnaires(definitions: DataFrame, model: Model) -> DataFrame:
     """
     names = ["instrument_id", "instrument_name"]
     name_holders = (
-        definitions.select(*names).unionByName(model.ux_items.select(*names)).distinct().groupBy("instrument_name").count()
+        definitions.select(*names).unionByName(
+            model.ux_items.select(*names)
+        ).distinct().groupBy("instrument_name").count()
     )
     header = F.struct(*INSTRUMENTS.columns)
     status = (
@@ -50,7 +52,9 @@ def judge_questionnaires(definitions: DataFrame, model: Model) -> DataFrame:
         .when(_any_row_breaks(ITEMS) | (F.count_distinct("item_pos") < F.count("*")), "bad_item")
         .otherwise(REGISTERED)
     )
-    return definitions.join(name_holders, "instrument_name", "left").groupBy("instrument_id").agg(status.alias("status"))
+    return (
+        definitions.join(name_holders, "instrument_name", "left").groupBy("instrument_id").agg(status.alias("status"))
+    )
 
 
 def register_questionnaires(change: Change, definitions: DataFrame) -> DataFrame:
@@ -64,7 +68,7 @@ def register_questionnaires(change: Change, definitions: DataFrame) -> DataFrame
     admitted = verdicts.where(F.col("status") == REGISTERED).join(model.ux_instruments, "instrument_id", "left_anti")
     items = definitions.join(admitted, "instrument_id", "left_semi").select(*ITEMS.columns)
     change.clear(INSTRUMENTS.name)
-    change.append(ux_instruments=model.ux_instruments.unionByName(instruments_of(items)), ux_items=items)
+    change.append({INSTRUMENTS.name: model.ux_instruments.unionByName(instruments_of(items)), ITEMS.name: items})
     return (
         verdicts.join(change.model.ux_items, "instrument_id", "left")
         .groupBy("instrument_id", "status")
@@ -74,7 +78,9 @@ def register_questionnaires(change: Change, definitions: DataFrame) -> DataFrame
 
 def stored_sheets(model: Model) -> DataFrame:
     """Per volunteer and questionnaire: the number of ``sheets`` and the least id, which is the one in use."""
-    return model.ux_answers.groupBy(*SHEET_KEY).agg(F.min("answer_id").alias("stored_answer_id"), F.count("*").alias("sheets"))
+    return model.ux_answers.groupBy(*SHEET_KEY).agg(
+        F.min("answer_id").alias("stored_answer_id"), F.count("*").alias("sheets")
+    )
 
 
 def ensure_answer_sheets(change: Change, questionnaire: str, loaded_at: datetime | None = None) -> DataFrame:
@@ -87,7 +93,9 @@ def ensure_answer_sheets(change: Change, questionnaire: str, loaded_at: datetime
     if named.isEmpty():
         raise UnknownQuestionnaireError(f"Register the questionnaire {questionnaire!r} first")
     instrument_ids = named.agg(F.collect_set("instrument_id")).scalar()
-    due = model.volunteers.where("consent_given").select(F.col("id").alias("user_id"), F.explode(instrument_ids).alias("instrument_id"))
+    due = model.volunteers.where("consent_given").select(
+        F.col("id").alias("user_id"), F.explode(instrument_ids).alias("instrument_id")
+    )
     sheets = materialize(
         due.join(stored_sheets(model), SHEET_KEY, "left").select(
             *SHEET_KEY,
@@ -97,7 +105,7 @@ def ensure_answer_sheets(change: Change, questionnaire: str, loaded_at: datetime
         )
     )
     created = sheets.where("created").withColumn("answer_id", sheet_id())
-    change.append(ux_answers=apply_defaults(created, ANSWERS, loaded_at or utc_now()))
+    change.append({ANSWERS.name: apply_defaults(created, ANSWERS, loaded_at or utc_now())})
     return sheets
 
 

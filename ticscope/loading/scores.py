@@ -28,13 +28,17 @@ def match_submissions(feed: DataFrame, model: Model) -> DataFrame:
     """
     volunteers = model.volunteers.where("consent_given").groupBy("user_name").agg(F.min("id").alias("user_id"))
     position = ["instrument_name", "item_pos"]
-    items = first_per_group(model.ux_items.select(*position, "item_id", "instrument_id", "subscale"), position, ["item_id"])
+    items = first_per_group(
+        model.ux_items.select(*position, "item_id", "instrument_id", "subscale"), position, ["item_id"]
+    )
     reason = (
         F.when(F.col("score").isNull(), "no_score")
         .when(F.col("user_id").isNull(), "no_consenting_volunteer")
         .when(F.col("item_id").isNull(), "unknown_item")
     )
-    return join_summary(feed, volunteers, ["user_name"], "left").join(items, position, "left").withColumn("reason", reason)
+    return (
+        join_summary(feed, volunteers, ["user_name"], "left").join(items, position, "left").withColumn("reason", reason)
+    )
 
 
 def unusable_submissions(matched: DataFrame) -> DataFrame:
@@ -65,9 +69,11 @@ def load_scores(change: Change, feed: DataFrame, loaded_at: datetime | None = No
     responses = inserted.withColumn("response_item_id", stable_id("response", "answer_id", "item_id"))
     change.clear(UNUSABLE_SCORES)
     change.append(
-        ux_answers=apply_defaults(sheets, ANSWERS, loaded_at),
-        ux_responses=apply_defaults(responses, RESPONSES, loaded_at),
-        **{UNUSABLE_SCORES: unusable_submissions(matched)},
+        {
+            ANSWERS.name: apply_defaults(sheets, ANSWERS, loaded_at),
+            RESPONSES.name: apply_defaults(responses, RESPONSES, loaded_at),
+            UNUSABLE_SCORES: unusable_submissions(matched),
+        }
     )
     return inserted.select("user_id", "item_id", "score", "new_sheet")
 

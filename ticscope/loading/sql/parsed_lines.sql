@@ -32,6 +32,6 @@ SELECT file_name,
                text IS NOT NULL
                AND NOT (regexp_full_match(text, ' *[+-]?[0-9]+ *') AND try_cast(text AS INT) IS NOT NULL))) > 0
            OR len(list_filter(f[6:13], lambda text:
-               NOT regexp_full_match(text, '(?i) *[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|infinity) *'))) > 0
-           AS malformed
+               NOT regexp_full_match(text, '(?i) *[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|infinity) *')
+           )) > 0 AS malformed
 FROM split

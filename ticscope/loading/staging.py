@@ -61,9 +61,9 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
 
 def stage_uploads(change: Change, lines: DataFrame, admit: Sequence[str] = (ACCEPTED, INVALID)) -> None:
     """Replace the staging table with the files whose verdict is in ``admit``, and store every verdict."""
-    change.replace(**{FILE_VERDICTS: file_verdicts(lines)})
+    change.replace({FILE_VERDICTS: file_verdicts(lines)})
     refused = change.read(FILE_VERDICTS).where(~F.col("verdict").isin(*admit))
-    change.replace(**{STAGING.name: parse_lines(lines.join(refused, "file_name", "left_anti")).drop("malformed")})
+    change.replace({STAGING.name: parse_lines(lines.join(refused, "file_name", "left_anti")).drop("malformed")})
 
 
 def run_telemetry_csv_file_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,32 +8,46 @@ from pyspark.sql import functions as F
 from ticscope.functions.keys import bucket_of
 from ticscope.session import materialize
 
+# Centres are broadcast up to this many coordinates in all, some 8 MB, and joined by a shuffle beyond.
+MAX_BROADCAST_COORDINATES = 1_000_000
+
 _DRAWS = 2**40
 
 
 def kmeans_by_group(
-    points: DataFrame, group: str, key: str, dimensions: int, clusters: int, max_passes: int = 20, min_gain: float = 0.01
+    points: DataFrame,
+    group: str,
+    key: str,
+    dimensions: int,
+    clusters: int,
+    max_passes: int = 20,
+    min_gain: float = 0.02,
 ) -> DataFrame:
     """Add each point's ``cluster`` within its group and its ``squared_distance`` from that cluster's centre.
 
     ``points`` has the array column ``vector``. Seeds are drawn as in k-means++, by a hash of ``key``,
-    and refined until a pass lowers the total squared distance by less than ``min_gain``. Points
-    stay where they are: each pass joins them to their group's centres and shuffles only sums. A
-    group with fewer distinct points than ``clusters`` gets fewer.
+    and refined until a pass lowers the total squared distance by less than ``min_gain``. A group
+    with fewer distinct points than ``clusters`` gets fewer.
     """
     points = materialize(points)
-    lot = -F.log((bucket_of(_DRAWS, key, F.size("centres")) + 1) / (_DRAWS + 1))
     centres = materialize(points.groupBy(group).agg(F.array(F.min_by("vector", F.xxhash64(key))).alias("centres")))
+    few_centres = centres.count() * clusters * dimensions <= MAX_BROADCAST_COORDINATES
+
+    def assigned(centres: DataFrame) -> DataFrame:
+        lookup = centres.select(group, "centres")
+        return _nearest(points.join(F.broadcast(lookup) if few_centres else lookup, group))
+
+    lot = -F.log((bucket_of(_DRAWS, key, F.size("centres")) + 1) / (_DRAWS + 1))
+    drawn = F.min_by("vector", F.try_divide(lot, "squared_distance"))
     for _ in range(clusters - 1):
-        drawn = F.min_by("vector", F.try_divide(lot, "squared_distance"))
         grown = F.array_compact(F.array_append(F.first("centres"), drawn))
-        centres = materialize(_nearest(points, centres, group, dimensions, clusters).groupBy(group).agg(grown.alias("centres")))
+        centres = materialize(assigned(centres).groupBy(group).agg(grown.alias("centres")))
 
     previous_cost = float("inf")
     mean = F.array(*(F.avg(F.col("vector")[axis]) for axis in range(dimensions)))
     for _ in range(max_passes):
         centres = materialize(
-            _nearest(points, centres, group, dimensions, clusters)
+            assigned(centres)
             .groupBy(group, "cluster")
             .agg(mean.alias("centre"), F.sum("squared_distance").alias("cost"))
             .groupBy(group)
@@ -43,17 +57,16 @@ def kmeans_by_group(
         if cost >= previous_cost * (1 - min_gain):
             break
         previous_cost = cost
-    return _nearest(points, centres, group, dimensions, clusters).drop("centres")
+    return assigned(centres).drop("centres")
 
 
-def _nearest(points: DataFrame, centres: DataFrame, group: str, dimensions: int, clusters: int) -> DataFrame:
-    def squared_distance(cluster: int) -> Column:
-        return F.expr(" + ".join(f"pow(vector[{axis}] - get(centres, {cluster})[{axis}], 2)" for axis in range(dimensions)))
+def _nearest(points: DataFrame) -> DataFrame:
+    def squared_distance(centre: Column) -> Column:
+        return F.aggregate(F.zip_with("vector", centre, lambda a, b: a - b), F.lit(0.0), lambda sum_, d: sum_ + d * d)
 
-    measured = points.join(centres.select(group, "centres"), group).withColumn(
-        "_distances", F.array(*map(squared_distance, range(clusters)))
-    )
     least = F.array_min("_distances")
-    return measured.withColumns(
-        {"squared_distance": least, "cluster": (F.array_position("_distances", least) - 1).cast("int")}
-    ).drop("_distances")
+    return (
+        points.withColumn("_distances", F.transform("centres", squared_distance))
+        .withColumns({"squared_distance": least, "cluster": (F.array_position("_distances", least) - 1).cast("int")})
+        .drop("_distances")
+    )

@@ -40,10 +40,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     levels = []
     while True:
         roots = ties.distinct().mapInPandas(kernels.local_roots, "node string, root string")
-        level = materialize(roots.groupBy("node").agg(F.array_sort(F.collect_set("root")).alias("one_per_partition")))
-        least, others = F.get("one_per_partition", 0), F.expr("slice(one_per_partition, 2, size(one_per_partition))")
+        level = materialize(roots.groupBy("node").agg(F.collect_set("root").alias("one_root_per_lot")))
+        least = F.array_min("one_root_per_lot")
         levels.append(level.select("node", least.alias("component")))
-        ties = level.select(least.alias("a"), F.explode(others).alias("b"))
+        ties = level.select(least.alias("a"), F.explode(F.array_remove("one_root_per_lot", least)).alias("b"))
         if ties.isEmpty():
             break
 
@@ -119,12 +119,16 @@ def least_costs(starts: DataFrame, passages: DataFrame, tile_cells: int = TILE_C
     edges = materialize(passages.select(*NODE, "from_x", "from_y", F.col("cost").cast("long").alias("weight")))
     seeds, known = starts.select(*NODE, F.lit(0).cast("long").alias("weight")), None
     while True:
-        offers = _solve_tiles(edges, seeds, kernels.cheapest_paths, "cost long", tile_cells).select(*NODE, "cost", "home")
+        offers = _solve_tiles(
+            edges, seeds, kernels.cheapest_paths, "cost long", tile_cells
+        ).select(*NODE, "cost", "home")
         if known is not None:
             offers = offers.unionByName(known.select(*NODE, "cost", F.lit(True).alias("home")))
         searched_at = F.min(F.when(F.col("home"), F.col("cost")))
         known = materialize(
-            offers.groupBy(*NODE).agg(F.min("cost").alias("cost"), F.min("cost").eqNullSafe(searched_at).alias("searched"))
+            offers.groupBy(*NODE).agg(
+                F.min("cost").alias("cost"), F.min("cost").eqNullSafe(searched_at).alias("searched")
+            )
         )
         seeds = known.where("NOT searched").select(*NODE, F.col("cost").alias("weight"))
         if seeds.isEmpty():

@@ -10,6 +10,7 @@ import heapq
 import sys
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -18,8 +19,13 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Two million edges at the default size of an Arrow batch.
+BATCHES_PER_LOT = 200
 
-def thin_pieces(batches: Iterator[pa.RecordBatch], opens: str, x: str, y: str, tolerance: float) -> Iterator[pa.RecordBatch]:
+
+def thin_pieces(
+    batches: Iterator[pa.RecordBatch], opens: str, x: str, y: str, tolerance: float
+) -> Iterator[pa.RecordBatch]:
     """Simplify consecutive polylines, each starting where ``opens`` is true. An unfinished one is carried over."""
 
     def thinned(rows: pa.Table) -> list[pa.RecordBatch]:
@@ -60,11 +66,12 @@ def douglas_peucker(points: np.ndarray, opens: np.ndarray, tolerance: float) ->
 
 
 def local_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each node of the edges ``a``-``b`` in one partition, the least node they connect it to."""
-    frames = list(batches)
-    if not frames:
-        return
-    edges = pd.concat(frames)
+    """For each node of the edges ``a``-``b``, the least node it is connected to within one bounded lot of batches."""
+    while lot := list(islice(batches, BATCHES_PER_LOT)):
+        yield _roots(pd.concat(lot))
+
+
+def _roots(edges: pd.DataFrame) -> pd.DataFrame:
     codes, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]), sort=True)
     a, b = np.split(codes, 2)
     root = np.arange(len(nodes))
@@ -73,10 +80,12 @@ def local_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while (root != root[root]).any():
             root = root[root]
-    yield pd.DataFrame({"node": nodes, "root": nodes[root]})
+    return pd.DataFrame({"node": nodes, "root": nodes[root]})
 
 
-def expected_scores(scores: np.ndarray, models: np.ndarray, gaussians: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+def expected_scores(
+    scores: np.ndarray, models: np.ndarray, gaussians: list[tuple[np.ndarray, np.ndarray]]
+) -> np.ndarray:
     """Each entry's conditional mean given the other known entries of its row, under the row's Gaussian model."""
     expected = np.empty_like(scores)
     kinds, kind_of_row = np.unique(np.column_stack([models, ~np.isnan(scores)]), axis=0, return_inverse=True)

@@ -65,7 +65,9 @@ def expand_copies(rows: DataFrame, copies: str, number: str, per_task: int = COP
     """
     last = F.col(copies) - 1
     few = rows.where(F.col(copies) <= per_task).withColumn("_lot", F.lit(0))
-    many = rows.where(F.col(copies) > per_task).withColumn("_lot", F.explode(F.sequence(F.lit(0), last, F.lit(per_task))))
+    many = rows.where(F.col(copies) > per_task).withColumn(
+        "_lot", F.explode(F.sequence(F.lit(0), last, F.lit(per_task)))
+    )
     lots = few.unionByName(many.repartition(rows.sparkSession.sparkContext.defaultParallelism))
     numbers = F.sequence(F.col("_lot"), F.least(F.col("_lot") + (per_task - 1), last))
     return lots.withColumn(number, F.explode(numbers)).drop(copies, "_lot")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ticscope.operators.kernels import thin_pieces
 from ticscope.operators.relational import first_per_group
-from ticscope.operators.sequences import SLICE, clock_slice, shifted, sliced, within_slice
+from ticscope.operators.sequences import SLICE, is_cut, shifted, sliced, within_slice
 from ticscope.operators.trajectories import SESSIONS, Track, tics_between
 from ticscope.schema import TICS_PER_SECOND
 
@@ -26,11 +26,7 @@ def resample(
     Of the samples at one tic the lowest position counts. Positions between two samples lie on the
     line that joins them; gaps longer than ``max_gap`` stay empty.
     """
-    points = samples.select(*track.keys, *track.path_order)
-    one_per_tic = first_per_group(points, [*track.keys, track.clock], [track.x, track.y])
-    before = {"_from_tic": (track.clock, 1), "_from_x": (track.x, 1), "_from_y": (track.y, 1)}
-    legs = shifted(one_per_tic.withColumn(SLICE, clock_slice(track.clock)), track.keys, [track.clock], before)
-
+    legs = _legs(samples, track)
     arrival, gap = F.col(track.clock), tics_between("_from_tic", track.clock)
     first_beat = F.ceil(F.when(gap <= max_gap, F.col("_from_tic") + 1).otherwise(arrival) / every)
     last_beat = F.floor(arrival / every)
@@ -45,6 +41,24 @@ def resample(
     return beats.select(*track.keys, tic.alias(track.clock), *positions, (tic != arrival).alias("interpolated"))
 
 
+def _legs(samples: DataFrame, track: Track) -> DataFrame:
+    """The lowest position at each tic, with the same of the tic before as ``_from_tic``, ``_from_x``, ``_from_y``.
+
+    Only trajectories that are cut lose their repeated tics before the shuffle, so that the right
+    position crosses each cut. For the others a second look along the sorted rows is enough.
+    """
+    points = track.points(samples)
+    one_per_tic = first_per_group(points.where(is_cut()), [*track.keys, track.clock], [track.x, track.y])
+    before = dict(zip(("_from_tic", "_from_x", "_from_y"), track.path_order))
+    shifts = {name: (source, 1) for name, source in before.items()}
+    inside = within_slice(track.keys, track.path_order)
+    return (
+        shifted(points.where(~is_cut()).unionByName(one_per_tic), track.keys, track.path_order, shifts)
+        .where(~F.col("_from_tic").eqNullSafe(F.col(track.clock)))
+        .withColumns({name: F.coalesce(F.lag(source).over(inside), name) for name, source in before.items()})
+    )
+
+
 def simplify(
     samples: DataFrame, tolerance: float = 16.0, track: Track = SESSIONS, piece_samples: int = PIECE_SAMPLES
 ) -> DataFrame:

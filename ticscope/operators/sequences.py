@@ -1,8 +1,8 @@
-"""Window operations on sequences that are too long for one task.
+"""Window operations on sequences, some of which are too long for one task.
 
 A window partitioned by participant would sort an endless kiosk session on a single core. Here
-each sequence is cut into consecutive *slices*. The window runs inside each slice, and the few
-rows at the ends of the slices go through a second, small window that mends the seams.
+such a sequence is cut into consecutive *slices*, and the window runs inside each slice. What it
+needs from the neighbouring slices, a few rows or a subtotal, is worked out on the side.
 """
 
 from __future__ import annotations
@@ -17,11 +17,18 @@ from ticscope.session import materialize, shuffle_partitions
 
 SLICE = "_slice"
 
-# About two minutes of play: most sessions fit one slice, and a 32-bit clock gives at most 2**20.
+# The one slice of a sequence that is not cut.
+WHOLE = -(2**62)
+
+# About two minutes of play. A 32-bit clock has at most 2**20 such slices.
 SLICE_WIDTH = 4096
 
-# A slice up to this size is never worth cutting further.
-SMALL_SLICE_ROWS = 50_000
+# The session setting for the size up to which nothing is worth cutting, and its default.
+MIN_ROWS_TO_SPLIT = "spark.ticscope.minRowsToSplit"
+DEFAULT_MIN_ROWS_TO_SPLIT = 10_000
+
+# A sequence is cut if it alone would make up more than one part in this many of a task's rows.
+PARTS_PER_TASK = 4
 
 
 def clock_slice(clock: str, width: int = SLICE_WIDTH) -> Column:
@@ -29,81 +36,87 @@ def clock_slice(clock: str, width: int = SLICE_WIDTH) -> Column:
     return F.floor(F.col(clock) / width)
 
 
-def sliced(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    width: int = SLICE_WIDTH,
-    small_slice_rows: int = SMALL_SLICE_ROWS,
-) -> DataFrame:
-    """Add the ``SLICE`` column, which never decreases along a sequence's order.
+def is_cut() -> Column:
+    return F.col(SLICE) != WHOLE
+
+
+def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], width: int = SLICE_WIDTH) -> DataFrame:
+    """Add the ``SLICE`` column, which never decreases along a sequence. Most sequences stay ``WHOLE``.
 
-    Slices are fixed stretches of the clock, the first ``order`` column. If a count shows that one
-    would still hold more than a task's fair share, as with a stuck clock or a flood of resends,
-    the rows are instead cut into equal ranges of the whole sort key. Those cuts come from a
-    sample, so they are checkpointed to keep them the same for every reader and every retry.
+    One narrow count, run right away, finds the long sequences; there can only be a few per task.
+    They are cut into fixed stretches of the clock, the first ``order`` column. If one of those would
+    still overfill a task, as with a stuck clock or a flood of resends, they are instead cut into
+    equal ranges of the whole sort key. Such cuts come from a sample, so they are checkpointed to
+    keep them the same for every reader and every retry.
     """
     if SLICE in rows.columns:
         return rows
-    by_clock = rows.withColumn(SLICE, clock_slice(order[0], width))
-    sizes = by_clock.groupBy(*keys, SLICE).count()
-    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-    tasks = shuffle_partitions(rows.sparkSession)
-    if total is None or largest <= max(small_slice_rows, total / tasks):
-        return by_clock
-    ranges = rows.repartitionByRange(4 * tasks, *keys, *order, F.xxhash64(*rows.columns))
-    return materialize(ranges.withColumn(SLICE, F.spark_partition_id().cast("long")))
-
-
-def within_slice(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    spark = rows.sparkSession
+    tasks, min_rows = shuffle_partitions(spark), int(spark.conf.get(MIN_ROWS_TO_SPLIT, str(DEFAULT_MIN_ROWS_TO_SPLIT)))
+    sequence, stretch = F.xxhash64(*keys), clock_slice(order[0], width)
+    sizes = rows.select(sequence.alias("sequence"), stretch.alias("stretch")).rollup("sequence", "stretch").count()
+    largest = sizes.where(F.col("count") > min_rows).orderBy(F.desc("count")).take(1 + 2 * PARTS_PER_TASK * tasks)
+    per_task = max((size for _, _, size in largest), default=0) / tasks
+
+    is_long = sequence.isin(sorted({key for key, _, size in largest if size > per_task / PARTS_PER_TASK} - {None}))
+    if all(size <= per_task for _, number, size in largest if number is not None):
+        return rows.withColumn(SLICE, F.when(is_long, stretch).otherwise(WHOLE))
+    ranges = rows.where(is_long).repartitionByRange(PARTS_PER_TASK * tasks, *keys, *order, F.xxhash64(*rows.columns))
+    cut = materialize(ranges.withColumn(SLICE, F.spark_partition_id().cast("long")))
+    return cut.unionByName(rows.where(~is_long).withColumn(SLICE, F.lit(WHOLE)))
+
+
+def within_slice(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys, SLICE).orderBy(*order)
 
 
-def across_slices(keys: Sequence[str], *order: str) -> WindowSpec:
-    """For tables with a bounded number of rows per slice."""
-    return Window.partitionBy(*keys).orderBy(SLICE, *order)
-
-
 def shifted(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    shifts: Mapping[str, tuple[Column | str, int]],
+    shifts: Mapping[str, tuple[str, int]],
     ahead: bool = False,
 ) -> DataFrame:
-    """``lag`` (or ``lead`` if ``ahead``) over whole sequences.
+    """``lag`` (or ``lead`` if ``ahead``) over whole sequences, with one shuffle and one sort of the rows.
 
-    ``shifts`` maps each new column to its source and how many rows away to read it. The result
+    ``shifts`` maps each new column to its source and how many rows away to read it. The last rows
+    of each slice are lent to the slices after it and dropped again behind the window. The result
     keeps ``SLICE``, so that a following operation need not cut the rows again.
     """
-    look, look_other_way = (F.lead, F.lag) if ahead else (F.lag, F.lead)
+    direction, backwards = (F.desc, F.asc) if ahead else (F.asc, F.desc)
     reach = max(offset for _, offset in shifts.values())
-    inside = within_slice(keys, order)
-
-    def shift_over(window: WindowSpec) -> dict[str, Column]:
-        return {name: look(source, offset).over(window) for name, (source, offset) in shifts.items()}
-
-    marked = sliced(rows, keys, order).withColumns(
-        {
-            **shift_over(inside),
-            "_place": F.row_number().over(inside),
-            "_cut_off": look(F.col(SLICE), reach).over(inside).isNull(),
-            "_wanted_next_door": look_other_way(F.col(SLICE), reach).over(inside).isNull(),
-        }
+    rows = sliced(rows, keys, order).withColumn("_home", F.col(SLICE))
+
+    # A slice may have fewer rows than the reach, so each row goes to the slices of the next few kept rows.
+    borrowers = F.collect_set(SLICE).over(
+        Window.partitionBy(*keys).orderBy(direction(SLICE)).rowsBetween(1, 2 * reach - 1)
+    )
+    lent = (
+        rows.where(is_cut())
+        .withColumn("_from_end", F.row_number().over(within_slice(keys, [backwards(name) for name in order])))
+        .where(F.col("_from_end") <= reach)
+        .withColumn("_borrowers", F.array_remove(borrowers, F.col(SLICE)))
+        .withColumn(SLICE, F.explode("_borrowers"))
+        .select(*rows.columns)
+    )
+    inside = within_slice(keys, [direction(name) for name in (*order, "_home")])
+    return (
+        rows.unionByName(lent)
+        .withColumns({name: F.lag(source, offset).over(inside) for name, (source, offset) in shifts.items()})
+        .where(F.col("_home") == F.col(SLICE))
+        .drop("_home")
     )
-    mended = marked.where("_cut_off OR _wanted_next_door").withColumns(shift_over(across_slices(keys, "_place")))
-    whole = marked.where("NOT _cut_off").unionByName(mended.where("_cut_off"))
-    return whole.drop("_place", "_cut_off", "_wanted_next_door")
 
 
 def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, total: str) -> DataFrame:
     """Add the sum of ``value`` up to and including each row, over whole sequences."""
     rows = sliced(rows, keys, order)
-    subtotals = rows.groupBy(*keys, SLICE).agg(F.sum(value).alias("_subtotal"))
-    carried = F.sum("_subtotal").over(across_slices(keys)) - F.col("_subtotal")
+    subtotals = rows.where(is_cut()).groupBy(*keys, SLICE).agg(F.sum(value).alias("_subtotal"))
+    carried = F.sum("_subtotal").over(Window.partitionBy(*keys).orderBy(SLICE)) - F.col("_subtotal")
     so_far = F.sum(value).over(within_slice(keys, order).rowsBetween(Window.unboundedPreceding, 0))
     return (
-        rows.join(subtotals.select(*keys, SLICE, carried.alias("_carried")), [*keys, SLICE])
-        .withColumn(total, so_far + F.col("_carried"))
+        rows.withColumn(total, so_far)
+        .join(subtotals.select(*keys, SLICE, carried.alias("_carried")), [*keys, SLICE], "left")
+        .withColumn(total, F.col(total) + F.zeroifnull("_carried"))
         .drop("_carried")
     )

@@ -31,7 +31,9 @@ _CONTENT = ["group", "size", "digest_0", "digest_1"]
 _CARD = ["set_id", "owner", "size", *_SKETCH]
 
 
-def find_similar_sets(elements: DataFrame, threshold: float, min_size: int = 1, shelf_size: int = SHELF_SIZE) -> DataFrame:
+def find_similar_sets(
+    elements: DataFrame, threshold: float, min_size: int = 1, shelf_size: int = SHELF_SIZE
+) -> DataFrame:
     """One row per set that has a match: ``set_id``, ``match_id`` and their Jaccard ``similarity``.
 
     ``elements`` has one row per ``set_id`` and ``element``, with the set's ``group`` and ``owner``.
@@ -119,7 +121,9 @@ def _shelved(parts: DataFrame, shelf_size: int) -> DataFrame:
         .agg(F.ceil(F.count_if("offered") / shelf_size).alias("shelves"), (F.count("*") > 1).alias("shared"))
         .where("shared")
     )
-    return join_summary(parts, shelves, ["group", "part"]).withColumn("shelf", bucket_of(F.col("shelves"), "set_id", "part"))
+    return join_summary(parts, shelves, ["group", "part"]).withColumn(
+        "shelf", bucket_of(F.col("shelves"), "set_id", "part")
+    )
 
 
 def _candidates(searching: DataFrame, cards: DataFrame, first: int, upto: int, ratio: Fraction) -> DataFrame:
@@ -130,7 +134,9 @@ def _candidates(searching: DataFrame, cards: DataFrame, first: int, upto: int, r
         .withColumn("offset", F.explode(offsets))
         .select(*_CARD, "group", "part", ((F.col("shelf") + F.col("offset")) % F.col("shelves")).alias("shelf"))
     )
-    stock = cards.where("offered").select(*(F.col(name).alias(f"their_{name}") for name in _CARD), "group", "part", "shelf")
+    stock = cards.where("offered").select(
+        *(F.col(name).alias(f"their_{name}") for name in _CARD), "group", "part", "shelf"
+    )
     least_distance = sum(F.bit_count(F.col(word).bitwiseXOR(F.col(f"their_{word}"))) for word in _SKETCH)
     sizes = F.col("size") + F.col("their_size")
     close = least_distance * (ratio.denominator + ratio.numerator) <= sizes * (ratio.denominator - ratio.numerator)

@@ -6,15 +6,16 @@ no part in a distance, and a repeated sample is a step of length 0.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticscope.functions.geometry import distance
-from ticscope.operators.sequences import SLICE, across_slices, shifted, sliced, within_slice
+from ticscope.functions.geometry import as_column, distance
+from ticscope.operators.sequences import SLICE, running_total, shifted, sliced, within_slice
 from ticscope.schema import TICS_PER_SECOND
+from ticscope.session import materialize
 
 # Loggers sample at least once a second, so two silent seconds mean that recording broke off.
 MAX_GAP_TICS = 2 * TICS_PER_SECOND
@@ -27,7 +28,7 @@ MAX_SPEED = 30
 class Track:
     """The columns that make a table a set of trajectories."""
 
-    keys: tuple[str, ...] = ("participant_id",)
+    keys: Sequence[str] = ("participant_id",)
     clock: str = "tic"
     x: str = "pos_x"
     y: str = "pos_y"
@@ -43,20 +44,17 @@ class Track:
         return [*self.path_order, self.row_id]
 
     def points(self, samples: DataFrame, *carried: str) -> DataFrame:
-        """The trajectory columns and ``carried``, cut into slices."""
-        return sliced(samples.select(*self.keys, *self.sample_order, *carried), self.keys, self.sample_order)
+        """The trajectory columns and ``carried``, with long trajectories cut into slices."""
+        columns = [*self.keys, *self.sample_order, *carried, *({SLICE} & set(samples.columns))]
+        return sliced(samples.select(*columns), self.keys, self.sample_order)
 
 
 SESSIONS = Track()
 
-# Given the tics elapsed since the previous sample and whether the position changed: start anew?
-BreakRule = Callable[[Column, Column], Column]
-
 
 def tics_between(earlier: Column | str, later: Column | str) -> Column:
     """A difference of 32-bit clock values, which can itself need 64 bits."""
-    earlier, later = (F.col(tic) if isinstance(tic, str) else tic for tic in (earlier, later))
-    return later.cast("long") - earlier
+    return as_column(later).cast("long") - as_column(earlier)
 
 
 def steps(
@@ -81,134 +79,104 @@ def steps(
     ).drop("_previous_tic")
 
 
+def is_jump(max_speed: float = MAX_SPEED) -> Column:
+    """Whether a row of ``steps`` is faster than anyone can walk. A step within one tic is given a whole tic."""
+    return F.col("step") > F.greatest("elapsed", F.lit(1)) * max_speed
+
+
 def tic_spans(samples: DataFrame, track: Track = SESSIONS) -> DataFrame:
-    """Per trajectory: ``first_tic``, ``last_tic`` and the ``tics`` between them, 0 for one sample."""
-    ends = samples.groupBy(*track.keys).agg(F.min(track.clock).alias("first_tic"), F.max(track.clock).alias("last_tic"))
+    """Per trajectory: ``samples``, ``first_tic``, ``last_tic`` and the ``tics`` between them. Nothing is sorted."""
+    ends = samples.groupBy(*track.keys).agg(*_extent(track))
     return ends.withColumn("tics", tics_between("first_tic", "last_tic"))
 
 
+def trajectory_ends(samples: DataFrame, track: Track = SESSIONS) -> DataFrame:
+    """Per trajectory: its number of samples and the tic and position of its first and last."""
+    point = F.struct(*track.path_order)
+    ends = samples.groupBy(*track.keys).agg(F.count("*"), F.min(point).alias("first"), F.max(point).alias("last"))
+    return ends.select(*ends.columns[:-2], "first.*", "last.*").toDF(
+        *track.keys, "samples", "first_tic", "start_x", "start_y", "last_tic", "end_x", "end_y"
+    )
+
+
 def path_lengths(samples: DataFrame, track: Track = SESSIONS) -> DataFrame:
-    """Per trajectory: ``samples``, ``dist`` (null for one sample), ``tics`` and both ends.
+    """Per trajectory: the columns of ``tic_spans``, ``dist`` (null for one sample) and both end positions.
 
     The samples are shuffled once, and only one row per slice goes further.
     """
     inside = within_slice(track.keys, track.path_order)
     step = distance(F.lag(track.x).over(inside), F.lag(track.y).over(inside), track.x, track.y)
-    marked = track.points(samples).withColumns({"_step": step, "_closes": F.lead(track.clock).over(inside).isNull()})
-    pieces = marked.groupBy(*track.keys, SLICE).agg(*_piece_summary(track, F.col("_step").isNull()))
+    marked = track.points(samples).withColumns({"_step": step, "_next_tic": F.lead(track.clock).over(inside)})
+    pieces = marked.groupBy(*track.keys, SLICE).agg(
+        *_extent(track),
+        F.sum("_step").alias("dist"),
+        *_position(track, "start", F.isnull("_step")),
+        *_position(track, "end", F.isnull("_next_tic")),
+    )
     return join_pieces(pieces, track.keys, SLICE)
 
 
-def join_pieces(pieces: DataFrame, keys: tuple[str, ...], order: str) -> DataFrame:
+def join_pieces(pieces: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Merge the summaries of consecutive pieces of a path, adding the steps that connect them.
 
     Input and output have the columns of ``path_lengths``, so stored results can be merged again.
     """
     along = Window.partitionBy(*keys).orderBy(order)
     bridge = distance(F.lag("end_x").over(along), F.lag("end_y").over(along), "start_x", "start_y")
-    bridged = pieces.withColumn("dist", F.coalesce(F.col("dist") + bridge, F.col("dist"), bridge))
-    return bridged.groupBy(*keys).agg(*_merged_summary(order)).withColumn("tics", tics_between("first_tic", "last_tic"))
+    return (
+        pieces.withColumn("_bridge", bridge)
+        .withColumn("dist", F.coalesce(F.col("dist") + F.col("_bridge"), "dist", "_bridge"))
+        .groupBy(*keys)
+        .agg(
+            *_merged_extent(),
+            *(F.min_by(name, order).alias(name) for name in ("start_x", "start_y")),
+            *(F.max_by(name, order).alias(name) for name in ("end_x", "end_y")),
+        )
+        .withColumn("tics", tics_between("first_tic", "last_tic"))
+    )
 
 
-def stretches(samples: DataFrame, breaks: BreakRule, min_tics: int = 0, track: Track = SESSIONS) -> DataFrame:
-    """Split trajectories wherever ``breaks`` holds, and summarise the stretches of ``min_tics`` or more.
+def stretches(samples: DataFrame, breaks: Column, min_tics: int = 0, track: Track = SESSIONS) -> DataFrame:
+    """Split trajectories before every row of ``steps`` where ``breaks`` holds; keep those of ``min_tics`` or more.
 
-    Besides the columns of ``path_lengths`` (``dist`` is 0 for one sample), each has its number
-    ``stretch_no`` from 1, and ``gap_before``, the tics since the previous one ended.
+    Each stretch has its ``samples``, ``dist`` (0 for one sample), first and last tic, start position,
+    ``stretch_no`` from 1, and ``gap_before``, the tics since the previous sample.
     """
-    by_slice = [*track.keys, SLICE]
-    pieces = _pieces_in_slices(samples, breaks, track)
-    opens_slice = F.col("_piece") == 1
-    long_enough = tics_between("first_tic", "last_tic") >= min_tics
-    numbered = (
-        pieces.join(_seams(pieces, breaks, track), by_slice)
-        .where(long_enough | opens_slice | (F.col("_piece") == F.col("_pieces")))
-        .withColumns(
-            {
-                "stretch_no": F.col("_numbered_before") + F.col("_piece"),
-                "dist": F.zeroifnull("dist") + F.zeroifnull(F.when(opens_slice, F.col("_bridge"))),
-                "gap_before": F.when(opens_slice, F.col("_gap_at_seam")).otherwise(F.col("gap_before")),
-            }
+    inside, opens = within_slice(track.keys, track.path_order), F.col("_opens")
+    marked = steps(samples, track, by_id=False).withColumn("_opens", F.isnull("step") | breaks)
+    pieces = (
+        marked.withColumns({"_piece": F.count_if(opens).over(inside), "_next_tic": F.lead(track.clock).over(inside)})
+        .groupBy(*track.keys, SLICE, "_piece")
+        .agg(
+            *_extent(track),
+            F.sum(F.when(opens, 0.0).otherwise(F.col("step"))).alias("dist"),
+            *_position(track, "start", opens),
+            F.max(F.when(opens, F.col("elapsed"))).alias("gap_before"),
+            F.max(F.when(F.isnull("_next_tic"), F.col("_piece")).otherwise(0)).alias("_opened_in_slice"),
         )
     )
-    merged = numbered.groupBy(*track.keys, "stretch_no").agg(*_merged_summary(SLICE), F.max("gap_before").alias("gap_before"))
-    return merged.where(long_enough)
-
-
-def _pieces_in_slices(samples: DataFrame, breaks: BreakRule, track: Track) -> DataFrame:
-    """The stretches that each slice has on its own, numbered from 1 in ``_piece``."""
-    inside = within_slice(track.keys, track.path_order)
-    tic, x, y = (F.col(name) for name in track.path_order)
-    tic_before, x_before, y_before = (F.lag(name).over(inside) for name in track.path_order)
-    tic_after, x_after, y_after = (F.lead(name).over(inside) for name in track.path_order)
-    marked = track.points(samples).withColumns(
-        {
-            "_elapsed": tics_between(tic_before, tic),
-            "_step": distance(x_before, y_before, x, y),
-            "_opens": tic_before.isNull() | breaks(tics_between(tic_before, tic), (x != x_before) | (y != y_before)),
-            "_closes": tic_after.isNull() | breaks(tics_between(tic, tic_after), (x != x_after) | (y != y_after)),
-        }
-    )
-    opens = F.col("_opens")
+    # Piece 0 carries on from the slice before. A slice's last piece may go on in the next, and holds its count.
+    long_enough = tics_between("first_tic", "last_tic") >= min_tics
+    pieces = materialize(pieces.where(long_enough | (F.col("_piece") == F.col("_opened_in_slice"))))
     return (
-        marked.withColumn("_piece", F.count_if(opens).over(inside))
-        .groupBy(*track.keys, SLICE, "_piece")
-        .agg(*_piece_summary(track, opens), F.max(F.when(opens, F.col("_elapsed"))).alias("gap_before"))
+        running_total(pieces, track.keys, ["_piece"], "_opened_in_slice", "_opened")
+        .groupBy(*track.keys, F.expr("_opened - _opened_in_slice + _piece").alias("stretch_no"))
+        .agg(*_merged_extent(), *(F.max(name).alias(name) for name in ("start_x", "start_y", "gap_before")))
+        .where(long_enough)
     )
 
 
-def _seams(pieces: DataFrame, breaks: BreakRule, track: Track) -> DataFrame:
-    """Per slice: whether its first piece carries on the previous slice's last, and where its numbering starts."""
-    along = across_slices(track.keys)
-    end_x, end_y = F.lag("end_x").over(along), F.lag("end_y").over(along)
-    gap = tics_between(F.lag("last_tic").over(along), "first_tic")
-    moved = (F.col("start_x") != end_x) | (F.col("start_y") != end_y)
-    slices = (
-        pieces.groupBy(*track.keys, SLICE)
-        .agg(*_merged_summary("_piece"), F.count("*").alias("_pieces"))
-        .withColumns(
-            {
-                "_gap": gap,
-                "_step": distance(end_x, end_y, "start_x", "start_y"),
-                "_continues": gap.isNotNull() & ~breaks(gap, moved),
-            }
-        )
-    )
-    continues = F.col("_continues")
-    numbered_through = F.sum(F.col("_pieces") - continues.cast("long")).over(along)
-    return slices.select(
-        *track.keys,
-        SLICE,
-        "_pieces",
-        (numbered_through - F.col("_pieces")).alias("_numbered_before"),
-        F.when(continues, F.col("_step")).alias("_bridge"),
-        F.when(~continues, F.col("_gap")).alias("_gap_at_seam"),
-    )
+def _extent(track: Track) -> list[Column]:
+    return [F.count("*").alias("samples"), F.min(track.clock).alias("first_tic"), F.max(track.clock).alias("last_tic")]
 
 
-def _piece_summary(track: Track, opens: Column) -> list[Column]:
-    """Aggregates over samples that are marked with their ``_step`` and whether one ``_closes`` the piece."""
-    closes = F.col("_closes")
+def _position(track: Track, name: str, chosen: Column) -> list[Column]:
+    """Aggregates to the position of the one ``chosen`` sample."""
     return [
-        F.count("*").alias("samples"),
-        F.sum(F.when(~opens, F.col("_step"))).alias("dist"),
-        F.min(track.clock).alias("first_tic"),
-        F.max(F.when(opens, F.col(track.x))).alias("start_x"),
-        F.max(F.when(opens, F.col(track.y))).alias("start_y"),
-        F.max(track.clock).alias("last_tic"),
-        F.max(F.when(closes, F.col(track.x))).alias("end_x"),
-        F.max(F.when(closes, F.col(track.y))).alias("end_y"),
+        F.max(F.when(chosen, F.col(source))).alias(f"{name}_{axis}") for axis, source in zip("xy", (track.x, track.y))
     ]
 
 
-def _merged_summary(order: str) -> list[Column]:
-    return [
-        F.sum("samples").alias("samples"),
-        F.sum("dist").alias("dist"),
-        F.min("first_tic").alias("first_tic"),
-        F.min_by("start_x", order).alias("start_x"),
-        F.min_by("start_y", order).alias("start_y"),
-        F.max("last_tic").alias("last_tic"),
-        F.max_by("end_x", order).alias("end_x"),
-        F.max_by("end_y", order).alias("end_y"),
-    ]
+def _merged_extent() -> list[Column]:
+    merges = {"samples": F.sum, "dist": F.sum, "first_tic": F.min, "last_tic": F.max}
+    return [merge(name).alias(name) for name, merge in merges.items()]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticscope.model import Model
@@ -21,7 +21,7 @@ def peak_concurrency(model: Model) -> DataFrame:
         stays.selectExpr("map_id", "stack(2, join_time, 1, leave_time, -1) AS (instant, change)")
         .groupBy("map_id", "instant")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("joins"))
-        .withColumn(SLICE, F.window("instant", "1 minute")["start"])
+        .withColumn(SLICE, F.expr("(unix_date(date(instant)) * 24L + hour(instant)) * 60 + minute(instant)"))
     )
     return (
         running_total(changes, ["map_id"], ["instant"], "change", "present")
@@ -35,6 +35,25 @@ def peak_concurrency(model: Model) -> DataFrame:
     )
 
 
+def player_retention(model: Model) -> DataFrame:
+    """Of the players who first joined a game in one calendar week, how many joined one in each later week."""
+    day = F.to_date("join_time")
+    weeks = model.participants.where(day.isNotNull()).select("player_id", F.date_sub(day, F.weekday(day)).alias("week"))
+    players = F.col("players")
+    return (
+        weeks.distinct()
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("player_id")))
+        .groupBy("cohort_week", F.expr("datediff(week, cohort_week) div 7").alias("weeks_later"))
+        .agg(F.count("*").alias("players"))
+        .withColumn("retained", players / F.max(players).over(Window.partitionBy("cohort_week")))
+    )
+
+
+def run_player_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each week's new players come back in later weeks."""
+    return player_retention(open_model(spark, folder))
+
+
 def run_peak_concurrency(spark: SparkSession, folder: str) -> DataFrame:
     """The most participants present at once on each map, per day."""
     return peak_concurrency(open_model(spark, folder))

@@ -76,8 +76,14 @@ def players_between(days: DataFrame, first: date, last: date) -> DataFrame:
 def active_players(days: DataFrame, trailing_days: int = 7) -> DataFrame:
     """Per day of ``daily_player_sketches``: the estimated players of that day and of the week that ends on it."""
     counts_towards = F.explode(F.sequence("play_date", F.date_add("play_date", trailing_days - 1)))
-    weeks = days.select(counts_towards.alias("play_date"), "players").groupBy("play_date").agg(_merged_estimate("players").alias("week_players"))
-    return days.select("play_date", "samples", F.theta_sketch_estimate("players").alias("day_players")).join(weeks, "play_date")
+    weeks = (
+        days.select(counts_towards.alias("play_date"), "players")
+        .groupBy("play_date")
+        .agg(_merged_estimate("players").alias("week_players"))
+    )
+    return days.select(
+        "play_date", "samples", F.theta_sketch_estimate("players").alias("day_players")
+    ).join(weeks, "play_date")
 
 
 def run_approx_cell_players(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,5 +99,5 @@ def run_approx_speed_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def run_approx_active_players(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store one player sketch per day, and estimate daily and weekly active players from those."""
     with open_target(spark, target).change() as change:
-        change.replace(**{DAILY_PLAYERS: daily_player_sketches(open_model(spark, folder))})
+        change.replace({DAILY_PLAYERS: daily_player_sketches(open_model(spark, folder))})
     return active_players(change.read(DAILY_PLAYERS))

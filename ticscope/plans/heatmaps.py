@@ -12,7 +12,7 @@ from ticscope.operators.grid import CELL, grid_cells
 from ticscope.operators.histograms import histogram
 from ticscope.operators.relational import join_summary
 from ticscope.operators.sequences import shifted
-from ticscope.operators.trajectories import MAX_GAP_TICS, SESSIONS, steps, tics_between
+from ticscope.operators.trajectories import MAX_GAP_TICS, SESSIONS, steps, tics_between, trajectory_ends
 from ticscope.plans import links
 from ticscope.plans.links import MAP_CELL
 from ticscope.schema import CELL_SIZE
@@ -33,7 +33,10 @@ def cell_dwell(model: Model, cell_size: float = CELL_SIZE, max_gap: int = MAX_GA
     per_visitor = (
         grid_cells(samples, cell_size)
         .groupBy("participant_id", *CELL)
-        .agg((F.count("*") - F.count_if(stays)).alias("entries"), F.sum(F.when(wait <= max_gap, wait).otherwise(0)).alias("tics"))
+        .agg(
+            (F.count("*") - F.count_if(stays)).alias("entries"),
+            F.sum(F.when(wait <= max_gap, wait).otherwise(0)).alias("tics"),
+        )
     )
     return (
         links.with_map(per_visitor, model)
@@ -52,7 +55,11 @@ def damage_heatmap(model: Model, cell_size: float = CELL_SIZE) -> DataFrame:
         "deaths": F.count_if((F.col("salud") == 0) & (lost > 0)),
         "health": F.sum("salud"),
     }
-    per_visitor = grid_cells(readings, cell_size).groupBy("participant_id", *CELL).agg(*(t.alias(name) for name, t in totals.items()))
+    per_visitor = (
+        grid_cells(readings, cell_size)
+        .groupBy("participant_id", *CELL)
+        .agg(*(total.alias(name) for name, total in totals.items()))
+    )
     return (
         links.with_map(per_visitor, model)
         .groupBy(*MAP_CELL)
@@ -62,6 +69,18 @@ def damage_heatmap(model: Model, cell_size: float = CELL_SIZE) -> DataFrame:
     )
 
 
+def abandonment_hotspots(model: Model, cell_size: float = CELL_SIZE) -> DataFrame:
+    """Per cell: the sessions of finished or abandoned games that end there, and the share abandoned."""
+    last_cells = grid_cells(trajectory_ends(model.telemetry), cell_size, "end_x", "end_y")
+    return (
+        links.with_map(last_cells, model, "state")
+        .where("state IN ('finished', 'abandoned')")
+        .groupBy(*MAP_CELL)
+        .agg(F.count("*").alias("endings"), F.count_if(F.col("state") == "abandoned").alias("abandoned"))
+        .withColumn("abandoned_share", F.col("abandoned") / F.col("endings"))
+    )
+
+
 def heatmap_zoom_levels(model: Model, finest_cell: int = CELL_SIZE // 2, levels: int = 4) -> DataFrame:
     """Sample counts and shares per cell at sizes that double from ``finest_cell``.
 
@@ -93,7 +112,9 @@ def map_exploration(model: Model, cell_size: float = CELL_SIZE) -> DataFrame:
         .join(extent, "map_id")
         .selectExpr("map_id", "cells", "cells / extent AS coverage", "size - up_to + 1 AS explorer_rank")
     )
-    return join_summary(explorers, standings, ["map_id", "cells"]).select("map_id", "player_id", "cells", "coverage", "explorer_rank")
+    return join_summary(explorers, standings, ["map_id", "cells"]).select(
+        "map_id", "player_id", "cells", "coverage", "explorer_rank"
+    )
 
 
 def hot_zones(model: Model, cell_size: float = CELL_SIZE) -> DataFrame:
@@ -107,12 +128,20 @@ def hot_zones(model: Model, cell_size: float = CELL_SIZE) -> DataFrame:
 
     cells = materialize(links.map_cells(model, cell_size))
     means = cells.groupBy("map_id").agg(F.expr("sum(visitas) div count(*)").alias("whole_part_of_mean"))
-    hot = join_summary(cells, means, ["map_id"]).where("visitas > whole_part_of_mean").select(*cells.columns, node().alias("node"))
+    hot = (
+        join_summary(cells, means, ["map_id"])
+        .where("visitas > whole_part_of_mean")
+        .select(*cells.columns, node().alias("node"))
+    )
     sides = hot.select(F.col("node").alias("a"), F.explode(F.array(node(east=1), node(north=1))).alias("b"))
     zoned = materialize(connected_components(hot, sides.join(hot.select(F.col("node").alias("b")), "b")))
     zones = (
         zoned.groupBy("component")
-        .agg(F.min(F.struct(*CELL)).alias("corner"), F.count("*").alias("zone_cells"), F.sum("visitas").alias("zone_visitas"))
+        .agg(
+            F.min(F.struct(*CELL)).alias("corner"),
+            F.count("*").alias("zone_cells"),
+            F.sum("visitas").alias("zone_visitas"),
+        )
         .selectExpr("component", "corner.cell_x AS zone_x", "corner.cell_y AS zone_y", "zone_cells", "zone_visitas")
     )
     return join_summary(zoned, zones, ["component"]).drop("component", "node")
@@ -128,6 +157,11 @@ def run_damage_heatmap(spark: SparkSession, folder: str) -> DataFrame:
     return damage_heatmap(open_model(spark, folder))
 
 
+def run_abandonment_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Where on each map players give up."""
+    return abandonment_hotspots(open_model(spark, folder))
+
+
 def run_heatmap_zoom_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Each map's hotspot grid at four cell sizes."""
     return heatmap_zoom_levels(open_model(spark, folder))

@@ -71,3 +71,10 @@ def subscale_totals(model: Model, questionnaire: str | None = None) -> DataFrame
         items = items.where(F.col("instrument_name") == questionnaire)
     responses = model.ux_responses.join(items.select("item_id", "subscale"), "item_id")
     return score_totals(responses, model.ux_answers, "subscale")
+
+
+def respondent_means(model: Model, questionnaire: str) -> DataFrame:
+    """Each consenting volunteer's ``own_mean`` score on each subscale of a questionnaire that they have scored."""
+    totals = subscale_totals(model, questionnaire).where("scored > 0")
+    means = totals.selectExpr("user_id", "subscale", "score_sum / scored AS own_mean")
+    return means.join(consenting_volunteers(model), "user_id")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticscope.model import Model
-from ticscope.operators.trajectories import SESSIONS, Track
+from ticscope.operators.relational import join_summary
+from ticscope.operators.trajectories import Track, trajectory_ends
 from ticscope.schema import CELL_SIZE
 from ticscope.sources.layouts import by_cell, by_trajectory, clustered
 from ticscope.sources.tables import open_model, open_target
@@ -22,15 +23,6 @@ LOOKUP_COPIES = {
 }
 
 
-def trajectory_ends(samples: DataFrame, track: Track = SESSIONS) -> DataFrame:
-    """Per trajectory: its number of samples and the tic and position of its first and last."""
-    point = F.struct(*track.path_order)
-    ends = samples.groupBy(*track.keys).agg(F.count("*"), F.min(point).alias("first"), F.max(point).alias("last"))
-    return ends.select(*ends.columns[:-2], "first.*", "last.*").toDF(
-        *track.keys, "samples", "first_tic", "start_x", "start_y", "last_tic", "end_x", "end_y"
-    )
-
-
 def player_holdings(model: Model) -> DataFrame:
     """Per player: participations, distinct stored games and maps played, and answer sheets."""
     per_game = model.participants.groupBy("player_id", "game_id").agg(F.count("*").alias("participations"))
@@ -45,8 +37,8 @@ def player_holdings(model: Model) -> DataFrame:
     )
     sheets = model.ux_answers.groupBy("user_id").agg(F.count("*").alias("sheets"))
     return (
-        model.players.join(played, "player_id", "left")
-        .join(sheets, "user_id", "left")
+        join_summary(model.players, sheets, ["user_id"], "left")
+        .join(played, "player_id", "left")
         .select("player_id", "participations", "games_played", "maps_played", "sheets")
         .fillna(0)
     )
@@ -55,16 +47,21 @@ def player_holdings(model: Model) -> DataFrame:
 def run_trajectory_store(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store each trajectory together and in order, and list where each one starts and ends."""
     with open_target(spark, target).change() as change:
-        change.replace(**{BY_TRAJECTORY: by_trajectory(open_model(spark, folder).telemetry)})
+        change.replace({BY_TRAJECTORY: by_trajectory(open_model(spark, folder).telemetry)})
     return trajectory_ends(change.read(BY_TRAJECTORY))
 
 
 def run_cell_store(
-    spark: SparkSession, folder: str, target: str | None = None, cell_size: float = CELL_SIZE, x: str = "pos_x", y: str = "pos_y"
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    cell_size: float = CELL_SIZE,
+    x: str = "pos_x",
+    y: str = "pos_y",
 ) -> DataFrame:
     """Store the samples grouped by grid cell, and return each sample's cell."""
     with open_target(spark, target).change() as change:
-        change.replace(**{BY_CELL: by_cell(open_model(spark, folder).telemetry, cell_size, Track(x=x, y=y))})
+        change.replace({BY_CELL: by_cell(open_model(spark, folder).telemetry, cell_size, Track(x=x, y=y))})
     return change.read(BY_CELL).select("tel_id", "participant_id", "cell_x", "cell_y", "celda")
 
 
@@ -72,5 +69,5 @@ def run_player_games_lookup(spark: SparkSession, folder: str, target: str | None
     """Store participants, games and sheets for lookup by player, map and user, and list what each player has."""
     model = open_model(spark, folder)
     with open_target(spark, target).change() as change:
-        change.replace(**{copy: clustered(model[name], order) for name, (copy, order) in LOOKUP_COPIES.items()})
+        change.replace({copy: clustered(model[name], order) for name, (copy, order) in LOOKUP_COPIES.items()})
     return player_holdings(model.replace(**{name: change.read(copy) for name, (copy, _) in LOOKUP_COPIES.items()}))

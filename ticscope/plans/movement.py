@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticscope.operators.grid import CELL, grid_cells
 from ticscope.operators.reshaping import resample, simplify
-from ticscope.operators.trajectories import MAX_GAP_TICS, MAX_SPEED, path_lengths, steps, stretches
+from ticscope.operators.trajectories import MAX_GAP_TICS, MAX_SPEED, is_jump, path_lengths, steps, stretches
 from ticscope.schema import CELL_SIZE, TICS_PER_SECOND
 from ticscope.sources.tables import open_model
 
 
-def is_jump(max_speed: float = MAX_SPEED) -> Column:
-    """Whether a row of ``steps`` is faster than anyone can walk. A step within one tic is given a whole tic."""
-    return F.col("step") > F.greatest("elapsed", F.lit(1)) * max_speed
-
-
 def session_summary(samples: DataFrame, cell_size: float = CELL_SIZE) -> DataFrame:
     """Per participant: samples, tics, distance, speed, distinct cells and mean health."""
     coverage = (
@@ -33,7 +28,7 @@ def session_summary(samples: DataFrame, cell_size: float = CELL_SIZE) -> DataFra
 
 def tic_gap_segments(samples: DataFrame, max_gap: int = MAX_GAP_TICS) -> DataFrame:
     """Trajectories split wherever more than ``max_gap`` tics are missing, so lost stretches count for nothing."""
-    segments = stretches(samples, lambda elapsed, moved: elapsed > max_gap)
+    segments = stretches(samples, F.col("elapsed") > max_gap)
     return segments.selectExpr(
         "participant_id", "stretch_no AS segment_no", "first_tic", "last_tic", "samples", "dist", "gap_before"
     )
@@ -41,8 +36,10 @@ def tic_gap_segments(samples: DataFrame, max_gap: int = MAX_GAP_TICS) -> DataFra
 
 def idle_spells(samples: DataFrame, min_tics: int = 3 * TICS_PER_SECOND, max_gap: int = MAX_GAP_TICS) -> DataFrame:
     """The spells of ``min_tics`` or more that a participant was recorded, without a break, on one spot."""
-    spells = stretches(samples, lambda elapsed, moved: moved | (elapsed > max_gap), min_tics)
-    return spells.selectExpr("participant_id", "first_tic", "last_tic", "start_x AS pos_x", "start_y AS pos_y", "samples")
+    spells = stretches(samples, F.expr("pos_x <> px OR pos_y <> py") | (F.col("elapsed") > max_gap), min_tics)
+    return spells.selectExpr(
+        "participant_id", "first_tic", "last_tic", "start_x AS pos_x", "start_y AS pos_y", "samples"
+    )
 
 
 def impossible_moves(samples: DataFrame, max_speed: float = MAX_SPEED) -> DataFrame:

@@ -29,8 +29,12 @@ def keyed_responses(responses: DataFrame, items: DataFrame) -> DataFrame:
     """
     on_scale = responses.join(items, "item_id").where("score BETWEEN scale_min AND scale_max")
     score = F.col("score").cast("long")
-    keyed = F.when(F.col("item_text").endswith(REVERSED_MARK), F.col("scale_min") - score + F.col("scale_max")).otherwise(score)
-    scored = on_scale.select("response_item_id", "answer_id", "item_id", "instrument_id", "subscale", "score", keyed.alias("keyed"))
+    keyed = F.when(
+        F.col("item_text").endswith(REVERSED_MARK), F.col("scale_min") - score + F.col("scale_max")
+    ).otherwise(score)
+    scored = on_scale.select(
+        "response_item_id", "answer_id", "item_id", "instrument_id", "subscale", "score", keyed.alias("keyed")
+    )
     return first_per_group(scored, ["answer_id", "item_id"], ["response_item_id"])
 
 
@@ -57,7 +61,11 @@ def ux_item_distribution(model: Model) -> DataFrame:
         )
     )
     items = model.ux_items.select("item_id")
-    return items.join(moments, "item_id", "left").join(middles, "item_id", "left").fillna(0, ["responses", "null_scores", "off_scale"])
+    return (
+        items.join(moments, "item_id", "left")
+        .join(middles, "item_id", "left")
+        .fillna(0, ["responses", "null_scores", "off_scale"])
+    )
 
 
 def ux_keyed_scores(model: Model) -> DataFrame:
@@ -70,13 +78,18 @@ def ux_keyed_scores(model: Model) -> DataFrame:
     )
 
 
-def complete_subscales(model: Model) -> tuple[DataFrame, DataFrame]:
+def _complete_subscales(model: Model) -> tuple[DataFrame, DataFrame]:
     """The subscales with several ``items``, and the keyed responses of the sheets that answer all of one.
 
     Each response comes with its sheet's ``total`` on that subscale.
     """
     subscale = ["instrument_id", "subscale"]
-    subscales = model.ux_items.where("subscale IS NOT NULL").groupBy(*subscale).agg(F.count("*").alias("items")).where("items > 1")
+    subscales = (
+        model.ux_items.where("subscale IS NOT NULL")
+        .groupBy(*subscale)
+        .agg(F.count("*").alias("items"))
+        .where("items > 1")
+    )
     sheet = Window.partitionBy("answer_id", *subscale)
     responses = (
         keyed_responses(model.ux_responses, model.ux_items)
@@ -88,24 +101,56 @@ def complete_subscales(model: Model) -> tuple[DataFrame, DataFrame]:
 
 def ux_subscale_reliability(model: Model) -> DataFrame:
     """Cronbach's alpha of each subscale over its complete sheets; null if their totals don't vary."""
-    subscales, responses = complete_subscales(model)
+    subscales, responses = _complete_subscales(model)
     per_item = responses.groupBy("instrument_id", "subscale", "item_id").agg(
-        F.count("*").alias("sheets"), F.var_samp("keyed").alias("item_variance"), F.var_samp("total").alias("total_variance")
+        F.count("*").alias("sheets"), F.var_samp("keyed").alias("item_variance"), F.var_samp("total").alias(
+            "total_variance"
+        )
     )
     agreement = per_item.groupBy("instrument_id", "subscale").agg(
         F.max("sheets").alias("sheets"), F.try_divide(F.sum("item_variance"), F.max("total_variance")).alias("unshared")
     )
-    return subscales.join(agreement, ["instrument_id", "subscale"], "left").selectExpr(
-        "instrument_id", "subscale", "items", "zeroifnull(sheets) AS sheets", "items / (items - 1) * (1 - unshared) AS alpha"
+    alpha = F.expr("items / (items - 1) * (1 - unshared)")
+    return subscales.join(agreement, ["instrument_id", "subscale"], "left").select(
+        *subscales.columns, F.zeroifnull("sheets").alias("sheets"), alpha.alias("alpha")
+    )
+
+
+def ux_item_discrimination(model: Model) -> DataFrame:
+    """Per item, over the complete sheets of its subscale: how it goes with the rest, and the alpha without it.
+
+    An item with a low correlation, or whose removal raises alpha, measures something else or is
+    keyed the wrong way. Either is null where nothing varies; alpha needs two items to remain.
+    """
+    _, responses = _complete_subscales(model)
+    rest = F.col("total") - F.col("keyed")
+    per_item = responses.groupBy("item_id", "instrument_id", "subscale", "items").agg(
+        F.count("*").alias("sheets"),
+        F.var_samp("keyed").alias("own"),
+        F.var_samp(rest).alias("rest"),
+        F.covar_samp("keyed", rest).alias("shared"),
+    )
+    others = F.sum("own").over(Window.partitionBy("instrument_id", "subscale")) - F.col("own")
+    return per_item.withColumn("others", others).selectExpr(
+        "item_id",
+        "instrument_id",
+        "subscale",
+        "sheets",
+        "try_divide(shared, sqrt(own * rest)) AS item_rest_correlation",
+        "try_divide(items - 1, items - 2) * (1 - try_divide(others, rest)) AS alpha_without",
     )
 
 
 def ux_movement_correlation(model: Model) -> DataFrame:
     """Per subscale and movement measure: Pearson's r across players, and the slope of the score on the measure."""
     reports = Reports(model)
-    players = reports.player_movement().join(reports.player_ux_summary().where("puntaje_medio IS NOT NULL"), "player_id")
+    players = reports.player_movement().join(
+        reports.player_ux_summary().where("puntaje_medio IS NOT NULL"), "player_id"
+    )
     amount, score = F.col("amount"), F.when(F.col("amount").isNotNull(), F.col("puntaje_medio"))
-    defined = (F.count(amount) >= MIN_CORRELATION_PAIRS) & (F.min(amount) < F.max(amount)) & (F.min(score) < F.max(score))
+    defined = (F.count(amount) >= MIN_CORRELATION_PAIRS) & (F.min(amount) < F.max(amount)) & (
+        F.min(score) < F.max(score)
+    )
     covariance = F.when(defined, F.covar_pop(amount, score))
     return (
         players.unpivot(["subscale", "puntaje_medio"], MOVEMENT_MEASURES, "measure", "amount")
@@ -127,16 +172,13 @@ def ux_by_demographics(model: Model, questionnaire: str = MAIN_QUESTIONNAIRE) ->
     def category(column: str, allowed: Sequence[str]) -> Column:
         return F.when(F.col(column).isin(*allowed), F.col(column)).otherwise("unknown")
 
-    respondents = (
-        links.subscale_totals(model, questionnaire)
-        .where("scored > 0")
-        .join(links.consenting_volunteers(model), "user_id")
-        .withColumns({"genre": category("user_genre", GENRES), "experience": category("user_level_of_exp", EXPERIENCE_LEVELS)})
+    respondents = links.respondent_means(model, questionnaire).withColumns(
+        {"genre": category("user_genre", GENRES), "experience": category("user_level_of_exp", EXPERIENCE_LEVELS)}
     )
     breakdowns = [["subscale", "genre", "experience"], ["subscale", "genre"], ["subscale", "experience"], ["subscale"]]
     return (
         respondents.groupingSets(breakdowns, *breakdowns[0])
-        .agg(F.count("*").alias("respondents"), F.avg(F.col("score_sum") / F.col("scored")).alias("mean_score"))
+        .agg(F.count("*").alias("respondents"), F.avg("own_mean").alias("mean_score"))
         .fillna("all", ["genre", "experience"])
     )
 
@@ -184,6 +226,11 @@ def run_ux_subscale_reliability(spark: SparkSession, folder: str) -> DataFrame:
     return ux_subscale_reliability(open_model(spark, folder))
 
 
+def run_ux_item_discrimination(spark: SparkSession, folder: str) -> DataFrame:
+    """Which items weaken their subscale."""
+    return ux_item_discrimination(open_model(spark, folder))
+
+
 def run_ux_movement_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """How distance, play time and speed go together with each subscale."""
     return ux_movement_correlation(open_model(spark, folder))

@@ -44,7 +44,7 @@ def _ux_summary_by_player(model: Model) -> DataFrame:
 
 def refresh_ux_summary(change: Change) -> None:
     """Replace the stored per-player summary, laid out for lookup by player. Until then it doesn't move."""
-    change.replace(**{UX_SUMMARY: _ux_summary_by_player(change.model)})
+    change.replace({UX_SUMMARY: _ux_summary_by_player(change.model)})
 
 
 def publish_reports(change: Change, model: Model) -> Reports:
@@ -54,7 +54,7 @@ def publish_reports(change: Change, model: Model) -> Reports:
     """
     reports = Reports(model).share_summaries()
     outputs = {name: report(reports) for name, report in STORED_REPORTS.items()}
-    change.replace(**outputs, **{UX_SUMMARY: _ux_summary_by_player(model)})
+    change.replace({**outputs, UX_SUMMARY: _ux_summary_by_player(model)})
     return reports
 
 

@@ -193,7 +193,10 @@ class Reports:
         return (
             links.with_map(per_session, self.model)
             .join(maps, "map_id", "left_semi")
-            .agg(F.zeroifnull(F.sum("samples")).alias("count"), F.try_divide(F.sum("health"), F.sum("readings")).alias("avg"))
+            .agg(
+                F.zeroifnull(F.sum("samples")).alias("count"),
+                F.try_divide(F.sum("health"), F.sum("readings")).alias("avg"),
+            )
         )
 
     def _walked_paths(self) -> DataFrame:
@@ -256,6 +259,8 @@ def run_player_ux_summary(spark: SparkSession, folder: str) -> DataFrame:
     return Reports(open_model(spark, folder)).player_ux_summary()
 
 
-def run_cell_stats(spark: SparkSession, folder: str, map_code: str = "E3M2", cell_x: int = 0, cell_y: int = -2) -> DataFrame:
+def run_cell_stats(
+    spark: SparkSession, folder: str, map_code: str = "E3M2", cell_x: int = 0, cell_y: int = -2
+) -> DataFrame:
     """Sample count and mean health in one cell of one map."""
     return Reports(open_model(spark, folder)).cell_stats(map_code, cell_x, cell_y)

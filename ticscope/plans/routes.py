@@ -31,14 +31,18 @@ def _entry_counts(model: Model) -> DataFrame:
     """``moves`` and ``movers`` per map, origin and cell entered. First samples have no origin."""
     per_mover = cell_entries(model.telemetry).groupBy("participant_id", *ORIGIN, *CELL).count()
     return materialize(
-        links.with_map(per_mover, model).groupBy(*MAP_CELL, *ORIGIN).agg(F.sum("count").alias("moves"), F.count("*").alias("movers"))
+        links.with_map(per_mover, model).groupBy(*MAP_CELL, *ORIGIN).agg(
+            F.sum("count").alias("moves"), F.count("*").alias("movers")
+        )
     )
 
 
 def _with_shares(entry_counts: DataFrame) -> DataFrame:
     moves = entry_counts.where("from_x IS NOT NULL")
     departures = moves.groupBy("map_id", *ORIGIN).agg(F.sum("moves").alias("departures"))
-    return join_summary(moves, departures, ["map_id", *ORIGIN]).withColumn("share", F.col("moves") / F.col("departures"))
+    return join_summary(moves, departures, ["map_id", *ORIGIN]).withColumn(
+        "share", F.col("moves") / F.col("departures")
+    )
 
 
 def cell_transitions(model: Model) -> DataFrame:
@@ -55,8 +59,10 @@ def cell_flow_rank(model: Model, damping: float = 0.85) -> DataFrame:
     return ranks.withColumnRenamed("share", "flow_rank")
 
 
-def frequent_routes(model: Model, lengths: Sequence[int] = (3, 4, 5), min_support: int = 2, one_in: int = 20) -> DataFrame:
-    """The runs of consecutive cells walked by at least ``min_support`` and one in ``one_in`` of a map's participants."""
+def frequent_routes(
+    model: Model, lengths: Sequence[int] = (3, 4, 5), min_support: int = 2, one_in: int = 20
+) -> DataFrame:
+    """The runs of cells walked by at least ``min_support`` and one in ``one_in`` of a map's participants."""
     earlier = {f"back_{distance}": ("back_0", distance) for distance in range(1, max(lengths))}
     visits = materialize(cell_entries(model.telemetry).withColumn("back_0", cell_label()).drop(*ORIGIN, *CELL))
     endings = [
@@ -91,13 +97,16 @@ def fastest_routes(model: Model) -> DataFrame:
     passage = [*MAP_CELL, *ORIGIN]
     passages = histogram(crossings, passage, "tics").groupBy(*passage).agg(lower_median("tics").alias("cost"))
 
-    cells = materialize(links.with_map(visits, model).groupBy(*MAP_CELL).agg(F.count_if(F.isnull("from_x")).alias("starts")))
+    per_visitor = visits.groupBy("participant_id", *CELL).agg(F.count_if(F.isnull("from_x")).alias("starts"))
+    cells = materialize(links.with_map(per_visitor, model).groupBy(*MAP_CELL).agg(F.sum("starts").alias("starts")))
     starts = first_per_group(cells, ["map_id"], [F.desc("starts"), *CELL])
-    return cells.join(least_costs(starts, passages), MAP_CELL, "left").select(*MAP_CELL, F.col("cost").alias("travel_tics"))
+    return cells.join(least_costs(starts, passages), MAP_CELL, "left").select(
+        *MAP_CELL, F.col("cost").alias("travel_tics")
+    )
 
 
 def similar_routes(model: Model, threshold: float = 0.8, min_cells: int = 5) -> DataFrame:
-    """For each session, another player's on the same map whose set of cells has a Jaccard similarity of ``threshold``."""
+    """For each session, another player's on the same map whose cells reach a Jaccard ``threshold``."""
     footprints = links.session_cells(model).selectExpr(
         "participant_id AS set_id", "map_id AS group", "player_id AS owner", "struct(cell_x, cell_y) AS element"
     )

@@ -1,7 +1,9 @@
--- uses: session_duration_by_map, trajectory_extremes, above_average_responses, top_hotspot, shortest_path_ux, player_distance_speed, player_movement, sector_hotspots, player_ux_summary
+-- uses: session_duration_by_map, trajectory_extremes, above_average_responses, top_hotspot, shortest_path_ux
+-- uses: player_distance_speed, player_movement, sector_hotspots, player_ux_summary
 SELECT report, row_count, coalesce(total, 0)::DOUBLE AS total
 FROM (
-    SELECT 'session_duration_by_map' AS report, count(*) AS row_count, sum(sesiones) AS total FROM session_duration_by_map
+    SELECT 'session_duration_by_map' AS report, count(*) AS row_count, sum(sesiones) AS total
+    FROM session_duration_by_map
     UNION ALL SELECT 'trajectory_extremes', count(*), sum(trayectoria_max) FROM trajectory_extremes
     UNION ALL SELECT 'above_average_responses', count(*), sum(score) FROM above_average_responses
     UNION ALL SELECT 'top_hotspot', count(*), sum(visitas) FROM top_hotspot

@@ -1,6 +1,8 @@
 -- uses: map_cell_counts
 WITH RECURSIVE hot AS (
-    SELECT map_id, cell_x, cell_y, visitas FROM map_cell_counts QUALIFY visitas > avg(visitas) OVER (PARTITION BY map_id)
+    SELECT map_id, cell_x, cell_y, visitas
+    FROM map_cell_counts
+    QUALIFY visitas > avg(visitas) OVER (PARTITION BY map_id)
 ), reach AS (
     SELECT *, cell_x AS other_x, cell_y AS other_y, visitas AS other_visitas FROM hot
     UNION

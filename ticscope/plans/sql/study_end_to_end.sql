@@ -27,5 +27,7 @@ SELECT player_name,
        coalesce(any_value(scores), 0) AS responses,
        any_value(mean_score) AS ux_promedio
 FROM played
-LEFT JOIN (SELECT player_name, count(*) AS scores, avg(score) AS mean_score FROM answered GROUP BY ALL) USING (player_name)
+LEFT JOIN (
+    SELECT player_name, count(*) AS scores, avg(score) AS mean_score FROM answered GROUP BY ALL
+) USING (player_name)
 GROUP BY player_name

@@ -1,5 +1,5 @@
 WITH ticked AS (
-    SELECT answer_id, instrument_id, item_id, score, count(DISTINCT score) OVER (PARTITION BY answer_id, item_id) AS versions
+    SELECT *, count(DISTINCT score) OVER (PARTITION BY answer_id, item_id) AS versions
     FROM ux_responses
     JOIN ux_items USING (item_id)
     WHERE score IS NOT NULL

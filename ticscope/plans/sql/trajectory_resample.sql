@@ -9,6 +9,10 @@ WITH kept AS (
 )
 SELECT *, false AS interpolated FROM kept WHERE tic // 35 * 35 = tic
 UNION ALL
-SELECT participant_id, (tic + passed)::INT, pos_x + (to_x - pos_x) * passed / gap, pos_y + (to_y - pos_y) * passed / gap, true
+SELECT participant_id,
+       (tic + passed)::INT,
+       pos_x + (to_x - pos_x) * passed / gap,
+       pos_y + (to_y - pos_y) * passed / gap,
+       true
 FROM (SELECT *, unnest(range(1, gap)) AS passed FROM legs WHERE gap <= 350)
 WHERE (tic + passed) // 35 * 35 = tic + passed

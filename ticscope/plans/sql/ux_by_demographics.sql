@@ -2,7 +2,8 @@ WITH respondents AS (
     SELECT id,
            subscale,
            if(user_genre IN ('male', 'female', 'non_binary', 'prefer_not_to_say'), user_genre, 'unknown') AS own_genre,
-           if(user_level_of_exp IN ('beginner', 'intermediate', 'advanced', 'expert'), user_level_of_exp, 'unknown') AS own_level,
+           if(user_level_of_exp IN ('beginner', 'intermediate', 'advanced', 'expert'), user_level_of_exp, 'unknown')
+               AS own_level,
            avg(score) AS own_mean
     FROM volunteers
     JOIN ux_answers ON user_id = id

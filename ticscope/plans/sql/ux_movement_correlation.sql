@@ -11,7 +11,8 @@ WITH paired AS (
     SELECT subscale,
            measure,
            count(amount) AS pairs,
-           pairs > 2 AND count(DISTINCT amount) > 1 AND count(DISTINCT puntaje_medio) FILTER (amount NOTNULL) > 1 AS varies,
+           pairs > 2 AND count(DISTINCT amount) > 1
+               AND count(DISTINCT puntaje_medio) FILTER (amount NOTNULL) > 1 AS varies,
            corr(puntaje_medio, amount) AS r,
            regr_slope(puntaje_medio, amount) AS gradient
     FROM paired

@@ -1,6 +1,10 @@
 -- uses: keyed_responses
 WITH subscales AS (
-    SELECT instrument_id, subscale, count(*) AS items FROM ux_items WHERE subscale IS NOT NULL GROUP BY ALL HAVING items > 1
+    SELECT instrument_id, subscale, count(*) AS items
+    FROM ux_items
+    WHERE subscale IS NOT NULL
+    GROUP BY ALL
+    HAVING items > 1
 ), totals AS (
     SELECT instrument_id, subscale, answer_id, sum(keyed) AS total
     FROM keyed_responses

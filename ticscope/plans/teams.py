@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticscope.functions.geometry import distance
@@ -10,8 +10,9 @@ from ticscope.model import Model
 from ticscope.operators.graphs import connected_components
 from ticscope.operators.grid import CELL, grid_cells
 from ticscope.operators.relational import first_per_group, join_summary, meetings
+from ticscope.plans import links
 from ticscope.plans.links import MAP_CELL
-from ticscope.schema import CELL_SIZE
+from ticscope.schema import CELL_SIZE, MAIN_QUESTIONNAIRE
 from ticscope.session import materialize
 from ticscope.sources.tables import open_model
 
@@ -50,12 +51,46 @@ def teammate_proximity(model: Model, close: float = CELL_SIZE) -> DataFrame:
 
 def teammate_shared_cells(model: Model, cell_size: float = CELL_SIZE) -> DataFrame:
     """Per cell: how often two or more players of a game were in it at once, in how many games, and the most ever."""
-    gatherings = grid_cells(_team_positions(model), cell_size).groupBy("game_id", "tic", *CELL).count().where("count > 1")
+    gatherings = (
+        grid_cells(_team_positions(model), cell_size).groupBy("game_id", "tic", *CELL).count().where("count > 1")
+    )
     per_game = gatherings.groupBy("game_id", *CELL).agg(F.count("*").alias("tics"), F.max("count").alias("peak"))
     return (
         per_game.join(model.games, "game_id")
         .groupBy(*MAP_CELL)
-        .agg(F.sum("tics").alias("together_tics"), F.count("*").alias("shared_games"), F.max("peak").alias("peak_players"))
+        .agg(
+            F.sum("tics").alias("together_tics"),
+            F.count("*").alias("shared_games"),
+            F.max("peak").alias("peak_players"),
+        )
+    )
+
+
+def teamwork_ux(model: Model, questionnaire: str = MAIN_QUESTIONNAIRE, cell_size: float = CELL_SIZE) -> DataFrame:
+    """Consenting volunteers' mean scores per subscale and way of playing with others.
+
+    ``together`` players share their cell with a teammate at half or more of their tics in shared
+    games, ``apart`` ones at fewer, and ``solo`` ones have joined games but have no such tics.
+    """
+    positions = grid_cells(_team_positions(model), cell_size)
+    in_company = F.count("*").over(Window.partitionBy("game_id", "tic", *CELL)) > 1
+    company = (
+        positions.withColumn("in_company", in_company)
+        .groupBy("player_id")
+        .agg(F.count("*").alias("tics"), F.count_if("in_company").alias("in_company"))
+    )
+    mostly_together = F.sum("in_company") * 2 >= F.sum("tics")
+    manners = (
+        model.players.join(model.participants.select("player_id").distinct(), "player_id")
+        .join(company, "player_id", "left")
+        .groupBy("user_id")
+        .agg(F.when(mostly_together, "together").when(~mostly_together, "apart").otherwise("solo").alias("manner"))
+    )
+    return (
+        links.respondent_means(model, questionnaire)
+        .join(manners, "user_id")
+        .groupBy("subscale", "manner")
+        .agg(F.count("*").alias("respondents"), F.avg("own_mean").alias("mean_score"))
     )
 
 
@@ -69,7 +104,9 @@ def coplay_groups(model: Model) -> DataFrame:
     seats = model.participants.join(players, "player_id", "left_semi").select("game_id", "player_id").distinct()
     rosters = seats.groupBy("game_id").agg(F.count("*").alias("roster"), F.min("player_id").alias("host"))
     seats = materialize(join_summary(seats, rosters.where("roster > 1"), ["game_id"]))
-    linked = connected_components(players.withColumn("node", F.col("player_id")), seats.selectExpr("player_id AS a", "host AS b"))
+    linked = connected_components(
+        players.withColumn("node", F.col("player_id")), seats.selectExpr("player_id AS a", "host AS b")
+    )
     groups = linked.groupBy("component").agg(F.min("player_id").alias("group_id"), F.count("*").alias("group_size"))
     return (
         join_summary(linked, groups, ["component"])
@@ -89,7 +126,7 @@ def _teammate_counts(seats: DataFrame) -> DataFrame:
     )
     members = seats.selectExpr("game_id", "player_id AS mate")
     met_elsewhere = (
-        seats.join(largest, "player_id")
+        join_summary(seats, largest, ["player_id"])
         .where("game_id <> largest_game")
         .join(members, "game_id")
         .select("player_id", "largest_game", "mate")
@@ -110,6 +147,11 @@ def run_teammate_shared_cells(spark: SparkSession, folder: str) -> DataFrame:
     return teammate_shared_cells(open_model(spark, folder))
 
 
+def run_teamwork_ux(spark: SparkSession, folder: str, questionnaire: str = MAIN_QUESTIONNAIRE) -> DataFrame:
+    """Whether those who stay with their teammates rate the game differently."""
+    return teamwork_ux(open_model(spark, folder), questionnaire)
+
+
 def run_coplay_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of players linked, directly or through others, by shared games."""
     return coplay_groups(open_model(spark, folder))

@@ -33,7 +33,9 @@ def audit_summary(model: Model, violations: DataFrame) -> DataFrame:
     per_row = violations.groupBy("table_name", "row_id").agg(
         *(F.bool_or(F.col("kind") == kind).alias(column) for kind, column in AUDIT_COLUMNS.items())
     )
-    per_table = per_row.groupBy("table_name").agg(*(F.count_if(name).alias(name) for name in columns), F.count("*").alias("bad_rows"))
+    per_table = per_row.groupBy("table_name").agg(
+        *(F.count_if(name).alias(name) for name in columns), F.count("*").alias("bad_rows")
+    )
     totals = row_counts({table.name: model[table.name] for table in model.stored}, "total_rows")
     return totals.join(per_table, "table_name", "left").fillna(0).withColumn("passed", F.col("bad_rows") == 0)
 
@@ -50,7 +52,9 @@ def constrained_copy(change: Change, source: Model) -> DataFrame:
         table = tables[name]
         change.append_split(with_refusal(source[name], table, kept), REFUSAL, name, table.refused_name)
 
-    change.clear(*(name for table in (*change.model.stored, *source.stored) for name in (table.name, table.refused_name)))
+    change.clear(
+        *(name for table in (*change.model.stored, *source.stored) for name in (table.name, table.refused_name))
+    )
     order = TopologicalSorter({name: _stored_parents(table, tables) for name, table in tables.items()})
     order.prepare()
     while ready := order.get_ready():
@@ -60,10 +64,16 @@ def constrained_copy(change: Change, source: Model) -> DataFrame:
 
     outcomes = [INVALID, DUPLICATED, ORPHANED]
     refusals = union_all(
-        change.read(table.refused_name).select(F.lit(name).alias("table_name"), REFUSAL) for name, table in tables.items()
+        change.read(table.refused_name).select(
+            F.lit(name).alias("table_name"), REFUSAL
+        ) for name, table in tables.items()
+    )
+    refused = refusals.groupBy("table_name").agg(
+        *(F.count_if(F.col(REFUSAL) == outcome).alias(outcome) for outcome in outcomes)
+    )
+    counts = (
+        row_counts({name: change.read(name) for name in tables}, "kept").join(refused, "table_name", "left").fillna(0)
     )
-    refused = refusals.groupBy("table_name").agg(*(F.count_if(F.col(REFUSAL) == outcome).alias(outcome) for outcome in outcomes))
-    counts = row_counts({name: change.read(name) for name in tables}, "kept").join(refused, "table_name", "left").fillna(0)
     return counts.select("table_name", sum(map(F.col, outcomes), F.col("kept")).alias("rows_in"), *outcomes, "kept")
 
 
@@ -79,7 +89,7 @@ def run_model_integrity_audit(spark: SparkSession, folder: str, target: str | No
     """Check every constraint, store all violations, and give each table a verdict."""
     model = open_model(spark, folder)
     with open_target(spark, target).change() as change:
-        change.replace(**{VIOLATIONS.name: all_violations(model)})
+        change.replace({VIOLATIONS.name: all_violations(model)})
     return audit_summary(model, change.read(VIOLATIONS.name))
 
 

@@ -39,7 +39,12 @@ def delete_blockers(model: Model) -> DataFrame:
         _blocker_counts(model, table, model[table.name])
         .unpivot(table.primary_key, _blocking_tables(table), "blocking_table", "blocking_rows")
         .where("blocking_rows > 0")
-        .select(F.lit(entity).alias("entity"), F.col(table.primary_key).alias("entity_id"), "blocking_table", "blocking_rows")
+        .select(
+            F.lit(entity).alias("entity"),
+            F.col(table.primary_key).alias("entity_id"),
+            "blocking_table",
+            "blocking_rows",
+        )
         for entity, table in ENTITIES.items()
     )
 
@@ -65,15 +70,19 @@ def delete_rows(change: Change, table: Table, condition: Column | str, skip_bloc
             raise DeleteBlockedError(f"Rows of {table.name} are still in use: {', '.join(row[key] for row in blocked)}")
     doomed = receipt.where(free).select(key)
     if not doomed.isEmpty():
-        change.replace(**_survivors(model, table, key, doomed, tree))
+        change.replace(_survivors(model, table, key, doomed, tree))
     return receipt
 
 
-def _survivors(model: Model, table: Table, column: str, doomed: DataFrame, tree: Sequence[Dependant]) -> dict[str, DataFrame]:
+def _survivors(
+    model: Model, table: Table, column: str, doomed: DataFrame, tree: Sequence[Dependant]
+) -> dict[str, DataFrame]:
     """What remains of ``table`` and its dependants once the rows whose ``column`` is in ``doomed`` are gone."""
     rows, doomed = model[table.name], doomed.toDF(column)
     remaining = {table.name: rows.join(doomed, column, "left_anti").select(*rows.columns)}
-    deleted_ids = doomed if column == table.primary_key else rows.join(doomed, column, "left_semi").select(table.primary_key)
+    deleted_ids = doomed if column == table.primary_key else rows.join(
+        doomed, column, "left_semi"
+    ).select(table.primary_key)
     for child in tree:
         remaining.update(_survivors(model, child.table, child.link.column, deleted_ids, child.below))
     return remaining
@@ -84,7 +93,9 @@ def run_delete_blockers(spark: SparkSession, folder: str) -> DataFrame:
     return delete_blockers(open_model(spark, folder))
 
 
-def run_game_cascade_delete(spark: SparkSession, folder: str, target: str | None = None, state: str = "abandoned") -> DataFrame:
+def run_game_cascade_delete(
+    spark: SparkSession, folder: str, target: str | None = None, state: str = "abandoned"
+) -> DataFrame:
     """Delete the games in one state with their participants and samples, and count what went with each."""
     with open_target(spark, target, start_from=folder).change() as change:
         receipt = delete_rows(change, GAMES, F.col("state") == state)

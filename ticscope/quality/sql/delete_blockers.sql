@@ -4,7 +4,8 @@ FROM (
     UNION ALL
     SELECT 'player', player_id, 'participants' FROM players JOIN participants USING (player_id)
     UNION ALL
-    SELECT 'volunteer', id, 'participants' FROM volunteers JOIN players ON user_id = id JOIN participants USING (player_id)
+    SELECT 'volunteer', id, 'participants'
+    FROM volunteers JOIN players ON user_id = id JOIN participants USING (player_id)
     UNION ALL
     SELECT 'item', item_id, 'ux_responses' FROM ux_items JOIN ux_responses USING (item_id)
     UNION ALL

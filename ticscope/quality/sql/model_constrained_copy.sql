@@ -28,7 +28,8 @@ WITH refused AS (
     SELECT answer_id FROM ux_answers ANTI JOIN refused ON table_name = 'ux_answers' AND row_id = answer_id
     WHERE user_id IN (FROM kept_volunteers) AND instrument_id IN (SELECT instrument_id FROM kept_items)
 ), kept_responses AS (
-    SELECT response_item_id FROM ux_responses ANTI JOIN refused ON table_name = 'ux_responses' AND row_id = response_item_id
+    SELECT response_item_id FROM ux_responses
+    ANTI JOIN refused ON table_name = 'ux_responses' AND row_id = response_item_id
     WHERE answer_id IN (FROM kept_answers) AND item_id IN (SELECT item_id FROM kept_items)
 ), kept_counts AS (
     SELECT 'volunteers' AS table_name, count(*) AS kept FROM kept_volunteers

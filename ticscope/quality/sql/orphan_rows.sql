@@ -9,7 +9,8 @@ SELECT 'participants', participant_id, 'game_id', game_id FROM participants ANTI
 UNION ALL
 SELECT 'participants', participant_id, 'player_id', player_id FROM participants ANTI JOIN players USING (player_id)
 UNION ALL
-SELECT 'telemetry', tel_id, 'participant_id', participant_id FROM telemetry ANTI JOIN participants USING (participant_id)
+SELECT 'telemetry', tel_id, 'participant_id', participant_id
+FROM telemetry ANTI JOIN participants USING (participant_id)
 UNION ALL
 SELECT 'ux_answers', answer_id, 'instrument_id', instrument_id FROM ux_answers ANTI JOIN ux_items USING (instrument_id)
 UNION ALL

@@ -11,6 +11,8 @@ from ticscope.errors import IntegrityError
 from ticscope.model import Model, empty_table
 from ticscope.operators.constraints import orphans, repeated_keys, rule_violations
 from ticscope.operators.relational import join_summary, union_all
+from ticscope.operators.sequences import is_cut, within_slice
+from ticscope.operators.trajectories import SESSIONS
 from ticscope.quality.dependants import dependants, with_dependant_counts
 from ticscope.rules import DOMAIN, DUPLICATE, NULL, ORPHAN, RANGE, Table
 from ticscope.schema import MODEL_TABLES, TEXT, VOLUNTEERS
@@ -53,7 +55,9 @@ def duplicated_rows(model: Model) -> DataFrame:
         rows = model[table.name]
         return join_summary(rows, repeated_keys(rows, key, table.primary_key).select(*key), key, "left_semi")
 
-    return _combined(model, (_finding(holders(table, key), table, DUPLICATE, key) for table in model.stored for key in table.unique))
+    return _combined(
+        model, (_finding(holders(table, key), table, DUPLICATE, key) for table in model.stored for key in table.unique)
+    )
 
 
 def orphaned_rows(model: Model) -> DataFrame:
@@ -90,8 +94,9 @@ def duplicate_keys(model: Model) -> DataFrame:
             F.col(table.primary_key).alias("row_id"),
         )
 
+    keyed = [table for table in model.stored if table.unique] or [VOLUNTEERS]
     return (
-        union_all(values(table, key) for table in model.stored or [VOLUNTEERS] for key in table.unique)
+        union_all(values(table, key) for table in keyed for key in table.unique)
         .groupBy("table_name", "key_name", "value_1", "value_2")
         .agg(F.count("*").alias("copies"), F.min("row_id").alias("first_row_id"))
         .where("copies > 1")
@@ -111,7 +116,9 @@ def require_integrity(model: Model, tables: Sequence[Table]) -> None:
 
     def claims(table: Table) -> DataFrame:
         held = [claim(table.name, key, key, 1) for key in ((table.primary_key,), *table.unique)]
-        needed = [claim(link.parent, [MODEL_TABLES[link.parent].primary_key], [link.column], 0) for link in table.foreign_keys]
+        needed = [
+            claim(link.parent, [MODEL_TABLES[link.parent].primary_key], [link.column], 0) for link in table.foreign_keys
+        ]
         return model[table.name].selectExpr(f"inline(array({', '.join(held + needed)}))")
 
     faults = (
@@ -130,7 +137,9 @@ def require_integrity(model: Model, tables: Sequence[Table]) -> None:
 
 def consent_violations(model: Model) -> DataFrame:
     """The volunteers stored without consent, and how many rows of each kind are held on them."""
-    held = with_dependant_counts(model.volunteers.where("consent_given IS NOT TRUE"), VOLUNTEERS, dependants(VOLUNTEERS), model)
+    held = with_dependant_counts(
+        model.volunteers.where("consent_given IS NOT TRUE"), VOLUNTEERS, dependants(VOLUNTEERS), model
+    )
     return held.selectExpr(
         "id AS user_id",
         "consent_given",
@@ -145,9 +154,14 @@ def consent_violations(model: Model) -> DataFrame:
 def duplicate_tics(samples: DataFrame) -> DataFrame:
     """The tics at which a participant has several samples. One position among them means a resend.
 
-    The model allows these, so they fail no load and no audit.
+    The model allows these, so they fail no load and no audit. One sort sets aside the samples
+    that share a tic with a neighbour, or might across a cut, and only those are grouped.
     """
-    per_position = samples.groupBy("participant_id", "tic", "pos_x", "pos_y").agg(
+    inside, tic = within_slice(SESSIONS.keys, ["tic"]), F.col("tic")
+    repeats = (F.lag(tic).over(inside) == tic) | (F.lead(tic).over(inside) == tic)
+    marked = SESSIONS.points(samples, "registered_at").withColumn("suspect", F.coalesce(repeats, is_cut()))
+    suspects = marked.where("suspect")
+    per_position = suspects.groupBy("participant_id", "tic", "pos_x", "pos_y").agg(
         F.count("*").alias("copies"),
         F.min(F.struct("registered_at", "tel_id")).alias("first"),
         F.max("registered_at").alias("last"),
@@ -176,7 +190,9 @@ def run_check_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_domain_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored text that is not among its column's allowed values or is too long."""
-    return broken_rules(open_model(spark, folder), DOMAIN).selectExpr("table_name", "row_id", "column_name", "value AS bad_value")
+    return broken_rules(open_model(spark, folder), DOMAIN).selectExpr(
+        "table_name", "row_id", "column_name", "value AS bad_value"
+    )
 
 
 def run_consent_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,4 +212,6 @@ def run_duplicate_tics(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored row whose parent does not exist."""
-    return orphaned_rows(open_model(spark, folder)).selectExpr("table_name", "row_id", "column_name", "value AS missing_id")
+    return orphaned_rows(open_model(spark, folder)).selectExpr(
+        "table_name", "row_id", "column_name", "value AS missing_id"
+    )

@@ -28,7 +28,9 @@ def by_trajectory(samples: DataFrame, track: Track = SESSIONS, files: int | None
     return clustered(samples, [*track.keys, *track.sample_order], files)
 
 
-def by_cell(samples: DataFrame, cell_size: float = CELL_SIZE, track: Track = SESSIONS, files: int | None = None) -> DataFrame:
+def by_cell(
+    samples: DataFrame, cell_size: float = CELL_SIZE, track: Track = SESSIONS, files: int | None = None
+) -> DataFrame:
     """The samples with their grid cell, each cell's together."""
     placed = grid_cells(samples, cell_size, track.x, track.y)
     return clustered(placed, [*CELL, *track.keys, track.clock, track.row_id], files)

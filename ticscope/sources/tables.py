@@ -5,6 +5,8 @@ A folder is either a warehouse or holds one ``<table>.parquet`` file or director
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ticscope.errors import MissingInputError
@@ -15,6 +17,8 @@ from ticscope.session import scratch_path
 from ticscope.sources.files import Folder
 from ticscope.sources.warehouse import VERSIONS, Snapshot, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def open_folder(spark: SparkSession, folder: str) -> Snapshot:
     """The tables in ``folder``. A folder without any is an error rather than an empty study."""
@@ -52,6 +56,8 @@ def open_target(spark: SparkSession, target: str | None, start_from: str | None
     in place and never changes.
     """
     warehouse = Warehouse(spark, target or scratch_path(spark, "warehouse"))
+    if target is None:
+        log.info("No target was given, so the input stays as it is and the output goes to %s", warehouse.root)
     if start_from is not None:
         with warehouse.change() as change:
             if change.version == 0:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
@@ -67,7 +67,7 @@ class Snapshot:
 class Change(Snapshot):
     """The next version in the making. It reads its own writes; nobody else does."""
 
-    def append(self, **tables: DataFrame) -> None:
+    def append(self, tables: Mapping[str, DataFrame]) -> None:
         """Add rows to tables, writing them side by side."""
         targets = {name: self._new_folder(name) for name in tables}
         concurrently(self.spark, lambda name: tables[name].write.parquet(targets[name]), tables)
@@ -83,10 +83,10 @@ class Change(Snapshot):
         self.artifacts[name] = self._new_folder(name)
         return self.artifacts[name]
 
-    def replace(self, **tables: DataFrame) -> None:
+    def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Swap the contents of tables. The new rows may be computed from the old ones."""
         self.clear(*tables)
-        self.append(**tables)
+        self.append(tables)
 
     def clear(self, *names: str) -> None:
         self.folders.update({name: [] for name in names if name in self})

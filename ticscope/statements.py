@@ -2,16 +2,17 @@
 
 The statements lie in the ``sql`` folder beside each job's code and read the tables by name. They
 take no precautions against skew, which makes them short enough to check by eye, and the tests
-hold the Spark jobs to them. A first line ``-- uses: a, b`` makes other statements available as
+hold the Spark jobs to them. A leading line ``-- uses: a, b`` makes other statements available as
 common table expressions.
 """
 
 from __future__ import annotations
 
+import re
 from functools import cache
 from pathlib import Path
 
-USES = "-- uses:"
+_USES = re.compile(r"^-- uses: (.*)\n", re.MULTILINE)
 
 
 @cache
@@ -22,11 +23,10 @@ def _files() -> dict[str, Path]:
 def statement(name: str) -> str:
     """The named statement, with everything it uses spelled out."""
     text = _files()[name].read_text(encoding="utf-8")
-    if not text.startswith(USES):
-        return text
-    header, _, body = text.partition("\n")
-    used = [part.strip() for part in header.removeprefix(USES).split(",")]
-    definitions = ",\n".join(f"{part} AS (\n{statement(part)})" for part in used)
+    used, body = ", ".join(_USES.findall(text)), _USES.sub("", text)
+    if not used:
+        return body
+    definitions = ",\n".join(f"{part} AS (\n{statement(part)})" for part in used.split(", "))
     for keyword in ("WITH RECURSIVE", "WITH"):
         if body.startswith(keyword):
             return f"{keyword} {definitions},{body.removeprefix(keyword)}"

@@ -8,7 +8,7 @@ and for each key the latest batch's row is the current one.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,21 +18,30 @@ from pyspark.sql.streaming import StreamingQuery
 from ticscope.errors import MissingInputError
 from ticscope.operators.relational import first_per_group
 from ticscope.rules import Table
+from ticscope.sources.files import Folder
 from ticscope.sources.warehouse import Change, Snapshot, Warehouse
 
 BATCH = "batch"
 
+# By default Spark silently ignores a file that is dated a week before the newest one.
+_ANY_AGE = "36500d"
+
 # Applies one numbered batch of rows to a change.
 BatchJob = Callable[[Change, DataFrame, int], None]
 
 
 def read_stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that make up ``<folder>/<table>.parquet``, and those that join them later."""
+    if not Folder(spark, folder).has(f"{table.name}.parquet"):
+        raise MissingInputError(f"A stream is read from {table.name}.parquet, which is not in {folder}")
     one_file_or_a_directory = f"{folder}/{{{table.name}.parquet}}"
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(one_file_or_a_directory)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxFileAge", _ANY_AGE).parquet(one_file_or_a_directory)
 
 
-def follow(stream: DataFrame, warehouse: Warehouse, feed: str, job: BatchJob, every: str | None = None) -> StreamingQuery:
+def follow(
+    stream: DataFrame, warehouse: Warehouse, feed: str, job: BatchJob, every: str | None = None
+) -> StreamingQuery:
     """Start applying ``job`` to the stream: at an interval such as ``"1 minute"``, or else until it has caught up.
 
     A batch's number is published together with its rows. When Spark replays a batch after a
@@ -44,32 +53,58 @@ def follow(stream: DataFrame, warehouse: Warehouse, feed: str, job: BatchJob, ev
             if change.claim(feed, batch):
                 job(change, rows, batch)
 
-    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{warehouse.root}/streams/{feed}")
+    progress = f"{warehouse.root}/streams/{feed}"
+    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", progress)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
 def catch_up(stream: DataFrame, warehouse: Warehouse, feed: str, job: BatchJob) -> Snapshot:
     """Apply everything that has arrived since the last run, and return the tables as they then stand."""
     follow(stream, warehouse, feed, job).awaitTermination()
-    if feed not in warehouse.snapshot().progress:
-        raise MissingInputError(f"Nothing has arrived for {feed} yet")
-    return warehouse.snapshot()
+    tables = warehouse.snapshot()
+    if feed not in tables.progress:
+        raise MissingInputError(f"No file has arrived for {feed} yet")
+    return tables
+
 
+def in_batch(rows: DataFrame, batch: int) -> DataFrame:
+    return rows.withColumn(BATCH, F.lit(batch).cast("long"))
 
-def record(change: Change, batch: int, **tables: DataFrame) -> None:
+
+def record(change: Change, batch: int, tables: Mapping[str, DataFrame]) -> None:
     """Append rows to tables under a batch number."""
-    change.append(**{name: rows.withColumn(BATCH, F.lit(batch).cast("long")) for name, rows in tables.items()})
+    change.append({name: in_batch(rows, batch) for name, rows in tables.items()})
 
 
-def recall(history: DataFrame, index: DataFrame, touched: DataFrame) -> DataFrame:
-    """The rows of a long ``history`` whose key is among the ``touched`` ones.
+@dataclass(frozen=True)
+class History:
+    """A long table that batches only add to, and of which each needs the rows with its own ``key`` values.
 
-    ``index`` is a much smaller table that says in which batches each key was written. The earliest
-    of them goes down to the Parquet reader, which then skips the files of all older batches.
+    A much smaller index says which batches had which keys. The range of batches that matter goes
+    down to the Parquet reader, which then skips the files of all others.
     """
-    key = touched.columns
-    since = index.join(touched, key, "left_semi").agg(F.min(BATCH)).scalar()
-    return history.where(F.col(BATCH) >= since).join(touched, key, "left_semi")
+
+    name: str
+    key: Sequence[str]
+
+    def add(self, change: Change, rows: DataFrame, batch: int) -> DataFrame:
+        """Store a batch's rows, and return them with all earlier rows that share a key with them."""
+        record(change, batch, {self.name: rows})
+        return self.recall(change, change.last_appended(self.name), batch)
+
+    def recall(self, change: Change, rows: DataFrame, batch: int) -> DataFrame:
+        """As ``add``, but leaving it to the caller which of the new rows to store."""
+        index, key, rows = f"{self.name}_index", list(self.key), in_batch(rows, batch)
+        seen_before = change.read(index) if index in change else None
+        record(change, batch, {index: rows.select(*key).distinct()})
+        if seen_before is None:
+            return rows
+        touched = change.last_appended(index)
+        first, last = seen_before.join(touched, key, "left_semi").agg(F.min(BATCH), F.max(BATCH)).first()
+        if first is None:
+            return rows
+        recent = change.read(self.name).where(F.col(BATCH).between(first, last))
+        return rows.unionByName(recent.join(touched, key, "left_semi"))
 
 
 @dataclass(frozen=True)
@@ -88,7 +123,7 @@ class KeyedTable:
 
     def compact(self, change: Change) -> None:
         """Rewrite the table without its replaced rows. Run it between batches, whenever reads get slow."""
-        change.replace(**{self.name: self._latest(change, change.read(self.name))})
+        change.replace({self.name: self._latest(change, change.read(self.name))})
 
     def _latest(self, tables: Snapshot, rows: DataFrame) -> DataFrame:
         written_once = len(tables.folders[self.name]) <= 1

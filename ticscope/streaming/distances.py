@@ -18,48 +18,48 @@ from ticscope.operators.trajectories import SESSIONS, Track, join_pieces, path_l
 from ticscope.schema import TELEMETRY, TIME
 from ticscope.sources.tables import open_model, open_target
 from ticscope.sources.warehouse import Change, Warehouse
-from ticscope.streaming.batches import BATCH, KeyedTable, catch_up, read_stream, recall, record
+from ticscope.streaming.batches import BATCH, History, KeyedTable, catch_up, in_batch, read_stream, record
 
-POINTS = "movement_points"
-PERIODS = KeyedTable("movement_periods", ("participant_id", "period"))
+POINTS = History("movement_points", ["participant_id", "period"])
+PERIODS = KeyedTable("movement_periods", POINTS.key)
 TOTALS = KeyedTable("session_movement", SESSIONS.keys)
 
 _SAMPLE_COLUMNS = [*SESSIONS.keys, *SESSIONS.sample_order]
-_PERIOD_TRACK = Track(keys=tuple(PERIODS.key), row_id="id_hash")
+_PERIOD_TRACK = Track(keys=PERIODS.key, row_id="id_hash")
 _EPOCH = date(1970, 1, 1)
+_WEEK = timedelta(days=7)
 
 
 def update_movement(change: Change, samples: DataFrame, batch: int) -> None:
     """Store a batch's points, and the new totals of every participant that has any."""
-    new = samples.select("participant_id", clock_slice("tic").alias("period"), *SESSIONS.path_order, F.hash("tel_id").alias("id_hash"))
-    history = change.read(POINTS) if POINTS in change else None
-    record(change, batch, **{POINTS: new})
-    points = change.last_appended(POINTS)
-    if history is not None:
-        points = points.unionByName(recall(history, change.read(PERIODS.name), points.select(*PERIODS.key).distinct()))
-    record(change, batch, **{PERIODS.name: path_lengths(points, _PERIOD_TRACK)})
+    placed = samples.withColumns({"period": clock_slice("tic"), "id_hash": F.hash("tel_id")})
+    points = POINTS.add(change, placed.select(*POINTS.key, *_PERIOD_TRACK.sample_order), batch)
+    record(change, batch, {PERIODS.name: path_lengths(points, _PERIOD_TRACK)})
     periods = PERIODS.current(change, among=change.last_appended(PERIODS.name).select("participant_id"))
-    record(change, batch, **{TOTALS.name: join_pieces(periods, SESSIONS.keys, "period")})
+    record(change, batch, {TOTALS.name: join_pieces(periods, SESSIONS.keys, "period")})
 
 
 def refresh_weekly(warehouse: Warehouse, samples: DataFrame, until: date | None = None) -> DataFrame:
     """Apply each calendar week of arrivals that hasn't been applied, and return the totals after every week.
 
     A week is applied once, so pass today as ``until`` to leave out the one that is still open.
+    Weeks and a stream number their batches differently, so each needs a warehouse of its own.
     """
-    day = F.to_date("registered_at")
-    weeks = samples.select(day.alias("day")).distinct().select(F.date_sub("day", F.weekday("day"))).distinct()
-    for (monday,) in sorted(weeks.collect()):
-        start, end = monday, monday + timedelta(days=7)
-        if until is not None and end > until:
+    days = samples.select(F.to_date("registered_at").alias("day")).distinct()
+    (mondays,) = days.agg(F.collect_set(F.date_sub("day", F.weekday("day")))).first()
+    for monday in sorted(mondays):
+        if until is not None and monday + _WEEK > until:
             break
-        arrived = (F.col("registered_at") >= F.lit(start).cast(TIME)) & (F.col("registered_at") < F.lit(end).cast(TIME))
+        start, end = (F.lit(day).cast(TIME) for day in (monday, monday + _WEEK))
+        arrivals = samples.where((F.col("registered_at") >= start) & (F.col("registered_at") < end))
+        batch = (monday - _EPOCH).days
         with warehouse.change() as change:
-            if change.claim("weekly_movement", batch := (monday - _EPOCH).days):
-                update_movement(change, samples.where(arrived), batch)
+            if change.claim("weekly_movement", batch):
+                update_movement(change, arrivals, batch)
     tables = warehouse.snapshot()
-    totals = tables.read(TOTALS.name) if TOTALS.name in tables else path_lengths(samples.limit(0)).withColumn(BATCH, F.lit(0))
-    return totals.select(F.date_from_unix_date(F.col(BATCH).cast("int")).alias("week_start"), "participant_id", "samples", "tics", "dist")
+    totals = tables.read(TOTALS.name) if TOTALS.name in tables else in_batch(path_lengths(samples.limit(0)), 0)
+    week_start = F.date_from_unix_date(F.col(BATCH).cast("int")).alias("week_start")
+    return totals.select(week_start, "participant_id", "samples", "tics", "dist")
 
 
 def run_stream_session_movement(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -9,21 +9,23 @@ from pyspark.sql import functions as F
 
 from ticscope.functions.numbers import rounded_ratio
 from ticscope.loading.normalise import SESSION_KEY, build_telemetry, normalise, visited_sectors
-from ticscope.loading.scores import QUESTION_KEY, UNUSABLE_SCORES, first_answers, match_submissions, unusable_submissions
+from ticscope.loading.scores import QUESTION_KEY, first_answers, match_submissions, unusable_submissions
 from ticscope.loading.staging import QUARANTINE, loadable, unloadable
 from ticscope.model import Model
 from ticscope.operators.constraints import utc_now
 from ticscope.operators.relational import first_per_group
 from ticscope.operators.sequences import clock_slice
+from ticscope.operators.trajectories import tic_spans
 from ticscope.plans import links
 from ticscope.schema import MODEL_TABLES, SCORE_FEED, STAGING, TELEMETRY
 from ticscope.sources.tables import open_model, open_target
 from ticscope.sources.warehouse import Change, Snapshot
-from ticscope.streaming.batches import BATCH, KeyedTable, catch_up, read_stream, recall, record
+from ticscope.streaming.batches import BATCH, History, KeyedTable, catch_up, read_stream, record
 
 SECTOR_VISITS = "session_sectors"
 UNIQUE_SAMPLES = KeyedTable("unique_samples", ["participant_id", "tic"])
-UNIQUE_SAMPLES_INDEX = "unique_samples_index"
+SAMPLE_HISTORY = History(UNIQUE_SAMPLES.name, ["participant_id", "period"])
+LIVE_UNUSABLE_SCORES = "live_scores_unusable"
 LIVE_RESPONSES = KeyedTable("live_responses", QUESTION_KEY)
 LIVE_UX_SUMMARY = KeyedTable("live_ux_summary", ["user_id", "subscale"])
 
@@ -38,18 +40,15 @@ def load_staging_batch(change: Change, staging: DataFrame, batch: int, titles: D
     tables = normalise(build_telemetry(rows, delivery=f"batch {batch}"), visited, titles, utc_now())
     for name in tables.keys() - {TELEMETRY.name}:
         tables[name] = tables[name].join(stored[name], MODEL_TABLES[name].primary_key, "left_anti")
-    change.append(**tables, **{QUARANTINE: unloadable(staging), SECTOR_VISITS: visited})
+    change.append({**tables, QUARANTINE: unloadable(staging), SECTOR_VISITS: visited})
 
 
 def loaded_sessions(tables: Snapshot) -> DataFrame:
     """Per stored session: its samples, first and last tic, and the number of sectors it was in."""
     model = tables.model
-    spans = model.telemetry.groupBy("participant_id").agg(
-        F.count("*").alias("samples"), F.min("tic").alias("first_tic"), F.max("tic").alias("last_tic")
-    )
     sectors = tables.read(SECTOR_VISITS).groupBy(*SESSION_KEY).agg(F.count_distinct("celda_250").alias("sectors"))
     return (
-        links.with_map(spans, model)
+        links.with_map(tic_spans(model.telemetry), model)
         .join(model.players, "player_id")
         .join(links.map_catalogue(model), "map_id")
         .join(sectors, SESSION_KEY)
@@ -62,12 +61,9 @@ def dedup_sample_batch(change: Change, samples: DataFrame, batch: int) -> None:
 
     A row is written only if its tic is new or it beats the stored one, so resends add nothing.
     """
-    arrived = samples.withColumns({"period": clock_slice("tic"), BATCH: F.lit(batch).cast("long")})
-    touched = arrived.select("participant_id", "period").distinct()
-    if UNIQUE_SAMPLES.name in change:
-        arrived = arrived.unionByName(recall(change.read(UNIQUE_SAMPLES.name), change.read(UNIQUE_SAMPLES_INDEX), touched))
-    winners = first_per_group(arrived, UNIQUE_SAMPLES.key, ["registered_at", "tel_id", BATCH])
-    record(change, batch, **{UNIQUE_SAMPLES.name: winners.where(F.col(BATCH) == batch), UNIQUE_SAMPLES_INDEX: touched})
+    contenders = SAMPLE_HISTORY.recall(change, samples.withColumn("period", clock_slice("tic")), batch)
+    winners = first_per_group(contenders, UNIQUE_SAMPLES.key, ["registered_at", "tel_id", BATCH])
+    record(change, batch, {UNIQUE_SAMPLES.name: winners.where(F.col(BATCH) == batch)})
 
 
 def merge_score_batch(change: Change, feed: DataFrame, batch: int, model: Model) -> None:
@@ -79,28 +75,38 @@ def merge_score_batch(change: Change, feed: DataFrame, batch: int, model: Model)
     submitted = matched.where("reason IS NULL").select(*QUESTION_KEY, "subscale", "score", "submitted_at")
     if LIVE_RESPONSES.name in change:
         submitted = submitted.unionByName(LIVE_RESPONSES.current(change, among=submitted.select("user_id").distinct()))
-    record(change, batch, **{LIVE_RESPONSES.name: first_answers(submitted), f"live_{UNUSABLE_SCORES}": unusable_submissions(matched)})
+    record(
+        change,
+        batch,
+        {LIVE_RESPONSES.name: first_answers(submitted), LIVE_UNUSABLE_SCORES: unusable_submissions(matched)},
+    )
     means = (
         change.last_appended(LIVE_RESPONSES.name)
         .groupBy(*LIVE_UX_SUMMARY.key)
         .agg(F.count("*").alias("items"), rounded_ratio(F.sum("score"), F.count("*"), 2).alias("puntaje_medio"))
     )
-    record(change, batch, **{LIVE_UX_SUMMARY.name: means})
+    record(change, batch, {LIVE_UX_SUMMARY.name: means})
 
 
 def run_stream_staging_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load newly arrived staging rows into the model, and list the stored sessions."""
     job = partial(load_staging_batch, titles=open_model(spark, folder).game_maps)
-    return loaded_sessions(catch_up(read_stream(spark, folder, STAGING), open_target(spark, target), "staging_load", job))
+    return loaded_sessions(
+        catch_up(read_stream(spark, folder, STAGING), open_target(spark, target), "staging_load", job)
+    )
 
 
 def run_stream_sample_dedup(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Bring the table of one sample per participant and tic up to date, and return it."""
-    tables = catch_up(read_stream(spark, folder, TELEMETRY), open_target(spark, target), "sample_dedup", dedup_sample_batch)
+    tables = catch_up(
+        read_stream(spark, folder, TELEMETRY), open_target(spark, target), "sample_dedup", dedup_sample_batch
+    )
     return UNIQUE_SAMPLES.current(tables).select("participant_id", "tic", "tel_id", "pos_x", "pos_y", "registered_at")
 
 
 def run_stream_score_merge(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merge newly submitted scores, and return every volunteer's subscale means."""
     job = partial(merge_score_batch, model=open_model(spark, folder))
-    return LIVE_UX_SUMMARY.current(catch_up(read_stream(spark, folder, SCORE_FEED), open_target(spark, target), "score_merge", job))
+    return LIVE_UX_SUMMARY.current(
+        catch_up(read_stream(spark, folder, SCORE_FEED), open_target(spark, target), "score_merge", job)
+    )

@@ -17,13 +17,12 @@ from ticscope.plans.teams import team_participants
 from ticscope.schema import TELEMETRY
 from ticscope.sources.tables import open_model, open_target
 from ticscope.sources.warehouse import Change, Snapshot
-from ticscope.streaming.batches import BATCH, KeyedTable, catch_up, read_stream, recall, record
+from ticscope.streaming.batches import BATCH, History, KeyedTable, catch_up, read_stream, record
 
-HOURLY_COUNTS = "hourly_cell_counts"
-HOTSPOT_BOARD = KeyedTable("hourly_hotspots", ["window_start", "map_id"])
+HOURLY_COUNTS = History("hourly_cell_counts", ["window_start", "map_id"])
+HOTSPOT_BOARD = KeyedTable("hourly_hotspots", HOURLY_COUNTS.key)
 ACTIVITY = "activity_slots"
-PRESENCE = "team_presence"
-PRESENCE_INDEX = "team_presence_index"
+PRESENCE = History("team_presence", ["game_id", "period"])
 ENCOUNTERS = KeyedTable("team_encounters", ["participant_a", "participant_b", "game_id", "period"])
 
 MAX_PAUSE = timedelta(minutes=30)
@@ -34,18 +33,15 @@ def update_hotspot_board(change: Change, samples: DataFrame, batch: int, model:
     hour = F.window("registered_at", "1 hour")["start"].alias("window_start")
     per_session = grid_cells(samples).groupBy(hour, "participant_id", *CELL).count()
     counts = links.with_map(per_session, model).groupBy(*HOTSPOT_BOARD.key, *CELL).agg(F.sum("count").alias("visitas"))
-    history = change.read(HOURLY_COUNTS) if HOURLY_COUNTS in change else None
-    record(change, batch, **{HOURLY_COUNTS: counts})
-    counts = change.last_appended(HOURLY_COUNTS)
-    if history is not None:
-        counts = counts.unionByName(recall(history, change.read(HOTSPOT_BOARD.name), counts.select(*HOTSPOT_BOARD.key).distinct()))
+    busiest = F.min_by(F.struct(*CELL, "visitas"), F.struct(-F.col("visitas"), *CELL))
     board = (
-        counts.groupBy(*HOTSPOT_BOARD.key, *CELL)
+        HOURLY_COUNTS.add(change, counts, batch)
+        .groupBy(*HOTSPOT_BOARD.key, *CELL)
         .agg(F.sum("visitas").alias("visitas"))
         .groupBy(*HOTSPOT_BOARD.key)
-        .agg(F.sum("visitas").alias("samples"), F.min_by(F.struct(*CELL, "visitas"), F.struct(-F.col("visitas"), *CELL)).alias("top"))
+        .agg(F.sum("visitas").alias("samples"), busiest.alias("top"))
     )
-    record(change, batch, **{HOTSPOT_BOARD.name: board.select(*HOTSPOT_BOARD.key, "samples", "top.*")})
+    record(change, batch, {HOTSPOT_BOARD.name: board.select(*HOTSPOT_BOARD.key, "samples", "top.*")})
 
 
 def record_activity(change: Change, samples: DataFrame, batch: int, model: Model) -> None:
@@ -54,7 +50,7 @@ def record_activity(change: Change, samples: DataFrame, batch: int, model: Model
     slots = samples.groupBy("participant_id", slot).agg(
         F.min("registered_at").alias("first_at"), F.max("registered_at").alias("last_at"), F.count("*").alias("samples")
     )
-    record(change, batch, **{ACTIVITY: links.with_player(slots, model).drop("participant_id")})
+    record(change, batch, {ACTIVITY: links.with_player(slots, model).drop("participant_id")})
 
 
 def sittings(tables: Snapshot) -> DataFrame:
@@ -87,22 +83,20 @@ def update_encounters(change: Change, samples: DataFrame, batch: int, model: Mod
         .join(team_participants(model), "participant_id")
         .select("game_id", clock_slice("tic").alias("period"), "tic", *CELL, "participant_id", "player_id")
     )
-    history, index = (change.read(PRESENCE), change.read(PRESENCE_INDEX)) if PRESENCE in change else (None, None)
-    record(change, batch, **{PRESENCE: present})
-    present = change.last_appended(PRESENCE)
-    touched = present.select("game_id", "period").distinct()
-    if history is not None:
-        present = present.unionByName(recall(history, index, touched))
     crowds = model.participants.groupBy("game_id").agg(F.count("*").alias("crowd"))
-    attendance = join_summary(present.drop(BATCH).distinct(), crowds, ["game_id"])
+    attendance = join_summary(PRESENCE.add(change, present, batch).drop(BATCH).distinct(), crowds, ["game_id"])
     together = (
         meetings(attendance, ["game_id", "period", "tic", *CELL], "participant_id", "crowd")
         .where("player_id_a <> player_id_b")
         .withColumnsRenamed({"participant_id_a": "participant_a", "participant_id_b": "participant_b"})
         .groupBy(*ENCOUNTERS.key)
-        .agg(F.count_distinct("tic").alias("together_tics"), F.min("tic").alias("first_tic"), F.max("tic").alias("last_tic"))
+        .agg(
+            F.count_distinct("tic").alias("together_tics"),
+            F.min("tic").alias("first_tic"),
+            F.max("tic").alias("last_tic"),
+        )
     )
-    record(change, batch, **{ENCOUNTERS.name: together, PRESENCE_INDEX: touched})
+    record(change, batch, {ENCOUNTERS.name: together})
 
 
 def encounters(tables: Snapshot) -> DataFrame:
@@ -110,7 +104,11 @@ def encounters(tables: Snapshot) -> DataFrame:
     return (
         ENCOUNTERS.current(tables)
         .groupBy("participant_a", "participant_b", "game_id")
-        .agg(F.sum("together_tics").alias("together_tics"), F.min("first_tic").alias("first_tic"), F.max("last_tic").alias("last_tic"))
+        .agg(
+            F.sum("together_tics").alias("together_tics"),
+            F.min("first_tic").alias("first_tic"),
+            F.max("last_tic").alias("last_tic"),
+        )
     )
 
 

@@ -6,7 +6,9 @@ WITH paused AS (
     FROM telemetry
     JOIN participants USING (participant_id)
 ), numbered AS (
-    SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTES) OVER (PARTITION BY player_id ORDER BY registered_at) AS sitting
+    SELECT *,
+           count(*) FILTER (pause > INTERVAL 30 MINUTES)
+               OVER (PARTITION BY player_id ORDER BY registered_at) AS sitting
     FROM paused
 )
 SELECT player_id,
