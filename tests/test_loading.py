@@ -84,6 +84,15 @@ def test_a_merge_reuses_stored_rows_adds_the_absent_once_and_is_not_repeated(spa
     assert warehouse.read(QUARANTINE).count() == 1
 
 
+def test_a_batch_can_be_merged_again_once_a_reload_has_replaced_its_games(spark, folder_of, warehouse):
+    staging = read_table(spark, folder_of(raw_telemetry=[staged("ana")]), STAGING)
+    with warehouse.change() as change:
+        merge_staging(change, staging, "monday")
+        load_core(change, staging.limit(0), change.model.game_maps)
+        assert merge_staging(change, staging, "monday").count() == 1
+    assert warehouse.read(TELEMETRY.name).count() == 1
+
+
 def test_defaults_fill_omitted_columns_but_not_nulls(spark, folder_of, warehouse):
     open_target(spark, warehouse.root, start_from=folder_of(participants=[("s", "g", "p")]))
     sample = spark.sql("SELECT 't1' AS tel_id, 's' AS participant_id, 1 AS tic, 0D AS pos_x, 0D AS pos_y")

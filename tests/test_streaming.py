@@ -102,6 +102,12 @@ def test_a_running_stream_picks_up_new_files(spark, awkward, tmp_path, warehouse
     assert warehouse.snapshot().progress == {"watch": 1}
 
 
+def test_staging_is_not_streamed_into_a_model_with_other_ids(spark, folder_of):
+    folder = folder_of(raw_telemetry=[("ana",)], players=[("p", "u", "ana")])
+    with pytest.raises(StreamingQueryException, match="has game tables already"):
+        all_jobs()["stream_staging_load"](spark, folder, target=folder)
+
+
 def test_compaction_drops_only_replaced_rows(spark, warehouse):
     table = KeyedTable("latest", ["id"])
     with warehouse.change() as change:

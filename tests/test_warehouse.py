@@ -73,6 +73,13 @@ def test_a_target_starts_from_the_given_model_only_once(spark, folder_of, wareho
     assert_rows(open_model(spark, warehouse.root).players, [("p", "u", "ana")])
 
 
+def test_a_folder_of_tables_keeps_them_when_it_becomes_a_target(spark, folder_of):
+    folder = folder_of(players=[("p", "u", "ana")])
+    with open_target(spark, folder).change() as change:
+        change.replace({"a": spark.range(1)})
+    assert_rows(open_model(spark, folder).players, [("p", "u", "ana")])
+
+
 def test_an_unwritten_model_table_is_empty_but_a_missing_input_is_an_error(spark, folder_of):
     folder = folder_of(players=[])
     assert open_model(spark, folder).sectors.schema == SECTORS.schema

@@ -57,11 +57,8 @@ def experience_levels(model: Model) -> Fitted:
     """Infer each volunteer's level of experience by multinomial logistic regression on the self-reports."""
     levels = F.array(*map(F.lit, EXPERIENCE_LEVELS))
     reported = F.when(F.col("user_level_of_exp").isin(*EXPERIENCE_LEVELS), F.col("user_level_of_exp"))
-    volunteers = _volunteer_features(model).select(
-        "user_id", *SKILL_FEATURES, reported.alias("reported"), (
-            F.array_position(levels, reported) - 1.0
-        ).alias("label")
-    )
+    labels = {"reported": reported, "label": F.array_position(levels, reported) - 1.0}
+    volunteers = _volunteer_features(model).withColumns(labels).select("user_id", *SKILL_FEATURES, *labels)
     learner = pipeline(SKILL_FEATURES, LogisticRegression(family="multinomial", regParam=1e-3, maxIter=20))
     scored, fitted = cross_fit(volunteers, "user_id", learner, fallback=0)
     predictions = scored.select("user_id", "reported", levels[F.col("prediction").cast("int")].alias("predicted"))

@@ -85,16 +85,19 @@ def route_shapes(samples: DataFrame, waypoints: int) -> DataFrame:
     Spacing is by cells entered rather than by time, so speed, pauses and the logger's rate don't matter.
     """
     visits = materialize(cell_entries(samples).withColumn("one", F.lit(1)))
-    lengths = visits.groupBy("participant_id").agg(F.count("*").alias("visits"))
-    numbered = join_summary(
-        running_total(visits, SESSIONS.keys, SESSIONS.path_order, "one", "visit_no"), lengths, SESSIONS.keys
+    wanted = (
+        visits.groupBy("participant_id")
+        .count()
+        .withColumn("waypoint", F.explode(F.sequence(F.lit(0), F.lit(waypoints - 1))))
+        .withColumn("visit_no", 1 + F.round((F.col("count") - 1) * F.col("waypoint") / (waypoints - 1)).cast("long"))
+    )
+    coordinates = [F.max(F.when(F.col("waypoint") == at, F.col(axis))) for at in range(waypoints) for axis in CELL]
+    return (
+        running_total(visits, SESSIONS.keys, SESSIONS.path_order, "one", "visit_no")
+        .join(wanted, ["participant_id", "visit_no"])
+        .groupBy("participant_id")
+        .agg(F.array(*coordinates).cast("array<double>").alias("vector"))
     )
-    coordinates = [
-        F.max(F.when(F.col("visit_no") == 1 + F.round((F.col("visits") - 1) * waypoint / (waypoints - 1)), F.col(axis)))
-        for waypoint in range(waypoints)
-        for axis in CELL
-    ]
-    return numbered.groupBy("participant_id").agg(F.array(*coordinates).cast("array<double>").alias("vector"))
 
 
 def route_archetypes(model: Model, archetypes: int = 4, waypoints: int = 8) -> DataFrame:

@@ -58,11 +58,8 @@ def define_questionnaire(
         for position, (subscale, text) in enumerate(items, 1)
     ]
     defined = spark.createDataFrame(rows, ITEMS.schema[2:])
-    return defined.select(
-        stable_id(
-            "item", F.lit(name), "item_pos"
-        ).alias("item_id"), stable_id("instrument", F.lit(name)).alias("instrument_id"), "*"
-    )
+    ids = {"item_id": stable_id("item", F.lit(name), "item_pos"), "instrument_id": stable_id("instrument", F.lit(name))}
+    return defined.withColumns(ids).select(*ITEMS.columns)
 
 
 def stock_questionnaire(spark: SparkSession) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticscope.errors import LoadRefusedError
+from ticscope.loading.merge import forget_merges
 from ticscope.loading.normalise import build_telemetry, normalise, visited_sectors
 from ticscope.loading.staging import QUARANTINE, loadable, unloadable
 from ticscope.operators.constraints import utc_now
@@ -56,6 +57,7 @@ def load_core(
     tables = normalise(build_telemetry(rows), visited_sectors(rows), titles, loaded_at or utc_now())
     change.replace({**tables, QUARANTINE: unloadable(staging)})
     change.clear(ANSWERS.name, RESPONSES.name)
+    forget_merges(change)
     require_integrity(change.model, GAME_TABLES)
 
 
@@ -89,8 +91,7 @@ def run_core_reload_all_or_nothing(spark: SparkSession, folder: str, target: str
         seen[moment] = warehouse.snapshot().model
     names = [table.name for table in (*GAME_TABLES, ITEMS, ANSWERS, RESPONSES)]
     counts = union_all(
-        row_counts(
-            {name: model[name] for name in names}
-        ).withColumn("moment", F.lit(moment)) for moment, model in seen.items()
+        row_counts({name: model[name] for name in names}).withColumn("moment", F.lit(moment))
+        for moment, model in seen.items()
     )
     return counts.groupBy("table_name").pivot("moment", list(seen)).sum("rows")

@@ -24,6 +24,8 @@ from ticscope.sources.warehouse import Change
 MERGED_GAMES = "merged_games"
 RECEIPT_COLUMNS = [*SESSION_KEY, "stored_player_id", "stored_map_id", "new_user", "samples"]
 
+_BATCH_FEED = "staging batch "
+
 
 def append_rows(change: Change, table: Table, rows: DataFrame, loaded_at: datetime | None = None) -> None:
     """Append rows that may omit columns: defaults are filled in first, then all constraints apply.
@@ -52,7 +54,7 @@ def merge_staging(
     row per game of the batch with the ids it reused, the same when asked again.
     """
     batch = batch or batch_fingerprint(staging)
-    if change.claim(f"staging batch {batch}", 0):
+    if change.claim(_BATCH_FEED + batch, 0):
         model, rows = change.model, loadable(staging)
         visited = normalise.visited_sectors(rows)
         sessions = materialize(_resolve_sessions(model, visited, batch))
@@ -64,6 +66,12 @@ def merge_staging(
     return change.read(MERGED_GAMES).where(F.col("batch") == batch).drop("batch")
 
 
+def forget_merges(change: Change) -> None:
+    """Let every batch be merged again, because the games it added are being replaced."""
+    change.clear(MERGED_GAMES)
+    change.progress = {feed: batch for feed, batch in change.progress.items() if not feed.startswith(_BATCH_FEED)}
+
+
 def _stored_maps(model: Model) -> DataFrame:
     return model.game_maps.groupBy(*MAP_KEY).agg(F.min("id_map").alias("stored_map_id"))
 

@@ -11,6 +11,7 @@ from ticscope.errors import UnknownQuestionnaireError
 from ticscope.functions.keys import stable_id
 from ticscope.model import Model, instruments_of
 from ticscope.operators.constraints import apply_defaults, satisfies, utc_now
+from ticscope.operators.relational import insert_if_absent
 from ticscope.rules import Table
 from ticscope.schema import ANSWERS, INSTRUMENTS, ITEMS, MAIN_QUESTIONNAIRE
 from ticscope.session import materialize
@@ -38,11 +39,8 @@ def judge_questionnaires(definitions: DataFrame, model: Model) -> DataFrame:
     or shares its position.
     """
     names = ["instrument_id", "instrument_name"]
-    name_holders = (
-        definitions.select(*names).unionByName(
-            model.ux_items.select(*names)
-        ).distinct().groupBy("instrument_name").count()
-    )
+    claims = definitions.select(*names).unionByName(model.ux_items.select(*names))
+    name_holders = claims.distinct().groupBy("instrument_name").count()
     header = F.struct(*INSTRUMENTS.columns)
     status = (
         F.when(F.min(header) != F.max(header), "inconsistent")
@@ -67,8 +65,9 @@ def register_questionnaires(change: Change, definitions: DataFrame) -> DataFrame
     verdicts = materialize(judge_questionnaires(definitions, model))
     admitted = verdicts.where(F.col("status") == REGISTERED).join(model.ux_instruments, "instrument_id", "left_anti")
     items = definitions.join(admitted, "instrument_id", "left_semi").select(*ITEMS.columns)
+    instruments = insert_if_absent(model.ux_instruments, instruments_of(items), ["instrument_id"])
     change.clear(INSTRUMENTS.name)
-    change.append({INSTRUMENTS.name: model.ux_instruments.unionByName(instruments_of(items)), ITEMS.name: items})
+    change.append({INSTRUMENTS.name: instruments, ITEMS.name: items})
     return (
         verdicts.join(change.model.ux_items, "instrument_id", "left")
         .groupBy("instrument_id", "status")

@@ -39,7 +39,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ties = edges.where("a <> b").select(ranked("a").alias("a"), ranked("b").alias("b"))
     levels = []
     while True:
-        roots = ties.distinct().mapInPandas(kernels.local_roots, "node string, root string")
+        # Sorting makes a retried task form the same lots as its first attempt.
+        lots = ties.distinct().sortWithinPartitions("a", "b")
+        roots = lots.mapInPandas(kernels.local_roots, "node string, root string")
         level = materialize(roots.groupBy("node").agg(F.collect_set("root").alias("one_root_per_lot")))
         least = F.array_min("one_root_per_lot")
         levels.append(level.select("node", least.alias("component")))
@@ -119,9 +121,8 @@ def least_costs(starts: DataFrame, passages: DataFrame, tile_cells: int = TILE_C
     edges = materialize(passages.select(*NODE, "from_x", "from_y", F.col("cost").cast("long").alias("weight")))
     seeds, known = starts.select(*NODE, F.lit(0).cast("long").alias("weight")), None
     while True:
-        offers = _solve_tiles(
-            edges, seeds, kernels.cheapest_paths, "cost long", tile_cells
-        ).select(*NODE, "cost", "home")
+        solved = _solve_tiles(edges, seeds, kernels.cheapest_paths, "cost long", tile_cells)
+        offers = solved.select(*NODE, "cost", "home")
         if known is not None:
             offers = offers.unionByName(known.select(*NODE, "cost", F.lit(True).alias("home")))
         searched_at = F.min(F.when(F.col("home"), F.col("cost")))

@@ -7,6 +7,7 @@ needs from the neighbouring slices, a few rows or a subtotal, is worked out on t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,17 +52,22 @@ def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], width: in
     """
     if SLICE in rows.columns:
         return rows
-    spark = rows.sparkSession
-    tasks, min_rows = shuffle_partitions(spark), int(spark.conf.get(MIN_ROWS_TO_SPLIT, str(DEFAULT_MIN_ROWS_TO_SPLIT)))
+    tasks = shuffle_partitions(rows.sparkSession)
+    min_rows = int(rows.sparkSession.conf.get(MIN_ROWS_TO_SPLIT, str(DEFAULT_MIN_ROWS_TO_SPLIT)))
     sequence, stretch = F.xxhash64(*keys), clock_slice(order[0], width)
+
+    # The rollup counts the whole table, each sequence and each stretch; only so many of those can be large.
     sizes = rows.select(sequence.alias("sequence"), stretch.alias("stretch")).rollup("sequence", "stretch").count()
     largest = sizes.where(F.col("count") > min_rows).orderBy(F.desc("count")).take(1 + 2 * PARTS_PER_TASK * tasks)
-    per_task = max((size for _, _, size in largest), default=0) / tasks
+    task_rows = max((size for _, _, size in largest), default=0) / tasks
+    part_rows = max(task_rows / PARTS_PER_TASK, min_rows, 1)
+    long = {key: size for key, number, size in largest if key is not None and number is None and size > part_rows}
 
-    is_long = sequence.isin(sorted({key for key, _, size in largest if size > per_task / PARTS_PER_TASK} - {None}))
-    if all(size <= per_task for _, number, size in largest if number is not None):
+    is_long = sequence.isin(sorted(long))
+    if all(size <= task_rows for _, number, size in largest if number is not None) or not long:
         return rows.withColumn(SLICE, F.when(is_long, stretch).otherwise(WHOLE))
-    ranges = rows.where(is_long).repartitionByRange(PARTS_PER_TASK * tasks, *keys, *order, F.xxhash64(*rows.columns))
+    parts = math.ceil(sum(long.values()) / part_rows)
+    ranges = rows.where(is_long).repartitionByRange(parts, *keys, *order, F.xxhash64(*rows.columns))
     cut = materialize(ranges.withColumn(SLICE, F.spark_partition_id().cast("long")))
     return cut.unionByName(rows.where(~is_long).withColumn(SLICE, F.lit(WHOLE)))
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticscope.model import Model
-from ticscope.operators.sequences import SLICE, running_total
+from ticscope.operators.sequences import running_total, sliced
+from ticscope.session import materialize
 from ticscope.sources.tables import open_model
 
 
@@ -14,17 +15,18 @@ def peak_concurrency(model: Model) -> DataFrame:
     """Per map and day: the ``joins``, the most participants present at any of them, and when that first happened.
 
     Presence runs from joining up to, but not including, leaving. Arrivals and departures are
-    netted per instant and summed up in slices of one minute, so even the busiest map is spread out.
+    netted per instant and summed up in slices of time, so even the busiest map is spread out.
     """
     stays = model.participants.where("leave_time > join_time").join(model.games, "game_id")
-    changes = (
+    changes = materialize(
         stays.selectExpr("map_id", "stack(2, join_time, 1, leave_time, -1) AS (instant, change)")
         .groupBy("map_id", "instant")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("joins"))
-        .withColumn(SLICE, F.expr("(unix_date(date(instant)) * 24L + hour(instant)) * 60 + minute(instant)"))
+        .withColumn("hour", F.expr("unix_date(date(instant)) * 24L + hour(instant)"))
     )
+    by_hour = sliced(changes, ["map_id"], ["hour", "instant"], width=1)
     return (
-        running_total(changes, ["map_id"], ["instant"], "change", "present")
+        running_total(by_hour, ["map_id"], ["instant"], "change", "present")
         .where("joins > 0")
         .groupBy("map_id", F.to_date("instant").alias("play_date"))
         .agg(

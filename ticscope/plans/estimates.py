@@ -81,9 +81,8 @@ def active_players(days: DataFrame, trailing_days: int = 7) -> DataFrame:
         .groupBy("play_date")
         .agg(_merged_estimate("players").alias("week_players"))
     )
-    return days.select(
-        "play_date", "samples", F.theta_sketch_estimate("players").alias("day_players")
-    ).join(weeks, "play_date")
+    estimated = days.select("play_date", "samples", F.theta_sketch_estimate("players").alias("day_players"))
+    return estimated.join(weeks, "play_date")
 
 
 def run_approx_cell_players(spark: SparkSession, folder: str) -> DataFrame:

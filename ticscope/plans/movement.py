@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ticscope.operators.grid import CELL, grid_cells
 from ticscope.operators.reshaping import resample, simplify
-from ticscope.operators.trajectories import MAX_GAP_TICS, MAX_SPEED, is_jump, path_lengths, steps, stretches
+from ticscope.operators.trajectories import MAX_GAP_TICS, MAX_SPEED, Track, is_jump, path_lengths, steps, stretches
 from ticscope.schema import CELL_SIZE, TICS_PER_SECOND
 from ticscope.sources.tables import open_model
 
@@ -60,9 +60,17 @@ def impossible_moves(samples: DataFrame, max_speed: float = MAX_SPEED) -> DataFr
     )
 
 
-def run_step_distances(spark: SparkSession, folder: str) -> DataFrame:
+def run_step_distances(
+    spark: SparkSession,
+    folder: str,
+    key: str = "participant_id",
+    clock: str = "tic",
+    x: str = "pos_x",
+    y: str = "pos_y",
+) -> DataFrame:
     """Each sample's previous position and its distance from there."""
-    return steps(open_model(spark, folder).telemetry).select("tel_id", "participant_id", "tic", "px", "py", "step")
+    stepped = steps(open_model(spark, folder).telemetry, Track([key], clock, x, y))
+    return stepped.select("tel_id", key, clock, "px", "py", "step")
 
 
 def run_session_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,9 +29,8 @@ def keyed_responses(responses: DataFrame, items: DataFrame) -> DataFrame:
     """
     on_scale = responses.join(items, "item_id").where("score BETWEEN scale_min AND scale_max")
     score = F.col("score").cast("long")
-    keyed = F.when(
-        F.col("item_text").endswith(REVERSED_MARK), F.col("scale_min") - score + F.col("scale_max")
-    ).otherwise(score)
+    mirrored = F.col("scale_min") - score + F.col("scale_max")
+    keyed = F.when(F.col("item_text").endswith(REVERSED_MARK), mirrored).otherwise(score)
     scored = on_scale.select(
         "response_item_id", "answer_id", "item_id", "instrument_id", "subscale", "score", keyed.alias("keyed")
     )

@@ -78,9 +78,12 @@ class Reports:
     def trajectory_extremes(self) -> DataFrame:
         """The shortest and longest path walked in one game under each player name, longest first."""
         return (
-            self._walked_paths()
+            self._walked()
             .groupBy("player_name")
-            .agg(F.round(F.min("dist"), 2).alias("trayectoria_min"), F.round(F.max("dist"), 2).alias("trayectoria_max"))
+            .agg(
+                F.round(F.min("shortest"), 2).alias("trayectoria_min"),
+                F.round(F.max("longest"), 2).alias("trayectoria_max"),
+            )
             .orderBy(F.desc("trayectoria_max"))
         )
 
@@ -119,11 +122,11 @@ class Reports:
         If that player never answered, the episode has no row; the runner-up is not promoted.
         """
         totals = (
-            self._walked_paths()
-            .join(self.model.games, "game_id")
+            links.with_map(self.paths.where("dist IS NOT NULL"), self.model)
             .join(links.map_catalogue(self.model), "map_id")
-            .groupBy("episode", "player_id", "player_name", "user_id")
+            .groupBy("episode", "player_id")
             .agg(F.sum("dist").alias("dist"))
+            .join(self.model.players, "player_id")
         )
         return (
             first_per_group(totals, ["episode"], ["dist", "player_name", "player_id"])
@@ -141,19 +144,25 @@ class Reports:
     def player_distance_speed(self) -> DataFrame:
         """Distance, tics and mean speed per player name over all games, rounded, farthest first."""
         return (
-            self._movement_by("player_name")
-            .select(
-                "player_name",
-                F.round("distancia_total", 2).alias("distancia_total"),
-                "tics_totales",
-                F.round("velocidad_media", 4).alias("velocidad_media_por_tic"),
+            self._walked()
+            .groupBy("player_name")
+            .agg(
+                F.round(F.sum("dist"), 2).alias("distancia_total"),
+                F.sum("tics").alias("tics_totales"),
+                F.round(F.try_divide(F.sum("dist"), F.sum("tics")), 4).alias("velocidad_media_por_tic"),
             )
             .orderBy(F.desc("distancia_total"))
         )
 
     def player_movement(self) -> DataFrame:
         """Unrounded distance, tics and speed per player id, as a base for further queries."""
-        return self._movement_by("player_id", "player_name")
+        return self._walked().selectExpr(
+            "player_id",
+            "player_name",
+            "dist AS distancia_total",
+            "tics AS tics_totales",
+            "try_divide(dist, tics) AS velocidad_media",
+        )
 
     def sector_hotspots(self) -> DataFrame:
         """The number of samples in every occupied cell, per episode and map code."""
@@ -199,16 +208,18 @@ class Reports:
             )
         )
 
-    def _walked_paths(self) -> DataFrame:
-        """Paths with their player; a single sample makes no path."""
-        return links.with_player(self.paths.where("dist IS NOT NULL"), self.model).join(self.model.players, "player_id")
-
-    def _movement_by(self, *keys: str) -> DataFrame:
+    def _walked(self) -> DataFrame:
+        """The players with the totals and extremes of their paths; a single sample makes no path."""
         return (
-            self._walked_paths()
-            .groupBy(*keys)
-            .agg(F.sum("dist").alias("distancia_total"), F.sum("tics").alias("tics_totales"))
-            .withColumn("velocidad_media", F.try_divide("distancia_total", "tics_totales"))
+            links.with_player(self.paths.where("dist IS NOT NULL"), self.model)
+            .groupBy("player_id")
+            .agg(
+                F.sum("dist").alias("dist"),
+                F.sum("tics").alias("tics"),
+                F.min("dist").alias("shortest"),
+                F.max("dist").alias("longest"),
+            )
+            .join(self.model.players, "player_id")
         )
 
 

@@ -101,7 +101,7 @@ def coplay_groups(model: Model) -> DataFrame:
     than to each other, which connects the same groups.
     """
     players = model.players.select("player_id")
-    seats = model.participants.join(players, "player_id", "left_semi").select("game_id", "player_id").distinct()
+    seats = model.participants.select("game_id", "player_id").distinct().join(players, "player_id")
     rosters = seats.groupBy("game_id").agg(F.count("*").alias("roster"), F.min("player_id").alias("host"))
     seats = materialize(join_summary(seats, rosters.where("roster > 1"), ["game_id"]))
     linked = connected_components(

@@ -80,9 +80,8 @@ def _survivors(
     """What remains of ``table`` and its dependants once the rows whose ``column`` is in ``doomed`` are gone."""
     rows, doomed = model[table.name], doomed.toDF(column)
     remaining = {table.name: rows.join(doomed, column, "left_anti").select(*rows.columns)}
-    deleted_ids = doomed if column == table.primary_key else rows.join(
-        doomed, column, "left_semi"
-    ).select(table.primary_key)
+    deleted = doomed if column == table.primary_key else rows.join(doomed, column, "left_semi")
+    deleted_ids = deleted.select(table.primary_key)
     for child in tree:
         remaining.update(_survivors(model, child.table, child.link.column, deleted_ids, child.below))
     return remaining

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,13 +22,13 @@ from ticscope.sources.tables import open_model
 VIOLATIONS = Table("violations", dict.fromkeys(("table_name", "row_id", "kind", "column_name", "value"), TEXT))
 
 
-def _combined(model: Model, findings: Iterable[tuple[Table, DataFrame]]) -> DataFrame:
-    labelled = [found.select(F.lit(table.name).alias("table_name"), "*") for table, found in findings]
-    return union_all(labelled) if labelled else empty_table(model.spark, VIOLATIONS.schema)
+def _combined(model: Model, findings: Sequence[DataFrame]) -> DataFrame:
+    return union_all([empty_table(model.spark, VIOLATIONS.schema), *findings])
 
 
-def _finding(rows: DataFrame, table: Table, kind: str, columns: Sequence[str]) -> tuple[Table, DataFrame]:
-    return table, rows.select(
+def _key_violations(rows: DataFrame, table: Table, kind: str, columns: Sequence[str]) -> DataFrame:
+    return rows.select(
+        F.lit(table.name).alias("table_name"),
         F.col(table.primary_key).alias("row_id"),
         F.lit(kind).alias("kind"),
         F.lit(",".join(columns)).alias("column_name"),
@@ -38,43 +38,33 @@ def _finding(rows: DataFrame, table: Table, kind: str, columns: Sequence[str]) -
 
 def broken_rules(model: Model, *kinds: str) -> DataFrame:
     """Violations of the row rules of the given kinds, or of all kinds."""
-    return _combined(
-        model,
-        (
-            (table, rule_violations(model[table.name], rules, table.primary_key))
-            for table in model.stored
-            if (rules := table.rules_of(*kinds))
-        ),
-    )
+    findings = []
+    for table in model.stored:
+        if rules := table.rules_of(*kinds):
+            broken = rule_violations(model[table.name], rules, table.primary_key)
+            findings.append(broken.withColumn("table_name", F.lit(table.name)))
+    return _combined(model, findings)
 
 
 def duplicated_rows(model: Model) -> DataFrame:
     """A violation for every row that shares the value of a unique key, the first holder included."""
-
-    def holders(table: Table, key: Sequence[str]) -> DataFrame:
-        rows = model[table.name]
-        return join_summary(rows, repeated_keys(rows, key, table.primary_key).select(*key), key, "left_semi")
-
-    return _combined(
-        model, (_finding(holders(table, key), table, DUPLICATE, key) for table in model.stored for key in table.unique)
-    )
+    findings = []
+    for table in model.stored:
+        for key in table.unique:
+            repeated = repeated_keys(model[table.name], key, table.primary_key).select(*key)
+            holders = join_summary(model[table.name], repeated, key, "left_semi")
+            findings.append(_key_violations(holders, table, DUPLICATE, key))
+    return _combined(model, findings)
 
 
 def orphaned_rows(model: Model) -> DataFrame:
     """A violation for every foreign key without its direct parent; the child of an orphan is no orphan."""
-    return _combined(
-        model,
-        (
-            _finding(
-                orphans(model[table.name], link.column, model[link.parent], MODEL_TABLES[link.parent].primary_key),
-                table,
-                ORPHAN,
-                [link.column],
-            )
-            for table in model.stored
-            for link in table.foreign_keys
-        ),
-    )
+    findings = []
+    for table in model.stored:
+        for link in table.foreign_keys:
+            lost = orphans(model[table.name], link.column, model[link.parent], MODEL_TABLES[link.parent].primary_key)
+            findings.append(_key_violations(lost, table, ORPHAN, [link.column]))
+    return _combined(model, findings)
 
 
 def all_violations(model: Model) -> DataFrame:

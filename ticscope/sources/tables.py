@@ -12,28 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from ticscope.errors import MissingInputError
 from ticscope.model import Model
 from ticscope.rules import Table
-from ticscope.schema import INPUT_TABLES, MODEL_TABLES
 from ticscope.session import scratch_path
-from ticscope.sources.files import Folder
-from ticscope.sources.warehouse import VERSIONS, Snapshot, Warehouse
+from ticscope.sources.warehouse import Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
 
 def open_folder(spark: SparkSession, folder: str) -> Snapshot:
     """The tables in ``folder``. A folder without any is an error rather than an empty study."""
-    place = Folder(spark, folder)
-    if place.has(VERSIONS):
-        return Warehouse(spark, folder).snapshot()
-    found = [table for name, table in {**INPUT_TABLES, **MODEL_TABLES}.items() if place.has(f"{name}.parquet")]
-    if not found:
-        raise MissingInputError(f"No tables in {place.uri}")
-    return Snapshot(
-        spark,
-        place.uri,
-        folders={table.name: [f"{place.uri}/{table.name}.parquet"] for table in found},
-        schemas={table.name: table.schema.jsonValue() for table in found},
-    )
+    tables = Warehouse(spark, folder).snapshot()
+    if not tables.folders:
+        raise MissingInputError(f"No tables in {tables.root}")
+    return tables
 
 
 def open_model(spark: SparkSession, folder: str) -> Model:
@@ -43,16 +33,13 @@ def open_model(spark: SparkSession, folder: str) -> Model:
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """One table that ``folder`` must hold."""
-    tables = open_folder(spark, folder)
-    if table.name not in tables:
-        raise MissingInputError(f"No table {table.name} in {tables.root}")
-    return tables.read(table.name)
+    return open_folder(spark, folder).read(table.name)
 
 
 def open_target(spark: SparkSession, target: str | None, start_from: str | None = None) -> Warehouse:
     """The warehouse that a job writes to: ``target``, or else a new one in the shared folder.
 
-    A warehouse that is still empty starts from the model in ``start_from``, whose files it reads
+    A warehouse without a model yet starts from the one in ``start_from``, whose files it reads
     in place and never changes.
     """
     warehouse = Warehouse(spark, target or scratch_path(spark, "warehouse"))
@@ -60,9 +47,6 @@ def open_target(spark: SparkSession, target: str | None, start_from: str | None
         log.info("No target was given, so the input stays as it is and the output goes to %s", warehouse.root)
     if start_from is not None:
         with warehouse.change() as change:
-            if change.version == 0:
-                given = open_folder(spark, start_from)
-                for table in given.model.stored:
-                    for path in given.folders[table.name]:
-                        change.attach(table, path)
+            if not change.model.stored:
+                change.adopt_model(open_folder(spark, start_from))
     return warehouse

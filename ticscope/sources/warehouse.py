@@ -5,6 +5,8 @@ once. So every write goes to a folder of its own under ``data/``, and a numbered
 ``versions/`` says which folders make up each table. A job that fails or is stopped before its
 manifest appears has changed nothing that a reader can see. Nothing is ever overwritten or
 removed, so a reader can keep using the version it opened.
+
+Version 0, before any manifest, is whatever ``<table>.parquet`` files or directories lie in the folder.
 """
 
 from __future__ import annotations
@@ -20,14 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticscope.errors import ConcurrentChangeError
+from ticscope.errors import ConcurrentChangeError, MissingInputError
 from ticscope.model import Model, empty_table
-from ticscope.rules import Table
-from ticscope.schema import MODEL_TABLES
+from ticscope.schema import INPUT_TABLES, MODEL_TABLES
 from ticscope.session import concurrently
 from ticscope.sources.files import Folder
 
-VERSIONS = "versions"
+# The partition column by which one write feeds two tables.
+_SET_ASIDE = "set_aside"
 
 
 @dataclass
@@ -46,8 +48,10 @@ class Snapshot:
         return name in self.folders
 
     def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
-        """A table's rows. If it was never written it opens empty, with the columns of ``like``."""
-        if name not in self and like is not None:
+        """A table's rows. One that was never written is an error or, given ``like``, empty with its columns."""
+        if name not in self:
+            if like is None:
+                raise MissingInputError(f"No table {name} in {self.root}")
             return empty_table(self.spark, like.schema)
         schema = StructType.fromJson(self.schemas[name])
         if not self.folders[name]:
@@ -94,17 +98,18 @@ class Change(Snapshot):
     def append_split(self, rows: DataFrame, reason: str, accepted: str, refused: str) -> None:
         """In one pass, add the rows with a ``reason`` to one table and those without to another."""
         target = self._new_folder(accepted)
-        rows.withColumn("set_aside", F.col(reason).isNotNull()).write.partitionBy("set_aside").parquet(target)
+        rows.withColumn(_SET_ASIDE, F.col(reason).isNotNull()).write.partitionBy(_SET_ASIDE).parquet(target)
         written = Folder(self.spark, target)
         for name, schema, part in (
-            (accepted, rows.drop(reason).schema, "set_aside=false"),
-            (refused, rows.schema, "set_aside=true"),
+            (accepted, rows.drop(reason).schema, f"{_SET_ASIDE}=false"),
+            (refused, rows.schema, f"{_SET_ASIDE}=true"),
         ):
             self._extend(name, schema, [f"{target}/{part}"] if written.has(part) else [])
 
-    def attach(self, table: Table, path: str) -> None:
-        """Adopt Parquet data that lies elsewhere, without copying or changing it."""
-        self._extend(table.name, table.schema, [path])
+    def adopt_model(self, source: Snapshot) -> None:
+        """Take over the model that lies elsewhere, without copying or changing its files."""
+        for table in source.model.stored:
+            self._extend(table.name, table.schema, source.folders[table.name])
 
     def claim(self, feed: str, batch: int) -> bool:
         """Record that this change applies ``batch`` of ``feed``; false if that was done before."""
@@ -134,10 +139,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root).uri
-        self._versions = Folder(spark, f"{self.root}/{VERSIONS}")
+        self._versions = Folder(spark, f"{self.root}/versions")
 
     def snapshot(self) -> Snapshot:
-        """The latest published version; version 0 has no tables."""
+        """The latest published version."""
         return Snapshot(self.spark, self.root, **self._latest())
 
     def read(self, name: str) -> DataFrame:
@@ -162,7 +167,7 @@ class Warehouse:
         They hold replaced rows and the output of failed jobs. Ask while no writer is running.
         """
         latest = self.snapshot()
-        used = {path.partition("/set_aside=")[0] for paths in latest.folders.values() for path in paths}
+        used = {path.partition(f"/{_SET_ASIDE}=")[0] for paths in latest.folders.values() for path in paths}
         used.update(latest.artifacts.values())
         data = Folder(self.spark, f"{self.root}/data")
         tables = [Folder(self.spark, f"{data.uri}/{name}") for name in data.names()]
@@ -170,9 +175,14 @@ class Warehouse:
 
     def _latest(self) -> dict:
         version = self._latest_version()
-        if version == 0:
-            return {}
-        return {"version": version, **json.loads(self._versions.read_text(_manifest_name(version)))}
+        if version > 0:
+            return {"version": version, **json.loads(self._versions.read_text(_manifest_name(version)))}
+        root = Folder(self.spark, self.root)
+        found = [table for name, table in {**INPUT_TABLES, **MODEL_TABLES}.items() if root.has(f"{name}.parquet")]
+        return {
+            "folders": {table.name: [f"{self.root}/{table.name}.parquet"] for table in found},
+            "schemas": {table.name: table.schema.jsonValue() for table in found},
+        }
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so doubling and halving finds the last without listing them all."""

@@ -17,7 +17,7 @@ from ticscope.operators.relational import first_per_group
 from ticscope.operators.sequences import clock_slice
 from ticscope.operators.trajectories import tic_spans
 from ticscope.plans import links
-from ticscope.schema import MODEL_TABLES, SCORE_FEED, STAGING, TELEMETRY
+from ticscope.schema import GAME_TABLES, MODEL_TABLES, SCORE_FEED, STAGING, TELEMETRY
 from ticscope.sources.tables import open_model, open_target
 from ticscope.sources.warehouse import Change, Snapshot
 from ticscope.streaming.batches import BATCH, History, KeyedTable, catch_up, read_stream, record
@@ -33,9 +33,12 @@ LIVE_UX_SUMMARY = KeyedTable("live_ux_summary", ["user_id", "subscale"])
 def load_staging_batch(change: Change, staging: DataFrame, batch: int, titles: DataFrame) -> None:
     """Append a batch's loadable rows as samples, with the users, players, maps, sectors and sessions not yet stored.
 
-    Ids come from natural keys, so a session that spans several batches stays one session.
+    Ids come from natural keys, so a session that spans several batches stays one session. Rows
+    stored under other ids would not be recognised, so the stream has to start on an empty model.
     """
     stored, rows = change.model, loadable(staging)
+    if batch == 0 and any(table.name in change for table in GAME_TABLES):
+        raise LoadRefusedError(f"{change.root} has game tables already; merge batches into those instead")
     visited = visited_sectors(rows)
     tables = normalise(build_telemetry(rows, delivery=f"batch {batch}"), visited, titles, utc_now())
     for name in tables.keys() - {TELEMETRY.name}:
