@@ -89,7 +89,7 @@ def test_a_volunteers_own_scores_do_not_reach_their_prediction(spark, awkward):
     assert after[user]["actual"] == 5 and moved and user not in moved
 
 
-def test_abandonment_is_foreseen_in_later_games(spark, large_study, warehouse):
+def test_abandonment_is_foreseen_in_later_games(spark, large_study, awkward, warehouse):
     table = forecasts.run_abandonment_prediction(spark, large_study, warehouse.root).toPandas()
     later = f"SELECT DISTINCT game_id FROM ({statement('mapped_steps')}) WHERE start_timestamp >= '{CUTOFF}'"
     assert sorted(table["game_id"]) == sorted(game for (game,) in tuples(sql(large_study, later)))
@@ -97,6 +97,9 @@ def test_abandonment_is_foreseen_in_later_games(spark, large_study, warehouse):
     area = np.mean(abandoned[:, None] > finished)
     assert area >= 0.65 and table["risk"].between(0, 1).all()
     assert records(warehouse.read("abandonment_risk_quality"))[0]["area_under_roc"] == pytest.approx(area, abs=0.01)
+    stored = load_model(warehouse.snapshot(), "abandonment_risk")
+    unseen = stored.transform(forecasts.game_openings(open_model(spark, awkward)))
+    assert all(0 <= probability[1] <= 1 for (probability,) in unseen.select("probability").collect())
 
 
 def test_an_opening_ends_ten_seconds_after_the_first_sample_of_the_whole_game(model_of):

@@ -8,9 +8,10 @@ import pytest
 from tests.support import assert_as_stated, executed_plan
 from ticscope.jobs import all_jobs
 from ticscope.loading.normalise import build_telemetry
+from ticscope.loading.staging import with_origin
 from ticscope.operators.relational import join_summary
 from ticscope.plans.reports import Reports
-from ticscope.schema import UPLOAD_LINES
+from ticscope.schema import STAGING, UPLOAD_LINES
 from ticscope.sources.layouts import by_cell, by_trajectory
 from ticscope.sources.tables import open_model, read_table
 from ticscope.sources.uploads import parse_lines
@@ -55,6 +56,12 @@ def test_uploaded_lines_become_samples_without_a_shuffle(spark, awkward):
     assert "Exchange" not in executed_plan(build_telemetry(parse_lines(read_table(spark, awkward, UPLOAD_LINES))))
 
 
+def test_stored_staging_rows_become_samples_without_a_shuffle(spark, awkward):
+    built = build_telemetry(with_origin(read_table(spark, awkward, STAGING)))
+    assert "Exchange" not in executed_plan(built)
+    assert built.select("tel_id").distinct().count() == built.count()
+
+
 def test_a_hot_key_joined_to_its_own_summary_is_split(spark, configure):
     configure(
         {

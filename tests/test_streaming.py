@@ -79,7 +79,7 @@ def test_a_batch_stopped_before_or_after_publishing_counts_once(spark, awkward,
                     copy(finished, rows, batch)
             raise RuntimeError("made-up stop")
 
-    with pytest.raises(StreamingQueryException, match="made-up stop"):
+    with pytest.raises(StreamingQueryException, match="RuntimeError: made-up stop"):
         catch_up(stream, warehouse, "copy", copy_and_stop)
     assert warehouse.snapshot().progress == {"copy": 1 if published else 0}
     copied = catch_up(stream, warehouse, "copy", copy).read("copied").select("tel_id")
@@ -104,7 +104,7 @@ def test_a_running_stream_picks_up_new_files(spark, awkward, tmp_path, warehouse
 
 def test_staging_is_not_streamed_into_a_model_with_other_ids(spark, folder_of):
     folder = folder_of(raw_telemetry=[("ana",)], players=[("p", "u", "ana")])
-    with pytest.raises(StreamingQueryException, match="has game tables already"):
+    with pytest.raises(StreamingQueryException, match="LoadRefusedError: .* has game tables already"):
         all_jobs()["stream_staging_load"](spark, folder, target=folder)
 
 

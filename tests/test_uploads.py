@@ -40,7 +40,7 @@ def test_staging_rows_survive_a_trip_through_csv(spark, awkward, tmp_path):
 
 
 def test_quotes_padding_and_empty_fields(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('h\n" a,""b"" ",+1,"",\\," 5 ",-1e2,.5,5.,nan,-INFINITY,,,,,,')
+    (tmp_path / "a.csv").write_text('h\n" a,""b"" ",+1,"",\\," 5 ",-1e2,.5,5.,-nan,-INFINITY,,,,,,')
     (row,) = records(read_telemetry_csv(spark, str(tmp_path)))
     assert math.isnan(row.pop("angulo"))
     assert list(row.values()) == [' a,"b" ', 1, "", "\\", 5, -100, 0.5, 5, -math.inf, *[None] * 6]

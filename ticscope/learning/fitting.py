@@ -38,7 +38,7 @@ class Fitted:
 
 
 def load_model(tables: Snapshot, name: str) -> PipelineModel:
-    """A published model. It scores any DataFrame of ``play_features``."""
+    """A published model. It scores rows like those it was fitted on: ``play_features`` or ``game_openings``."""
     return PipelineModel.load(tables.artifacts[name])
 
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import TargetEncoder
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticscope.functions.geometry import cell_index
+from ticscope.functions.keys import bucket_of
 from ticscope.learning.features import MEASURES, SKILL_FEATURES, play_features, session_totals
 from ticscope.learning.fitting import Fitted, pipeline
 from ticscope.model import Model
@@ -26,6 +29,11 @@ FIRST_PREDICTED_DAY = "2025-04-14"
 
 OPENING_TICS = 10 * TICS_PER_SECOND
 
+# Maps are hashed into this many buckets, which bounds the model. Each bucket's abandonment rate is
+# pulled towards the overall rate as if by a number of further games.
+MAP_BUCKETS = 4096
+MAP_PRIOR_GAMES = 30.0
+
 NEXT_CELL_BY_HEADING = "next_cell_by_heading"
 NEXT_CELL_BY_ORIGIN = "next_cell_by_origin"
 _ORIGIN = ["map_id", "from_x", "from_y"]
@@ -47,24 +55,24 @@ def game_openings(model: Model, opening_tics: int = OPENING_TICS) -> DataFrame:
     ends = slices.groupBy("game_id").agg((F.min("first_tic").cast("long") + opening_tics).alias("opening_end"))
     opening = points.join(join_summary(slices, ends, ["game_id"]), by_slice).where("tic <= opening_end")
     sessions = links.with_player(session_totals(opening), model)
-    return play_features(sessions.groupBy("game_id")).join(model.games, "game_id")
+    games = model.games.withColumn("map", bucket_of(MAP_BUCKETS, "map_id").cast("double"))
+    return play_features(sessions.groupBy("game_id")).join(games, "game_id")
 
 
 def abandonment_risk(model: Model, first_day: str = FIRST_PREDICTED_DAY) -> Fitted:
-    """The probability that each later game is abandoned, by logistic regression on its opening.
+    """The probability that each later game is abandoned, by logistic regression on its opening and map.
 
     Unless the earlier games include both outcomes there is nothing to learn, and every risk is 0.5.
     """
     outcome = F.expr("CASE state WHEN 'abandoned' THEN true WHEN 'finished' THEN false END")
     labels = {"later": _is_later(first_day), "abandoned": outcome, "label": outcome.cast("double")}
-    games = materialize(game_openings(model).withColumns(labels).select("game_id", *SKILL_FEATURES, *labels))
+    games = materialize(game_openings(model).withColumns(labels).select("game_id", "map", *SKILL_FEATURES, *labels))
     outcomes_before, outcomes_after = games.selectExpr(
         "count(DISTINCT label) FILTER (WHERE NOT later)", "count(DISTINCT label) FILTER (WHERE later)"
     ).first()
     fitted, scored = None, games.where("later").withColumn("risk", F.lit(0.5))
     if outcomes_before == 2:
-        learner = pipeline(SKILL_FEATURES, LogisticRegression(regParam=0.01, maxIter=20))
-        fitted = learner.fit(games.where("NOT later AND label IS NOT NULL"))
+        fitted = _risk_learner().fit(games.where("NOT later AND label IS NOT NULL"))
         scored = fitted.transform(games.where("later")).withColumn("risk", vector_to_array("probability")[1])
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk")
     area = evaluator.evaluate(scored.where("label IS NOT NULL")) if outcomes_after == 2 else None
@@ -76,6 +84,12 @@ def abandonment_risk(model: Model, first_day: str = FIRST_PREDICTED_DAY) -> Fitt
     return Fitted(scored.select("game_id", "abandoned", "risk"), quality, fitted)
 
 
+def _risk_learner() -> Pipeline:
+    map_rate = TargetEncoder(inputCol="map", outputCol="map_rate", handleInvalid="keep", smoothing=MAP_PRIOR_GAMES)
+    regression = pipeline([*SKILL_FEATURES, "map_rate"], LogisticRegression(regParam=0.01, maxIter=20))
+    return Pipeline(stages=[map_rate, *regression.getStages()])
+
+
 def moves_with_heading(model: Model, cell_size: float = CELL_SIZE) -> DataFrame:
     """Every change of cell, with the neighbour that keeping up the pace of the two samples before it leads into.
 

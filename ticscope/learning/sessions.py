@@ -32,32 +32,36 @@ ANOMALY_FEATURES = {
 ANOMALY_THRESHOLD = 4.0
 
 # A map with fewer sessions than this is judged by the play on all maps.
-MIN_MAP_SESSIONS = 20
+MIN_MAP_SESSIONS = 40
 
 # A session with this many samples has its deviations' variance halved, since short ones are noisy.
 HALF_TRUST_SAMPLES = 20
 
-# The distance between the quartiles of a normal distribution, in standard deviations.
-_NORMAL_QUARTILE_RANGE = 1.349
+# The quantiles that describe usual play, and how many standard deviations the outer ones of a
+# normal distribution lie from its median.
+_QUANTILES = [0.05, 0.5, 0.95]
+_OUTER_QUANTILE_DEVIATIONS = 1.645
 
 
 def movement_anomaly_scores(model: Model, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Score each session by its distance from typical play on its map, in robust standard deviations.
 
-    Typical means the median and quartiles, which the anomalies themselves cannot drag along.
+    Deviations are measured from the median, against the spread on their own side of it: heavy
+    fighting is common and must not look odd. A few anomalies cannot drag these quantiles along.
     ``main_feature`` is the one that contributes most, and ``main_deviation`` its signed deviation.
     """
     features = play_features(session_totals(model.telemetry).groupBy("participant_id"))
     sessions = materialize(
         links.with_map(features, model).select("participant_id", "player_id", "map_id", "samples", *ANOMALY_FEATURES)
     )
-    quartiles = F.struct(*(F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(name) for name in ANOMALY_FEATURES))
-    norms = sessions.groupBy("map_id").agg(F.when(F.count("*") >= MIN_MAP_SESSIONS, quartiles).alias("norm"))
-    norms = norms.withColumn("norm", F.coalesce("norm", sessions.agg(quartiles).scalar()))
+    quantiles = F.struct(*(F.percentile_approx(name, _QUANTILES).alias(name) for name in ANOMALY_FEATURES))
+    norms = sessions.groupBy("map_id").agg(F.when(F.count("*") >= MIN_MAP_SESSIONS, quantiles).alias("norm"))
+    norms = norms.withColumn("norm", F.coalesce("norm", sessions.agg(quantiles).scalar()))
 
     def deviation(name: str) -> Column:
         lower, median, upper = (F.col("norm")[name][place] for place in range(3))
-        spread = F.greatest((upper - lower) / _NORMAL_QUARTILE_RANGE, F.lit(ANOMALY_FEATURES[name]))
+        reach = F.when(F.col(name) > median, upper - median).otherwise(median - lower)
+        spread = F.greatest(reach / _OUTER_QUANTILE_DEVIATIONS, F.lit(ANOMALY_FEATURES[name]))
         trust = F.sqrt(F.col("samples") / (F.col("samples") + HALF_TRUST_SAMPLES))
         return (F.col(name) - median) / spread * trust
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ticscope.errors import LoadRefusedError
 from ticscope.loading.merge import forget_merges
 from ticscope.loading.normalise import build_telemetry, normalise, visited_sectors
-from ticscope.loading.staging import QUARANTINE, loadable, unloadable
+from ticscope.loading.staging import QUARANTINE, loadable, unloadable, with_origin
 from ticscope.operators.constraints import utc_now
 from ticscope.operators.relational import row_counts, union_all
 from ticscope.quality.violations import require_integrity
@@ -70,7 +70,7 @@ def load_summary(loaded: Snapshot) -> DataFrame:
 def run_core_model_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Rebuild the game tables from the loadable staging rows, and return the load's counts."""
     with open_target(spark, target).change() as change:
-        load_core(change, read_table(spark, folder, STAGING), open_model(spark, folder).game_maps)
+        load_core(change, with_origin(read_table(spark, folder, STAGING)), open_model(spark, folder).game_maps)
     return load_summary(change)
 
 
@@ -80,7 +80,7 @@ def run_core_reload_all_or_nothing(spark: SparkSession, folder: str, target: str
     A single bad row refuses the first attempt and leaves every table as it was. The reason is logged.
     """
     warehouse = open_target(spark, target, start_from=folder)
-    staging = read_table(spark, folder, STAGING)
+    staging = with_origin(read_table(spark, folder, STAGING))
     seen = {"rows_before": warehouse.snapshot().model}
     for moment, rows in (("rows_after_first", staging), ("rows_after_second", loadable(staging))):
         try:

@@ -11,7 +11,7 @@ from ticscope.functions.keys import content_hash
 from ticscope.functions.numbers import wide
 from ticscope.loading import normalise
 from ticscope.loading.normalise import MAP_KEY, SESSION_KEY
-from ticscope.loading.staging import QUARANTINE, loadable, unloadable
+from ticscope.loading.staging import QUARANTINE, loadable, unloadable, with_origin
 from ticscope.model import Model
 from ticscope.operators.constraints import REFUSAL, apply_defaults, utc_now, with_refusal
 from ticscope.operators.relational import join_summary
@@ -119,4 +119,4 @@ def _absent_parents(model: Model, sessions: DataFrame, visited: DataFrame) -> di
 def run_staging_merge_into_model(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Add the staging rows to the stored model as new games, and list what each game reused."""
     with open_target(spark, target, start_from=folder).change() as change:
-        return merge_staging(change, read_table(spark, folder, STAGING))
+        return merge_staging(change, with_origin(read_table(spark, folder, STAGING)))

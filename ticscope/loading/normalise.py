@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticscope.functions.keys import content_hash, stable_id
-from ticscope.loading.staging import loadable
+from ticscope.loading.staging import LINE_KEY, loadable
 from ticscope.operators.constraints import apply_defaults
 from ticscope.operators.relational import expand_copies
 from ticscope.schema import GAME_TABLES, SAMPLE_COLUMNS, STAGING, TEXT, TIME
@@ -21,7 +21,6 @@ from ticscope.sources.tables import open_model, read_table
 
 MAP_KEY = ["episode", "map_code"]
 SESSION_KEY = ["player_name", *MAP_KEY]
-LINE_KEY = ["file_name", "line_no"]
 
 # Staging says nothing about a map's extent, so every new map gets this nominal width and length.
 NOMINAL_MAP_SIZE = 250

@@ -13,6 +13,8 @@ from ticscope.sources.tables import open_target, read_table
 from ticscope.sources.uploads import parse_lines
 from ticscope.sources.warehouse import Change
 
+LINE_KEY = ["file_name", "line_no"]
+
 FILE_VERDICTS = "upload_verdicts"
 LOADABLE = "staging_loadable"
 QUARANTINE = "staging_quarantine"
@@ -20,6 +22,16 @@ QUARANTINE = "staging_quarantine"
 ACCEPTED, INVALID, MALFORMED = "accepted", "invalid", "malformed"
 
 
+def with_origin(stored: DataFrame) -> DataFrame:
+    """Give rows read straight from Parquet a file and line, unless they have those of their upload.
+
+    That tells identical rows apart without comparing them, which spares a load its one large shuffle.
+    """
+    if set(LINE_KEY) <= set(stored.columns):
+        return stored
+    return stored.withColumns({"file_name": F.col("_metadata.file_path"), "line_no": F.col("_metadata.row_index") + 1})
+
+
 def loadable(staging: DataFrame) -> DataFrame:
     """The staging rows that keep every rule of the model."""
     return staging.where(satisfies(STAGING.rules))

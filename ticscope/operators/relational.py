@@ -20,10 +20,8 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 def row_counts(tables: Mapping[str, DataFrame], count: str = "rows") -> DataFrame:
     """One row per table, empty or not: ``table_name`` and its number of rows."""
-    return union_all(
-        rows.agg(F.count("*").alias(count)).select(F.lit(name).alias("table_name"), count)
-        for name, rows in tables.items()
-    )
+    counted = F.count("*").alias(count)
+    return union_all(rows.select(F.lit(name).alias("table_name"), counted) for name, rows in tables.items())
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

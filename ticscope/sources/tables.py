@@ -48,5 +48,7 @@ def open_target(spark: SparkSession, target: str | None, start_from: str | None
     if start_from is not None:
         with warehouse.change() as change:
             if not change.model.stored:
-                change.adopt_model(open_folder(spark, start_from))
+                given = open_folder(spark, start_from)
+                for table in given.model.stored:
+                    change.adopt(table.name, table.schema, given.folders[table.name])
     return warehouse

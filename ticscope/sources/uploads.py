@@ -73,10 +73,11 @@ def _value(field: Column, kind: DataType) -> Column:
     if kind == TEXT:
         unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), unquoted).when(field != "", field)
-    digits = F.btrim(field, F.lit('" '))
-    if kind == INT:
-        return digits.try_cast(kind)
-    return F.when(field != "", F.coalesce(digits.try_cast(kind), F.lit(float("nan"))))
+    number = F.btrim(field, F.lit('" ')).try_cast(kind)
+    if kind == DOUBLE:
+        # The only well-formed real that the cast refuses is a NaN with a sign.
+        number = F.coalesce(number, F.lit(float("nan")))
+    return F.when(field != "", number)
 
 
 def read_telemetry_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -64,6 +64,10 @@ class Snapshot:
         frozen = Snapshot(self.spark, self.root, self.version, dict(self.folders), dict(self.schemas))
         return Model(self.spark, {name: partial(frozen.read, name) for name in MODEL_TABLES if name in self})
 
+    def new_folder(self, name: str) -> str:
+        """An unused path for data that a later version may take up."""
+        return f"{self.root}/data/{name}/{self.version + 1}-{uuid.uuid4().hex}"
+
     def manifest(self) -> str:
         return json.dumps({part: getattr(self, part) for part in ("folders", "schemas", "artifacts", "progress")})
 
@@ -73,10 +77,10 @@ class Change(Snapshot):
 
     def append(self, tables: Mapping[str, DataFrame]) -> None:
         """Add rows to tables, writing them side by side."""
-        targets = {name: self._new_folder(name) for name in tables}
+        targets = {name: self.new_folder(name) for name in tables}
         concurrently(self.spark, lambda name: tables[name].write.parquet(targets[name]), tables)
         for name, rows in tables.items():
-            self._extend(name, rows.schema, [targets[name]])
+            self.adopt(name, rows.schema, [targets[name]])
 
     def last_appended(self, name: str) -> DataFrame:
         """Just the rows of a table's latest ``append``, read back from their files."""
@@ -84,7 +88,7 @@ class Change(Snapshot):
 
     def new_artifact(self, name: str) -> str:
         """A fresh path for something that is not a table, such as a fitted model, to publish with the tables."""
-        self.artifacts[name] = self._new_folder(name)
+        self.artifacts[name] = self.new_folder(name)
         return self.artifacts[name]
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
@@ -97,19 +101,14 @@ class Change(Snapshot):
 
     def append_split(self, rows: DataFrame, reason: str, accepted: str, refused: str) -> None:
         """In one pass, add the rows with a ``reason`` to one table and those without to another."""
-        target = self._new_folder(accepted)
+        target = self.new_folder(accepted)
         rows.withColumn(_SET_ASIDE, F.col(reason).isNotNull()).write.partitionBy(_SET_ASIDE).parquet(target)
         written = Folder(self.spark, target)
         for name, schema, part in (
             (accepted, rows.drop(reason).schema, f"{_SET_ASIDE}=false"),
             (refused, rows.schema, f"{_SET_ASIDE}=true"),
         ):
-            self._extend(name, schema, [f"{target}/{part}"] if written.has(part) else [])
-
-    def adopt_model(self, source: Snapshot) -> None:
-        """Take over the model that lies elsewhere, without copying or changing its files."""
-        for table in source.model.stored:
-            self._extend(table.name, table.schema, source.folders[table.name])
+            self.adopt(name, schema, [f"{target}/{part}"] if written.has(part) else [])
 
     def claim(self, feed: str, batch: int) -> bool:
         """Record that this change applies ``batch`` of ``feed``; false if that was done before."""
@@ -118,10 +117,8 @@ class Change(Snapshot):
         self.progress[feed] = batch
         return True
 
-    def _new_folder(self, name: str) -> str:
-        return f"{self.root}/data/{name}/{self.version + 1}-{uuid.uuid4().hex}"
-
-    def _extend(self, name: str, schema: StructType, folders: list[str]) -> None:
+    def adopt(self, name: str, schema: StructType, folders: list[str]) -> None:
+        """Add folders that are written already to a table."""
         earlier = self.folders.get(name, [])
         if earlier and _types(schema) != _types(StructType.fromJson(self.schemas[name])):
             raise ValueError(f"The rows added to {name} don't have its columns: {schema.simpleString()}")
@@ -167,8 +164,8 @@ class Warehouse:
         They hold replaced rows and the output of failed jobs. Ask while no writer is running.
         """
         latest = self.snapshot()
-        used = {path.partition(f"/{_SET_ASIDE}=")[0] for paths in latest.folders.values() for path in paths}
-        used.update(latest.artifacts.values())
+        paths = [*latest.artifacts.values(), *(path for folders in latest.folders.values() for path in folders)]
+        used = {*paths, *(path.rpartition("/")[0] for path in paths)}
         data = Folder(self.spark, f"{self.root}/data")
         tables = [Folder(self.spark, f"{data.uri}/{name}") for name in data.names()]
         return sorted({f"{table.uri}/{name}" for table in tables for name in table.names()} - used)

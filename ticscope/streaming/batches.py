@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ticscope.errors import MissingInputError
 from ticscope.operators.relational import first_per_group
 from ticscope.rules import Table
+from ticscope.session import materialize
 from ticscope.sources.files import Folder
 from ticscope.sources.warehouse import Change, Snapshot, Warehouse
 
@@ -80,7 +81,7 @@ def record(change: Change, batch: int, tables: Mapping[str, DataFrame]) -> None:
 class History:
     """A long table that batches only add to, and of which each needs the rows with its own ``key`` values.
 
-    A much smaller index says which batches had which keys. The range of batches that matter goes
+    A much smaller index says which batches had which keys. The batches that matter go
     down to the Parquet reader, which then skips the files of all others.
     """
 
@@ -100,11 +101,11 @@ class History:
         if seen_before is None:
             return rows
         touched = change.last_appended(index)
-        first, last = seen_before.join(touched, key, "left_semi").agg(F.min(BATCH), F.max(BATCH)).first()
-        if first is None:
+        (batches,) = seen_before.join(touched, key, "left_semi").agg(F.collect_set(BATCH)).first()
+        if not batches:
             return rows
-        recent = change.read(self.name).where(F.col(BATCH).between(first, last))
-        return rows.unionByName(recent.join(touched, key, "left_semi"))
+        earlier = change.read(self.name).where(F.col(BATCH).isin(batches)).join(touched, key, "left_semi")
+        return rows.unionByName(materialize(earlier))
 
 
 @dataclass(frozen=True)

@@ -8,14 +8,15 @@ each batch only its recent samples.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticscope.operators.sequences import clock_slice
 from ticscope.operators.trajectories import SESSIONS, Track, join_pieces, path_lengths
-from ticscope.schema import TELEMETRY, TIME
+from ticscope.schema import TELEMETRY
+from ticscope.sources.files import Folder
 from ticscope.sources.tables import open_model, open_target
 from ticscope.sources.warehouse import Change, Warehouse
 from ticscope.streaming.batches import BATCH, History, KeyedTable, catch_up, in_batch, read_stream, record
@@ -26,36 +27,49 @@ TOTALS = KeyedTable("session_movement", SESSIONS.keys)
 
 _SAMPLE_COLUMNS = [*SESSIONS.keys, *SESSIONS.sample_order]
 _PERIOD_TRACK = Track(keys=PERIODS.key, row_id="id_hash")
-_EPOCH = date(1970, 1, 1)
-_WEEK = timedelta(days=7)
+_WEEKLY_FEED = "weekly_movement"
 
 
-def update_movement(change: Change, samples: DataFrame, batch: int) -> None:
-    """Store a batch's points, and the new totals of every participant that has any."""
+def _as_points(samples: DataFrame, *carried: str) -> DataFrame:
+    """A hash stands in for the long id, which is only needed to spread out identical points."""
     placed = samples.withColumns({"period": clock_slice("tic"), "id_hash": F.hash("tel_id")})
-    points = POINTS.add(change, placed.select(*POINTS.key, *_PERIOD_TRACK.sample_order), batch)
+    return placed.select(*POINTS.key, *_PERIOD_TRACK.sample_order, *carried)
+
+
+def _recompute(change: Change, points: DataFrame, batch: int) -> None:
+    """Store the summaries of the periods whose points are all given, and their participants' new totals."""
     record(change, batch, {PERIODS.name: path_lengths(points, _PERIOD_TRACK)})
     periods = PERIODS.current(change, among=change.last_appended(PERIODS.name).select("participant_id"))
     record(change, batch, {TOTALS.name: join_pieces(periods, SESSIONS.keys, "period")})
 
 
+def update_movement(change: Change, samples: DataFrame, batch: int) -> None:
+    """Store a batch's points, and the new totals of every participant that has any."""
+    _recompute(change, POINTS.add(change, _as_points(samples), batch), batch)
+
+
 def refresh_weekly(warehouse: Warehouse, samples: DataFrame, until: date | None = None) -> DataFrame:
     """Apply each calendar week of arrivals that hasn't been applied, and return the totals after every week.
 
-    A week is applied once, so pass today as ``until`` to leave out the one that is still open.
-    Weeks and a stream number their batches differently, so each needs a warehouse of its own.
+    The samples are read once and their points filed by week, however many weeks are due. A week
+    is applied once, so pass today as ``until`` to leave out the one that is still open. Weeks and a
+    stream number their batches differently, so each needs a warehouse of its own.
     """
-    days = samples.select(F.to_date("registered_at").alias("day")).distinct()
-    (mondays,) = days.agg(F.collect_set(F.date_sub("day", F.weekday("day")))).first()
-    for monday in sorted(mondays):
-        if until is not None and monday + _WEEK > until:
-            break
-        start, end = (F.lit(day).cast(TIME) for day in (monday, monday + _WEEK))
-        arrivals = samples.where((F.col("registered_at") >= start) & (F.col("registered_at") < end))
-        batch = (monday - _EPOCH).days
+    before, day, monday = warehouse.snapshot(), F.to_date("registered_at"), F.col(BATCH)
+    due = samples.withColumn(BATCH, (F.unix_date(day) - F.weekday(day)).cast("long"))
+    if _WEEKLY_FEED in before.progress:
+        due = due.where(monday > before.progress[_WEEKLY_FEED])
+    if until is not None:
+        due = due.where(monday + 7 <= F.unix_date(F.lit(until)))
+    points, filed = _as_points(due, BATCH), before.new_folder(POINTS.name)
+    points.withColumn("week", monday).write.partitionBy("week").parquet(filed)
+
+    names = Folder(warehouse.spark, filed).names()
+    for batch in sorted(int(name.removeprefix("week=")) for name in names if name.startswith("week=")):
         with warehouse.change() as change:
-            if change.claim("weekly_movement", batch):
-                update_movement(change, arrivals, batch)
+            if change.claim(_WEEKLY_FEED, batch):
+                change.adopt(POINTS.name, points.schema, [f"{filed}/week={batch}"])
+                _recompute(change, POINTS.recall(change, change.last_appended(POINTS.name), batch), batch)
     tables = warehouse.snapshot()
     totals = tables.read(TOTALS.name) if TOTALS.name in tables else in_batch(path_lengths(samples.limit(0)), 0)
     week_start = F.date_from_unix_date(F.col(BATCH).cast("int")).alias("week_start")

@@ -7,10 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticscope.errors import LoadRefusedError
 from ticscope.functions.numbers import rounded_ratio
 from ticscope.loading.normalise import SESSION_KEY, build_telemetry, normalise, visited_sectors
 from ticscope.loading.scores import QUESTION_KEY, first_answers, match_submissions, unusable_submissions
-from ticscope.loading.staging import QUARANTINE, loadable, unloadable
+from ticscope.loading.staging import QUARANTINE, loadable, unloadable, with_origin
 from ticscope.model import Model
 from ticscope.operators.constraints import utc_now
 from ticscope.operators.relational import first_per_group
@@ -93,10 +94,9 @@ def merge_score_batch(change: Change, feed: DataFrame, batch: int, model: Model)
 
 def run_stream_staging_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load newly arrived staging rows into the model, and list the stored sessions."""
+    stream = with_origin(read_stream(spark, folder, STAGING))
     job = partial(load_staging_batch, titles=open_model(spark, folder).game_maps)
-    return loaded_sessions(
-        catch_up(read_stream(spark, folder, STAGING), open_target(spark, target), "staging_load", job)
-    )
+    return loaded_sessions(catch_up(stream, open_target(spark, target), "staging_load", job))
 
 
 def run_stream_sample_dedup(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
