@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_rows, stated, tuples
-from ticscope.operators.graphs import connected_components, least_costs, walker_shares
+from ticscope.operators.graphs import Tiling, connected_components, least_costs, walker_shares
 from ticscope.plans.routes import run_cell_flow_rank
 
 EDGE = "map_id string, from_x int, from_y int, cell_x int, cell_y int"
@@ -48,7 +48,7 @@ def test_flow_between_tiles_settles_on_the_walkers_long_run_shares(spark):
         spark.createDataFrame([("m", *origin, *to, share) for origin, to, share in moves], f"{EDGE}, share double"),
         damping=0.5,
         tolerance=1e-3,
-        tile_cells=4,
+        tiling=Tiling(whole_map_rows=10, side=4),
     )
     expected = {("m", *cell): share for cell, share in stationary_shares(cells, moves, 0.5).items()}
     assert {row[:3]: row[3] for row in tuples(result)} == pytest.approx({**expected, ("still", 0, 0): 1}, rel=1e-3)
@@ -71,6 +71,7 @@ def test_the_cheapest_way_may_leave_a_tile_and_come_back(spark):
     result = least_costs(
         spark.createDataFrame([("m", 0, 0), ("bare", 4, 4)], NODE),
         spark.createDataFrame([("m", start, 0, end, 0, cost) for start, end, cost in passages], f"{EDGE}, cost long"),
+        Tiling(whole_map_rows=6),
     )
     costs = {0: 0, 50: 1, 51: 1, 1: 3, 2: 2**33 + 3}
     assert_rows(result, [("bare", 4, 4, 0), *(("m", x, 0, cost) for x, cost in costs.items())])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
@@ -31,7 +32,7 @@ def play_styles(model: Model, styles: int = 4, min_pairs: int = 20) -> Fitted:
     if players.isEmpty():
         return Fitted(players.withColumn("style", F.lit(0)), _clustering_quality(players, None), None)
 
-    def fit(seed: int):
+    def fit(seed: int) -> PipelineModel:
         scaler = StandardScaler(inputCol="features", outputCol="standardised", withMean=True)
         means = KMeans(featuresCol="standardised", predictionCol="style", k=styles, seed=seed, maxIter=100, tol=1e-3)
         return pipeline(STYLE_FEATURES, scaler, means).fit(players)

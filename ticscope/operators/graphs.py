@@ -7,23 +7,41 @@ graph completely, and only what crosses between parts is left for the next pass.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticscope.operators import kernels
-from ticscope.operators.relational import join_summary
+from ticscope.operators.relational import join_summary, union_all
 from ticscope.session import materialize
 
 NODE = ["map_id", "cell_x", "cell_y"]
 
-# Graphs of cells are solved in square tiles of this many cells a side, one of them centred on the origin.
-TILE_CELLS = 64
-
 _SHUFFLE_DIGITS = 8
 
 
+@dataclass(frozen=True)
+class Tiling:
+    """How graphs of cells are divided among tasks.
+
+    While no map has more than ``whole_map_rows`` cells and edges, each map is one tile. Beyond
+    that, tiles are squares of ``side`` cells, one of them centred on the origin.
+    """
+
+    whole_map_rows: int = 1_000_000
+    side: int = 64
+
+    def side_for(self, *graph: DataFrame) -> int:
+        sizes = union_all(part.select("map_id") for part in graph).groupBy("map_id").count()
+        wider_than_any_map = 2**33
+        return wider_than_any_map if sizes.where(F.col("count") > self.whole_map_rows).isEmpty() else self.side
+
+
+DEFAULT_TILING = Tiling()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``component`` to ``nodes``: a label shared by exactly those that ``edges`` connect.
 
@@ -84,7 +102,7 @@ def _solve_tiles(
 
 
 def walker_shares(
-    cells: DataFrame, moves: DataFrame, damping: float = 0.85, tolerance: float = 1e-5, tile_cells: int = TILE_CELLS
+    cells: DataFrame, moves: DataFrame, damping: float = 0.85, tolerance: float = 1e-5, tiling: Tiling = DEFAULT_TILING
 ) -> DataFrame:
     """PageRank on each map: the ``share`` of its time that a random walker spends in each of ``cells``.
 
@@ -95,7 +113,7 @@ def walker_shares(
     """
     edges = materialize(moves.select(*NODE, "from_x", "from_y", (F.col("share") * damping).alias("weight")))
     state = cells.select(*NODE, F.lit(1.0).alias("weight"))
-    home = F.col("home")
+    tile_cells, home = tiling.side_for(edges, state), F.col("home")
     while True:
         state = materialize(
             _solve_tiles(edges, state, kernels.settle_flow, "supply double, visits double", tile_cells)
@@ -112,7 +130,7 @@ def walker_shares(
     return join_summary(state, totals, ["map_id"]).select(*NODE, (F.col("visits") / F.col("total")).alias("share"))
 
 
-def least_costs(starts: DataFrame, passages: DataFrame, tile_cells: int = TILE_CELLS) -> DataFrame:
+def least_costs(starts: DataFrame, passages: DataFrame, tiling: Tiling = DEFAULT_TILING) -> DataFrame:
     """The least total ``cost`` from each map's ``starts`` to every cell that ``passages`` can reach.
 
     Passages lead from ``from_x``, ``from_y`` to a cell at a whole, non-negative ``cost``. A cell is
@@ -120,6 +138,7 @@ def least_costs(starts: DataFrame, passages: DataFrame, tile_cells: int = TILE_C
     """
     edges = materialize(passages.select(*NODE, "from_x", "from_y", F.col("cost").cast("long").alias("weight")))
     seeds, known = starts.select(*NODE, F.lit(0).cast("long").alias("weight")), None
+    tile_cells = tiling.side_for(edges)
     while True:
         solved = _solve_tiles(edges, seeds, kernels.cheapest_paths, "cost long", tile_cells)
         offers = solved.select(*NODE, "cost", "home")

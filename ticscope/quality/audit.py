@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from functools import partial
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +14,11 @@ from ticscope.model import Model
 from ticscope.operators.constraints import DUPLICATED, INVALID, ORPHANED, REFUSAL, with_refusal
 from ticscope.operators.relational import row_counts, union_all
 from ticscope.quality.violations import VIOLATIONS, all_violations
+from ticscope.rules import Table
+from ticscope.schema import INSTRUMENTS, ITEMS, MODEL_TABLES
 from ticscope.session import concurrently
 from ticscope.sources.tables import open_model, open_target
-from ticscope.sources.warehouse import Change
+from ticscope.sources.warehouse import Change, Snapshot
 
 # The audit's column for each kind of violation.
 AUDIT_COLUMNS = {
@@ -40,49 +44,45 @@ def audit_summary(model: Model, violations: DataFrame) -> DataFrame:
     return totals.join(per_table, "table_name", "left").fillna(0).withColumn("passed", F.col("bad_rows") == 0)
 
 
-def constrained_copy(change: Change, source: Model) -> DataFrame:
-    """Replace the model with the rows of ``source`` that keep every constraint, and count what was refused.
+def constrained_copy(change: Change, source: Model) -> None:
+    """Replace the model with the rows of ``source`` that keep every constraint.
 
-    Parents are written before their children are judged, so a refusal carries on down to all
+    Parents are written before their children are checked, so a refusal carries on down to all
     dependants. Refused rows are kept in ``<table>_refused`` with the kind of their refusal.
     """
-    tables = {table.name: table for table in source.stored}
 
-    def copy(name: str) -> None:
-        table = tables[name]
-        change.append_split(with_refusal(source[name], table, kept), REFUSAL, name, table.refused_name)
+    def copy(table: Table, parents: Model) -> None:
+        change.append_split(with_refusal(source[table.name], table, parents), REFUSAL, table.name, table.refused_name)
 
-    change.clear(
-        *(name for table in (*change.model.stored, *source.stored) for name in (table.name, table.refused_name))
-    )
-    order = TopologicalSorter({name: _stored_parents(table, tables) for name, table in tables.items()})
+    for table in MODEL_TABLES.values():
+        change.drop(table.name, table.refused_name)
+    for generation in _generations(source.stored):
+        concurrently(change.spark, partial(copy, parents=change.model), generation)
+
+
+def _generations(tables: Sequence[Table]) -> Iterator[list[Table]]:
+    """The tables in groups that depend on earlier groups only."""
+    by_name = {table.name: table for table in tables}
+    stand_ins = {} if INSTRUMENTS.name in by_name else {INSTRUMENTS.name: ITEMS.name}
+    order = TopologicalSorter()
+    for table in tables:
+        order.add(table.name, *(stand_ins.get(link.parent, link.parent) for link in table.foreign_keys))
     order.prepare()
     while ready := order.get_ready():
-        kept = change.model
-        concurrently(change.spark, copy, ready)
+        yield [by_name[name] for name in ready if name in by_name]
         order.done(*ready)
 
-    outcomes = [INVALID, DUPLICATED, ORPHANED]
-    refusals = union_all(
-        change.read(table.refused_name).select(
-            F.lit(name).alias("table_name"), REFUSAL
-        ) for name, table in tables.items()
-    )
-    refused = refusals.groupBy("table_name").agg(
-        *(F.count_if(F.col(REFUSAL) == outcome).alias(outcome) for outcome in outcomes)
-    )
-    counts = (
-        row_counts({name: change.read(name) for name in tables}, "kept").join(refused, "table_name", "left").fillna(0)
-    )
-    return counts.select("table_name", sum(map(F.col, outcomes), F.col("kept")).alias("rows_in"), *outcomes, "kept")
-
 
-def _stored_parents(table: rules.Table, stored: dict[str, rules.Table]) -> set[str]:
-    """The tables to copy first. Questionnaires that are not stored by themselves are known from their items."""
-    parents = {link.parent for link in table.foreign_keys}
-    if "ux_instruments" in parents - stored.keys():
-        parents.add("ux_items")
-    return (parents & stored.keys()) - {table.name}
+def copy_summary(copied: Snapshot) -> DataFrame:
+    """Per table of a ``constrained_copy``: the rows that came in, were refused for each reason, and were kept."""
+    tables, reasons = copied.model.stored, [INVALID, DUPLICATED, ORPHANED]
+    refusals = [
+        copied.read(table.refused_name).select(F.lit(table.name).alias("table_name"), REFUSAL) for table in tables
+    ]
+    refused = union_all(refusals).groupBy("table_name").pivot(REFUSAL, reasons).count()
+    kept = row_counts({table.name: copied.read(table.name) for table in tables}, "kept")
+    rows_in = sum(map(F.col, reasons), F.col("kept")).alias("rows_in")
+    return kept.join(refused, "table_name", "left").fillna(0).select("table_name", rows_in, *reasons, "kept")
 
 
 def run_model_integrity_audit(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -96,4 +96,5 @@ def run_model_integrity_audit(spark: SparkSession, folder: str, target: str | No
 def run_model_constrained_copy(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Publish a copy of the model without its bad rows and whatever depends on them."""
     with open_target(spark, target).change() as change:
-        return constrained_copy(change, open_model(spark, folder))
+        constrained_copy(change, open_model(spark, folder))
+    return copy_summary(change)

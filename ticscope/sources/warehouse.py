@@ -96,7 +96,12 @@ class Change(Snapshot):
         self.clear(*tables)
         self.append(tables)
 
+    def drop(self, *names: str) -> None:
+        """Leave tables out of the next version altogether."""
+        self.folders = {name: folders for name, folders in self.folders.items() if name not in names}
+
     def clear(self, *names: str) -> None:
+        """Empty those of the tables that exist."""
         self.folders.update({name: [] for name in names if name in self})
 
     def append_split(self, rows: DataFrame, reason: str, accepted: str, refused: str) -> None:

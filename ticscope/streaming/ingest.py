@@ -79,11 +79,8 @@ def merge_score_batch(change: Change, feed: DataFrame, batch: int, model: Model)
     submitted = matched.where("reason IS NULL").select(*QUESTION_KEY, "subscale", "score", "submitted_at")
     if LIVE_RESPONSES.name in change:
         submitted = submitted.unionByName(LIVE_RESPONSES.current(change, among=submitted.select("user_id").distinct()))
-    record(
-        change,
-        batch,
-        {LIVE_RESPONSES.name: first_answers(submitted), LIVE_UNUSABLE_SCORES: unusable_submissions(matched)},
-    )
+    responses, unusable = first_answers(submitted), unusable_submissions(matched)
+    record(change, batch, {LIVE_RESPONSES.name: responses, LIVE_UNUSABLE_SCORES: unusable})
     means = (
         change.last_appended(LIVE_RESPONSES.name)
         .groupBy(*LIVE_UX_SUMMARY.key)
@@ -101,9 +98,8 @@ def run_stream_staging_load(spark: SparkSession, folder: str, target: str | None
 
 def run_stream_sample_dedup(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Bring the table of one sample per participant and tic up to date, and return it."""
-    tables = catch_up(
-        read_stream(spark, folder, TELEMETRY), open_target(spark, target), "sample_dedup", dedup_sample_batch
-    )
+    stream = read_stream(spark, folder, TELEMETRY)
+    tables = catch_up(stream, open_target(spark, target), "sample_dedup", dedup_sample_batch)
     return UNIQUE_SAMPLES.current(tables).select("participant_id", "tic", "tel_id", "pos_x", "pos_y", "registered_at")
 
 
