@@ -29,6 +29,10 @@ def families_of_sets():
     sets += [("one owner", "kiosk", set(range(6)))] * 3
     for size in range(5, 60):
         sets += [(f"edge {size}", "big", set(range(size))), (f"edge {size}", "small", set(range(size // 5, size)))]
+    # Sets this large fill the sketch, which then cannot tell the one true match from the decoys.
+    for group in ("large 1", "large 2", "large 3"):
+        sets += [(group, "seeker", set(range(1500))), (group, "decoy", set(chance.sample(range(1500), 1201)))]
+        sets += [(group, "decoy", set(chance.sample(range(1500), 1199))) for _ in range(8)]
     return dict(enumerate(sets))
 
 

@@ -8,8 +8,8 @@ The search is exact: a set that has a match gets one. Three things keep it small
   and leaves the search at its first match. Popular parts are therefore never joined whole, except
   by the sets that match nothing.
 * A fixed-size parity sketch gives a lower bound on the Hamming distance, and rules out nearly all
-  false candidates inside the join. The rest are verified on their elements, which are never
-  gathered into one row.
+  false candidates inside the join. The most promising of the rest is verified on its elements,
+  which are never gathered into one row. If the sketch has misled a set, all its candidates are.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ SHELF_GROWTH = 32
 _SKETCH = ["sketch_0", "sketch_1", "sketch_2", "sketch_3"]
 _CONTENT = ["group", "size", "digest_0", "digest_1"]
 _CARD = ["set_id", "owner", "size", *_SKETCH]
+_MATCH = ["match_id", "similarity"]
 
 
 def find_similar_sets(
@@ -47,16 +48,28 @@ def find_similar_sets(
     sets = _describe(elements).where(F.col("size") >= min_size)
     distinct = materialize(first_per_group(sets, [*_CONTENT, "owner"], ["set_id"]))
     cards = materialize(_shelved(_parts(elements, distinct, ratio), shelf_size))
-    (most_shelves,) = cards.agg(F.max("shelves")).first()
+    matches = distinct.join(_search(cards, elements, ratio), "set_id").select(*_CONTENT, "owner", *_MATCH)
+    return sets.join(matches, [*_CONTENT, "owner"]).select("set_id", *_MATCH)
 
-    found, searching, looked_at = [], cards, 0
-    while not found or looked_at < (most_shelves or 0):
+
+def _search(cards: DataFrame, elements: DataFrame, ratio: Fraction) -> DataFrame:
+    """A match for every set that has one, looking at ever more shelves for those still without."""
+    most_shelves = cards.agg(F.max("shelves")).first()[0] or 1
+    attempts, searching, looked_at = [], cards, 0
+    while looked_at < most_shelves:
         upto = max(1, looked_at * SHELF_GROWTH)
-        found.append(materialize(_verified(_candidates(searching, cards, looked_at, upto, ratio), elements, ratio)))
-        searching, looked_at = searching.join(found[-1], "set_id", "left_anti"), upto
+        candidates = _candidates(searching, cards, looked_at, upto, ratio)
+        promising = first_per_group(candidates, ["set_id"], ["least_distance", "match_id"])
+        attempts.append(materialize(_verified(promising, elements, ratio)))
+        searching, looked_at = searching.join(attempts[-1].where("matches"), "set_id", "left_anti"), upto
 
-    matches = distinct.join(union_all(found), "set_id").select(*_CONTENT, "owner", "match_id", "similarity")
-    return sets.join(matches, [*_CONTENT, "owner"]).select("set_id", "match_id", "similarity")
+    found = union_all(attempts).where("matches")
+    misled = union_all(attempts).where("NOT matches")
+    if misled.isEmpty():
+        return found
+    everything = _candidates(searching.join(misled, "set_id", "left_semi"), cards, 0, most_shelves, ratio).distinct()
+    overlooked = _verified(everything, elements, ratio).where("matches")
+    return found.unionByName(first_per_group(overlooked, ["set_id"], [F.desc("similarity"), "match_id"]))
 
 
 def _describe(elements: DataFrame) -> DataFrame:
@@ -143,21 +156,20 @@ def _candidates(searching: DataFrame, cards: DataFrame, first: int, upto: int, r
     return (
         visits.join(stock, ["group", "part", "shelf"])
         .where(close & (F.col("owner") != F.col("their_owner")))
-        .select("set_id", F.col("their_set_id").alias("match_id"), sizes.alias("sizes"))
-        .distinct()
+        .select("set_id", "their_set_id", sizes, least_distance)
+        .toDF("set_id", "match_id", "sizes", "least_distance")
     )
 
 
 def _verified(candidates: DataFrame, elements: DataFrame, ratio: Fraction) -> DataFrame:
-    """The best true match among each set's candidates."""
+    """Each candidate pair with its exact ``similarity`` and whether it ``matches``."""
     members = elements.select("set_id", "element")
-    overlaps = (
+    theirs = elements.selectExpr("set_id AS match_id", "element", "true AS also_theirs")
+    shared, either = F.count("also_theirs"), F.col("sizes") - F.count("also_theirs")
+    reaches = shared * ratio.denominator >= either * ratio.numerator
+    return (
         candidates.join(members, "set_id")
-        .join(members.toDF("match_id", "element"), ["match_id", "element"])
+        .join(theirs, ["match_id", "element"], "left")
         .groupBy("set_id", "match_id", "sizes")
-        .agg(F.count("*").alias("shared"))
+        .agg((shared / either).alias("similarity"), reaches.alias("matches"))
     )
-    shared, either = F.col("shared"), F.col("sizes") - F.col("shared")
-    matches = overlaps.where(shared * ratio.denominator >= either * ratio.numerator)
-    scored = matches.select("set_id", "match_id", (shared / either).alias("similarity"))
-    return first_per_group(scored, ["set_id"], [F.desc("similarity"), "match_id"])
