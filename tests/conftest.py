@@ -17,12 +17,13 @@ from ticscope.sources.warehouse import Warehouse
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A zone with daylight saving shows up any slip from zoneless timestamps. Tiny jobs need no optimising JIT."""
+    """A zone with daylight saving shows up any slip from zoneless timestamps."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms2g",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -9,7 +9,7 @@ from tests.support import assert_as_stated, executed_plan
 from ticscope.jobs import all_jobs
 from ticscope.loading.normalise import build_telemetry
 from ticscope.loading.staging import with_origin
-from ticscope.operators.relational import join_summary
+from ticscope.operators.relational import broadcast_if_few, join_summary
 from ticscope.plans.reports import Reports
 from ticscope.schema import STAGING, UPLOAD_LINES
 from ticscope.sources.layouts import by_cell, by_trajectory
@@ -74,6 +74,17 @@ def test_a_hot_key_joined_to_its_own_summary_is_split(spark, configure):
     assert "skew=true" in executed_plan(join_summary(rows, rows.groupBy("key").count(), ["key"]))
 
 
+def test_responses_are_never_partitioned_by_item_alone(plan_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert not re.search(r"hashpartitioning\(item_id#\d+, \d+\)", plan_of("ux_keyed_scores"))
+
+
+def test_only_a_small_lookup_is_broadcast(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans = [executed_plan(spark.range(9).join(broadcast_if_few(spark.range(size), 3), "id")) for size in (3, 4)]
+    assert ["Broadcast" in plan for plan in plans] == [True, False]
+
+
 def test_samples_stored_by_cell_give_the_same_answer_from_few_files(spark, small_study, tmp_path):
     model = open_model(spark, small_study)
     by_cell(model.telemetry, files=16).write.parquet(str(tmp_path / "cells"))

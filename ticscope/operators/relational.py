@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ticscope.functions.keys import bucket_of
 
+MAX_BROADCAST_ROWS = 20_000
 COPIES_PER_TASK = 100_000
 MEMBERS_PER_BLOCK = 64
 
@@ -43,6 +44,11 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def broadcast_if_few(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a table of short rows for broadcast if a count, run right away, shows it to be small."""
+    return F.broadcast(lookup) if lookup.limit(max_rows + 1).count() <= max_rows else lookup
+
+
 def absent_rows(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``new`` whose key is not stored yet, one per key. A key with a null never collides."""
     complete = reduce(Column.__and__, (F.col(key).isNotNull() for key in keys))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ticscope.model import Model
 from ticscope.operators.histograms import histogram, lower_median, upper_median
-from ticscope.operators.relational import first_per_group
+from ticscope.operators.relational import broadcast_if_few, first_per_group
 from ticscope.plans import links
 from ticscope.plans.reports import Reports
 from ticscope.schema import EXPERIENCE_LEVELS, GENRES, MAIN_QUESTIONNAIRE
@@ -25,9 +25,10 @@ def keyed_responses(responses: DataFrame, items: DataFrame) -> DataFrame:
     """One on-scale response per sheet and item, the least id of several, with its item's columns.
 
     ``keyed`` is the score mirrored on its scale if the item is worded in reverse, so that high
-    always means more of the subscale. Items without both bounds have no such score.
+    always means more of the subscale. Items without both bounds have no such score. The items are
+    broadcast because a shuffle by item would leave all responses in a handful of tasks.
     """
-    on_scale = responses.join(items, "item_id").where("score BETWEEN scale_min AND scale_max")
+    on_scale = responses.join(broadcast_if_few(items), "item_id").where("score BETWEEN scale_min AND scale_max")
     score = F.col("score").cast("long")
     mirrored = F.col("scale_min") - score + F.col("scale_max")
     keyed = F.when(F.col("item_text").endswith(REVERSED_MARK), mirrored).otherwise(score)
@@ -92,7 +93,7 @@ def _complete_subscales(model: Model) -> tuple[DataFrame, DataFrame]:
     sheet = Window.partitionBy("answer_id", *subscale)
     responses = (
         keyed_responses(model.ux_responses, model.ux_items)
-        .join(subscales, subscale)
+        .join(broadcast_if_few(subscales), subscale)
         .withColumns({"answered": F.count("*").over(sheet), "total": F.sum("keyed").over(sheet)})
     )
     return subscales, responses.where("answered = items")
