@@ -1,8 +1,10 @@
 """Boundary cases of the reports, and the stored summary."""
 
 from tests.support import assert_rows, samples, solo_games, tuples
+from ticscope.cli import main
 from ticscope.plans.publishing import UX_SUMMARY, refresh_ux_summary
 from ticscope.plans.reports import Reports
+from ticscope.schema import PLAYERS
 from ticscope.sources.tables import open_target
 
 ONE_MAP = [("m", 1, "E1M1", "Hall")]
@@ -64,3 +66,18 @@ def test_the_stored_summary_stays_as_it_is_until_refreshed(spark, folder_of, war
     with warehouse.change() as change:
         refresh_ux_summary(change)
     assert_rows(warehouse.read(UX_SUMMARY), [("a", "a", None, 3.5, 2)])
+
+
+def test_upkeep_from_the_command_line(spark, folder_of, tmp_path, capsys):
+    folder, batch = folder_of(**surveyed(a=2)), str(tmp_path / "batch")
+    new_players = [("b", "a", "second profile"), ("c", "nobody", "stray")]
+    spark.createDataFrame(new_players, PLAYERS.schema).write.parquet(batch)
+    assert main(["append", folder, "players", batch]) == 0
+    assert "|players_refused|   2|" in capsys.readouterr().out
+    assert main(["refresh", folder]) == 0
+    replaced = open_target(spark, folder).snapshot().folders[UX_SUMMARY]
+    assert main(["refresh", folder, "--output", str(tmp_path / "summary")]) == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "summary")), [("a", "a", None, 2.0, 1)])
+    capsys.readouterr()
+    assert main(["superseded", folder]) == 0
+    assert capsys.readouterr().out.splitlines() == replaced

@@ -1,5 +1,6 @@
 """Publishing tables together, and the folders that jobs share."""
 
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -28,6 +29,19 @@ def test_tables_change_together_and_an_open_snapshot_not_at_all(spark, warehouse
     assert warehouse.superseded_folders() == before.folders["a"]
 
 
+def test_a_copied_warehouse_uses_its_own_files(spark, tmp_path):
+    with open_target(spark, str(tmp_path / "original")).change() as change:
+        change.replace({"a": spark.range(1)})
+    copy = open_target(spark, str(shutil.copytree(tmp_path / "original", tmp_path / "copy")))
+    assert numbers(copy, "a") == [0] and copy.superseded_folders() == []
+    assert all("/copy/" in path for path in copy.read("a").inputFiles())
+
+
+def test_other_peoples_folders_are_never_listed_as_superseded(spark, tmp_path):
+    (tmp_path / "data" / "photos" / "2024").mkdir(parents=True)
+    assert open_target(spark, str(tmp_path)).superseded_folders() == []
+
+
 def test_a_change_that_fails_halfway_publishes_nothing(spark, warehouse):
     with pytest.raises(Exception, match="made-up failure"), warehouse.change() as change:
         change.claim("feed", 0)

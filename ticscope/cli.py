@@ -1,4 +1,4 @@
-"""The command line: run the whole study from CSV files, run one job, or query the tables in SQL."""
+"""The command line: run the whole study from CSV files, run one job, query the tables, or look after them."""
 
 from __future__ import annotations
 
@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from ticscope.errors import TicscopeError
 from ticscope.jobs import Job, all_jobs, purpose
 from ticscope.loading.catalogue import STOCK_QUESTIONNAIRE, stock_map_titles, stock_questionnaire
+from ticscope.loading.merge import append_rows
 from ticscope.loading.staging import ACCEPTED, FILE_VERDICTS
 from ticscope.model import empty_table
-from ticscope.plans.publishing import register_views
+from ticscope.operators.relational import row_counts
+from ticscope.plans.publishing import UX_SUMMARY, refresh_ux_summary, register_views
 from ticscope.plans.reports import Reports
 from ticscope.plans.study import StudyInputs, conduct_study, player_overview
-from ticscope.schema import SCORE_FEED
+from ticscope.schema import MODEL_TABLES, SCORE_FEED
 from ticscope.session import build_session
 from ticscope.sources.tables import open_folder, open_model
 from ticscope.sources.uploads import read_score_csv, read_upload_lines
@@ -64,6 +66,31 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.sql(args.query)
 
 
+def _append(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    table = MODEL_TABLES[args.table]
+    with Warehouse(spark, args.warehouse).change() as change:
+        append_rows(change, table, spark.read.parquet(args.parquet))
+    return row_counts({name: change.read(name) for name in (table.name, table.refused_name)})
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    with Warehouse(spark, open_folder(spark, args.warehouse).root).change() as change:
+        refresh_ux_summary(change)
+    return change.read(UX_SUMMARY)
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    for folder in Warehouse(spark, open_folder(spark, args.warehouse).root).superseded_folders():
+        print(folder)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=40)
+
+
 def build_parser() -> argparse.ArgumentParser:
     delivery = argparse.ArgumentParser(add_help=False)
     delivery.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
@@ -97,19 +124,32 @@ def build_parser() -> argparse.ArgumentParser:
     sql.add_argument("tables", help=_TABLES_HELP)
     sql.add_argument("query")
     sql.set_defaults(command=_sql)
+
+    append = commands.add_parser("append", parents=[delivery], help="add rows to a table under its defaults and rules")
+    append.add_argument("warehouse")
+    append.add_argument("table", choices=MODEL_TABLES)
+    append.add_argument("parquet", help="the rows to add; columns may be left out")
+    append.set_defaults(command=_append)
+
+    refresh = commands.add_parser("refresh", parents=[delivery], help="rebuild the stored questionnaire summary")
+    refresh.add_argument("warehouse")
+    refresh.set_defaults(command=_refresh)
+
+    superseded = commands.add_parser("superseded", help="list the data folders that are no longer in use")
+    superseded.add_argument("warehouse")
+    superseded.set_defaults(command=_superseded)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("ticscope").setLevel(logging.INFO)
     try:
         result = args.command(SparkSession.getActiveSession() or build_session(), args)
-        if args.output:
-            result.write.parquet(args.output)
-        else:
-            result.show(args.rows, truncate=40)
+        if result is not None:
+            _deliver(result, args)
     except (TicscopeError, AnalysisException) as error:
         print(f"ticscope: {str(error).splitlines()[0]}", file=sys.stderr)
         return 1

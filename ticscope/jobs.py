@@ -21,6 +21,7 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
+    """Every job by its name, without the prefix."""
     modules = [
         importlib.import_module(found.name)
         for package in (loading, quality, plans, streaming, learning)
@@ -35,4 +36,5 @@ def all_jobs() -> dict[str, Job]:
 
 
 def purpose(job: Job) -> str:
+    """The first line of a job's docstring."""
     return inspect.getdoc(job).partition("\n")[0]

@@ -43,6 +43,7 @@ def load_model(tables: Snapshot, name: str) -> PipelineModel:
 
 
 def pipeline(features: Sequence[str], *stages: Estimator) -> Pipeline:
+    """The stages, behind one that gathers the named columns into ``features``."""
     return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), *stages])
 
 

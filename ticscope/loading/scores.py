@@ -42,6 +42,7 @@ def match_submissions(feed: DataFrame, model: Model) -> DataFrame:
 
 
 def unusable_submissions(matched: DataFrame) -> DataFrame:
+    """The rows of ``match_submissions`` that have a ``reason``, as they were submitted."""
     return matched.where("reason IS NOT NULL").select(*SCORE_FEED.columns, "reason")
 
 

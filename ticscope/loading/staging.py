@@ -43,6 +43,7 @@ def with_reasons(staging: DataFrame) -> DataFrame:
 
 
 def unloadable(staging: DataFrame) -> DataFrame:
+    """The staging rows that break a rule, with their ``reasons``."""
     return with_reasons(staging.where(~satisfies(STAGING.rules)))
 
 

@@ -38,6 +38,7 @@ def clock_slice(clock: str, width: int = SLICE_WIDTH) -> Column:
 
 
 def is_cut() -> Column:
+    """Whether a sliced row belongs to a sequence that was cut."""
     return F.col(SLICE) != WHOLE
 
 
@@ -73,6 +74,7 @@ def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], width: in
 
 
 def within_slice(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    """The window to use on sliced rows."""
     return Window.partitionBy(*keys, SLICE).orderBy(*order)
 
 

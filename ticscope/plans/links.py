@@ -45,6 +45,7 @@ def map_catalogue(model: Model) -> DataFrame:
 
 
 def consenting_volunteers(model: Model) -> DataFrame:
+    """The volunteers who gave their consent, keyed by ``user_id``."""
     return model.volunteers.where("consent_given").withColumnRenamed("id", "user_id")
 
 

@@ -23,6 +23,7 @@ class Dependant:
 
 
 def dependants(parent: Table) -> list[Dependant]:
+    """The whole tree of tables that refer to ``parent``, directly or through others."""
     return [
         Dependant(table, link, dependants(table))
         for table in MODEL_TABLES.values()
@@ -43,6 +44,7 @@ def restraining(tree: Sequence[Dependant]) -> list[Dependant]:
 
 
 def flattened(tree: Sequence[Dependant]) -> Iterator[Dependant]:
+    """Every table of the tree, parents first."""
     for child in tree:
         yield child
         yield from flattened(child.below)

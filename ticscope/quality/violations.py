@@ -68,6 +68,7 @@ def orphaned_rows(model: Model) -> DataFrame:
 
 
 def all_violations(model: Model) -> DataFrame:
+    """Every broken row rule, unique key and foreign key, with its table and row."""
     return union_all([broken_rules(model), duplicated_rows(model), orphaned_rows(model)])
 
 

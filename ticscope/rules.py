@@ -29,6 +29,7 @@ class Rule:
 
 
 def required(*columns: str) -> tuple[Rule, ...]:
+    """The columns may not be null; empty text and NaN are not null."""
     return tuple(Rule(NULL, column, f"`{column}` IS NOT NULL") for column in columns)
 
 
@@ -43,10 +44,12 @@ def consented(column: str) -> Rule:
 
 
 def one_of(column: str, values: Sequence[str]) -> Rule:
+    """Only these values are allowed, in exactly this spelling."""
     return Rule(DOMAIN, column, f"`{column}` IN ({', '.join(map(repr, values))})")
 
 
 def max_length(column: str, code_points: int) -> Rule:
+    """A limit on the length of a text, spaces included."""
     return Rule(DOMAIN, column, f"char_length(`{column}`) <= {code_points}")
 
 

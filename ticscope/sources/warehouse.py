@@ -12,6 +12,7 @@ Version 0, before any manifest, is whatever ``<table>.parquet`` files or directo
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -31,6 +32,9 @@ from ticscope.sources.files import Folder
 # The partition column by which one write feeds two tables.
 _SET_ASIDE = "set_aside"
 
+# The names that ``new_folder`` gives; anything else under ``data/`` belongs to someone else.
+_DATA_FOLDER = re.compile(r"\d+-[0-9a-f]{32}")
+
 
 @dataclass
 class Snapshot:
@@ -69,7 +73,18 @@ class Snapshot:
         return f"{self.root}/data/{name}/{self.version + 1}-{uuid.uuid4().hex}"
 
     def manifest(self) -> str:
-        return json.dumps({part: getattr(self, part) for part in ("folders", "schemas", "artifacts", "progress")})
+        """This version as JSON. Paths inside the warehouse are relative, so that it can be moved or copied."""
+        parts = {part: getattr(self, part) for part in ("folders", "schemas", "artifacts", "progress")}
+        return json.dumps(_rebased(parts, f"{self.root}/", "./"))
+
+
+def _rebased(manifest: dict, old: str, new: str) -> dict:
+    def moved(path: str) -> str:
+        return new + path.removeprefix(old) if path.startswith(old) else path
+
+    folders = {name: [moved(path) for path in paths] for name, paths in manifest["folders"].items()}
+    artifacts = {name: moved(path) for name, path in manifest["artifacts"].items()}
+    return {**manifest, "folders": folders, "artifacts": artifacts}
 
 
 class Change(Snapshot):
@@ -173,12 +188,14 @@ class Warehouse:
         used = {*paths, *(path.rpartition("/")[0] for path in paths)}
         data = Folder(self.spark, f"{self.root}/data")
         tables = [Folder(self.spark, f"{data.uri}/{name}") for name in data.names()]
-        return sorted({f"{table.uri}/{name}" for table in tables for name in table.names()} - used)
+        written = {f"{table.uri}/{name}" for table in tables for name in table.names() if _DATA_FOLDER.fullmatch(name)}
+        return sorted(written - used)
 
     def _latest(self) -> dict:
         version = self._latest_version()
         if version > 0:
-            return {"version": version, **json.loads(self._versions.read_text(_manifest_name(version)))}
+            manifest = json.loads(self._versions.read_text(_manifest_name(version)))
+            return {"version": version, **_rebased(manifest, "./", f"{self.root}/")}
         root = Folder(self.spark, self.root)
         found = [table for name, table in {**INPUT_TABLES, **MODEL_TABLES}.items() if root.has(f"{name}.parquet")]
         return {
