@@ -38,11 +38,9 @@ def arrow_table(name: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
 def sql(folder: str, query: str) -> pa.Table:
     """Run DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return database.sql(query).to_arrow_table()
 
 

@@ -18,6 +18,7 @@ from ticscope.operators.relational import join_summary, union_all
 from ticscope.session import materialize
 
 NODE = ["map_id", "cell_x", "cell_y"]
+EDGES_PER_TASK = 100_000
 
 _SHUFFLE_DIGITS = 8
 
@@ -42,23 +43,26 @@ class Tiling:
 DEFAULT_TILING = Tiling()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Add ``component`` to ``nodes``: a label shared by exactly those that ``edges`` connect.
 
-    Nodes are texts in the column ``node``; edges are undirected, from ``a`` to ``b``. Each
-    partition of edges is contracted to the least node of every local component. A node that got
-    different roots in different partitions ties those roots together, and these ties are the
-    next, smaller graph. Nodes are ranked by a hash, so long chains shrink as fast as random ones.
+    Nodes are texts or numbers in the column ``node``; edges are undirected, from ``a`` to ``b``.
+    Each task contracts its edges to the least node of every local component. A node that got
+    different roots in different tasks ties those roots together, and these ties are the next,
+    smaller graph, which takes fewer tasks. Nodes are ranked by a hash, so long chains shrink as
+    fast as random ones.
     """
 
     def ranked(name: str) -> Column:
-        return F.concat(F.substring(F.md5(name), 1, _SHUFFLE_DIGITS), name)
+        text = F.col(name).cast("string")
+        return F.concat(F.substring(F.md5(text), 1, _SHUFFLE_DIGITS), text)
 
     ties = edges.where("a <> b").select(ranked("a").alias("a"), ranked("b").alias("b"))
     levels = []
     while True:
+        ties = materialize(ties.distinct())
         # Sorting makes a retried task form the same lots as its first attempt.
-        lots = ties.distinct().sortWithinPartitions("a", "b")
+        lots = ties.coalesce(1 + ties.count() // edges_per_task).sortWithinPartitions("a", "b")
         roots = lots.mapInPandas(kernels.local_roots, "node string, root string")
         level = materialize(roots.groupBy("node").agg(F.collect_set("root").alias("one_root_per_lot")))
         least = F.array_min("one_root_per_lot")

@@ -73,14 +73,18 @@ def local_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _roots(edges: pd.DataFrame) -> pd.DataFrame:
     codes, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]), sort=True)
-    a, b = np.split(codes, 2)
-    root = np.arange(len(nodes))
+    return pd.DataFrame({"node": nodes, "root": nodes[least_connected(len(nodes), *np.split(codes, 2))]})
+
+
+def least_connected(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes numbered from 0, the least one that the edges ``a``-``b`` connect it to."""
+    root = np.arange(nodes)
     while (apart := root[a] != root[b]).any():
         a, b = root[a[apart]], root[b[apart]]
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while (root != root[root]).any():
             root = root[root]
-    return pd.DataFrame({"node": nodes, "root": nodes[root]})
+    return root
 
 
 def expected_scores(
