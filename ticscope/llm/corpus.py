@@ -17,6 +17,7 @@ from ticscope.session import materialize
 
 # Row keys take about 60 bytes each in a broadcast table.
 MAX_BROADCAST_KEYS = 500_000
+HOT_KEYS = 20_000
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -60,3 +61,14 @@ def select_documents(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """
     key = unused_name(docs, "key")
     return docs.join(broadcast_if_few(materialize(keys.toDF(key)), MAX_BROADCAST_KEYS), row_key() == F.col(key), how)
+
+
+def join_hot_keys(rows: DataFrame, lookup: DataFrame, key: str, weight: str, hot_keys: int = HOT_KEYS) -> DataFrame:
+    """Inner join to a ``lookup`` of short rows whose ``weight`` says how many ``rows`` have each key.
+
+    The ``hot_keys`` heaviest are broadcast, so none of the lookup's keys that is shuffled holds
+    more than that fraction of the rows. Both tables are read twice.
+    """
+    hot = materialize(lookup.orderBy(F.desc(weight), key).limit(hot_keys))
+    others = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(hot), key).unionByName(others.join(lookup, key))
