@@ -21,20 +21,22 @@ def model(spark):
     return fit_toxicity(docs, docs.where("doc_id % 10 = 0 OR doc_id IS NULL"), prior=0.2, max_unlabelled=1000)
 
 
-def test_the_step_descends_the_risk_and_turns_round_once_its_clean_part_is_negative():
+def test_the_gradient_is_that_of_the_risk_with_its_clean_part_held_at_zero():
     confirmed = np.array([True, True, False, False, False])
 
     def parts(margins):
         toxic = 1 / (1 + np.exp(-margins))
         return 0.4 * (1 - toxic[confirmed]).mean(), toxic[~confirmed].mean() - 0.4 * toxic[confirmed].mean()
 
-    def slope(risk, margins):
-        return [(risk(margins + step) - risk(margins - step)) / 2e-6 for step in np.eye(5) * 1e-6]
+    def risk(margins):
+        missed, false_alarms = parts(margins)
+        return missed + max(0, false_alarms)
 
     sound, overfitted = np.array([1.0, 0.5, 0.2, -1.0, 0.0]), np.array([3.0, 2.0, -3.0, -2.0, -4.0])
     assert parts(sound)[1] > 0 > parts(overfitted)[1]
-    assert risk_gradient(sound, confirmed, 0.4) == pytest.approx(slope(lambda at: sum(parts(at)), sound))
-    assert risk_gradient(overfitted, confirmed, 0.4) == pytest.approx(slope(lambda at: -parts(at)[1], overfitted))
+    for margins in (sound, overfitted):
+        slopes = [(risk(margins + step) - risk(margins - step)) / 2e-6 for step in np.eye(5) * 1e-6]
+        assert risk_gradient(margins, confirmed, 0.4) == pytest.approx(slopes)
 
 
 def test_unseen_texts_are_told_apart(spark, model):

@@ -22,19 +22,25 @@ from ticscope.llm.tasks import text_function, text_slices
 from ticscope.llm.words import NOT_ALPHANUMERIC, split_words
 from ticscope.session import materialize
 
-STEM_LENGTHS = (4, 6)
-# The likelihood-ratio statistic that chance exceeds once in a thousand times.
-MIN_EVIDENCE = 10.83
-MIN_LIFT = 2.0
-# The cost of one unit of weight, counted in misjudged confirmed texts.
+STEM_LENGTHS = (4, 6, 8)
+PROMINENT_SHARE = 0.004
+# The likelihood-ratio statistic that chance exceeds once in a hundred times.
+MIN_EVIDENCE = 6.63
+# The least share of the texts with a term that must be toxic, as the prior lets it be estimated.
+MIN_PURITY = 0.6
+# The strength of the L2 penalty, counted in misjudged confirmed texts.
 WEIGHT_PENALTY = 0.1
-TRAINING_STEPS = 600
+TRAINING_STEPS = 300
 LEARNING_RATE = 0.05
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a text are ``bias`` plus the ``weights`` of the ``terms`` it holds; stems end in ``*``."""
+    """The log-odds of a text are ``bias`` plus the ``weights`` of the ``terms`` it holds.
+
+    A term is a word, or a stem ending in ``*``. With ``+`` after it, it has to be prominent in the
+    text: used more than once, and making up at least ``PROMINENT_SHARE`` of the words.
+    """
 
     terms: list[str]
     weights: np.ndarray
@@ -49,16 +55,23 @@ def _terms_present(texts: pa.Array, known: list[str] | None = None) -> tuple[pa.
     """Terms, and the numbers of the distinct ones in each text. Without ``known`` terms, all that occur count."""
     words = split_words(texts, NOT_ALPHANUMERIC)
     coded = words.values.dictionary_encode()
-    spelled = coded.dictionary.cast(pa.string())
+    spelled, word = coded.dictionary.cast(pa.string()), coded.indices.to_numpy()
     stems = [pc.binary_join_element_wise(pc.utf8_slice_codeunits(spelled, 0, size), "*", "") for size in STEM_LENGTHS]
     forms = pa.concat_arrays([spelled, *stems])
-    terms = forms.unique() if known is None else pa.array(known, pa.string())
-    numbers = pc.index_in(forms, terms).fill_null(-1).to_numpy().reshape(1 + len(stems), len(spelled))
-    word = coded.indices.to_numpy()
+    plain = (forms if known is None else pc.utf8_rtrim(pa.array(known, pa.string()), "+")).unique()
+    numbers = pc.index_in(forms, plain).fill_null(-1).to_numpy().reshape(1 + len(stems), len(spelled))
     telling = np.flatnonzero((numbers.max(axis=0) >= 0)[word])
     found = numbers[:, word[telling]]
-    pairs = sorted_distinct((owners_of(words.offsets)[telling] << 32 | found)[found >= 0])
-    return terms, list_array(np.searchsorted(pairs >> 32, np.arange(len(texts) + 1)), pairs.astype(np.int32))
+
+    # A pair holds a text's number in its upper half and a term's in its lower.
+    pairs, uses = np.unique((owners_of(words.offsets)[telling] << 32 | found)[found >= 0], return_counts=True)
+    prominent = uses >= np.maximum(2, PROMINENT_SHARE * np.diff(words.offsets))[pairs >> 32]
+    pairs = np.sort(np.append(pairs, pairs[prominent] + len(plain)))
+    either = pa.concat_arrays([plain, pc.binary_join_element_wise(plain, "+", "")])
+    terms = either if known is None else pa.array(known, pa.string())
+    numbers = pc.index_in(either, terms).fill_null(-1).to_numpy()[pairs.astype(np.int32)]
+    offsets = np.searchsorted(pairs[numbers >= 0] >> 32, np.arange(len(texts) + 1))
+    return terms, list_array(offsets, numbers[numbers >= 0])
 
 
 def _sample(docs: DataFrame, confirmed: DataFrame, max_confirmed: int, max_unlabelled: int) -> DataFrame:
@@ -73,7 +86,7 @@ def _sample(docs: DataFrame, confirmed: DataFrame, max_confirmed: int, max_unlab
     return texts.groupBy("doc_id", "confirmed").agg(F.max("text").alias("text"))
 
 
-def _telling_terms(sample: DataFrame, n_confirmed: int, n_unlabelled: int, max_terms: int) -> list[str]:
+def _telling_terms(sample: DataFrame, n_confirmed: int, n_unlabelled: int, prior: float, max_terms: int) -> list[str]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch["text"]):
@@ -81,7 +94,7 @@ def _telling_terms(sample: DataFrame, n_confirmed: int, n_unlabelled: int, max_t
                 numbers, offsets = unpack_lists(present)
                 confirmed = batch["confirmed"][rows].to_numpy(zero_copy_only=False)[owners_of(offsets)]
                 counts = [np.bincount(numbers[side], minlength=len(terms)) for side in (confirmed, ~confirmed)]
-                yield pa.record_batch([terms, *counts], ["term", "confirmed", "unlabelled"])
+                yield pa.record_batch([terms, *counts], ["term", "confirmed", "unlabelled"]).filter(sum(counts) > 0)
 
     confirmed, unlabelled = F.col("confirmed"), F.col("unlabelled")
     pooled = (confirmed + unlabelled) / (n_confirmed + n_unlabelled)
@@ -95,33 +108,33 @@ def _telling_terms(sample: DataFrame, n_confirmed: int, n_unlabelled: int, max_t
         .agg(F.sum(confirmed).alias("confirmed"), F.sum(unlabelled).alias("unlabelled"))
         .withColumn("evidence", surprise(confirmed, n_confirmed) + surprise(unlabelled, n_unlabelled))
     )
-    lifted = confirmed * n_unlabelled >= MIN_LIFT * unlabelled * n_confirmed
-    best = counts.where(lifted & (F.col("evidence") >= MIN_EVIDENCE)).orderBy(F.desc("evidence"), "term")
+    pure = prior * confirmed / n_confirmed >= MIN_PURITY * unlabelled / n_unlabelled
+    best = counts.where(pure & (F.col("evidence") >= MIN_EVIDENCE)).orderBy(F.desc("evidence"), "term")
     return [row.term for row in best.limit(max_terms).collect()]
 
 
 def risk_gradient(margins: np.ndarray, confirmed: np.ndarray, prior: float) -> np.ndarray:
-    """The direction in which each text's margin worsens the non-negative risk, under the sigmoid loss.
+    """The slope of the non-negative risk in each text's margin, under the sigmoid loss.
 
     The risk of calling clean texts toxic is what the unlabelled texts show, less the part that
     the ``prior`` share of toxic texts among them accounts for. Only overfitting can take that
-    estimate below zero, and then the step goes towards raising it again.
+    estimate below zero, so there it counts as zero and lowering it further gains nothing.
     """
     toxic = _sigmoid(margins)
     missed = confirmed * (prior / confirmed.sum())
     false_alarm = ~confirmed / (~confirmed).sum() - missed
-    return (false_alarm - missed if false_alarm @ toxic >= 0 else -false_alarm) * toxic * (1 - toxic)
+    return (false_alarm * (false_alarm @ toxic >= 0) - missed) * toxic * (1 - toxic)
 
 
 def _minimise_risk(present: pa.ListArray, confirmed: np.ndarray, terms: list[str], prior: float) -> ToxicityModel:
-    """Adam on the whole sample, with an L1 penalty and no weight below zero. The last parameter is the bias."""
+    """Adam on the whole sample, with an L2 penalty and no weight below zero. The last parameter is the bias."""
     numbers, offsets = unpack_lists(present)
     texts, penalty = owners_of(offsets), WEIGHT_PENALTY * prior / confirmed.sum()
     parameters = np.append(np.full(len(terms), 0.5), np.log(prior / (1 - prior)))
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, TRAINING_STEPS + 1):
         slopes = risk_gradient(parameters[-1] + row_sums(parameters[numbers], offsets), confirmed, prior)
-        gradient = np.append(np.bincount(numbers, slopes[texts], len(terms)) + penalty, slopes.sum())
+        gradient = np.append(np.bincount(numbers, slopes[texts], len(terms)) + penalty * parameters[:-1], slopes.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         parameters -= LEARNING_RATE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)
         parameters[:-1] = parameters[:-1].clip(min=0)
@@ -148,7 +161,7 @@ def fit_toxicity(
         raise ValueError("The prior must lie strictly between 0 and 1.")
     sample = materialize(_sample(docs, confirmed, max_confirmed, max_unlabelled))
     sizes = dict(sample.groupBy("confirmed").count().collect())
-    terms = _telling_terms(sample, sizes[True], sizes[False], max_terms) if len(sizes) == 2 else []
+    terms = _telling_terms(sample, sizes[True], sizes[False], prior, max_terms) if len(sizes) == 2 else []
     if not terms:
         return ToxicityModel([], np.zeros(0), float(np.log(prior / (1 - prior))))
     present = text_function(lambda texts: _terms_present(texts, terms)[1], "array<int>")
