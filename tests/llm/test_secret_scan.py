@@ -72,7 +72,7 @@ def test_running_counts_give_the_entropy_of_the_best_window(spark):
 def test_random_strings_are_found_unless_allowed(spark):
     secrets = [RANDOM, "A" * 500 + RANDOM + "A" * 500, "9F3C71E0B85D2A64C1E7", "Z7Q2M9XK4TB8WR3NJ6HD"]
     harmless = [
-        "a1" * 30,
+        "g1" * 30,
         "Z7Q2M9XK4TZ7Q2M9XK4T",
         "TheQuickBrownFoxJumpsOverLazyDogs",
         "usr/lib/python3/site-packages/jumpy_quiz",

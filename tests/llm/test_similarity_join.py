@@ -40,7 +40,7 @@ def test_a_word_hash_reads_every_byte():
 def test_pairs_on_the_threshold_reach_the_full_depth_at_the_target_recall(recall):
     search = ChosenPaths(recall=recall)
     sketches = sketch_texts(pa.array([numbered(pair, count) for pair in range(1500) for count in (44, 54)]), 5)
-    tokens, buckets = sketch_tokens(sketches), pa.array([range(1, search.runs + 1)] * len(sketches))
+    tokens, buckets = sketch_tokens(sketches), pa.array([[*range(1, search.runs + 1)]] * len(sketches))
     assert (tokens[::2] == tokens[1::2]).mean() == pytest.approx(0.8, abs=0.01)
     for _ in range(search.passes):
         buckets = search.split(sketches, buckets)

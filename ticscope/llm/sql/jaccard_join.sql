@@ -5,11 +5,10 @@ WITH RECURSIVE worded AS (
     FROM documents
 ),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest([
-        array_to_string(words[i:i + 4], ' ') FOR i IN generate_series(1, greatest(len(words) - 4, 1))
-    ]) AS shingle
-    FROM worded
-    WHERE len(words) > 0
+    SELECT DISTINCT doc_id,
+           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS 4 PRECEDING) AS shingle
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n FROM worded)
+    QUALIFY place >= least(n, 5)
 ),
 sized AS (
     SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
