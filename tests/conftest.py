@@ -55,14 +55,20 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_study(tmp_path_factory.mktemp("awkward"))
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_study() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_study() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture

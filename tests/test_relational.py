@@ -50,8 +50,6 @@ def test_many_copies_of_one_row_are_numbered_and_dealt_out(spark):
 
 def test_a_crowd_cut_into_blocks_still_meets_pair_by_pair_exactly_once(spark):
     crowds = {"solo": 1, "duo": 2, "lobby": 23}
-    rows = [(name, member, size) for name, size in crowds.items() for member in range(size)]
-    met = meetings(
-        spark.createDataFrame(rows, "room string, who int, crowd int"), ["room"], "who", "crowd", per_block=4
-    )
+    rows = [(name, member) for name, size in crowds.items() for member in range(size)]
+    met = meetings(spark.createDataFrame(rows, "room string, who int"), ["room"], "who", per_block=4)
     assert_rows(met, [(name, *pair) for name, size in crowds.items() for pair in combinations(range(size), 2)])

@@ -7,10 +7,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from ticscope.functions.keys import bucket_of
+from ticscope.session import materialize, shuffle_partitions
 
 MAX_BROADCAST_ROWS = 20_000
+MAX_LISTED_KEYS = 1_000
 COPIES_PER_TASK = 100_000
 MEMBERS_PER_BLOCK = 64
 
@@ -44,9 +47,13 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def has_at_most(rows: DataFrame, limit: int) -> bool:
+    return rows.select().limit(limit + 1).count() <= limit
+
+
 def broadcast_if_few(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a table of short rows for broadcast if a count, run right away, shows it to be small."""
-    return F.broadcast(lookup) if lookup.limit(max_rows + 1).count() <= max_rows else lookup
+    return F.broadcast(lookup) if has_at_most(lookup, max_rows) else lookup
 
 
 def absent_rows(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -77,23 +84,44 @@ def expand_copies(rows: DataFrame, copies: str, number: str, per_task: int = COP
     return lots.withColumn(number, F.explode(numbers)).drop(copies, "_lot")
 
 
-def meetings(
-    rows: DataFrame, occasion: Sequence[str], member: str, crowd: str, per_block: int = MEMBERS_PER_BLOCK
-) -> DataFrame:
+def meetings(rows: DataFrame, occasion: Sequence[str], member: str, per_block: int = MEMBERS_PER_BLOCK) -> DataFrame:
     """Match the members present on the same occasion, for results that are about pairs.
 
     The other columns come back twice, ending in ``_a`` for the lower member and ``_b`` for the
-    higher. ``crowd`` is an upper bound on an occasion's members, equal on all its rows. Large
-    crowds are cut into blocks and each pair of blocks is its own join key, so no task matches
-    more than about ``per_block`` members against as many; small ones are not replicated at all.
+    higher. Whoever is alone is dropped before the join. A large crowd is cut into blocks and each
+    pair of blocks is its own join key, so no task matches more than about ``per_block`` members
+    against as many; a smaller one is not replicated at all.
     """
-    blocks = F.ceil(F.col(crowd) / per_block)
+    rows = materialize(rows)
+    crowds = rows.groupBy(*occasion).agg(F.count("*").alias("_crowd")).where("_crowd > 1")
+    attended = materialize(join_summary(rows, crowds, occasion))
+    blocks = F.ceil(F.col("_crowd") / per_block)
     own, every = bucket_of(blocks, member), F.explode(F.sequence(F.lit(0), blocks - 1))
-    carried = [name for name in rows.columns if name not in (*occasion, crowd)]
+    carried = [name for name in rows.columns if name not in occasion]
 
     def side(suffix: str, block_a: Column, block_b: Column) -> DataFrame:
         renamed = [F.col(name).alias(f"{name}_{suffix}") for name in carried]
-        return rows.select(*occasion, *renamed, block_a.alias("_block_a"), block_b.alias("_block_b"))
+        return attended.select(*occasion, *renamed, block_a.alias("_block_a"), block_b.alias("_block_b"))
 
-    matched = side("a", own, every).join(side("b", every, own), [*occasion, "_block_a", "_block_b"])
+    matched = multiplying_join(side("a", own, every), side("b", every, own), [*occasion, "_block_a", "_block_b"])
     return matched.where(F.col(f"{member}_a") < F.col(f"{member}_b")).drop("_block_a", "_block_b")
+
+
+def multiplying_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A join that gives far more rows than it takes. Judging by its input, Spark would run it in too few tasks."""
+    tasks = shuffle_partitions(left.sparkSession)
+    return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), list(keys))
+
+
+def rows_matching(rows: DataFrame, wanted: DataFrame, max_listed: int = MAX_LISTED_KEYS) -> DataFrame:
+    """The stored ``rows`` that equal a row of ``wanted`` in all its columns.
+
+    While its first column holds only a few texts or integers, they also go down to the Parquet
+    reader, which can then skip most of a table that is sorted by that column.
+    """
+    leading = wanted.schema[0]
+    if isinstance(leading.dataType, StringType | IntegralType):
+        values = [value for (value,) in wanted.select(leading.name).distinct().take(max_listed + 1)]
+        if len(values) <= max_listed:
+            rows = rows.where(F.col(leading.name).isin(values))
+    return rows.join(wanted, wanted.columns, "left_semi")

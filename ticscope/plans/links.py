@@ -21,11 +21,15 @@ def with_player(rows: DataFrame, model: Model) -> DataFrame:
     return rows.join(model.participants.select("participant_id", "game_id", "player_id"), "participant_id")
 
 
-def with_map(rows: DataFrame, model: Model, *game_columns: str) -> DataFrame:
-    """As ``with_player``, plus the game's ``map_id`` and any other of its columns."""
+def sessions(model: Model, *game_columns: str) -> DataFrame:
+    """Each participant with its ``player_id``, and its game's ``map_id`` and any other of its columns."""
     games = model.games.select("game_id", "map_id", *game_columns)
-    sessions = model.participants.select("participant_id", "game_id", "player_id").join(games, "game_id")
-    return rows.join(sessions, "participant_id")
+    return model.participants.select("participant_id", "game_id", "player_id").join(games, "game_id")
+
+
+def with_map(rows: DataFrame, model: Model, *game_columns: str) -> DataFrame:
+    """Add the columns of ``sessions`` to rows that have a ``participant_id``."""
+    return rows.join(sessions(model, *game_columns), "participant_id")
 
 
 def session_cells(model: Model, cell_size: float = CELL_SIZE) -> DataFrame:

@@ -6,10 +6,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticscope.functions.geometry import distance
+from ticscope.functions.keys import bucket_of
 from ticscope.model import Model
 from ticscope.operators.graphs import connected_components
 from ticscope.operators.grid import CELL, grid_cells
-from ticscope.operators.relational import first_per_group, join_summary, meetings
+from ticscope.operators.relational import (
+    MEMBERS_PER_BLOCK,
+    first_per_group,
+    join_summary,
+    meetings,
+    multiplying_join,
+    union_all,
+)
 from ticscope.plans import links
 from ticscope.plans.links import MAP_CELL
 from ticscope.schema import CELL_SIZE, MAIN_QUESTIONNAIRE
@@ -18,27 +26,24 @@ from ticscope.sources.tables import open_model
 
 
 def team_participants(model: Model) -> DataFrame:
-    """The participants of games with two or more different players, with the game's participant count as ``crowd``."""
-    rosters = model.participants.groupBy("game_id").agg(
-        F.count("*").alias("crowd"), (F.min("player_id") != F.max("player_id")).alias("shared")
-    )
-    return join_summary(model.participants, rosters.where("shared"), ["game_id"]).select(
-        "participant_id", "game_id", "player_id", "crowd"
-    )
+    """The participants of games with two or more different players."""
+    rosters = model.participants.groupBy("game_id").agg((F.min("player_id") != F.max("player_id")).alias("shared"))
+    shared = join_summary(model.participants, rosters.where("shared"), ["game_id"])
+    return shared.select("participant_id", "game_id", "player_id")
 
 
 def _team_positions(model: Model) -> DataFrame:
     """One position, the lowest, per player and tic of each shared game. Solo games are never shuffled."""
     samples = model.telemetry.join(team_participants(model), "participant_id")
     moment = ["game_id", "tic", "player_id"]
-    return first_per_group(samples.select(*moment, "crowd", "pos_x", "pos_y"), moment, ["pos_x", "pos_y"])
+    return first_per_group(samples.select(*moment, "pos_x", "pos_y"), moment, ["pos_x", "pos_y"])
 
 
 def teammate_proximity(model: Model, close: float = CELL_SIZE) -> DataFrame:
     """Per pair of players who were ever recorded at the same tic of a game: how often, and how far apart."""
     apart = distance("pos_x_a", "pos_y_a", "pos_x_b", "pos_y_b")
     return (
-        meetings(_team_positions(model), ["game_id", "tic"], "player_id", "crowd")
+        meetings(_team_positions(model), ["game_id", "tic"], "player_id")
         .groupBy(F.col("player_id_a").alias("player_a"), F.col("player_id_b").alias("player_b"))
         .agg(
             F.count_distinct("game_id").alias("shared_games"),
@@ -116,25 +121,37 @@ def coplay_groups(model: Model) -> DataFrame:
 
 
 def _teammate_counts(seats: DataFrame) -> DataFrame:
-    """Each player's distinct teammates, without listing the members of their largest game.
+    """Each player's distinct teammates, listing as few pairs as possible.
 
-    That game's roster is counted by its size. Only the members of the player's other games are
-    looked at, and counted if they are not in it, so one huge lobby costs no more than its seats.
+    Players who were in exactly the same games form a *circle*, which is counted as one, by its
+    ``weight``. A circle's largest game is counted by the size of its roster. Only the circles in
+    its other games are looked at, and added if they are not in the largest as well.
     """
-    largest = first_per_group(seats, ["player_id"], [F.desc("roster"), "game_id"]).selectExpr(
-        "player_id", "game_id AS largest_game", "roster - 1 AS teammates"
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "game_id")).alias(half) for half in ("low", "high")))
+    circles = materialize(seats.groupBy("player_id").agg(digest.alias("circle")))
+    delegates = circles.groupBy("circle").agg(F.min("player_id").alias("player_id"), F.count("*").alias("weight"))
+    members = materialize(seats.join(delegates, "player_id").select("circle", "weight", "game_id", "roster"))
+    largest = first_per_group(members, ["circle"], [F.desc("roster"), "game_id"]).selectExpr(
+        "circle", "game_id AS largest_game", "roster - 1 AS teammates"
+    )
+    visits = materialize(join_summary(members, largest, ["circle"]).where("game_id <> largest_game"))
+
+    # The circles that look at one game are dealt into blocks, each with its own copy of the game's circles.
+    blocks = materialize(visits.groupBy("game_id").agg(F.ceil(F.count("*") / MEMBERS_PER_BLOCK).alias("blocks")))
+    visitors = visits.join(blocks, "game_id").select(
+        "game_id", bucket_of(F.col("blocks"), "circle").alias("block"), "circle", "largest_game"
     )
-    members = seats.selectExpr("game_id", "player_id AS mate")
+    mates = members.selectExpr("game_id", "circle AS mate", "weight")
+    hosts = mates.join(blocks, "game_id").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     met_elsewhere = (
-        join_summary(seats, largest, ["player_id"])
-        .where("game_id <> largest_game")
-        .join(members, "game_id")
-        .select("player_id", "largest_game", "mate")
+        multiplying_join(visitors, hosts, ["game_id", "block"])
+        .selectExpr("circle", "largest_game", "mate", "weight AS teammates")
         .distinct()
-        .join(members.toDF("largest_game", "mate"), ["largest_game", "mate"], "left_anti")
+        .join(mates.selectExpr("game_id AS largest_game", "mate"), ["largest_game", "mate"], "left_anti")
     )
-    counted = largest.drop("largest_game").unionByName(met_elsewhere.selectExpr("player_id", "1L AS teammates"))
-    return counted.groupBy("player_id").agg(F.sum("teammates").alias("teammates"))
+    counted = union_all(part.select("circle", "teammates") for part in (largest, met_elsewhere))
+    totals = counted.groupBy("circle").agg(F.sum("teammates").alias("teammates"))
+    return join_summary(circles, totals, ["circle"]).drop("circle")
 
 
 def run_teammate_proximity(spark: SparkSession, folder: str) -> DataFrame:
