@@ -9,13 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_as_stated, assert_rows, samples, side_by_side
+from tests.support import assert_as_stated, assert_rows, executed_plan, samples, side_by_side
+from ticscope.errors import StreamResetError
 from ticscope.jobs import all_jobs
 from ticscope.quality.violations import require_integrity
 from ticscope.schema import GAME_TABLES, TELEMETRY
 from ticscope.sources.warehouse import Warehouse
-from ticscope.streaming.batches import KeyedTable, catch_up, follow, read_stream, record
-from ticscope.streaming.distances import refresh_weekly
+from ticscope.streaming import batches
+from ticscope.streaming.batches import MERGE_FAN, KeyedTable, catch_up, compact, follow, read_stream, record
+from ticscope.streaming.distances import refresh_weekly, run_movement_incremental_refresh
 
 SOURCES = {
     "stream_staging_load": "raw_telemetry",
@@ -41,7 +43,7 @@ def deliveries(study: str, folder: Path, table: str, parts: int = 3):
 
 @pytest.fixture(scope="module")
 def streamed(request, spark, awkward, tmp_path_factory):
-    """Each job's last result and tables, after a separate run for each delivery."""
+    """Each job's last result and tables, after a separate run for each delivery and a compaction in between."""
     root = tmp_path_factory.mktemp("streams")
 
     def run(name):
@@ -50,13 +52,16 @@ def streamed(request, spark, awkward, tmp_path_factory):
             result = all_jobs()[name](spark, str(folder), target)
         return result, Warehouse(spark, target).snapshot()
 
-    return side_by_side(request, run)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(batches, "MERGE_FAN", 2)
+        return side_by_side(request, run)
 
 
 @pytest.mark.parametrize("name", SOURCES)
 def test_result_does_not_depend_on_how_rows_are_cut_into_batches(awkward, streamed, name):
     result, tables = streamed[name].result()
     assert list(tables.progress.values()) == [2]
+    assert all(len(folders) <= 2 for folders in tables.folders.values())
     assert_as_stated(result, awkward, name)
     require_integrity(tables.model, GAME_TABLES)
 
@@ -108,15 +113,53 @@ def test_staging_is_not_streamed_into_a_model_with_other_ids(spark, folder_of):
         all_jobs()["stream_staging_load"](spark, folder, target=folder)
 
 
-def test_compaction_drops_only_replaced_rows(spark, warehouse):
-    table = KeyedTable("latest", ["id"])
+def test_many_small_batches_leave_few_folders_and_few_replaced_rows(spark, warehouse):
+    table, most_folders = KeyedTable("latest", ["id"]), 0
     with warehouse.change() as change:
-        for batch, keys in enumerate((3, 2, 1)):
-            record(change, batch, {table.name: spark.range(keys).selectExpr("id", f"{batch} AS written")})
-            if batch == 1:
-                table.compact(change)
-    assert warehouse.read(table.name).count() == 4
-    assert_rows(table.current(warehouse.snapshot()), [(0, 2), (1, 1), (2, 0)])
+        for batch in range(2 * MERGE_FAN + 1):
+            record(change, batch, {table.name: spark.range(batch, 20, 1, 1).selectExpr("id", f"{batch} AS written")})
+            compact(change, [table.name], [table])
+            most_folders = max(most_folders, len(change.folders[table.name]))
+    assert (most_folders, len(change.folders[table.name]), change.read(table.name).count()) == (MERGE_FAN, 3, 36)
+    assert_rows(table.current(change), [(key, min(key, 2 * MERGE_FAN)) for key in range(20)])
+    assert "In(id, [3,4])" in executed_plan(table.current(change, among=spark.range(3, 5)))
+
+
+@pytest.mark.parametrize("checkpoint", ["lost", "foreign", "outdated"])
+def test_a_checkpoint_that_does_not_belong_to_the_warehouse_is_refused(spark, awkward, tmp_path, checkpoint):
+    arriving = deliveries(awkward, tmp_path / "arriving", TELEMETRY.name)
+
+    def load(name):
+        stream = read_stream(spark, str(tmp_path / "arriving"), TELEMETRY)
+        return catch_up(stream, Warehouse(spark, str(tmp_path / name)), "watch", lambda *_: None)
+
+    for part in arriving:
+        load("first")
+        if part == 0:
+            shutil.copytree(tmp_path / "first", tmp_path / "outdated")
+            load("foreign")
+    shutil.copytree(tmp_path / "first", tmp_path / "copy", ignore=shutil.ignore_patterns("streams"))
+    if checkpoint != "lost":
+        shutil.copytree(tmp_path / checkpoint / "streams", tmp_path / "copy" / "streams")
+    with pytest.raises((StreamResetError, StreamingQueryException), match="lost or replaced|expects batch 3"):
+        load("copy")
+
+
+def test_a_week_that_was_still_open_is_applied_again(spark, folder_of, warehouse):
+    days = [datetime(2025, 2, 25), datetime(2025, 3, 3), datetime(2025, 3, 7), datetime(2025, 3, 11)]
+    path = samples(a=[(1, 0, 0), (2, 3, 4), (3, 3, 104), (4, 3, 4)])
+    rows = [{**row, "registered_at": day} for row, day in zip(path, days)]
+    first, second, third = date(2025, 2, 24), date(2025, 3, 3), date(2025, 3, 10)
+    runs = [
+        (rows[:2], [(second, "a", 2, 1, 5.0)], 2),
+        ([*rows[:2], rows[3]], [(second, "a", 2, 1, 5.0), (third, "a", 3, 3, 5.0)], 3),
+        (rows, [(second, "a", 3, 2, 105.0), (third, "a", 4, 3, 205.0)], 5),
+        (rows[:1], [], 6),
+    ]
+    for arrived, expected, version in runs:
+        totals = run_movement_incremental_refresh(spark, folder_of(telemetry=arrived), warehouse.root)
+        assert_rows(totals, [(first, "a", 1, 0, None), *expected])
+        assert warehouse.snapshot().version == version
 
 
 def test_a_late_sample_splits_a_counted_step_and_finished_weeks_are_not_repeated(model_of, warehouse):

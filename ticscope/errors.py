@@ -31,3 +31,7 @@ class DeleteBlockedError(TicscopeError):
 
 class ConcurrentChangeError(TicscopeError):
     """Another job published first; the change was dropped and can be run again."""
+
+
+class StreamResetError(TicscopeError):
+    """A stream's checkpoint is not the one that filled the warehouse, so its batch numbers mean other files."""

@@ -22,6 +22,11 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def state(self) -> tuple[int, int, int]:
+        """The number and total size of the files in or below it, and when it last changed."""
+        content = self._files.getContentSummary(self._path)
+        return content.getFileCount(), content.getLength(), self._files.getFileStatus(self._path).getModificationTime()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._path_type(self._path, name))
 

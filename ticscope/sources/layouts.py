@@ -8,16 +8,21 @@ oversized bucket or partition.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from ticscope.operators.grid import CELL, grid_cells
 from ticscope.operators.trajectories import SESSIONS, Track
 from ticscope.schema import CELL_SIZE
+from ticscope.sources.warehouse import Change, Snapshot
 
+_MADE_FROM = "source of "
 
-def clustered(rows: DataFrame, keys: Sequence[str], files: int | None = None) -> DataFrame:
+
+def clustered(rows: DataFrame, keys: Sequence[Column | str], files: int | None = None) -> DataFrame:
     """``rows`` in consecutive, sorted ranges of ``keys``. Without ``files``, Spark sizes the ranges."""
     ranges = rows.repartitionByRange(files, *keys) if files else rows.repartitionByRange(*keys)
     return ranges.sortWithinPartitions(*keys)
@@ -34,3 +39,43 @@ def by_cell(
     """The samples with their grid cell, each cell's together."""
     placed = grid_cells(samples, cell_size, track.x, track.y)
     return clustered(placed, [*CELL, *track.keys, track.clock, track.row_id], files)
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A sorted copy of a model table, stored as ``name`` together with the fingerprint of what it was made from."""
+
+    name: str
+    table: str
+    arrange: Callable[[DataFrame], DataFrame]
+
+    def is_current(self, tables: Snapshot) -> bool:
+        return self.name in tables and tables.notes.get(_MADE_FROM + self.name) == tables.fingerprint(self.table)
+
+    def read(self, tables: Snapshot) -> DataFrame:
+        """The table's present rows: from the copy if that is current, and else from the table itself."""
+        return tables.read(self.name) if self.is_current(tables) else tables.model[self.table]
+
+
+def _sorted_copy(table: str, by: str, *keys: str) -> Layout:
+    return Layout(f"{table}_by_{by}", table, partial(clustered, keys=keys))
+
+
+BY_TRAJECTORY = Layout("telemetry_by_trajectory", "telemetry", by_trajectory)
+BY_CELL = Layout("telemetry_by_cell", "telemetry", by_cell)
+BY_PLAYER = _sorted_copy("participants", "player", "player_id", "game_id", "participant_id")
+BY_MAP = _sorted_copy("games", "map", "map_id", "game_id")
+BY_USER = _sorted_copy("ux_answers", "user", "user_id", "answer_id")
+LAYOUTS = (BY_TRAJECTORY, BY_CELL, BY_PLAYER, BY_MAP, BY_USER)
+
+
+def store_layouts(change: Change, layouts: Sequence[Layout], source: Snapshot) -> None:
+    """Write the layouts afresh from the model in ``source``."""
+    model = source.model
+    change.notes.update({_MADE_FROM + layout.name: source.fingerprint(layout.table) for layout in layouts})
+    change.replace({layout.name: layout.arrange(model[layout.table]) for layout in layouts})
+
+
+def refresh_layouts(change: Change, layouts: Sequence[Layout] = LAYOUTS) -> None:
+    """Write those of the layouts that are missing or out of date, and leave the others alone."""
+    store_layouts(change, [layout for layout in layouts if not layout.is_current(change)], change)

@@ -11,6 +11,7 @@ Version 0, before any manifest, is whatever ``<table>.parquet`` files or directo
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import uuid
@@ -18,10 +19,11 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from ticscope.errors import ConcurrentChangeError, MissingInputError
 from ticscope.model import Model, empty_table
@@ -38,7 +40,11 @@ _DATA_FOLDER = re.compile(r"\d+-[0-9a-f]{32}")
 
 @dataclass
 class Snapshot:
-    """One version of the tables. ``progress`` holds the last batch taken from each feed."""
+    """One version of the tables.
+
+    ``progress`` holds the last batch taken from each feed, and ``notes`` whatever else a job has
+    to remember together with its rows.
+    """
 
     spark: SparkSession
     root: str
@@ -47,6 +53,7 @@ class Snapshot:
     schemas: dict[str, dict] = field(default_factory=dict)
     artifacts: dict[str, str] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
 
     def __contains__(self, name: str) -> bool:
         return name in self.folders
@@ -68,13 +75,25 @@ class Snapshot:
         frozen = Snapshot(self.spark, self.root, self.version, dict(self.folders), dict(self.schemas))
         return Model(self.spark, {name: partial(frozen.read, name) for name in MODEL_TABLES if name in self})
 
+    def fingerprint(self, name: str) -> str:
+        """A text that changes whenever the table's rows may have, found without reading any.
+
+        What the warehouse wrote is never altered. A table from elsewhere is also known by its files' size and age.
+        """
+        own = f"{self.root}/data/"
+        states = [
+            path.removeprefix(own) if path.startswith(own) else (path, Folder(self.spark, path).state())
+            for path in self.folders.get(name, [])
+        ]
+        return hashlib.sha256(json.dumps(states).encode()).hexdigest()
+
     def new_folder(self, name: str) -> str:
         """An unused path for data that a later version may take up."""
         return f"{self.root}/data/{name}/{self.version + 1}-{uuid.uuid4().hex}"
 
     def manifest(self) -> str:
         """This version as JSON. Paths inside the warehouse are relative, so that it can be moved or copied."""
-        parts = {part: getattr(self, part) for part in ("folders", "schemas", "artifacts", "progress")}
+        parts = {part: getattr(self, part) for part in ("folders", "schemas", "artifacts", "progress", "notes")}
         return json.dumps(_rebased(parts, f"{self.root}/", "./"))
 
 
@@ -97,9 +116,20 @@ class Change(Snapshot):
         for name, rows in tables.items():
             self.adopt(name, rows.schema, [targets[name]])
 
-    def last_appended(self, name: str) -> DataFrame:
-        """Just the rows of a table's latest ``append``, read back from their files."""
-        return self.spark.read.schema(StructType.fromJson(self.schemas[name])).parquet(self.folders[name][-1])
+    def last_appended(self, name: str, appends: int = 1) -> DataFrame:
+        """Just the rows of a table's latest ``appends``, read back from their files."""
+        return self.spark.read.schema(StructType.fromJson(self.schemas[name])).parquet(*self.folders[name][-appends:])
+
+    def take_back(self, name: str, appends: int) -> None:
+        """Leave a table's latest ``appends`` out of the next version."""
+        if appends and name in self:
+            self.folders[name] = self.folders[name][:-appends]
+
+    def annotate(self, name: str, column: str, metadata: dict) -> None:
+        """Attach facts about the table's present rows to a column. The next write to the table removes them."""
+        schema = StructType.fromJson(self.schemas[name])
+        schema[column].metadata = metadata
+        self.schemas[name] = schema.jsonValue()
 
     def new_artifact(self, name: str) -> str:
         """A fresh path for something that is not a table, such as a fitted model, to publish with the tables."""
@@ -143,7 +173,7 @@ class Change(Snapshot):
         if earlier and _types(schema) != _types(StructType.fromJson(self.schemas[name])):
             raise ValueError(f"The rows added to {name} don't have its columns: {schema.simpleString()}")
         self.folders[name] = [*earlier, *folders]
-        self.schemas[name] = schema.jsonValue()
+        self.schemas[name] = StructType([StructField(column.name, column.dataType) for column in schema]).jsonValue()
 
 
 def _types(schema: StructType) -> dict[str, str]:

@@ -8,6 +8,7 @@ and for each key the latest batch's row is the current one.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,14 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ticscope.errors import MissingInputError
-from ticscope.operators.relational import first_per_group
+from ticscope.errors import MissingInputError, StreamResetError
+from ticscope.operators.relational import first_per_group, rows_matching
 from ticscope.rules import Table
 from ticscope.session import materialize
 from ticscope.sources.files import Folder
+from ticscope.sources.layouts import clustered
 from ticscope.sources.warehouse import Change, Snapshot, Warehouse
 
 BATCH = "batch"
+MERGE_FAN = 8
+
+_STREAM_ID = "stream id of "
+_APPENDS = "appends to "
 
 # By default Spark silently ignores a file that is dated a week before the newest one.
 _ANY_AGE = "36500d"
@@ -41,33 +47,76 @@ def read_stream(spark: SparkSession, folder: str, table: Table, files_per_batch:
 
 
 def follow(
-    stream: DataFrame, warehouse: Warehouse, feed: str, job: BatchJob, every: str | None = None
+    stream: DataFrame,
+    warehouse: Warehouse,
+    feed: str,
+    job: BatchJob,
+    every: str | None = None,
+    state: Sequence[State] = (),
 ) -> StreamingQuery:
     """Start applying ``job`` to the stream: at an interval such as ``"1 minute"``, or else until it has caught up.
 
     A batch's number is published together with its rows. When Spark replays a batch after a
-    stop, it is either applied for the first time or recognised and skipped.
+    stop, it is either applied for the first time or recognised and skipped. The tables that a
+    batch adds to are compacted along the way, those in ``state`` in the order of their keys.
     """
+    checkpoint = Folder(warehouse.spark, f"{warehouse.root}/streams/{feed}")
 
     def apply_once(rows: DataFrame, batch: int) -> None:
         with warehouse.change() as change:
+            change.notes[_STREAM_ID + feed] = _stream_id(change, checkpoint, feed, batch)
             if change.claim(feed, batch):
+                before = dict(change.folders)
                 job(change, rows, batch)
+                compact(change, [name for name in change.folders if change.folders[name] != before.get(name)], state)
 
-    progress = f"{warehouse.root}/streams/{feed}"
-    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", progress)
+    _stream_id(warehouse.snapshot(), checkpoint, feed)
+    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", checkpoint.uri)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def catch_up(stream: DataFrame, warehouse: Warehouse, feed: str, job: BatchJob) -> Snapshot:
+def _stream_id(tables: Snapshot, checkpoint: Folder, feed: str, batch: int | None = None) -> str | None:
+    """The id of the query that owns the checkpoint, provided that its batches continue those in the tables."""
+    found = json.loads(checkpoint.read_text("metadata"))["id"] if checkpoint.has("metadata") else None
+    if feed in tables.progress and (found is None or found != tables.notes.get(_STREAM_ID + feed, found)):
+        raise StreamResetError(f"{checkpoint.uri} was lost or replaced; restore it, or load into a new warehouse")
+    due = tables.progress.get(feed, -1) + 1
+    if batch not in (None, due - 1, due):
+        raise StreamResetError(f"{checkpoint.uri} is at batch {batch}, but the warehouse expects batch {due}")
+    return found
+
+
+def catch_up(
+    stream: DataFrame, warehouse: Warehouse, feed: str, job: BatchJob, state: Sequence[State] = ()
+) -> Snapshot:
     """Apply everything that has arrived since the last run, and return the tables as they then stand."""
-    follow(stream, warehouse, feed, job).awaitTermination()
+    follow(stream, warehouse, feed, job, state=state).awaitTermination()
     tables = warehouse.snapshot()
     if feed not in tables.progress:
         raise MissingInputError(f"No file has arrived for {feed} yet")
     return tables
 
 
+def compact(change: Change, appended: Sequence[str], state: Sequence[State] = ()) -> None:
+    """Merge the latest folders of the tables that were just added to, as a counter carries digits.
+
+    ``MERGE_FAN`` folders of one batch each become one, as many of those become one again, and so
+    on. Both a table's folders and the rewrites of a row grow with the logarithm of its batches.
+    """
+    arrangements = {table.name: table.arrange for table in state}
+    merged = {}
+    for name in appended:
+        appends = change.notes[_APPENDS + name] = change.notes.get(_APPENDS + name, 0) + 1
+        folders = 1
+        while appends % MERGE_FAN == 0:
+            appends, folders = appends // MERGE_FAN, folders + MERGE_FAN - 1
+        if min(folders, len(change.folders[name])) > 1:
+            rows = change.last_appended(name, folders)
+            merged[name] = arrangements[name](rows) if name in arrangements else rows.hint("rebalance")
+            change.take_back(name, folders)
+    change.append(merged)
+
+
 def in_batch(rows: DataFrame, batch: int) -> DataFrame:
     return rows.withColumn(BATCH, F.lit(batch).cast("long"))
 
@@ -78,15 +127,43 @@ def record(change: Change, batch: int, tables: Mapping[str, DataFrame]) -> None:
 
 
 @dataclass(frozen=True)
-class History:
+class State:
+    """A table that batches append to and look up by ``key``."""
+
+    name: str
+    key: Sequence[str]
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows of several batches as they are stored once merged."""
+        return clustered(rows, [*self.key, F.xxhash64(*rows.columns)])
+
+
+class KeyedTable(State):
+    """A table in which a later batch's row replaces an earlier one's with the same ``key``."""
+
+    def current(self, tables: Snapshot, among: DataFrame | None = None) -> DataFrame:
+        """The row that stands for each key, or only for those that match a row of ``among``."""
+        rows = tables.read(self.name) if among is None else rows_matching(tables.read(self.name), among)
+        written_once = len(tables.folders[self.name]) <= 1
+        return (rows if written_once else self._latest(rows)).drop(BATCH)
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        return clustered(self._latest(rows), self.key)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return first_per_group(rows, self.key, [F.desc(BATCH)])
+
+
+class History(State):
     """A long table that batches only add to, and of which each needs the rows with its own ``key`` values.
 
-    A much smaller index says which batches had which keys. The batches that matter go
-    down to the Parquet reader, which then skips the files of all others.
+    A much smaller ``index`` has the first batch of each key. The earliest that matters goes down
+    to the Parquet reader, which then skips all older files.
     """
 
-    name: str
-    key: Sequence[str]
+    @property
+    def index(self) -> State:
+        return State(f"{self.name}_index", self.key)
 
     def add(self, change: Change, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch's rows, and return them with all earlier rows that share a key with them."""
@@ -95,37 +172,16 @@ class History:
 
     def recall(self, change: Change, rows: DataFrame, batch: int) -> DataFrame:
         """As ``add``, but leaving it to the caller which of the new rows to store."""
-        index, key, rows = f"{self.name}_index", list(self.key), in_batch(rows, batch)
-        seen_before = change.read(index) if index in change else None
-        record(change, batch, {index: rows.select(*key).distinct()})
-        if seen_before is None:
+        index, key, rows = self.index.name, list(self.key), in_batch(rows, batch)
+        touched = rows.select(*key).distinct()
+        if index not in change:
+            record(change, batch, {index: touched})
             return rows
-        touched = change.last_appended(index)
-        (batches,) = seen_before.join(touched, key, "left_semi").agg(F.collect_set(BATCH)).first()
-        if not batches:
+        touched = materialize(touched)
+        known = materialize(rows_matching(change.read(index), touched))
+        record(change, batch, {index: touched.join(known, key, "left_anti")})
+        (since,) = known.agg(F.min(BATCH)).first()
+        if since is None:
             return rows
-        earlier = change.read(self.name).where(F.col(BATCH).isin(batches)).join(touched, key, "left_semi")
-        return rows.unionByName(materialize(earlier))
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table in which a later batch's row replaces an earlier one's with the same ``key``."""
-
-    name: str
-    key: Sequence[str]
-
-    def current(self, tables: Snapshot, among: DataFrame | None = None) -> DataFrame:
-        """The row that stands for each key, or only for those that match a row of ``among``."""
-        rows = tables.read(self.name)
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
-        return self._latest(tables, rows).drop(BATCH)
-
-    def compact(self, change: Change) -> None:
-        """Rewrite the table without its replaced rows. Run it between batches, whenever reads get slow."""
-        change.replace({self.name: self._latest(change, change.read(self.name))})
-
-    def _latest(self, tables: Snapshot, rows: DataFrame) -> DataFrame:
-        written_once = len(tables.folders[self.name]) <= 1
-        return rows if written_once else first_per_group(rows, self.key, [F.desc(BATCH)])
+        earlier = change.read(self.name).where(F.col(BATCH).between(since, batch - 1))
+        return rows.unionByName(materialize(rows_matching(earlier, known.select(*key))))

@@ -9,14 +9,15 @@ each batch only its recent samples.
 from __future__ import annotations
 
 from datetime import date
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticscope.functions.numbers import wide
 from ticscope.operators.sequences import clock_slice
 from ticscope.operators.trajectories import SESSIONS, Track, join_pieces, path_lengths
 from ticscope.schema import TELEMETRY
-from ticscope.sources.files import Folder
 from ticscope.sources.tables import open_model, open_target
 from ticscope.sources.warehouse import Change, Warehouse
 from ticscope.streaming.batches import BATCH, History, KeyedTable, catch_up, in_batch, read_stream, record
@@ -24,10 +25,11 @@ from ticscope.streaming.batches import BATCH, History, KeyedTable, catch_up, in_
 POINTS = History("movement_points", ["participant_id", "period"])
 PERIODS = KeyedTable("movement_periods", POINTS.key)
 TOTALS = KeyedTable("session_movement", SESSIONS.keys)
+STATE = [POINTS, POINTS.index, PERIODS, TOTALS]
 
 _SAMPLE_COLUMNS = [*SESSIONS.keys, *SESSIONS.sample_order]
 _PERIOD_TRACK = Track(keys=PERIODS.key, row_id="id_hash")
-_WEEKLY_FEED = "weekly_movement"
+_APPLIED_WEEKS = "applied weeks of movement"
 
 
 def _as_points(samples: DataFrame, *carried: str) -> DataFrame:
@@ -48,28 +50,46 @@ def update_movement(change: Change, samples: DataFrame, batch: int) -> None:
     _recompute(change, POINTS.add(change, _as_points(samples), batch), batch)
 
 
+def _week_digests(samples: DataFrame) -> list[list[int]]:
+    """Each week in order, with the number of its samples and a sum of their hashes."""
+    digest = F.sum(wide(F.xxhash64(*SESSIONS.keys, *SESSIONS.path_order)))
+    return sorted(list(map(int, week)) for week in samples.groupBy(BATCH).agg(F.count("*"), digest).collect())
+
+
 def refresh_weekly(warehouse: Warehouse, samples: DataFrame, until: date | None = None) -> DataFrame:
-    """Apply each calendar week of arrivals that hasn't been applied, and return the totals after every week.
+    """Bring the stored totals up to date with all ``samples`` so far, and return the totals after every week.
 
-    The samples are read once and their points filed by week, however many weeks are due. A week
-    is applied once, so pass today as ``until`` to leave out the one that is still open. Weeks and a
-    stream number their batches differently, so each needs a warehouse of its own.
+    Each applied calendar week is stored with a digest of its samples. The first week whose digest
+    is new or has changed, as that of a week that was still open has, is applied afresh with all
+    that follow. Weeks that are not over by ``until`` are left out. Weeks and a stream number their
+    batches differently, so each needs a warehouse of its own.
     """
     before, day, monday = warehouse.snapshot(), F.to_date("registered_at"), F.col(BATCH)
-    due = samples.withColumn(BATCH, (F.unix_date(day) - F.weekday(day)).cast("long"))
-    if _WEEKLY_FEED in before.progress:
-        due = due.where(monday > before.progress[_WEEKLY_FEED])
+    arrived = samples.withColumn(BATCH, (F.unix_date(day) - F.weekday(day)).cast("long"))
     if until is not None:
-        due = due.where(monday + 7 <= F.unix_date(F.lit(until)))
-    points, filed = _as_points(due, BATCH), before.new_folder(POINTS.name)
-    points.withColumn("week", monday).write.partitionBy("week").parquet(filed)
-
-    names = Folder(warehouse.spark, filed).names()
-    for batch in sorted(int(name.removeprefix("week=")) for name in names if name.startswith("week=")):
-        with warehouse.change() as change:
-            if change.claim(_WEEKLY_FEED, batch):
+        arrived = arrived.where(monday + 7 <= F.unix_date(F.lit(until)))
+    weeks, applied = _week_digests(arrived), before.notes.get(_APPLIED_WEEKS, [])
+    standing = len(list(takewhile(lambda both: both[0] == both[1], zip(weeks, applied))))
+
+    def rewind(change: Change, kept: int) -> None:
+        """Every week is one append to each table."""
+        for table in STATE:
+            change.take_back(table.name, len(change.folders.get(table.name, [])) - kept)
+        change.notes[_APPLIED_WEEKS] = weeks[:kept]
+
+    if standing < len(weeks):
+        points, filed = _as_points(arrived.where(monday >= weeks[standing][0]), BATCH), before.new_folder(POINTS.name)
+        points.withColumn("week", monday).write.partitionBy("week").parquet(filed)
+        for kept, week in enumerate(weeks[standing:], standing):
+            batch = week[0]
+            with warehouse.change() as change:
+                rewind(change, kept)
                 change.adopt(POINTS.name, points.schema, [f"{filed}/week={batch}"])
                 _recompute(change, POINTS.recall(change, change.last_appended(POINTS.name), batch), batch)
+                change.notes[_APPLIED_WEEKS].append(week)
+    elif standing < len(applied):
+        with warehouse.change() as change:
+            rewind(change, standing)
     tables = warehouse.snapshot()
     totals = tables.read(TOTALS.name) if TOTALS.name in tables else in_batch(path_lengths(samples.limit(0)), 0)
     week_start = F.date_from_unix_date(F.col(BATCH).cast("int")).alias("week_start")
@@ -79,10 +99,16 @@ def refresh_weekly(warehouse: Warehouse, samples: DataFrame, until: date | None
 def run_stream_session_movement(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Bring every session's distance and speed up to date with the samples that have arrived."""
     stream = read_stream(spark, folder, TELEMETRY).select(*_SAMPLE_COLUMNS)
-    totals = TOTALS.current(catch_up(stream, open_target(spark, target), "session_movement", update_movement))
+    totals = TOTALS.current(catch_up(stream, open_target(spark, target), "session_movement", update_movement, STATE))
     return totals.select("participant_id", "samples", "dist", "tics", F.try_divide("dist", "tics").alias("speed"))
 
 
-def run_movement_incremental_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Update stored session distances one week of arrivals at a time, and return the totals after each."""
-    return refresh_weekly(open_target(spark, target), open_model(spark, folder).telemetry)
+def run_movement_incremental_refresh(
+    spark: SparkSession, folder: str, target: str | None = None, until: str | None = None
+) -> DataFrame:
+    """Update stored session distances one week of arrivals at a time, and return the totals after each.
+
+    With ``until``, a date such as 2025-03-27, weeks that are not over by then wait for a later run.
+    """
+    last_day = date.fromisoformat(until) if until else None
+    return refresh_weekly(open_target(spark, target), open_model(spark, folder).telemetry, last_day)

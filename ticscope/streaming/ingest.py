@@ -19,6 +19,7 @@ from ticscope.operators.sequences import clock_slice
 from ticscope.operators.trajectories import tic_spans
 from ticscope.plans import links
 from ticscope.schema import GAME_TABLES, MODEL_TABLES, SCORE_FEED, STAGING, TELEMETRY
+from ticscope.session import materialize
 from ticscope.sources.tables import open_model, open_target
 from ticscope.sources.warehouse import Change, Snapshot
 from ticscope.streaming.batches import BATCH, History, KeyedTable, catch_up, read_stream, record
@@ -75,7 +76,7 @@ def merge_score_batch(change: Change, feed: DataFrame, batch: int, model: Model)
 
     An earlier submission replaces a stored later one, whenever it arrives.
     """
-    matched = match_submissions(feed, model)
+    matched = materialize(match_submissions(feed, model))
     submitted = matched.where("reason IS NULL").select(*QUESTION_KEY, "subscale", "score", "submitted_at")
     if LIVE_RESPONSES.name in change:
         submitted = submitted.unionByName(LIVE_RESPONSES.current(change, among=submitted.select("user_id").distinct()))
@@ -99,13 +100,13 @@ def run_stream_staging_load(spark: SparkSession, folder: str, target: str | None
 def run_stream_sample_dedup(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Bring the table of one sample per participant and tic up to date, and return it."""
     stream = read_stream(spark, folder, TELEMETRY)
-    tables = catch_up(stream, open_target(spark, target), "sample_dedup", dedup_sample_batch)
+    state = [UNIQUE_SAMPLES, SAMPLE_HISTORY.index]
+    tables = catch_up(stream, open_target(spark, target), "sample_dedup", dedup_sample_batch, state)
     return UNIQUE_SAMPLES.current(tables).select("participant_id", "tic", "tel_id", "pos_x", "pos_y", "registered_at")
 
 
 def run_stream_score_merge(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merge newly submitted scores, and return every volunteer's subscale means."""
     job = partial(merge_score_batch, model=open_model(spark, folder))
-    return LIVE_UX_SUMMARY.current(
-        catch_up(read_stream(spark, folder, SCORE_FEED), open_target(spark, target), "score_merge", job)
-    )
+    stream, state = read_stream(spark, folder, SCORE_FEED), [LIVE_RESPONSES, LIVE_UX_SUMMARY]
+    return LIVE_UX_SUMMARY.current(catch_up(stream, open_target(spark, target), "score_merge", job, state))

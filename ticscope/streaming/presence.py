@@ -8,31 +8,32 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticscope.model import Model
 from ticscope.operators.grid import CELL, grid_cells
 from ticscope.operators.relational import join_summary, meetings
 from ticscope.operators.sequences import clock_slice
 from ticscope.plans import links
 from ticscope.plans.teams import team_participants
 from ticscope.schema import TELEMETRY
+from ticscope.session import materialize
 from ticscope.sources.tables import open_model, open_target
 from ticscope.sources.warehouse import Change, Snapshot
 from ticscope.streaming.batches import BATCH, History, KeyedTable, catch_up, read_stream, record
 
 HOURLY_COUNTS = History("hourly_cell_counts", ["window_start", "map_id"])
 HOTSPOT_BOARD = KeyedTable("hourly_hotspots", HOURLY_COUNTS.key)
-ACTIVITY = "activity_slots"
+SITTINGS = KeyedTable("sitting_games", ["player_id", "first_at", "game_id"])
 PRESENCE = History("team_presence", ["game_id", "period"])
 ENCOUNTERS = KeyedTable("team_encounters", ["participant_a", "participant_b", "game_id", "period"])
 
 MAX_PAUSE = timedelta(minutes=30)
 
 
-def update_hotspot_board(change: Change, samples: DataFrame, batch: int, model: Model) -> None:
+def update_hotspot_board(change: Change, samples: DataFrame, batch: int, sessions: DataFrame) -> None:
     """Add a batch's counts, and name the busiest cell anew for each hour and map that it touches."""
     hour = F.window("registered_at", "1 hour")["start"].alias("window_start")
     per_session = grid_cells(samples).groupBy(hour, "participant_id", *CELL).count()
-    counts = links.with_map(per_session, model).groupBy(*HOTSPOT_BOARD.key, *CELL).agg(F.sum("count").alias("visitas"))
+    placed = per_session.join(sessions, "participant_id")
+    counts = placed.groupBy(*HOTSPOT_BOARD.key, *CELL).agg(F.sum("count").alias("visitas"))
     busiest = F.min_by(F.struct(*CELL, "visitas"), F.struct(-F.col("visitas"), *CELL))
     board = (
         HOURLY_COUNTS.add(change, counts, batch)
@@ -44,49 +45,61 @@ def update_hotspot_board(change: Change, samples: DataFrame, batch: int, model:
     record(change, batch, {HOTSPOT_BOARD.name: board.select(*HOTSPOT_BOARD.key, "samples", "top.*")})
 
 
-def record_activity(change: Change, samples: DataFrame, batch: int, model: Model) -> None:
-    """Reduce a batch to one row per participant and slot of time. A slot is too short to hold a pause."""
-    slot = F.window("registered_at", f"{MAX_PAUSE.seconds} seconds")["start"].alias("slot")
+def update_sittings(change: Change, samples: DataFrame, batch: int, sessions: DataFrame) -> None:
+    """Merge a batch into its players' sittings: stretches of arrivals without a pause of more than half an hour.
+
+    The batch is reduced to slots of time, which are too short to hold a pause. Those are joined up
+    with the stored sittings near them, so a late row can make one of two. A sitting is stored as
+    one row per game; the rows of one that has become part of an earlier one are replaced by empty ones.
+    """
+    slot = F.window("registered_at", f"{MAX_PAUSE.seconds} seconds")
     slots = samples.groupBy("participant_id", slot).agg(
         F.min("registered_at").alias("first_at"), F.max("registered_at").alias("last_at"), F.count("*").alias("samples")
     )
-    record(change, batch, {ACTIVITY: links.with_player(slots, model).drop("participant_id")})
+    arrived = materialize(slots.join(sessions, "participant_id").select(*SITTINGS.key, "last_at", "samples"))
+    reopened = arrived.limit(0)
+    if SITTINGS.name in change:
+        stored = SITTINGS.current(change, among=arrived.select("player_id")).where("samples > 0")
+        reach = arrived.groupBy("player_id").agg((F.min("first_at") - F.lit(MAX_PAUSE)).alias("since"))
+        reopened = materialize(join_summary(stored, reach, ["player_id"]).where("last_at >= since").drop("since"))
+
+    parts, in_time = arrived.unionByName(reopened), Window.partitionBy("player_id").orderBy("slot")
+    parts = parts.withColumn("slot", F.window("first_at", f"{MAX_PAUSE.seconds} seconds")["start"])
+    busy_until = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    sitting = Window.partitionBy("player_id", "sitting")
+    extents = (
+        parts.groupBy("player_id", "slot")
+        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+        .withColumn("after_pause", F.col("first_at") > busy_until + F.lit(MAX_PAUSE))
+        .withColumn("sitting", F.count_if("after_pause").over(in_time))
+        .withColumns({"first_at": F.min("first_at").over(sitting), "last_at": F.max("last_at").over(sitting)})
+    )
+    merged = join_summary(parts.drop("first_at", "last_at"), extents, ["player_id", "slot"]).select(*arrived.columns)
+    rows = merged.unionByName(reopened.withColumn("samples", F.lit(0))).groupBy(*SITTINGS.key)
+    totals = rows.agg(F.max("last_at").alias("last_at"), F.sum("samples").alias("samples"))
+    record(change, batch, {SITTINGS.name: totals})
 
 
 def sittings(tables: Snapshot) -> DataFrame:
-    """Each player's sittings: stretches of arrivals without a pause of more than half an hour.
-
-    They are put together from the slots on reading, so a late row can join two of them. A player
-    has at most 48 slots a day, however many samples they send.
-    """
-    activity, key = tables.read(ACTIVITY), ["player_id", "slot"]
-    extent = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
-    in_time = Window.partitionBy("player_id").orderBy("slot")
-    numbered = (
-        activity.groupBy(*key)
-        .agg(*extent)
-        .withColumn("after_pause", F.col("first_at") > F.lag("last_at").over(in_time) + F.lit(MAX_PAUSE))
-        .select(*key, F.count_if("after_pause").over(in_time).alias("sitting"))
-    )
+    """Each player's sittings, with their samples and the number of games played."""
     return (
-        join_summary(activity, numbered, key)
-        .groupBy("player_id", "sitting")
-        .agg(*extent, F.sum("samples").alias("samples"), F.count_distinct("game_id").alias("games_played"))
-        .drop("sitting")
+        SITTINGS.current(tables)
+        .where("samples > 0")
+        .groupBy("player_id", "first_at", "last_at")
+        .agg(F.sum("samples").alias("samples"), F.count("*").alias("games_played"))
     )
 
 
-def update_encounters(change: Change, samples: DataFrame, batch: int, model: Model) -> None:
+def update_encounters(change: Change, samples: DataFrame, batch: int, teams: DataFrame) -> None:
     """Store where teammates were, and recount the encounters in each period of a game that the batch touches."""
     present = (
         grid_cells(samples)
-        .join(team_participants(model), "participant_id")
+        .join(teams, "participant_id")
         .select("game_id", clock_slice("tic").alias("period"), "tic", *CELL, "participant_id", "player_id")
     )
-    crowds = model.participants.groupBy("game_id").agg(F.count("*").alias("crowd"))
-    attendance = join_summary(PRESENCE.add(change, present, batch).drop(BATCH).distinct(), crowds, ["game_id"])
+    attendance = PRESENCE.add(change, present, batch).drop(BATCH).distinct()
     together = (
-        meetings(attendance, ["game_id", "period", "tic", *CELL], "participant_id", "crowd")
+        meetings(attendance, ["game_id", "period", "tic", *CELL], "participant_id")
         .where("player_id_a <> player_id_b")
         .withColumnsRenamed({"participant_id_a": "participant_a", "participant_id_b": "participant_b"})
         .groupBy(*ENCOUNTERS.key)
@@ -115,19 +128,21 @@ def encounters(tables: Snapshot) -> DataFrame:
 def run_stream_hourly_hotspots(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Bring the board of each map's busiest cell per hour up to date, and return it."""
     stream = read_stream(spark, folder, TELEMETRY).select("participant_id", "registered_at", "pos_x", "pos_y")
-    job = partial(update_hotspot_board, model=open_model(spark, folder))
-    return HOTSPOT_BOARD.current(catch_up(stream, open_target(spark, target), "hourly_hotspots", job))
+    sessions = materialize(links.sessions(open_model(spark, folder)).select("participant_id", "map_id"))
+    job, state = partial(update_hotspot_board, sessions=sessions), [HOURLY_COUNTS, HOURLY_COUNTS.index, HOTSPOT_BOARD]
+    return HOTSPOT_BOARD.current(catch_up(stream, open_target(spark, target), "hourly_hotspots", job, state))
 
 
 def run_stream_activity_sessions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Take in newly arrived samples, and return every player's sittings."""
     stream = read_stream(spark, folder, TELEMETRY).select("participant_id", "registered_at")
-    job = partial(record_activity, model=open_model(spark, folder))
-    return sittings(catch_up(stream, open_target(spark, target), "activity", job))
+    job = partial(update_sittings, sessions=open_model(spark, folder).participants)
+    return sittings(catch_up(stream, open_target(spark, target), "sittings", job, [SITTINGS]))
 
 
 def run_stream_teammate_encounters(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Match newly arrived samples with those of teammates, and return who has been together."""
     stream = read_stream(spark, folder, TELEMETRY).select("participant_id", "tic", "pos_x", "pos_y")
-    job = partial(update_encounters, model=open_model(spark, folder))
-    return encounters(catch_up(stream, open_target(spark, target), "encounters", job))
+    job = partial(update_encounters, teams=materialize(team_participants(open_model(spark, folder))))
+    state = [PRESENCE, PRESENCE.index, ENCOUNTERS]
+    return encounters(catch_up(stream, open_target(spark, target), "encounters", job, state))
