@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_rows, stated, tuples
-from ticscope.operators.graphs import Tiling, connected_components, least_costs, walker_shares
+from ticscope.operators.graphs import TiledGraph, connected_components, least_costs, walker_shares
 from ticscope.plans.routes import run_cell_flow_rank
 
 EDGE = "map_id string, from_x int, from_y int, cell_x int, cell_y int"
@@ -30,7 +30,8 @@ def test_components_of_a_long_chain_a_star_and_loners_spread_over_partitions(spa
     groups = [chain, star, ["x", "y"], ["self"], ["alone"]]
     nodes = spark.createDataFrame([(node,) for group in groups for node in group], "node string")
     found = defaultdict(list)
-    for node, label in tuples(connected_components(nodes, spark.createDataFrame(edges, "a string, b string"))):
+    edges = spark.createDataFrame(edges, "a string, b string")
+    for node, label in tuples(connected_components(nodes, edges, edges_per_task=200)):
         found[label].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups))
 
@@ -48,7 +49,7 @@ def test_flow_between_tiles_settles_on_the_walkers_long_run_shares(spark):
         spark.createDataFrame([("m", *origin, *to, share) for origin, to, share in moves], f"{EDGE}, share double"),
         damping=0.5,
         tolerance=1e-3,
-        tiling=Tiling(whole_map_rows=10, side=4),
+        tile_rows=25,
     )
     expected = {("m", *cell): share for cell, share in stationary_shares(cells, moves, 0.5).items()}
     assert {row[:3]: row[3] for row in tuples(result)} == pytest.approx({**expected, ("still", 0, 0): 1}, rel=1e-3)
@@ -71,7 +72,17 @@ def test_the_cheapest_way_may_leave_a_tile_and_come_back(spark):
     result = least_costs(
         spark.createDataFrame([("m", 0, 0), ("bare", 4, 4)], NODE),
         spark.createDataFrame([("m", start, 0, end, 0, cost) for start, end, cost in passages], f"{EDGE}, cost long"),
-        Tiling(whole_map_rows=6),
+        tile_rows=6,
     )
     costs = {0: 0, 50: 1, 51: 1, 1: 3, 2: 2**33 + 3}
     assert_rows(result, [("bare", 4, 4, 0), *(("m", x, 0, cost) for x, cost in costs.items())])
+
+
+def test_each_map_is_tiled_by_its_own_size_and_only_tiles_with_seeds_are_solved(spark):
+    moves = [(name, x, 0, x + 1, 0, 1) for name, size in [("huge", 200), ("small", 20)] for x in range(size)]
+    seeds = spark.createDataFrame([("huge", 0, 0, 0)], f"{NODE}, weight long")
+    graph = TiledGraph(spark.createDataFrame(moves, f"{EDGE}, weight long"), seeds, tile_rows=20)
+    sides = dict(tuples(graph.sides))
+    assert sides["huge"] == 16 and sides["small"] > 2**32
+    seen = graph.solve(seeds, lambda rows: rows[["map_id", "cell_x", "cell_y", "from_x"]], "from_x int")
+    assert_rows(seen.select("map_id", "from_x").distinct(), [("huge", x) for x in range(8)])

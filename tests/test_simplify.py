@@ -47,12 +47,14 @@ coordinates = st.integers(-60, 60)
 def test_polylines_in_one_batch_are_each_kept_within_the_tolerance(polylines):
     points = np.array([complex(*point) for line in polylines for point in line])
     opens = np.array([place == 0 for line in polylines for place in range(len(line))])
-    for line, keep in zip(polylines, np.split(douglas_peucker(points, opens, 16), np.flatnonzero(opens)[1:])):
-        assert_within(line, np.flatnonzero(keep), 16)
+    for depth in (0, 64):
+        kept = douglas_peucker(points, opens, 16, np.full(len(points), depth), np.arange(len(points)) % 7)
+        for line, keep in zip(polylines, np.split(kept, np.flatnonzero(opens)[1:])):
+            assert_within(line, np.flatnonzero(keep), 16)
 
 
 @pytest.mark.parametrize("study", ["awkward", "small_study"])
-def test_about_as_few_samples_stay_as_in_the_textbook_however_they_are_batched(spark, configure, request, study):
+def test_as_few_samples_stay_as_in_the_textbook_however_they_are_batched(spark, configure, request, study):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     folder = request.getfixturevalue(study)
     result = tuples(simplify(open_model(spark, folder).telemetry, piece_samples=500))
@@ -66,10 +68,28 @@ def test_about_as_few_samples_stay_as_in_the_textbook_however_they_are_batched(s
         points = [row[3:] for row in rows]
         assert_within(points, [place for place, row in enumerate(rows) if row in kept], 16)
         needed += textbook_count(points, 16)
-    assert len(kept) <= 1.02 * needed
+    assert len(kept) == needed
+    assert kept == set(tuples(simplify(open_model(spark, folder).telemetry)))
 
 
 def test_walking_out_and_back_along_one_line_keeps_the_turn(model_of):
     there_and_back = [(tic, 100 - abs(tic - 100), 0) for tic in range(0, 191, 10)]
     kept = simplify(model_of(telemetry=samples(a=there_and_back)).telemetry)
     assert sorted(tuples(kept.select("tic"))) == [(0,), (100,), (190,)]
+
+
+def test_long_straight_walks_and_an_idle_kiosk_keep_only_their_ends(spark):
+    def walk(name, size, tic, x):
+        columns = [f"'{name}' || id AS tel_id", f"'{name}' AS participant_id", f"int({tic}) AS tic"]
+        return spark.range(size).selectExpr(*columns, f"double({x}) AS pos_x", "7D AS pos_y")
+
+    kiosk = walk("kiosk", 20_000, "id div 100 * 500000 + id % 100", "3")
+    walks = walk("long", 10_001, "id", "id").union(walk("longer", 100_000, "id", "id")).union(kiosk)
+    kept = sorted(name for (name,) in tuples(simplify(walks, piece_samples=10_000).select("tel_id")))
+    assert kept == ["kiosk0", "kiosk19999", "long0", "long10000", "longer0", "longer99999"]
+
+
+def test_a_long_zigzag_does_not_take_one_pass_per_point():
+    steps = np.arange(50_000)
+    lots = np.random.default_rng(0).permutation(steps)
+    assert douglas_peucker(100 * steps + 100j * (steps % 2), steps == 0, 16, 0 * steps, lots).all()

@@ -7,40 +7,24 @@ graph completely, and only what crosses between parts is left for the next pass.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticscope.operators import kernels
-from ticscope.operators.relational import join_summary, union_all
+from ticscope.operators.relational import broadcast_if_few, join_summary, union_all
 from ticscope.session import materialize
 
 NODE = ["map_id", "cell_x", "cell_y"]
+TILE = ["map_id", "tile_x", "tile_y"]
+
 EDGES_PER_TASK = 100_000
+TILE_ROWS = 1_000_000
 
 _SHUFFLE_DIGITS = 8
-
-
-@dataclass(frozen=True)
-class Tiling:
-    """How graphs of cells are divided among tasks.
-
-    While no map has more than ``whole_map_rows`` cells and edges, each map is one tile. Beyond
-    that, tiles are squares of ``side`` cells, one of them centred on the origin.
-    """
-
-    whole_map_rows: int = 1_000_000
-    side: int = 64
-
-    def side_for(self, *graph: DataFrame) -> int:
-        sizes = union_all(part.select("map_id") for part in graph).groupBy("map_id").count()
-        wider_than_any_map = 2**33
-        return wider_than_any_map if sizes.where(F.col("count") > self.whole_map_rows).isEmpty() else self.side
-
-
-DEFAULT_TILING = Tiling()
+# The sides, in cells, that a tile may have. The last is wider than any map.
+_SIDES = [4**power for power in range(18)]
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -81,71 +65,90 @@ def connected_components(nodes: DataFrame, edges: DataFrame, edges_per_task: int
     return relabel(nodes.withColumn("component", ranked("node")), labels)
 
 
-def _tile(cell: str, tile_cells: int) -> Column:
-    return F.floor(F.col(cell) / tile_cells + 0.5)
+def _tile(x: str, y: str) -> dict[str, Column]:
+    """The square of ``side`` cells that a cell lies in; one is centred on the origin."""
+    return {tile: F.floor(F.col(cell) / F.col("side") + 0.5) for tile, cell in zip(TILE[1:], (x, y))}
 
 
-def _solve_tiles(
-    edges: DataFrame, seeds: DataFrame, solve: Callable[[pd.DataFrame], pd.DataFrame], returns: str, tile_cells: int
-) -> DataFrame:
-    """Give each tile its seeds and the edges that start in it. ``home`` marks results for its own cells."""
-    ends = [*NODE, "from_x", "from_y", "weight"]
-    loops = seeds.withColumns({"from_x": F.col("cell_x"), "from_y": F.col("cell_y")})
-    rows = edges.select(*ends, F.lit(False).alias("seed")).unionByName(loops.select(*ends, F.lit(True).alias("seed")))
+def _as_loops(seeds: DataFrame) -> DataFrame:
+    return seeds.select(*NODE, F.col("cell_x").alias("from_x"), F.col("cell_y").alias("from_y"), "weight")
 
-    def solve_tile(tile: pd.DataFrame) -> pd.DataFrame:
-        return solve(tile).assign(tile_x=tile["tile_x"].iloc[0], tile_y=tile["tile_y"].iloc[0])
 
-    solved = (
-        rows.withColumns({"tile_x": _tile("from_x", tile_cells), "tile_y": _tile("from_y", tile_cells)})
-        .groupBy("map_id", "tile_x", "tile_y")
-        .applyInPandas(solve_tile, f"map_id string, cell_x int, cell_y int, {returns}, tile_x long, tile_y long")
-    )
-    home = (_tile("cell_x", tile_cells) == F.col("tile_x")) & (_tile("cell_y", tile_cells) == F.col("tile_y"))
-    return solved.withColumn("home", home)
+class TiledGraph:
+    """The weighted ``edges`` of all maps, divided among tasks by the tile of their origin.
+
+    Each map gets the widest square tiles of which none holds more than ``tile_rows`` of its edges
+    and ``seeds``, or else single cells. A map that is small enough is one tile, whatever the others are.
+    """
+
+    def __init__(self, edges: DataFrame, seeds: DataFrame, tile_rows: int):
+        self._edges = materialize(edges.select(*NODE, "from_x", "from_y", "weight"))
+        origins = self._edges.unionByName(_as_loops(seeds)).groupBy("map_id", "from_x", "from_y").count()
+        fullest = (
+            origins.withColumn("side", F.explode(F.lit(_SIDES)))
+            .withColumns(_tile("from_x", "from_y"))
+            .groupBy(*TILE, "side")
+            .agg(F.sum("count").alias("rows"))
+            .groupBy("map_id", "side")
+            .agg(F.max("rows").alias("rows"))
+        )
+        widest = F.max(F.when(F.col("rows") <= tile_rows, F.col("side")).otherwise(1))
+        self.sides = broadcast_if_few(materialize(fullest.groupBy("map_id").agg(widest.alias("side"))))
+
+    def solve(self, seeds: DataFrame, solve: Callable[[pd.DataFrame], pd.DataFrame], returns: str) -> DataFrame:
+        """Run ``solve`` on the seeds and edges of each tile with a seed. ``home`` marks results for its own cells."""
+
+        def placed(rows: DataFrame, seed: bool) -> DataFrame:
+            return rows.join(self.sides, "map_id").withColumns({**_tile("from_x", "from_y"), "seed": F.lit(seed)})
+
+        def solve_tile(tile: pd.DataFrame) -> pd.DataFrame:
+            return solve(tile).assign(**{name: tile[name].iloc[0] for name in ("tile_x", "tile_y", "side")})
+
+        seeds = placed(_as_loops(seeds), True)
+        edges = placed(self._edges, False).join(broadcast_if_few(seeds.select(*TILE).distinct()), TILE, "left_semi")
+        columns = f"map_id string, cell_x int, cell_y int, {returns}, tile_x long, tile_y long, side long"
+        solved = edges.unionByName(seeds).groupBy(*TILE).applyInPandas(solve_tile, columns)
+        own_x, own_y = _tile("cell_x", "cell_y").values()
+        return solved.withColumn("home", (own_x == F.col("tile_x")) & (own_y == F.col("tile_y")))
 
 
 def walker_shares(
-    cells: DataFrame, moves: DataFrame, damping: float = 0.85, tolerance: float = 1e-5, tiling: Tiling = DEFAULT_TILING
+    cells: DataFrame, moves: DataFrame, damping: float = 0.85, tolerance: float = 1e-5, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """PageRank on each map: the ``share`` of its time that a random walker spends in each of ``cells``.
 
     ``moves`` lead from ``from_x``, ``from_y`` to a cell, with the ``share`` of that origin's traffic.
     The ranks are proportional to the visits of walks that start once in every cell and go on with
-    probability ``damping``. Passes end when no tile's inflow changes by more than ``tolerance``,
-    which bounds the relative error of every rank.
+    probability ``damping``. Each pass follows the walks to the border of their tile, where they wait
+    for the next. Passes end when no more than ``tolerance`` waits in any cell, which bounds the
+    relative error of every rank.
     """
-    edges = materialize(moves.select(*NODE, "from_x", "from_y", (F.col("share") * damping).alias("weight")))
-    state = cells.select(*NODE, F.lit(1.0).alias("weight"))
-    tile_cells, home = tiling.side_for(edges, state), F.col("home")
+    waiting, home, due = cells.select(*NODE, F.lit(1.0).alias("weight")), F.col("home"), F.col("weight") > tolerance
+    graph = TiledGraph(moves.withColumn("weight", F.col("share") * damping), waiting, tile_rows)
+    visits = []
     while True:
-        state = materialize(
-            _solve_tiles(edges, state, kernels.settle_flow, "supply double, visits double", tile_cells)
-            .groupBy(*NODE)
-            .agg(
-                F.sum(F.when(home, F.col("visits"))).alias("visits"),
-                F.sum("supply").alias("supplied"),
-                (1 + F.zeroifnull(F.sum(F.when(~home, F.col("visits"))))).alias("weight"),
-            )
-        )
-        if state.where(F.col("weight") - F.col("supplied") > tolerance).isEmpty():
+        solved = materialize(graph.solve(waiting.where(due), kernels.settle_flow, "visits double"))
+        visits.append(solved.where(home))
+        crossed = solved.where(~home).select(*NODE, F.col("visits").alias("weight"))
+        arrived = crossed.unionByName(waiting.where(~due))
+        waiting = materialize(arrived.groupBy(*NODE).agg(F.sum("weight").alias("weight")))
+        if waiting.where(due).isEmpty():
             break
-    totals = state.groupBy("map_id").agg(F.sum("visits").alias("total"))
-    return join_summary(state, totals, ["map_id"]).select(*NODE, (F.col("visits") / F.col("total")).alias("share"))
+    per_cell = union_all(visits).groupBy(*NODE).agg(F.sum("visits").alias("visits"))
+    totals = per_cell.groupBy("map_id").agg(F.sum("visits").alias("total"))
+    return join_summary(per_cell, totals, ["map_id"]).select(*NODE, (F.col("visits") / F.col("total")).alias("share"))
 
 
-def least_costs(starts: DataFrame, passages: DataFrame, tiling: Tiling = DEFAULT_TILING) -> DataFrame:
+def least_costs(starts: DataFrame, passages: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     """The least total ``cost`` from each map's ``starts`` to every cell that ``passages`` can reach.
 
-    Passages lead from ``from_x``, ``from_y`` to a cell at a whole, non-negative ``cost``. A cell is
-    searched from again only when another tile has found a cheaper way into it.
+    Passages lead from ``from_x``, ``from_y`` to a cell at a whole, non-negative ``cost``. A tile is
+    searched again only when another has found a cheaper way into it.
     """
-    edges = materialize(passages.select(*NODE, "from_x", "from_y", F.col("cost").cast("long").alias("weight")))
     seeds, known = starts.select(*NODE, F.lit(0).cast("long").alias("weight")), None
-    tile_cells = tiling.side_for(edges)
+    graph = TiledGraph(passages.withColumn("weight", F.col("cost").cast("long")), seeds, tile_rows)
     while True:
-        solved = _solve_tiles(edges, seeds, kernels.cheapest_paths, "cost long", tile_cells)
-        offers = solved.select(*NODE, "cost", "home")
+        offers = graph.solve(seeds, kernels.cheapest_paths, "cost long").select(*NODE, "cost", "home")
         if known is not None:
             offers = offers.unionByName(known.select(*NODE, "cost", F.lit(True).alias("home")))
         searched_at = F.min(F.when(F.col("home"), F.col("cost")))

@@ -23,45 +23,60 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BATCHES_PER_LOT = 200
 
 
-def thin_pieces(
-    batches: Iterator[pa.RecordBatch], opens: str, x: str, y: str, tolerance: float
-) -> Iterator[pa.RecordBatch]:
-    """Simplify consecutive polylines, each starting where ``opens`` is true. An unfinished one is carried over."""
+def thin_pieces(batches: Iterator[pa.RecordBatch], x: str, y: str, tolerance: float) -> Iterator[pa.RecordBatch]:
+    """Simplify consecutive polylines, each starting where ``_opens`` is true. An unfinished one is carried over."""
 
     def thinned(rows: pa.Table) -> list[pa.RecordBatch]:
         if not rows.num_rows:
             return []
         points = rows[x].to_numpy() + 1j * rows[y].to_numpy()
-        return rows.filter(douglas_peucker(points, rows[opens].to_numpy(), tolerance)).to_batches()
+        opens, depths, lots = (rows[name].to_numpy() for name in ("_opens", "_depth", "_lot"))
+        return rows.filter(douglas_peucker(points, opens, tolerance, depths, lots)).to_batches()
 
     unfinished: list[pa.RecordBatch] = []
     for batch in batches:
         rows = pa.Table.from_batches([*unfinished, batch])
-        last_start = np.flatnonzero(rows[opens].to_numpy())[-1]
+        last_start = np.flatnonzero(rows["_opens"].to_numpy())[-1]
         yield from thinned(rows.slice(0, last_start))
         unfinished = rows.slice(last_start).to_batches()
     if unfinished:
         yield from thinned(pa.Table.from_batches(unfinished))
 
 
-def douglas_peucker(points: np.ndarray, opens: np.ndarray, tolerance: float) -> np.ndarray:
-    """Which points (as complex numbers) to keep. All open segments of all polylines are split at once."""
+def splits_by_lot(depth: np.ndarray | int) -> np.ndarray | bool:
+    """Whether a segment this many splits deep is split at a random straying point instead of the farthest.
+
+    On a zigzag or a spiral, the farthest point is always next to an end. Without this, such a
+    path would take as many passes as it has points. Ordinary paths never get this deep.
+    """
+    return (depth >= 64) & (depth % 4 == 0)
+
+
+def douglas_peucker(
+    points: np.ndarray, opens: np.ndarray, tolerance: float, depths: np.ndarray, lots: np.ndarray
+) -> np.ndarray:
+    """Which points (as complex numbers) to keep. All open segments of all polylines are split at once.
+
+    ``depths`` says how many splits led to each point's polyline, and ``lots`` has a random number per point.
+    """
     keep = opens | np.append(opens[1:], True)
-    pending = np.flatnonzero(~keep)
+    pending, splits = np.flatnonzero(~keep), 0
     while pending.size:
         kept = np.flatnonzero(keep)
         after = np.searchsorted(kept, pending)
         start = points[kept[after - 1]]
         chord, offset = points[kept[after]] - start, points[pending] - start
         squared = chord.real**2 + chord.imag**2
-        along = np.clip((offset * chord.conj()).real / np.where(squared > 0, squared, 1), 0, 1)
-        deviation = np.abs(offset - along * chord)
+        along = np.clip((offset.real * chord.real + offset.imag * chord.imag) / np.where(squared > 0, squared, 1), 0, 1)
+        deviation = (offset.real - along * chord.real) ** 2 + (offset.imag - along * chord.imag) ** 2
+        merit = np.where(splits_by_lot(depths[pending] + splits), lots[pending], deviation)
+        merit = np.where(deviation > tolerance**2, merit, -np.inf)
 
         new_segment = np.diff(after, prepend=-1) > 0
-        worst = np.maximum.reduceat(deviation, np.flatnonzero(new_segment))[np.cumsum(new_segment) - 1]
-        farthest = np.flatnonzero((deviation == worst) & (worst > tolerance))
-        keep[pending[farthest[np.diff(after[farthest], prepend=-1) > 0]]] = True
-        pending = pending[(worst > tolerance) & ~keep[pending]]
+        best = np.maximum.reduceat(merit, np.flatnonzero(new_segment))[np.cumsum(new_segment) - 1]
+        pivots = np.flatnonzero((merit == best) & (best > -np.inf))
+        keep[pending[pivots[np.diff(after[pivots], prepend=-1) > 0]]] = True
+        pending, splits = pending[(best > -np.inf) & ~keep[pending]], splits + 1
     return keep
 
 
@@ -123,7 +138,7 @@ def settle_flow(rows: pd.DataFrame) -> pd.DataFrame:
     while wave.max() > 1e-10:
         wave = np.bincount(destination, wave[origin] * weight, len(cells))
         visits = visits + wave
-    return cells.assign(supply=supply, visits=visits)
+    return cells.assign(visits=visits)
 
 
 def cheapest_paths(rows: pd.DataFrame) -> pd.DataFrame:

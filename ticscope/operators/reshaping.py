@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticscope.operators.kernels import thin_pieces
-from ticscope.operators.relational import first_per_group
-from ticscope.operators.sequences import SLICE, is_cut, shifted, sliced, within_slice
+from ticscope.operators.kernels import splits_by_lot, thin_pieces
+from ticscope.operators.relational import broadcast_if_few, first_per_group, union_all
+from ticscope.operators.sequences import is_cut, shifted, within_slice
 from ticscope.operators.trajectories import SESSIONS, Track, tics_between
 from ticscope.schema import TICS_PER_SECOND
+from ticscope.session import materialize
 
-# A trajectory is simplified in pieces of at most about an hour of play and this many samples.
-PIECE_TICS = 2**17
-PIECE_SAMPLES = 2**15
+# The most samples of one trajectory that a task simplifies at once.
+PIECE_SAMPLES = 2**18
 
 
 def resample(
@@ -64,20 +65,58 @@ def simplify(
 ) -> DataFrame:
     """The samples needed to draw each trajectory within ``tolerance``, by the Douglas-Peucker method.
 
-    Every dropped sample lies within ``tolerance`` of the segment between its kept neighbours. A
-    long trajectory is simplified in bounded pieces, at the price of keeping both ends of each.
+    Every dropped sample lies within ``tolerance`` of the segment between its kept neighbours. The
+    first splits of a trajectory of over ``piece_samples`` are made by Spark aggregates, at the very
+    points that a single task would choose, so the result does not depend on any size or setting.
     """
-    columns = [track.row_id, *track.keys, *track.path_order]
-    place = F.row_number().over(within_slice(track.keys, track.sample_order))
-    points = (
-        sliced(samples.select(*columns), track.keys, track.sample_order, PIECE_TICS)
-        .withColumn("_opens_piece", (place - 1) % piece_samples == 0)
-        .sortWithinPartitions(*track.keys, SLICE, *track.sample_order)
-        .drop(SLICE)
+    columns, segment = [track.row_id, *track.keys, *track.path_order], [*track.keys, "_segment"]
+    points = samples.select(*columns).withColumns(
+        {"_segment": F.lit(0).cast("long"), "_depth": F.lit(0), "_lot": F.hash(track.row_id), "_copy": F.lit(False)}
+    )
+    pieces = []
+    for depth in count():
+        long = materialize(points.groupBy(*segment).count().where(F.col("count") > piece_samples))
+        if long.isEmpty():
+            break
+        long = broadcast_if_few(long)
+        pieces.append(points.join(long, segment, "left_anti"))
+        points = materialize(_split_segments(points.join(long, segment, "left_semi"), depth, tolerance, track))
+
+    opens = F.row_number().over(Window.partitionBy(*segment).orderBy(*track.sample_order)) == 1
+    marked = union_all([*pieces, points]).withColumn("_opens", opens)
+    in_order = marked.sortWithinPartitions(*segment, *track.sample_order)
+    thinned = in_order.mapInArrow(partial(thin_pieces, x=track.x, y=track.y, tolerance=tolerance), in_order.schema)
+    return thinned.where("NOT _copy").select(*columns)
+
+
+def _split_segments(points: DataFrame, depth: int, tolerance: float, track: Track) -> DataFrame:
+    """Split each segment in two, the second starting with a copy of the pivot, or reduce a straight one to its ends."""
+    segment, point, pivot = [*track.keys, "_segment"], F.struct(*track.sample_order), F.col("_pivot")
+    ends = points.groupBy(*segment).agg(F.min(point).alias("_start"), F.max(point).alias("_end"))
+    spanned = points.join(broadcast_if_few(materialize(ends)), segment)
+    deviation = _squared_deviation(F.col("_start"), F.col("_end"), track)
+    merit = F.col("_lot").cast("double") if splits_by_lot(depth) else deviation
+    straying = spanned.where(deviation > tolerance**2).groupBy(*segment)
+    pivots = materialize(straying.agg(F.min_by(point, F.struct(-merit, point)).alias("_pivot")))
+    halves = F.array(F.when(pivot.isNull() | (point <= pivot), 0), F.when(point >= pivot, 1))
+    return (
+        spanned.join(broadcast_if_few(pivots), segment, "left")
+        .where(pivot.isNotNull() | (point == F.col("_start")) | (point == F.col("_end")))
+        .withColumn("_half", F.explode(F.array_compact(halves)))
+        .withColumns(
+            {
+                "_segment": F.xxhash64("_segment", "_half"),
+                "_depth": F.lit(depth + 1),
+                "_copy": F.col("_copy") | (F.col("_half") == 1) & (point == pivot),
+            }
+        )
+        .select(*points.columns)
     )
-    x, y = track.x, track.y
 
-    def thin(batches: Iterator) -> Iterator:
-        return thin_pieces(batches, "_opens_piece", x, y, tolerance)
 
-    return points.mapInArrow(thin, points.schema).select(*columns)
+def _squared_deviation(start: Column, end: Column, track: Track) -> Column:
+    """The squared distance of a sample from the segment between two points."""
+    east, north = (end[axis] - start[axis] for axis in (track.x, track.y))
+    x, y = (F.col(axis) - start[axis] for axis in (track.x, track.y))
+    along = F.least(F.greatest(F.try_divide(x * east + y * north, east * east + north * north), F.lit(0.0)), F.lit(1.0))
+    return (x - along * east) * (x - along * east) + (y - along * north) * (y - along * north)
