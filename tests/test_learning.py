@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, records, samples, solo_games, sql, stated, tuples
 from ticscope.learning import forecasts, items, players, sessions
 from ticscope.learning.fitting import load_model
+from ticscope.operators.clustering import kmeans_by_group
 from ticscope.sources.tables import open_model
 from ticscope.statements import statement
 
@@ -253,3 +254,49 @@ def test_routes_are_grouped_by_shape_and_direction_but_not_by_pace(model_of):
             ("still", 1, 1, "still", "(0,0)>(0,0)"),
         ],
     )
+
+
+def test_a_maps_own_norm_gains_weight_gradually(model_of):
+    def walk(speed):
+        return [(tic, speed * tic, 0, 100) for tic in range(0, 700, 7)]
+
+    sizes = {"slow": 120, "m10": 10, "m39": 39, "m40": 40}
+    speeds = {f"{name}_{n}": 5 if name == "slow" or n == 0 else 15 for name, size in sizes.items() for n in range(size)}
+    played = samples(**{name: walk(speed) for name, speed in speeds.items()})
+    model = model_of(telemetry=played, **solo_games({name: name.split("_")[0] for name in speeds}))
+    scores = {row["participant_id"]: row for row in records(sessions.movement_anomaly_scores(model))}
+    few, before, after = (scores[f"{name}_0"] for name in ("m10", "m39", "m40"))
+    assert (few["map_weight"], after["map_weight"]) == pytest.approx((1 / 3, 2 / 3))
+    assert 1 < few["anomaly_score"] < before["anomaly_score"] < after["anomaly_score"] < 1.02 * before["anomaly_score"]
+
+
+def test_a_detour_of_one_cell_changes_the_shape_of_a_long_route(model_of):
+    straight = [(tic, 250 * tic, 0) for tic in range(80)]
+    detour = [(tic, x, 2500 * (tic == 15)) for tic, x, _ in straight]
+    shapes = dict(tuples(sessions.route_shapes(model_of(telemetry=samples(a=straight, b=detour)).telemetry, 8)))
+    assert shapes["a"] == [value for stretch in range(8) for value in (10 * stretch + 4.5, 0)]
+    assert np.subtract(shapes["b"], shapes["a"]).tolist() == [0, 0, 0, 1, *[0] * 12]
+
+
+def test_k_means_converges_in_each_group_whatever_the_others_do(spark):
+    vectors = np.random.default_rng(0).random((60, 2))
+    rows = [("small", key, vector.tolist()) for key, vector in enumerate(vectors)]
+    rows += [("vast", key, [1e6 * (key % 3), 1e3 * key]) for key in range(9)]
+    points = spark.createDataFrame(rows, "name string, key int, vector array<double>").coalesce(1)
+    together, alone = (
+        kmeans_by_group(part, "name", "key", 2, 3).where("name = 'small'").sort("key").toArrow()["cluster"].to_numpy()
+        for part in (points, points.where("name = 'small'"))
+    )
+    centres = np.array([vectors[together == cluster].mean(axis=0) for cluster in range(3)])
+    assert np.array_equal(together, alone)
+    assert np.array_equal(together, np.linalg.norm(vectors[:, None] - centres, axis=2).argmin(axis=1))
+
+
+def test_a_questionnaire_may_have_hundreds_of_items(model_of):
+    chance = random.Random(1)
+    questions = [
+        {"item_id": f"i{n}", "instrument_name": "LONG", "scale_min": 1, "scale_max": 5, "item_text": "text"}
+        for n in range(301)
+    ]
+    scores = [(f"r{s}-{n}", f"s{s}", f"i{n}", chance.randint(1, 5)) for s in range(14) for n in range(301)]
+    assert items.item_components(model_of(ux_items=questions, ux_responses=scores), "LONG").count() == 3 * 301

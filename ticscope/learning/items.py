@@ -1,7 +1,7 @@
 """How a questionnaire's items vary together: its principal components, and estimates of missing scores.
 
 Spark reduces any number of sheets to sums per pair of items. Only those item-by-item matrices are
-collected, and their size is bounded by ``MAX_ITEMS``.
+collected; their size follows from the questionnaire and does not grow with the study.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from ticscope.sources.tables import open_model, open_target
 
 SCORE_ESTIMATES = "ux_score_estimates"
 
-MAX_ITEMS = 300
 MIN_SHEETS = 10
 FOLDS = 5
 
@@ -50,17 +49,17 @@ class PairSums:
 
 
 def _item_ids(model: Model, questionnaire: str) -> list[str]:
-    items = model.ux_items.where(F.col("instrument_name") == questionnaire).select("item_id").take(MAX_ITEMS + 1)
-    if len(items) > MAX_ITEMS:
-        raise ValueError(f"{questionnaire} has more than {MAX_ITEMS} items")
+    items = model.ux_items.where(F.col("instrument_name") == questionnaire).select("item_id").collect()
     return sorted(item_id for (item_id,) in items)
 
 
 def _sheets(responses: DataFrame, item_ids: Sequence[str], score: str) -> DataFrame:
     """From one response per sheet and item, each sheet's ``scores`` in the order of ``item_ids``."""
-    columns = [F.max(F.when(F.col("item_id") == item_id, F.col(score))) for item_id in item_ids]
     own = responses.where(F.col("item_id").isin(list(item_ids)))
-    return own.groupBy("answer_id").agg(F.array(*columns).cast("array<double>").alias("scores"))
+    given = F.map_from_entries(F.collect_list(F.struct("item_id", score)))
+    by_item = own.groupBy("answer_id").agg(given.alias("given"))
+    scores = F.transform(F.lit(list(item_ids)).cast("array<string>"), lambda item_id: F.col("given")[item_id])
+    return by_item.select("answer_id", scores.cast("array<double>").alias("scores"))
 
 
 def _pair_sums(sheets: DataFrame, items: int, folds: int) -> np.ndarray:
@@ -73,8 +72,8 @@ def _pair_sums(sheets: DataFrame, items: int, folds: int) -> np.ndarray:
         .agg(F.count("*"), F.sum("first"), F.sum(F.col("first") * F.col("second")))
     )
     matrices = np.zeros((folds, 3, items, items))
-    for fold, i, j, *sums in totals.collect():
-        matrices[fold, :, i, j] = sums
+    fold, i, j, *sums = (column.to_numpy() for column in totals.toArrow().columns)
+    matrices[fold, :, i, j] = np.column_stack(sums)
     return matrices
 
 

@@ -31,8 +31,8 @@ ANOMALY_FEATURES = {
 }
 ANOMALY_THRESHOLD = 4.0
 
-# A map with fewer sessions than this is judged by the play on all maps.
-MIN_MAP_SESSIONS = 40
+# A map with this many sessions is judged half by its own play and half by that on all maps.
+HALF_TRUST_SESSIONS = 20
 
 # A session with this many samples has its deviations' variance halved, since short ones are noisy.
 HALF_TRUST_SAMPLES = 20
@@ -48,6 +48,8 @@ def movement_anomaly_scores(model: Model, threshold: float = ANOMALY_THRESHOLD)
 
     Deviations are measured from the median, against the spread on their own side of it: heavy
     fighting is common and must not look odd. A few anomalies cannot drag these quantiles along.
+    A map's quantiles are blended with those of all maps, and ``map_weight``, the share of its own,
+    grows smoothly with its sessions: two sessions alone cannot say which of them is odd.
     ``main_feature`` is the one that contributes most, and ``main_deviation`` its signed deviation.
     """
     features = play_features(session_totals(model.telemetry).groupBy("participant_id"))
@@ -55,8 +57,18 @@ def movement_anomaly_scores(model: Model, threshold: float = ANOMALY_THRESHOLD)
         links.with_map(features, model).select("participant_id", "player_id", "map_id", "samples", *ANOMALY_FEATURES)
     )
     quantiles = F.struct(*(F.percentile_approx(name, _QUANTILES).alias(name) for name in ANOMALY_FEATURES))
-    norms = sessions.groupBy("map_id").agg(F.when(F.count("*") >= MIN_MAP_SESSIONS, quantiles).alias("norm"))
-    norms = norms.withColumn("norm", F.coalesce("norm", sessions.agg(quantiles).scalar()))
+    weight = F.count("*") / (F.count("*") + HALF_TRUST_SESSIONS)
+
+    def blend(own: Column, pooled: Column) -> Column:
+        return F.coalesce(pooled + F.col("map_weight") * (own - pooled), pooled)
+
+    blended = (F.zip_with(F.col("own")[name], F.col("pooled")[name], blend).alias(name) for name in ANOMALY_FEATURES)
+    norms = (
+        sessions.groupBy("map_id")
+        .agg(quantiles.alias("own"), weight.alias("map_weight"))
+        .withColumn("pooled", sessions.agg(quantiles).scalar())
+        .select("map_id", "map_weight", F.struct(*blended).alias("norm"))
+    )
 
     def deviation(name: str) -> Column:
         lower, median, upper = (F.col("norm")[name][place] for place in range(3))
@@ -75,6 +87,7 @@ def movement_anomaly_scores(model: Model, threshold: float = ANOMALY_THRESHOLD)
         .withColumns({f"{name}_deviation": deviation(name) for name in ANOMALY_FEATURES})
         .select(
             *sessions.columns,
+            "map_weight",
             score.alias("anomaly_score"),
             (score > threshold).alias("anomalous"),
             main["name"].alias("main_feature"),
@@ -84,23 +97,24 @@ def movement_anomaly_scores(model: Model, threshold: float = ANOMALY_THRESHOLD)
 
 
 def route_shapes(samples: DataFrame, waypoints: int) -> DataFrame:
-    """Each trajectory as a ``vector`` of the x and y of ``waypoints`` cells, evenly spaced from its first to its last.
+    """Each trajectory as a ``vector`` of the mean x and y of the cells in each of ``waypoints`` equal stretches.
 
-    Spacing is by cells entered rather than by time, so speed, pauses and the logger's rate don't matter.
+    Stretches are equal in cells entered rather than in time, so speed, pauses and the logger's rate
+    don't matter. Every cell counts; one on the border of two stretches is shared between them.
     """
     visits = materialize(cell_entries(samples).withColumn("one", F.lit(1)))
-    wanted = (
-        visits.groupBy("participant_id")
-        .count()
-        .withColumn("waypoint", F.explode(F.sequence(F.lit(0), F.lit(waypoints - 1))))
-        .withColumn("visit_no", 1 + F.round((F.col("count") - 1) * F.col("waypoint") / (waypoints - 1)).cast("long"))
-    )
-    coordinates = [F.max(F.when(F.col("waypoint") == at, F.col(axis))) for at in range(waypoints) for axis in CELL]
+    numbered = running_total(visits, SESSIONS.keys, SESSIONS.path_order, "one", "visit_no")
+    # On a scale of ``cells * waypoints``, both a visit and a stretch have whole-numbered ends.
+    cells, waypoint = F.col("count"), F.col("waypoint")
+    start, end = (F.col("visit_no") - 1) * waypoints, F.col("visit_no") * waypoints
+    overlap = F.least(end, (waypoint + 1) * cells) - F.greatest(start, waypoint * cells)
+    means = [F.sum(F.when(waypoint == at, overlap * F.col(axis))) / cells for at in range(waypoints) for axis in CELL]
     return (
-        running_total(visits, SESSIONS.keys, SESSIONS.path_order, "one", "visit_no")
-        .join(wanted, ["participant_id", "visit_no"])
-        .groupBy("participant_id")
-        .agg(F.array(*coordinates).cast("array<double>").alias("vector"))
+        join_summary(numbered, visits.groupBy("participant_id").count(), ["participant_id"])
+        .withColumn("waypoint", F.explode(F.sequence(F.floor(start / cells), F.floor((end - 1) / cells))))
+        .groupBy("participant_id", cells)
+        .agg(F.array(*means).alias("vector"))
+        .drop("count")
     )
 
 
@@ -109,7 +123,7 @@ def route_archetypes(model: Model, archetypes: int = 4, waypoints: int = 8) -> D
 
     One row per session. Archetypes are numbered from 1 by falling number of ``members``.
     ``deviation`` is how far the session's waypoints lie from the cluster's mean route, as a root
-    mean square in map units, and ``typical_route`` lists the typical session's waypoints.
+    mean square in map units, and ``typical_route`` lists the cells of the typical session's waypoints.
     """
     shapes = links.with_map(route_shapes(model.telemetry, waypoints), model).select(
         "map_id", "participant_id", "vector"
@@ -120,7 +134,7 @@ def route_archetypes(model: Model, archetypes: int = 4, waypoints: int = 8) -> D
     )
     typical = F.col("typical")
     route = [
-        cell_label(typical["vector"][2 * at].cast("int"), typical["vector"][2 * at + 1].cast("int"))
+        cell_label(*(F.round(typical["vector"][2 * at + axis]).cast("int") for axis in range(2)))
         for at in range(waypoints)
     ]
     by_size = Window.partitionBy("map_id").orderBy(F.desc("members"), typical["participant_id"])

@@ -12,30 +12,23 @@ from ticscope.session import materialize
 MAX_BROADCAST_COORDINATES = 1_000_000
 
 _DRAWS = 2**40
+_CENTRE_DIGITS = 9
+_ROUNDING_ERROR = 1e-12
 
 
-def kmeans_by_group(
-    points: DataFrame,
-    group: str,
-    key: str,
-    dimensions: int,
-    clusters: int,
-    max_passes: int = 20,
-    min_gain: float = 0.02,
-) -> DataFrame:
+def kmeans_by_group(points: DataFrame, group: str, key: str, dimensions: int, clusters: int) -> DataFrame:
     """Add each point's ``cluster`` within its group and its ``squared_distance`` from that cluster's centre.
 
     ``points`` has the array column ``vector``. Seeds are drawn as in k-means++, by a hash of ``key``,
-    and refined until a pass lowers the total squared distance by less than ``min_gain``. A group
-    with fewer distinct points than ``clusters`` gets fewer.
+    and refined until they stand still. Each group leaves the passes as soon as its own have, so no
+    group's result depends on another. One with fewer distinct points than ``clusters`` gets fewer.
     """
     points = materialize(points)
     centres = materialize(points.groupBy(group).agg(F.array(F.min_by("vector", F.xxhash64(key))).alias("centres")))
     few_centres = centres.count() * clusters * dimensions <= MAX_BROADCAST_COORDINATES
 
     def assigned(centres: DataFrame) -> DataFrame:
-        lookup = centres.select(group, "centres")
-        return _nearest(points.join(F.broadcast(lookup) if few_centres else lookup, group))
+        return _nearest(points.join(F.broadcast(centres) if few_centres else centres, group))
 
     lot = -F.log((bucket_of(_DRAWS, key, F.size("centres")) + 1) / (_DRAWS + 1))
     drawn = F.min_by("vector", F.try_divide(lot, "squared_distance"))
@@ -43,21 +36,23 @@ def kmeans_by_group(
         grown = F.array_compact(F.array_append(F.first("centres"), drawn))
         centres = materialize(assigned(centres).groupBy(group).agg(grown.alias("centres")))
 
-    previous_cost = float("inf")
-    mean = F.array(*(F.avg(F.col("vector")[axis]) for axis in range(dimensions)))
-    for _ in range(max_passes):
-        centres = materialize(
-            assigned(centres)
-            .groupBy(group, "cluster")
-            .agg(mean.alias("centre"), F.sum("squared_distance").alias("cost"))
+    # Rounding keeps the order of summation from moving a centre that has the same points as before.
+    mean = F.array(*(F.round(F.avg(F.col("vector")[axis]), _CENTRE_DIGITS) for axis in range(dimensions)))
+    centres = centres.withColumns({"cost": F.lit(float("inf")), "moving": F.lit(True)})
+    while not (moving := centres.where("moving")).isEmpty():
+        refined = (
+            assigned(moving)
+            .groupBy(group, "cost", "cluster")
+            .agg(mean.alias("centre"), F.sum("squared_distance").alias("spread"))
             .groupBy(group)
-            .agg(F.array_sort(F.collect_list("centre")).alias("centres"), F.sum("cost").alias("cost"))
+            .agg(
+                F.array_sort(F.collect_list("centre")).alias("centres"),
+                F.sum("spread").alias("cost"),
+                (F.sum("spread") < F.max("cost") * (1 - _ROUNDING_ERROR)).alias("moving"),
+            )
         )
-        cost = centres.agg(F.sum("cost")).first()[0] or 0.0
-        if cost >= previous_cost * (1 - min_gain):
-            break
-        previous_cost = cost
-    return assigned(centres).drop("centres")
+        centres = materialize(refined.unionByName(centres.where("NOT moving")).hint("rebalance"))
+    return assigned(centres.select(group, "centres")).drop("centres")
 
 
 def _nearest(points: DataFrame) -> DataFrame:
