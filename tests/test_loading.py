@@ -8,8 +8,8 @@ from tests.support import assert_rows, records, stated, tuples
 from ticscope.errors import LoadRefusedError, UnknownQuestionnaireError
 from ticscope.loading import normalise
 from ticscope.loading.catalogue import define_questionnaire
-from ticscope.loading.core import load_core
-from ticscope.loading.merge import append_rows, merge_staging
+from ticscope.loading.core import load_core, run_core_model_load
+from ticscope.loading.merge import REFUSED_ROWS, append_rows, merge_staging, run_staging_merge_into_model
 from ticscope.loading.questionnaires import (
     register_questionnaires,
     run_answer_sheets_ensure,
@@ -28,6 +28,17 @@ def staged(name, code="E1M1", tic=1):
     return name, 1, code, "c", tic, 0.0, 0.0, 0.0
 
 
+def volunteer(user_id, name, consent):
+    return {"id": user_id, "user_name": name, "consent_given": consent}
+
+
+def test_samples_get_the_same_ids_from_any_folder_and_from_a_load(spark, folder_of, warehouse):
+    here, there = (folder_of(raw_telemetry=[staged("ana")] * 2) for _ in range(2))
+    run_core_model_load(spark, here, warehouse.root)
+    built = normalise.run_build_telemetry(spark, there).select("tel_id")
+    assert_rows(warehouse.read(TELEMETRY.name).select("tel_id"), tuples(built))
+
+
 def test_ids_are_unique_follow_natural_keys_and_ignore_row_order(spark, awkward):
     staging = loadable(read_table(spark, awkward, STAGING))
     built = normalise.build_telemetry(staging)
@@ -63,7 +74,7 @@ def test_a_reload_replaces_the_model_and_one_bad_row_refuses_a_strict_one(spark,
 
 def test_a_merge_reuses_stored_rows_adds_the_absent_once_and_is_not_repeated(spark, folder_of, warehouse):
     folder = folder_of(
-        volunteers=[("u1", "ana"), ("u2", "bob")],
+        volunteers=[("u1", "ana"), volunteer("u2", "bob", True)],
         players=[("p1", "u1", "ana")],
         game_maps=[("m1", 1, "E1M1", "Hall"), ("m2", 2, "NEW", "Annex")],
         raw_telemetry=[*[staged("ana")] * 2, staged("bob"), staged("cy"), staged("cy", "NEW"), staged(None)],
@@ -74,7 +85,7 @@ def test_a_merge_reuses_stored_rows_adds_the_absent_once_and_is_not_repeated(spa
     for batch in (staging, staging.repartition(3), staging.where("player_name = 'cy'")):
         with warehouse.change() as change:
             receipts.append(sorted(tuples(merge_staging(change, batch))))
-    assert receipts[0] == receipts[1] and receipts[0][0] == ("ana", 1, "E1M1", "p1", "m1", False, 2)
+    assert receipts[0] == receipts[1] and receipts[0][0] == ("ana", 1, "E1M1", "merged", "p1", "m1", False, 2)
 
     model = warehouse.snapshot().model
     require_integrity(model, GAME_TABLES)
@@ -84,6 +95,22 @@ def test_a_merge_reuses_stored_rows_adds_the_absent_once_and_is_not_repeated(spa
     assert warehouse.read(QUARANTINE).count() == 1
 
 
+def test_a_new_player_goes_only_to_a_consenting_volunteer_without_one(spark, folder_of, warehouse):
+    consents = [("ana", False), ("ana", True), ("ana", True), ("ana", True), ("bob", None), ("cy", True), ("cy", False)]
+    folder = folder_of(
+        volunteers=[volunteer(f"u{number}", *consent) for number, consent in enumerate(consents)],
+        players=[("p1", "u1", "other"), ("p5", "u5", "another")],
+        raw_telemetry=[staged("ana"), staged("bob", "NEW"), staged("cy"), staged("cy")],
+    )
+    receipt = run_staging_merge_into_model(spark, folder, warehouse.root)
+    refusals = [("bob", "no_consent"), ("cy", "has_player")]
+    assert_rows(receipt.select("player_name", "status"), [("ana", "merged"), *refusals])
+    assert_rows(warehouse.read(REFUSED_ROWS).select("player_name", "status"), [*refusals, refusals[1]])
+    model = warehouse.snapshot().model
+    assert_rows(model.players.where("player_name = 'ana'").select("user_id"), [("u2",)])
+    assert [model[table.name].count() for table in GAME_TABLES] == [7, 3, 1, 1, 1, 1, 1]
+
+
 def test_a_batch_can_be_merged_again_once_a_reload_has_replaced_its_games(spark, folder_of, warehouse):
     staging = read_table(spark, folder_of(raw_telemetry=[staged("ana")]), STAGING)
     with warehouse.change() as change:

@@ -1,29 +1,49 @@
 """Reading uploaded CSV files. The corrupted lines are made up for the tests."""
 
 import math
+import re
 
 import pytest
 
-from tests.support import assert_rows, records, tuples
+from tests.support import assert_rows, executed_plan, records, tuples
 from ticscope.errors import MalformedUploadError
-from ticscope.loading.staging import FILE_VERDICTS, run_telemetry_csv_file_verdicts, run_telemetry_csv_ingest
+from ticscope.loading.replays import run_replay_runs
+from ticscope.loading.staging import (
+    FILE_VERDICTS,
+    admitted_rows,
+    file_verdicts,
+    parse_stored_uploads,
+    run_telemetry_csv_file_verdicts,
+    run_telemetry_csv_ingest,
+)
 from ticscope.schema import STAGING
 from ticscope.sources.tables import read_table
-from ticscope.sources.uploads import read_telemetry_csv, read_upload_lines
+from ticscope.sources.uploads import read_telemetry_csv, read_uploads
 
 SOUND = "ana,1,E1M2,c,5,1.5,2,0,,,,,,100,0,7"
 
 
 def test_lines_are_numbered_per_file_when_files_are_split_and_packed(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "10"})
-    files = {"long": [f"line {number}" if number % 7 else "" for number in range(900)], "a": ["x"], "b": ["y", "z"]}
+    long = [f"line {number}" if number % 7 else "" for number in range(900)]
+    files = {"long": long, "a +%20": ["x"], "in/b": ["y", "z"]}
+    (tmp_path / "in").mkdir()
     for name, lines in files.items():
         (tmp_path / name).write_bytes("".join(f"{line}\r\n" for line in lines).encode())
-    found = read_upload_lines(spark, str(tmp_path))
+    found = read_uploads(spark, str(tmp_path))
     assert_rows(
-        found.selectExpr("substring_index(file_name, '/', -1)", "line_no", "line_text"),
-        [(name, number, line) for name, lines in files.items() for number, line in enumerate(lines, 1)],
+        found.select("file_name", "line_no", "player_name"),
+        [(name, number, line or None) for name, lines in files.items() for number, line in enumerate(lines, 1)],
     )
+    for path in ("long", "lo*"):
+        assert_rows(read_uploads(spark, f"{tmp_path}/{path}").select("file_name").distinct(), [("long",)])
+
+
+def test_verdicts_and_staging_rows_come_from_one_parse_and_no_text_is_shuffled(spark, awkward, tmp_path):
+    (tmp_path / "a.csv").write_text(f"header\n{SOUND}")
+    for lines in (read_uploads(spark, str(tmp_path)), parse_stored_uploads(spark, awkward)):
+        plan = executed_plan(admitted_rows(lines, file_verdicts(lines), ["accepted"]))
+        assert not re.search("line_text|regexp_extract_all|RLIKE", plan)
 
 
 def test_staging_rows_survive_a_trip_through_csv(spark, awkward, tmp_path):
@@ -63,3 +83,20 @@ def test_an_ingest_replaces_the_staging_table_and_reports_refused_files(spark, f
     run_telemetry_csv_ingest(spark, folder_of(telemetry_csv=lines), warehouse.root)
     assert_rows(warehouse.read(STAGING.name).select("file_name"), [("new",)])
     assert_rows(warehouse.read(FILE_VERDICTS).select("file_name", "first_malformed_line"), [("new", None), ("torn", 3)])
+
+
+def test_a_restart_takes_five_rising_lines_below_the_earlier_clock(spark, folder_of):
+    clocks = {
+        "replayed": [10, 20, 1, 2, 2, 4, 19],
+        "late_line": [10, 20, 15, 30, 40, 50, 60],
+        "reaches_it": [10, 20, 1, 2, 3, 4, 20],
+        "too_short": [10, 20, 1, 2, 3, 4],
+    }
+    lines = [
+        (name, line_no, f"ana,1,E1M2,c,{tic},{tic},0,0,,,,,,,,")
+        for name, tics in clocks.items()
+        for line_no, tic in enumerate(tics, 2)
+    ]
+    runs = run_replay_runs(spark, folder_of(telemetry_csv=lines)).drop("player_name", "episode", "map_code")
+    expected = [("late_line", 2, 1, 7, 50, 50.0), ("reaches_it", 2, 1, 7, 19, 19.0), ("too_short", 2, 1, 6, 19, 19.0)]
+    assert_rows(runs, [("replayed", 2, 1, 2, 10, 10.0), ("replayed", 4, 2, 5, 18, 18.0), *expected])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticscope.functions.keys import stable_id
@@ -22,18 +22,18 @@ STOCK_MAP_TITLES = {
     "E4M1": "Hell Beneath",
 }
 
-# A nine-item form of the open Basic Needs in Games Scale: each item's subscale and topic, in order.
+# A nine-item questionnaire on the three needs of the Basic Needs in Games Scale: subscale and statement, in order.
 STOCK_QUESTIONNAIRE = "BANGS"
 STOCK_ITEMS = (
-    ("Autonomy", "Playing in one's own way"),
-    ("Autonomy", "Being forced down one path (R)"),
-    ("Autonomy", "Making meaningful choices"),
-    ("Competence", "Feeling effective"),
-    ("Competence", "Feeling skilled"),
-    ("Competence", "A sense of achievement"),
-    ("Relatedness", "Feeling connected to other players"),
-    ("Relatedness", "Being recognised by other players"),
-    ("Relatedness", "A sense of belonging"),
+    ("Autonomy", "I could approach the game in whatever way I liked."),
+    ("Autonomy", "I felt pushed along one path that I had not picked. (R)"),
+    ("Autonomy", "I made choices that mattered to how the game went."),
+    ("Competence", "I handled what the game threw at me."),
+    ("Competence", "I felt that I am good at this game."),
+    ("Competence", "I came away feeling that I had achieved something."),
+    ("Relatedness", "I felt close to the people I played with."),
+    ("Relatedness", "I felt that other players noticed what I did."),
+    ("Relatedness", "I felt part of a group while I played."),
 )
 
 
@@ -41,6 +41,10 @@ def stock_map_titles(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(list(STOCK_MAP_TITLES.items()), "map_code string, map_name string")
 
 
+def instrument_id(name: str) -> Column:
+    return stable_id("instrument", F.lit(name))
+
+
 def define_questionnaire(
     spark: SparkSession,
     name: str,
@@ -58,7 +62,7 @@ def define_questionnaire(
         for position, (subscale, text) in enumerate(items, 1)
     ]
     defined = spark.createDataFrame(rows, ITEMS.schema[2:])
-    ids = {"item_id": stable_id("item", F.lit(name), "item_pos"), "instrument_id": stable_id("instrument", F.lit(name))}
+    ids = {"item_id": stable_id("item", F.lit(name), "item_pos"), "instrument_id": instrument_id(name)}
     return defined.withColumns(ids).select(*ITEMS.columns)
 
 

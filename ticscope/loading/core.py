@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +16,11 @@ from ticscope.loading.normalise import build_telemetry, normalise, visited_secto
 from ticscope.loading.staging import QUARANTINE, loadable, unloadable, with_origin
 from ticscope.operators.constraints import utc_now
 from ticscope.operators.relational import row_counts, union_all
+from ticscope.operators.sequences import MEASURED, measure
+from ticscope.operators.trajectories import SESSIONS
 from ticscope.quality.violations import require_integrity
-from ticscope.schema import ANSWERS, GAME_TABLES, ITEMS, RESPONSES, STAGING
+from ticscope.schema import ANSWERS, GAME_TABLES, ITEMS, RESPONSES, STAGING, TELEMETRY
+from ticscope.session import concurrently
 from ticscope.sources.tables import open_model, open_target, read_table
 from ticscope.sources.warehouse import Change, Snapshot
 
@@ -49,7 +54,7 @@ def load_core(
 
     Unloadable rows go to the quarantine or, if ``strict``, refuse the whole load. The volunteers
     are replaced too, so their sheets and responses are cleared; questionnaires stay. Keys are
-    checked on the written tables, before the change can be published.
+    checked on the written tables, before the change can be published, and the sessions are measured.
     """
     if strict:
         require_loadable(staging)
@@ -58,7 +63,14 @@ def load_core(
     change.replace({**tables, QUARANTINE: unloadable(staging)})
     change.clear(ANSWERS.name, RESPONSES.name)
     forget_merges(change)
-    require_integrity(change.model, GAME_TABLES)
+    checks = [partial(require_integrity, change.model, GAME_TABLES), partial(measure_sessions, change)]
+    concurrently(change.spark, lambda check: check(), checks)
+
+
+def measure_sessions(change: Change) -> None:
+    """Store which sessions are long, so that trajectory queries need not count until the samples change."""
+    sizes = measure(change.read(TELEMETRY.name), SESSIONS.keys, SESSIONS.clock)
+    change.annotate(TELEMETRY.name, SESSIONS.keys[0], {MEASURED: json.dumps(sizes)})
 
 
 def load_summary(loaded: Snapshot) -> DataFrame:

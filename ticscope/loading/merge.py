@@ -14,7 +14,7 @@ from ticscope.loading.normalise import MAP_KEY, SESSION_KEY
 from ticscope.loading.staging import QUARANTINE, loadable, unloadable, with_origin
 from ticscope.model import Model
 from ticscope.operators.constraints import REFUSAL, apply_defaults, utc_now, with_refusal
-from ticscope.operators.relational import join_summary
+from ticscope.operators.relational import broadcast_if_few, join_summary
 from ticscope.rules import Table
 from ticscope.schema import STAGING
 from ticscope.session import materialize
@@ -22,7 +22,11 @@ from ticscope.sources.tables import open_target, read_table
 from ticscope.sources.warehouse import Change
 
 MERGED_GAMES = "merged_games"
-RECEIPT_COLUMNS = [*SESSION_KEY, "stored_player_id", "stored_map_id", "new_user", "samples"]
+MERGED_FILES = "merged_files"
+REFUSED_ROWS = "staging_refused"
+RECEIPT_COLUMNS = [*SESSION_KEY, "status", "stored_player_id", "stored_map_id", "new_user", "samples"]
+
+MERGED, HAS_PLAYER, NO_CONSENT = "merged", "has_player", "no_consent"
 
 _BATCH_FEED = "staging batch "
 
@@ -50,25 +54,36 @@ def merge_staging(
 ) -> DataFrame:
     """Add a staging batch as new games, reusing the volunteers, players and maps that are stored.
 
+    A new player whose name volunteers have goes to the first of them who consents and has no player.
+    If there is none, the player's games are refused, and their rows go to ``staging_refused``.
+
     A batch is merged once: it is known by the name ``batch`` or else by its content. Returns one
-    row per game of the batch with the ids it reused, the same when asked again.
+    row per game of the batch with its status and the ids it reused, the same when asked again.
     """
     batch = batch or batch_fingerprint(staging)
     if change.claim(_BATCH_FEED + batch, 0):
-        model, rows = change.model, loadable(staging)
+        model, rows, merged = change.model, loadable(staging), F.col("status") == MERGED
         visited = normalise.visited_sectors(rows)
-        sessions = materialize(_resolve_sessions(model, visited, batch))
-        additions = {**_absent_parents(model, sessions, visited), "games": sessions, "participants": sessions}
-        additions["telemetry"] = normalise.build_telemetry(rows, scope=batch)
-        tables = normalise.as_game_tables(additions, loaded_at or utc_now())
-        receipt = sessions.select(F.lit(batch).alias("batch"), *RECEIPT_COLUMNS)
-        change.append({**tables, QUARANTINE: unloadable(staging), MERGED_GAMES: receipt})
+        judged = materialize(_resolve_sessions(model, visited, batch))
+        sessions = judged.where(merged)
+        refused = broadcast_if_few(materialize(judged.where(~merged).select("player_name", "status").distinct()))
+        additions = _absent_parents(model, sessions, visited.join(refused, "player_name", "left_anti"))
+        samples = normalise.build_telemetry(rows.join(refused, "player_name", "left_anti"), scope=batch)
+        additions.update(games=sessions, participants=sessions, telemetry=samples)
+        change.append(
+            {
+                **normalise.as_game_tables(additions, loaded_at or utc_now()),
+                QUARANTINE: unloadable(staging),
+                REFUSED_ROWS: rows.join(refused, "player_name").select(*STAGING.columns, "status"),
+                MERGED_GAMES: judged.select(F.lit(batch).alias("batch"), *RECEIPT_COLUMNS),
+            }
+        )
     return change.read(MERGED_GAMES).where(F.col("batch") == batch).drop("batch")
 
 
 def forget_merges(change: Change) -> None:
-    """Let every batch be merged again, because the games it added are being replaced."""
-    change.clear(MERGED_GAMES)
+    """Let every batch and file be merged again, because the games it added are being replaced."""
+    change.clear(MERGED_GAMES, MERGED_FILES, REFUSED_ROWS)
     change.progress = {feed: batch for feed, batch in change.progress.items() if not feed.startswith(_BATCH_FEED)}
 
 
@@ -79,7 +94,15 @@ def _stored_maps(model: Model) -> DataFrame:
 def _resolve_sessions(model: Model, visited: DataFrame, batch: str) -> DataFrame:
     """The batch's sessions, pointing at stored players and maps where there are any (the least id of several)."""
     players = model.players.groupBy("player_name").agg(F.min("player_id").alias("stored_player_id"))
-    users = model.volunteers.groupBy(F.col("user_name").alias("player_name")).agg(F.min("id").alias("stored_user_id"))
+    taken = model.players.selectExpr("user_id AS id", "true AS taken").distinct()
+    free = F.when(F.col("consent_given") & F.isnull("taken"), F.col("id"))
+    users = (
+        model.volunteers.join(taken, "id", "left")
+        .groupBy(F.col("user_name").alias("player_name"))
+        .agg(F.min(free).alias("stored_user_id"), F.count_if("consent_given").alias("consenting"))
+    )
+    new_user = F.isnull("stored_player_id") & F.isnull("consenting")
+    placed = new_user | F.isnotnull("stored_player_id") | F.isnotnull("stored_user_id")
     sizes = visited.groupBy(*SESSION_KEY).agg(F.sum("samples").alias("samples"))
     sessions = (
         normalise.build_sessions(visited, scope=batch)
@@ -90,7 +113,8 @@ def _resolve_sessions(model: Model, visited: DataFrame, batch: str) -> DataFrame
         {
             "player_id": F.coalesce("stored_player_id", "player_id"),
             "map_id": F.coalesce("stored_map_id", "map_id"),
-            "new_user": F.col("stored_player_id").isNull() & F.col("stored_user_id").isNull(),
+            "new_user": new_user,
+            "status": F.when(placed, MERGED).when(F.col("consenting") > 0, HAS_PLAYER).otherwise(NO_CONSENT),
         }
     )
 
@@ -117,6 +141,6 @@ def _absent_parents(model: Model, sessions: DataFrame, visited: DataFrame) -> di
 
 
 def run_staging_merge_into_model(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Add the staging rows to the stored model as new games, and list what each game reused."""
+    """Add the staging rows to the stored model as new games, and list what each reused or why it was refused."""
     with open_target(spark, target, start_from=folder).change() as change:
         return merge_staging(change, with_origin(read_table(spark, folder, STAGING)))

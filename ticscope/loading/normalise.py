@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticscope.functions.keys import content_hash, stable_id
-from ticscope.loading.staging import LINE_KEY, loadable
+from ticscope.loading.staging import LINE_KEY, loadable, with_origin
 from ticscope.operators.constraints import apply_defaults
 from ticscope.operators.relational import expand_copies
 from ticscope.schema import GAME_TABLES, SAMPLE_COLUMNS, STAGING, TEXT, TIME
@@ -161,7 +161,7 @@ def normalise(samples: DataFrame, visited: DataFrame, titles: DataFrame, loaded_
 
 
 def _loadable_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return loadable(read_table(spark, folder, STAGING))
+    return loadable(with_origin(read_table(spark, folder, STAGING)))
 
 
 def run_build_users_players(spark: SparkSession, folder: str) -> DataFrame:

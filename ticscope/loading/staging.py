@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from ticscope.operators.constraints import failure_reasons, satisfies
 from ticscope.schema import STAGING, UPLOAD_LINES
+from ticscope.session import materialize
 from ticscope.sources.tables import open_target, read_table
-from ticscope.sources.uploads import parse_lines
+from ticscope.sources.uploads import is_data_line, parse_lines
 from ticscope.sources.warehouse import Change
 
 LINE_KEY = ["file_name", "line_no"]
@@ -26,10 +27,12 @@ def with_origin(stored: DataFrame) -> DataFrame:
     """Give rows read straight from Parquet a file and line, unless they have those of their upload.
 
     That tells identical rows apart without comparing them, which spares a load its one large shuffle.
+    Files are named from the table's folder on, so the same data gets the same ids wherever it lies.
     """
     if set(LINE_KEY) <= set(stored.columns):
         return stored
-    return stored.withColumns({"file_name": F.col("_metadata.file_path"), "line_no": F.col("_metadata.row_index") + 1})
+    within_table = F.regexp_replace("_metadata.file_path", rf"^.*/(?={STAGING.name}(\.parquet)?(/|$))", "")
+    return stored.withColumns({"file_name": within_table, "line_no": F.col("_metadata.row_index") + 1})
 
 
 def loadable(staging: DataFrame) -> DataFrame:
@@ -48,40 +51,44 @@ def unloadable(staging: DataFrame) -> DataFrame:
 
 
 def file_verdicts(lines: DataFrame) -> DataFrame:
-    """Per file: its data lines, how many are malformed or unloadable, the first of those, and a verdict.
+    """Per file of parsed ``lines``: its data lines, the malformed and unloadable ones, the first such, and a verdict.
 
     A ``malformed`` file cannot be staged, an ``invalid`` one can be staged but not loaded, and the
     rest are ``accepted``. Every line is checked, so one pass shows all that needs fixing.
     """
-    malformed, refused = F.col("malformed"), F.col("refused")
-    judged = parse_lines(lines).withColumn("refused", ~malformed & ~satisfies(STAGING.rules))
-    counted = judged.groupBy("file_name").agg(
-        F.count("*").alias("data_lines"),
+    malformed = is_data_line() & F.col("malformed")
+    refused = is_data_line() & ~F.col("malformed") & ~satisfies(STAGING.rules)
+    counted = lines.groupBy("file_name").agg(
+        F.count_if(is_data_line()).alias("data_lines"),
         F.count_if(malformed).alias("malformed_lines"),
         F.count_if(refused).alias("unloadable_lines"),
         F.min(F.when(malformed, F.col("line_no"))).alias("first_malformed_line"),
         F.min(F.when(malformed | refused, F.col("line_no"))).alias("first_bad_line"),
     )
     verdict = F.when(F.col("malformed_lines") > 0, MALFORMED).when(F.col("unloadable_lines") > 0, INVALID)
-    return (
-        lines.select("file_name")
-        .distinct()
-        .join(counted, "file_name", "left")
-        .fillna(0, ["data_lines", "malformed_lines", "unloadable_lines"])
-        .withColumn("verdict", verdict.otherwise(ACCEPTED))
-    )
+    return counted.withColumn("verdict", verdict.otherwise(ACCEPTED))
+
+
+def admitted_rows(lines: DataFrame, verdicts: DataFrame, admit: Sequence[str]) -> DataFrame:
+    """The staging rows, with their file and line, of the files whose verdict is in ``admit``."""
+    refused = verdicts.where(~F.col("verdict").isin(*admit)).select("file_name")
+    return lines.where(is_data_line()).join(refused, "file_name", "left_anti").drop("malformed")
 
 
 def stage_uploads(change: Change, lines: DataFrame, admit: Sequence[str] = (ACCEPTED, INVALID)) -> None:
-    """Replace the staging table with the files whose verdict is in ``admit``, and store every verdict."""
+    """Replace the staging table with the parsed ``lines`` of files with a verdict in ``admit``; store verdicts."""
     change.replace({FILE_VERDICTS: file_verdicts(lines)})
-    refused = change.read(FILE_VERDICTS).where(~F.col("verdict").isin(*admit))
-    change.replace({STAGING.name: parse_lines(lines.join(refused, "file_name", "left_anti")).drop("malformed")})
+    change.replace({STAGING.name: admitted_rows(lines, change.read(FILE_VERDICTS), admit)})
+
+
+def parse_stored_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's table of uploaded lines, parsed once for all who read it."""
+    return materialize(parse_lines(read_table(spark, folder, UPLOAD_LINES)))
 
 
 def run_telemetry_csv_file_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each uploaded file can be staged and loaded, and its first bad line."""
-    return file_verdicts(read_table(spark, folder, UPLOAD_LINES)).drop("first_malformed_line")
+    return file_verdicts(parse_lines(read_table(spark, folder, UPLOAD_LINES))).drop("first_malformed_line")
 
 
 def run_telemetry_csv_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -90,7 +97,7 @@ def run_telemetry_csv_ingest(spark: SparkSession, folder: str, target: str | Non
     The refused files and their first malformed line are in the target's ``upload_verdicts``.
     """
     with open_target(spark, target).change() as change:
-        stage_uploads(change, read_table(spark, folder, UPLOAD_LINES))
+        stage_uploads(change, parse_stored_uploads(spark, folder))
     return change.read(STAGING.name)
 
 

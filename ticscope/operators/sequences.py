@@ -7,8 +7,10 @@ needs from the neighbouring slices, a few rows or a subtotal, is worked out on t
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +20,9 @@ from ticscope.session import materialize, shuffle_partitions
 
 SLICE = "_slice"
 
+# The entry in the metadata of a table's first key column that holds its ``measure``, as JSON.
+MEASURED = "sequence_sizes"
+
 # The one slice of a sequence that is not cut.
 WHOLE = -(2**62)
 
@@ -42,31 +47,62 @@ def is_cut() -> Column:
     return F.col(SLICE) != WHOLE
 
 
-def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], width: int = SLICE_WIDTH) -> DataFrame:
+def _min_rows_to_split(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MIN_ROWS_TO_SPLIT, str(DEFAULT_MIN_ROWS_TO_SPLIT)))
+
+
+def measure(rows: DataFrame, keys: Sequence[str], clock: str, width: int = SLICE_WIDTH) -> dict:
+    """Count all ``rows``, those of the ``longest`` sequences, and those of the ``fullest`` stretch of any clock.
+
+    Only so many sequences and stretches can be large enough to matter, a few per task.
+    """
+    stretches = rows.groupBy(*keys, clock_slice(clock, width).alias(SLICE)).count()
+    sizes = stretches.groupingSets([[], list(keys), [*keys, SLICE]], *keys, SLICE).agg(
+        F.grouping(keys[0]).alias("is_table"), F.grouping(SLICE).alias("is_whole"), F.sum("count").alias("size")
+    )
+    large = sizes.where(F.col("size") > _min_rows_to_split(rows)).orderBy(F.desc("size"), F.desc("is_table"))
+    largest = large.take(1 + 2 * PARTS_PER_TASK * shuffle_partitions(rows.sparkSession))
+    return {
+        "of": [*keys, clock, width],
+        "rows": largest[0].size if largest else 0,
+        "longest": [[*row[: len(keys)], row.size] for row in largest if row.is_whole and not row.is_table],
+        "fullest": max((row.size for row in largest if not row.is_whole), default=0),
+    }
+
+
+def _stored_measure(rows: DataFrame, keys: Sequence[str], clock: str, width: int) -> dict | None:
+    stored = json.loads(rows.schema[keys[0]].metadata.get(MEASURED, "{}"))
+    return stored if stored.get("of") == [*keys, clock, width] else None
+
+
+def sliced(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], width: int = SLICE_WIDTH, look_ahead: bool = True
+) -> DataFrame:
     """Add the ``SLICE`` column, which never decreases along a sequence. Most sequences stay ``WHOLE``.
 
-    One narrow count, run right away, finds the long sequences; there can only be a few per task.
-    They are cut into fixed stretches of the clock, the first ``order`` column. If one of those would
-    still overfill a task, as with a stuck clock or a flood of resends, they are instead cut into
-    equal ranges of the whole sort key. Such cuts come from a sample, so they are checkpointed to
-    keep them the same for every reader and every retry.
+    The long sequences are known from the measure that a load stored with the table, or else from
+    one narrow count, run right away. They are cut into fixed stretches of the clock, the first
+    ``order`` column. If one of those would still overfill a task, as with a stuck clock or a flood
+    of resends, they are instead cut into equal ranges of the whole sort key. Such cuts come from a
+    sample, so they are checkpointed to keep them the same for every reader and every retry.
+
+    Without ``look_ahead`` nothing is run, and every sequence is cut by the clock, stuck or not.
     """
     if SLICE in rows.columns:
         return rows
-    tasks = shuffle_partitions(rows.sparkSession)
-    min_rows = int(rows.sparkSession.conf.get(MIN_ROWS_TO_SPLIT, str(DEFAULT_MIN_ROWS_TO_SPLIT)))
-    sequence, stretch = F.xxhash64(*keys), clock_slice(order[0], width)
-
-    # The rollup counts the whole table, each sequence and each stretch; only so many of those can be large.
-    sizes = rows.select(sequence.alias("sequence"), stretch.alias("stretch")).rollup("sequence", "stretch").count()
-    largest = sizes.where(F.col("count") > min_rows).orderBy(F.desc("count")).take(1 + 2 * PARTS_PER_TASK * tasks)
-    task_rows = max((size for _, _, size in largest), default=0) / tasks
-    part_rows = max(task_rows / PARTS_PER_TASK, min_rows, 1)
-    long = {key: size for key, number, size in largest if key is not None and number is None and size > part_rows}
-
-    is_long = sequence.isin(sorted(long))
-    if all(size <= task_rows for _, number, size in largest if number is not None) or not long:
-        return rows.withColumn(SLICE, F.when(is_long, stretch).otherwise(WHOLE))
+    if not look_ahead:
+        return rows.withColumn(SLICE, clock_slice(order[0], width))
+    sizes = _stored_measure(rows, keys, order[0], width) or measure(rows, keys, order[0], width)
+    task_rows = sizes["rows"] / shuffle_partitions(rows.sparkSession)
+    part_rows = max(task_rows / PARTS_PER_TASK, _min_rows_to_split(rows), 1)
+    long = {tuple(key): size for *key, size in sizes["longest"] if size > part_rows and None not in key}
+    if not long:
+        return rows.withColumn(SLICE, F.lit(WHOLE))
+
+    listed = (F.col(name).isin(list(set(values))) & F.isnotnull(name) for name, values in zip(keys, zip(*long)))
+    is_long = reduce(Column.__and__, listed)
+    if sizes["fullest"] <= task_rows:
+        return rows.withColumn(SLICE, F.when(is_long, clock_slice(order[0], width)).otherwise(WHOLE))
     parts = math.ceil(sum(long.values()) / part_rows)
     ranges = rows.where(is_long).repartitionByRange(parts, *keys, *order, F.xxhash64(*rows.columns))
     cut = materialize(ranges.withColumn(SLICE, F.spark_partition_id().cast("long")))

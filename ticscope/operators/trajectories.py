@@ -43,10 +43,10 @@ class Track:
     def sample_order(self) -> list[str]:
         return [*self.path_order, self.row_id]
 
-    def points(self, samples: DataFrame, *carried: str) -> DataFrame:
+    def points(self, samples: DataFrame, *carried: str, look_ahead: bool = True) -> DataFrame:
         """The trajectory columns and ``carried``, with long trajectories cut into slices."""
         columns = [*self.keys, *self.sample_order, *carried, *({SLICE} & set(samples.columns))]
-        return sliced(samples.select(*columns), self.keys, self.sample_order)
+        return sliced(samples.select(*columns), self.keys, self.sample_order, look_ahead=look_ahead)
 
 
 SESSIONS = Track()

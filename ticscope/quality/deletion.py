@@ -61,7 +61,7 @@ def delete_rows(change: Change, table: Table, condition: Column | str, skip_bloc
     requests = _blocker_counts(model, table, model[table.name].where(condition)).select(key, blocking_rows)
     free = F.col("blocking_rows") == 0
     receipt = materialize(
-        with_dependant_counts(requests, table, tree, model).withColumns(
+        with_dependant_counts(requests, table, tree, model, few=True).withColumns(
             {child.table.name: F.when(free, F.col(child.table.name)).otherwise(0) for child in flattened(tree)}
         )
     )

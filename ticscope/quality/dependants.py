@@ -9,8 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticscope.model import Model
+from ticscope.operators.relational import has_at_most
 from ticscope.rules import ForeignKey, Table
 from ticscope.schema import MODEL_TABLES
+from ticscope.session import materialize
+
+# Ids are passed down only while they can be broadcast; beyond that, counting first shuffles less.
+MAX_PASSED_IDS = 500_000
 
 
 @dataclass(frozen=True)
@@ -50,15 +55,26 @@ def flattened(tree: Sequence[Dependant]) -> Iterator[Dependant]:
         yield from flattened(child.below)
 
 
-def with_dependant_counts(rows: DataFrame, table: Table, tree: Sequence[Dependant], model: Model) -> DataFrame:
+def with_dependant_counts(
+    rows: DataFrame, table: Table, tree: Sequence[Dependant], model: Model, few: bool = False
+) -> DataFrame:
     """Add one column per table of ``tree``, named after it, counting what hangs below each row.
 
     Counts are summed from the leaves up, so every join is between one row per id on both sides.
+    If ``rows`` are only a ``few`` of the table's, their ids are first passed down the tree, so that
+    nothing else is counted.
     """
+    if few and tree:
+        rows = materialize(rows)
+        few = has_at_most(rows, MAX_PASSED_IDS)
+    ids = rows.select(table.primary_key)
     for child in tree:
+        below = model[child.table.name].select(child.table.primary_key, child.link.column)
+        if few:
+            below = below.join(F.broadcast(ids.toDF(child.link.column)), child.link.column, "left_semi")
         deeper = [lower.table.name for lower in flattened(child.below)]
         counts = (
-            with_dependant_counts(model[child.table.name], child.table, child.below, model)
+            with_dependant_counts(below, child.table, child.below, model, few)
             .groupBy(F.col(child.link.column).alias(table.primary_key))
             .agg(F.count("*").alias(child.table.name), *(F.sum(name).alias(name) for name in deeper))
         )

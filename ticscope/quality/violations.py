@@ -98,7 +98,8 @@ def require_integrity(model: Model, tables: Sequence[Table]) -> None:
     """Raise unless every primary, unique and foreign key among ``tables`` holds.
 
     Each row is turned into the key values it holds and those it needs. One aggregation then
-    finds all values held twice or needed but not held, with a single scan of each table.
+    finds all values held twice or needed but not held, with a single scan of each table. It runs
+    on 64-bit hashes, and only the values with a suspect hash are then compared in full.
     """
 
     def claim(table: str, key: Sequence[str], columns: Sequence[str], held: int) -> str:
@@ -112,9 +113,15 @@ def require_integrity(model: Model, tables: Sequence[Table]) -> None:
         ]
         return model[table.name].selectExpr(f"inline(array({', '.join(held + needed)}))")
 
+    claimed = union_all(map(claims, tables)).where("value IS NOT NULL").withColumn("hash", F.xxhash64("key", "value"))
+    # A second hash exposes a missing value that happens to share the first with one that is held.
+    other_hash = F.hash("key", "value")
+    suspect = (F.sum("held") != 1) | (F.min(other_hash) != F.max(other_hash))
+    suspects = claimed.groupBy("hash").agg(suspect.alias("suspect")).where("suspect")
+    if suspects.count() == 0:
+        return
     faults = (
-        union_all(claims(table) for table in tables)
-        .where("value IS NOT NULL")
+        claimed.join(suspects, "hash", "left_semi")
         .groupBy("key", "value")
         .agg(F.sum("held").alias("holders"))
         .where("holders <> 1")
@@ -129,7 +136,7 @@ def require_integrity(model: Model, tables: Sequence[Table]) -> None:
 def consent_violations(model: Model) -> DataFrame:
     """The volunteers stored without consent, and how many rows of each kind are held on them."""
     held = with_dependant_counts(
-        model.volunteers.where("consent_given IS NOT TRUE"), VOLUNTEERS, dependants(VOLUNTEERS), model
+        model.volunteers.where("consent_given IS NOT TRUE"), VOLUNTEERS, dependants(VOLUNTEERS), model, few=True
     )
     return held.selectExpr(
         "id AS user_id",

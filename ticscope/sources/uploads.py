@@ -12,6 +12,8 @@ declared schema:
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,8 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from ticscope.errors import MalformedUploadError
+from ticscope.operators.relational import broadcast_if_few
 from ticscope.schema import DOUBLE, INT, SCORE_FEED, STAGING, TEXT
 from ticscope.session import materialize
+from ticscope.sources.files import Folder
+
+MAX_BROADCAST_BLOCKS = 100_000
 
 _ANY_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
 _INTEGER = r" *+[+-]?[0-9]++ *+"
@@ -29,36 +35,54 @@ _FIELD_OF_TYPE = {TEXT: _ANY_FIELD, INT: f'{_INTEGER}|"{_INTEGER}"|', DOUBLE: f'
 _DATA_LINE = r"\A" + ",".join(f"(?:{_FIELD_OF_TYPE[kind]})" for kind in STAGING.columns.values()) + r"\z"
 
 
-def read_upload_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the files at ``path``: ``file_name``, ``line_no`` from 1, and ``line_text``.
+def _name_within(spark: SparkSession, path: str) -> Column:
+    """A file's path below the folder ``path``, or below the part of ``path`` that leads to a file or pattern."""
+    fixed_part = re.sub(r"[^/]*[*?\[{].*", "", Folder(spark, path).uri)
+    parts = F.array_remove(F.split("_metadata.file_path", "/"), "")
+    skipped = F.least(F.lit(len([part for part in fixed_part.split("/") if part])), F.size(parts) - 1)
+    quoted = F.array_join(F.slice(parts, skipped + 1, F.size(parts)), "/")
+    return F.url_decode(F.replace(quoted, F.lit("+"), F.lit("%2B")))
+
+
+def list_uploads(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` within ``path`` and the full ``location`` of each file there that is not empty."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True).where("length > 0")
+    return files.select(_name_within(spark, path).alias("file_name"), F.col("_metadata.file_path").alias("location"))
+
+
+def read_uploads(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
+    """The parsed lines of the files at ``path``, or of those whose location is in ``only``, numbered from 1.
 
-    A large file is still read in parallel blocks. Lines are counted per block and the counts of
-    a file's earlier blocks are added on, so the text is never sorted.
+    A large file is read in parallel blocks. Its text is parsed on the spot, once, and goes no
+    further. Lines are counted per block, and the counts of a file's earlier blocks are added on.
     """
-    lines = materialize(
-        spark.read.text(path).select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    blocks = lines.groupBy("file_name", "block").agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
-    offsets = blocks.select("file_name", "block", (last_line_no - F.col("last_serial")).alias("offset"))
-    return lines.join(offsets, ["file_name", "block"]).select(
-        "file_name", (F.col("serial") + F.col("offset")).alias("line_no"), "line_text"
+    location = F.col("_metadata.file_path")
+    text = spark.read.text(path, recursiveFileLookup=True).where(F.lit(True) if only is None else location.isin(only))
+    blockwise = text.select(
+        location.alias("location"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line_text"),
     )
+    lines = materialize(parse_lines(blockwise))
+    blocks = lines.groupBy("location", "block").agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
+    last_line_no = F.sum("lines").over(Window.partitionBy("location").orderBy("block"))
+    offsets = blocks.select("location", "block", (last_line_no - F.col("last_serial")).alias("offset"))
+    named = broadcast_if_few(materialize(offsets.join(list_uploads(spark, path), "location")), MAX_BROADCAST_BLOCKS)
+    line_no = (F.col("serial") + F.col("offset")).alias("line_no")
+    return lines.join(named, ["location", "block"]).select("file_name", line_no, *STAGING.columns, "malformed")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every line but the headers: ``file_name``, ``line_no``, the staging columns and ``malformed``.
+def is_data_line() -> Column:
+    """Line 1 is a header, whatever it says."""
+    return F.col("line_no") != 1
 
-    The values of a malformed line mean nothing.
-    """
-    split = lines.where("line_no <> 1").select(
-        "file_name",
-        "line_no",
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Replace ``line_text`` by the staging columns and ``malformed``. The values of a malformed line mean nothing."""
+    carried = [name for name in lines.columns if name != "line_text"]
+    split = lines.select(
+        *carried,
         F.col("line_text").rlike(_DATA_LINE).alias("well_formed"),
         F.regexp_extract_all(F.concat(F.lit(","), "line_text"), F.lit(f",({_ANY_FIELD})")).alias("fields"),
     )
@@ -66,7 +90,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     typed = split.withColumns({name: _value(fields[name], kind) for name, kind in STAGING.columns.items()})
     overflows = [F.col(name).isNull() & (fields[name] != "") for name, kind in STAGING.columns.items() if kind == INT]
     malformed = reduce(Column.__or__, overflows, ~F.col("well_formed"))
-    return typed.select("file_name", "line_no", *STAGING.columns, malformed.alias("malformed"))
+    return typed.select(*carried, *STAGING.columns, malformed.alias("malformed"))
 
 
 def _value(field: Column, kind: DataType) -> Column:
@@ -82,7 +106,7 @@ def _value(field: Column, kind: DataType) -> Column:
 
 def read_telemetry_csv(spark: SparkSession, path: str) -> DataFrame:
     """The staging rows of all files at ``path``, or an error naming the first malformed line."""
-    parsed = parse_lines(read_upload_lines(spark, path))
+    parsed = read_uploads(spark, path).where(is_data_line())
     (fault,) = parsed.agg(F.min(F.when(F.col("malformed"), F.struct("file_name", "line_no")))).first()
     if fault is not None:
         raise MalformedUploadError(f"{fault.file_name}, line {fault.line_no}")
