@@ -1,10 +1,12 @@
 """A study small enough to work out by hand, run from CSV files to published reports."""
 
+import re
+import shutil
 from dataclasses import replace
 
 import pytest
 
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, executed_plan, started_jobs, tuples
 from ticscope.cli import main
 from ticscope.errors import UnknownQuestionnaireError
 from ticscope.loading.catalogue import STOCK_ITEMS, STOCK_QUESTIONNAIRE, stock_map_titles, stock_questionnaire
@@ -12,7 +14,7 @@ from ticscope.loading.core import load_summary
 from ticscope.plans.reports import Reports
 from ticscope.plans.study import StudyInputs, conduct_study, player_overview
 from ticscope.quality.violations import all_violations
-from ticscope.sources.uploads import read_score_csv, read_upload_lines
+from ticscope.sources.uploads import read_score_csv, read_uploads
 from ticscope.sources.warehouse import Warehouse
 
 # Player, episode, map, tic, x, y and health.
@@ -154,7 +156,7 @@ def test_a_missing_folder_is_reported_without_a_traceback(spark, tmp_path, capsy
 
 def test_a_failed_stage_publishes_nothing_and_the_run_resumes_after_the_finished_ones(spark, files, warehouse):
     inputs = StudyInputs(
-        read_upload_lines(spark, str(files / "uploads")),
+        lambda: read_uploads(spark, str(files / "uploads")),
         read_score_csv(spark, str(files / "scores.csv")),
         stock_map_titles(spark),
         stock_questionnaire(spark),
@@ -164,5 +166,47 @@ def test_a_failed_stage_publishes_nothing_and_the_run_resumes_after_the_finished
         conduct_study(inputs, warehouse, run_name="march")
     assert set(warehouse.snapshot().folders) == {"raw_telemetry", "upload_verdicts"}
 
-    mended = replace(inputs, uploads=inputs.uploads.limit(0), questionnaire=STOCK_QUESTIONNAIRE)
+    mended = replace(inputs, uploads=pytest.fail, questionnaire=STOCK_QUESTIONNAIRE)
     assert_rows(player_overview(conduct_study(mended, warehouse, run_name="march")), OVERVIEW)
+
+
+def test_new_files_are_merged_into_a_warehouse_once(spark, study, files, tmp_path):
+    shutil.copytree(files / "warehouse", tmp_path / "warehouse")
+    (tmp_path / "uploads").mkdir()
+    deliveries = [["first.csv", "cut_short.csv"], ["second.csv"], []]
+    summaries = [(1, 1, 0, 4, 4, 4, 8, 8, 17), (1, 0, 0, 4, 4, 4, 13, 13, 26), (0, 0, 0, 4, 4, 4, 13, 13, 26)]
+    for run, (names, summary) in enumerate(zip(deliveries, summaries)):
+        for name in names:
+            shutil.copy(files / "uploads" / name, tmp_path / "uploads")
+        assert main(["merge", f"{tmp_path}/uploads", f"{tmp_path}/warehouse", "--output", f"{tmp_path}/{run}"]) == 0
+        assert_rows(spark.read.parquet(f"{tmp_path}/{run}"), [summary])
+    tables = Warehouse(spark, f"{tmp_path}/warehouse").snapshot()
+    assert tables.version == study.version + 2
+    assert_rows(
+        tables.read("merged_files").select("file_name", "run_no", "verdict", "first_bad_line"),
+        [("first.csv", 1, "accepted", None), ("cut_short.csv", 1, "malformed", 3), ("second.csv", 2, "accepted", None)],
+    )
+    assert_rows(all_violations(tables.model), [])
+
+
+def test_files_can_be_staged_on_their_own(files, warehouse, capsys):
+    assert main(["ingest", str(files / "uploads"), warehouse.root]) == 0
+    assert main(["ingest", str(files / "uploads"), warehouse.root, "--strict"]) == 1
+    assert "cut_short.csv, line 3" in capsys.readouterr().err
+    assert warehouse.read("raw_telemetry").count() == len(PLAY) + 2
+
+
+@pytest.mark.parametrize(
+    ("wanted", "tics"),
+    [(["--cell", "E3M2", "0", "-2"], [7, 10, 45]), (["--map", "E1M5"], [5, 12]), (["--player", "dee"], [3, 3])],
+)
+def test_samples_are_looked_up_from_the_command_line(spark, study, tmp_path, wanted, tics):
+    assert main(["samples", study.root, *wanted, "--output", str(tmp_path / "out")]) == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "out")).select("tic"), zip(tics))
+
+
+def test_paths_of_a_loaded_warehouse_take_one_scan_of_the_samples(spark, study):
+    with started_jobs(spark) as jobs:
+        report = Reports(study.model).player_distance_speed()
+    assert jobs == []
+    assert len(re.findall(r"FileScan parquet \[[^]]*pos_x", executed_plan(report))) == 1

@@ -1,4 +1,4 @@
-"""The command line: run the whole study from CSV files, run one job, query the tables, or look after them."""
+"""The command line: load CSV files, run one job, query the tables, or look after them."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,22 +16,26 @@ from pyspark.sql import functions as F
 from ticscope.errors import TicscopeError
 from ticscope.jobs import Job, all_jobs, purpose
 from ticscope.loading.catalogue import STOCK_QUESTIONNAIRE, stock_map_titles, stock_questionnaire
+from ticscope.loading.core import measure_sessions
+from ticscope.loading.folders import merge_upload_folder
 from ticscope.loading.merge import append_rows
-from ticscope.loading.staging import ACCEPTED, FILE_VERDICTS
+from ticscope.loading.staging import ACCEPTED, FILE_VERDICTS, stage_uploads
 from ticscope.model import empty_table
 from ticscope.operators.relational import row_counts
-from ticscope.plans.publishing import UX_SUMMARY, refresh_ux_summary, register_views
-from ticscope.plans.reports import Reports
+from ticscope.plans.lookups import Lookups
+from ticscope.plans.publishing import UX_SUMMARY, answer_sql, refresh_ux_summary
 from ticscope.plans.study import StudyInputs, conduct_study, player_overview
-from ticscope.schema import MODEL_TABLES, SCORE_FEED
+from ticscope.schema import MODEL_TABLES, SCORE_FEED, STAGING, TELEMETRY
 from ticscope.session import build_session
+from ticscope.sources.layouts import LAYOUTS, refresh_layouts
 from ticscope.sources.tables import open_folder, open_model
-from ticscope.sources.uploads import read_score_csv, read_upload_lines
+from ticscope.sources.uploads import read_score_csv, read_telemetry_csv, read_uploads
 from ticscope.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 _OPTION_TYPES = {"int": int, "float": float}
+_UPLOADS_HELP = "a telemetry CSV file, or a folder or pattern of them"
 _TABLES_HELP = "a warehouse, or a folder with one <table>.parquet per table"
 _TARGET_HELP = "the warehouse to write to, which may be the one read (default: a trial copy in the shared folder)"
 
@@ -43,7 +48,7 @@ def _options(job: Job) -> list[inspect.Parameter]:
 def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     catalogue = open_model(spark, args.catalogue) if args.catalogue else None
     inputs = StudyInputs(
-        uploads=read_upload_lines(spark, args.uploads),
+        uploads=partial(read_uploads, spark, args.uploads),
         scores=read_score_csv(spark, args.scores) if args.scores else empty_table(spark, SCORE_FEED.schema),
         map_titles=catalogue.game_maps if catalogue else stock_map_titles(spark),
         definitions=catalogue.ux_items if catalogue else stock_questionnaire(spark),
@@ -61,9 +66,29 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    tables = open_folder(spark, args.tables)
-    register_views(Reports(tables.model), tables)
-    return spark.sql(args.query)
+    return answer_sql(spark, args.tables, args.query)
+
+
+def _samples(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    lookups = Lookups(open_folder(spark, args.tables))
+    if args.cell:
+        map_code, *cell = args.cell
+        return lookups.in_cell(map_code, *map(int, cell))
+    return lookups.of_player(args.player) if args.map is None else lookups.on_map(args.map)
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    with Warehouse(spark, args.warehouse).change() as change:
+        if args.strict:
+            change.drop(FILE_VERDICTS)
+            change.replace({STAGING.name: read_telemetry_csv(spark, args.uploads)})
+        else:
+            stage_uploads(change, read_uploads(spark, args.uploads))
+    return row_counts({STAGING.name: change.read(STAGING.name)}) if args.strict else change.read(FILE_VERDICTS)
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return merge_upload_folder(Warehouse(spark, args.warehouse), args.uploads)
 
 
 def _append(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -76,6 +101,9 @@ def _append(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     with Warehouse(spark, open_folder(spark, args.warehouse).root).change() as change:
         refresh_ux_summary(change)
+        refresh_layouts(change, [layout for layout in LAYOUTS if args.all_layouts or layout.name in change])
+        if TELEMETRY.name in change:
+            measure_sessions(change)
     return change.read(UX_SUMMARY)
 
 
@@ -99,7 +127,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     study = commands.add_parser("study", parents=[delivery], help="load CSV files and publish all reports")
-    study.add_argument("uploads", help="a telemetry CSV file, or a folder or pattern of them")
+    study.add_argument("uploads", help=_UPLOADS_HELP)
     study.add_argument("warehouse", help="the folder that receives the model and the reports")
     study.add_argument("--scores", help="CSV files of submitted questionnaire scores")
     study.add_argument("--catalogue", help="tables with the study's own game_maps and ux_items")
@@ -107,6 +135,17 @@ def build_parser() -> argparse.ArgumentParser:
     study.add_argument("--run-name", help="give the same name again to resume a stopped run")
     study.set_defaults(command=_study)
 
+    ingest = commands.add_parser("ingest", parents=[delivery], help="replace the staging table with CSV files")
+    ingest.add_argument("uploads", help=_UPLOADS_HELP)
+    ingest.add_argument("warehouse")
+    ingest.add_argument("--strict", action="store_true", help="stage nothing at all if any line is malformed")
+    ingest.set_defaults(command=_ingest)
+
+    merge = commands.add_parser("merge", parents=[delivery], help="add a folder's new CSV files to the model")
+    merge.add_argument("uploads", help="the folder that telemetry CSV files arrive in")
+    merge.add_argument("warehouse")
+    merge.set_defaults(command=_merge)
+
     jobs = commands.add_parser("run", help="run one job").add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
         run = jobs.add_parser(name, parents=[delivery], help=purpose(job), description=inspect.getdoc(job))
@@ -125,14 +164,23 @@ def build_parser() -> argparse.ArgumentParser:
     sql.add_argument("query")
     sql.set_defaults(command=_sql)
 
+    samples = commands.add_parser("samples", parents=[delivery], help="look up the samples of a cell, map or player")
+    samples.add_argument("tables", help=_TABLES_HELP)
+    wanted = samples.add_mutually_exclusive_group(required=True)
+    wanted.add_argument("--cell", nargs=3, metavar=("MAP_CODE", "X", "Y"))
+    wanted.add_argument("--map", metavar="MAP_CODE")
+    wanted.add_argument("--player", metavar="NAME")
+    samples.set_defaults(command=_samples)
+
     append = commands.add_parser("append", parents=[delivery], help="add rows to a table under its defaults and rules")
     append.add_argument("warehouse")
     append.add_argument("table", choices=MODEL_TABLES)
     append.add_argument("parquet", help="the rows to add; columns may be left out")
     append.set_defaults(command=_append)
 
-    refresh = commands.add_parser("refresh", parents=[delivery], help="rebuild the stored questionnaire summary")
+    refresh = commands.add_parser("refresh", parents=[delivery], help="bring the stored summary and layouts up to date")
     refresh.add_argument("warehouse")
+    refresh.add_argument("--all-layouts", action="store_true", help="also store the layouts that are not there yet")
     refresh.set_defaults(command=_refresh)
 
     superseded = commands.add_parser("superseded", help="list the data folders that are no longer in use")

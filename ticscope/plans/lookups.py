@@ -2,25 +2,50 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticscope.functions.geometry import in_cell
 from ticscope.model import Model
-from ticscope.operators.relational import join_summary
+from ticscope.operators.relational import join_summary, rows_matching
 from ticscope.operators.trajectories import Track, trajectory_ends
-from ticscope.schema import CELL_SIZE
-from ticscope.sources.layouts import by_cell, by_trajectory, clustered
-from ticscope.sources.tables import open_model, open_target
+from ticscope.schema import CELL_SIZE, TELEMETRY
+from ticscope.sources.layouts import BY_CELL, BY_MAP, BY_PLAYER, BY_TRAJECTORY, BY_USER, Layout, by_cell, store_layouts
+from ticscope.sources.tables import open_folder, open_target
+from ticscope.sources.warehouse import Snapshot
+
+
+@dataclass(frozen=True)
+class Lookups:
+    """Finds samples by cell, map or player, through those stored layouts that are current.
+
+    A layout that is missing or out of date is passed over, so the answers are always those of the model.
+    """
+
+    tables: Snapshot
 
-BY_TRAJECTORY = "telemetry_by_trajectory"
-BY_CELL = "telemetry_by_cell"
+    def in_cell(self, map_code: str, cell_x: int, cell_y: int) -> DataFrame:
+        inside = BY_CELL.read(self.tables).where(in_cell("pos_x", cell_x) & in_cell("pos_y", cell_y))
+        return inside.join(self._sessions_on(map_code), "participant_id", "left_semi").select(*TELEMETRY.columns)
 
-# Per model table: the name of its lookup copy and the order of its rows.
-LOOKUP_COPIES = {
-    "participants": ("participants_by_player", ["player_id", "game_id", "participant_id"]),
-    "games": ("games_by_map", ["map_id", "game_id"]),
-    "ux_answers": ("ux_answers_by_user", ["user_id", "answer_id"]),
-}
+    def on_map(self, map_code: str) -> DataFrame:
+        return self._samples_of(self._sessions_on(map_code))
+
+    def of_player(self, player_name: str) -> DataFrame:
+        players = self.tables.model.players.where(F.col("player_name") == player_name)
+        return self._samples_of(rows_matching(BY_PLAYER.read(self.tables), players.select("player_id")))
+
+    def _sessions_on(self, map_code: str) -> DataFrame:
+        maps = self.tables.model.game_maps.where(F.col("map_code") == map_code)
+        games = rows_matching(BY_MAP.read(self.tables), maps.selectExpr("id_map AS map_id"))
+        return self.tables.model.participants.join(games, "game_id", "left_semi")
+
+    def _samples_of(self, sessions: DataFrame) -> DataFrame:
+        found = rows_matching(BY_TRAJECTORY.read(self.tables), sessions.select("participant_id"))
+        return found.select(*TELEMETRY.columns)
 
 
 def player_holdings(model: Model) -> DataFrame:
@@ -44,11 +69,15 @@ def player_holdings(model: Model) -> DataFrame:
     )
 
 
+def _store(spark: SparkSession, folder: str, target: str | None, *layouts: Layout) -> Snapshot:
+    with open_target(spark, target, start_from=folder).change() as change:
+        store_layouts(change, layouts, open_folder(spark, folder))
+    return change
+
+
 def run_trajectory_store(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store each trajectory together and in order, and list where each one starts and ends."""
-    with open_target(spark, target).change() as change:
-        change.replace({BY_TRAJECTORY: by_trajectory(open_model(spark, folder).telemetry)})
-    return trajectory_ends(change.read(BY_TRAJECTORY))
+    return trajectory_ends(_store(spark, folder, target, BY_TRAJECTORY).read(BY_TRAJECTORY.name))
 
 
 def run_cell_store(
@@ -60,14 +89,14 @@ def run_cell_store(
     y: str = "pos_y",
 ) -> DataFrame:
     """Store the samples grouped by grid cell, and return each sample's cell."""
-    with open_target(spark, target).change() as change:
-        change.replace({BY_CELL: by_cell(open_model(spark, folder).telemetry, cell_size, Track(x=x, y=y))})
-    return change.read(BY_CELL).select("tel_id", "participant_id", "cell_x", "cell_y", "celda")
+    layout = replace(BY_CELL, arrange=partial(by_cell, cell_size=cell_size, track=Track(x=x, y=y)))
+    stored = _store(spark, folder, target, layout).read(layout.name)
+    return stored.select("tel_id", "participant_id", "cell_x", "cell_y", "celda")
 
 
 def run_player_games_lookup(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store participants, games and sheets for lookup by player, map and user, and list what each player has."""
-    model = open_model(spark, folder)
-    with open_target(spark, target).change() as change:
-        change.replace({copy: clustered(model[name], order) for name, (copy, order) in LOOKUP_COPIES.items()})
-    return player_holdings(model.replace(**{name: change.read(copy) for name, (copy, _) in LOOKUP_COPIES.items()}))
+    layouts = (BY_PLAYER, BY_MAP, BY_USER)
+    stored = _store(spark, folder, target, *layouts)
+    copies = {layout.table: stored.read(layout.name) for layout in layouts}
+    return player_holdings(open_folder(spark, folder).model.replace(**copies))

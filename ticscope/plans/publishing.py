@@ -10,7 +10,7 @@ from ticscope.operators.relational import union_all
 from ticscope.plans.reports import HOTSPOT_VIEW, MOVEMENT_VIEW, Reports
 from ticscope.schema import MODEL_TABLES
 from ticscope.sources.layouts import clustered
-from ticscope.sources.tables import open_model, open_target
+from ticscope.sources.tables import open_folder, open_model, open_target
 from ticscope.sources.warehouse import Change, Snapshot
 
 UX_SUMMARY = "mv_player_ux_summary"
@@ -58,8 +58,12 @@ def publish_reports(change: Change, model: Model) -> Reports:
     return reports
 
 
-def register_views(reports: Reports, published: Snapshot) -> None:
-    """Make the model's tables, the two report views and everything in ``published`` queryable in SQL."""
+def register_views(published: Snapshot, reports: Reports | None = None) -> None:
+    """Make the model's tables, the two report views and everything in ``published`` queryable in SQL.
+
+    This reads no rows. Pass ``reports`` to base the views on summaries that were worked out already.
+    """
+    reports = reports or Reports(published.model, look_ahead=False)
     views = {name: published.read(name) for name in published.folders.keys() - MODEL_TABLES.keys()}
     views.update({name: reports.model[name] for name in MODEL_TABLES})
     views.update({MOVEMENT_VIEW: reports.player_movement(), HOTSPOT_VIEW: reports.sector_hotspots()})
@@ -67,6 +71,12 @@ def register_views(reports: Reports, published: Snapshot) -> None:
         rows.createOrReplaceTempView(name)
 
 
+def answer_sql(spark: SparkSession, folder: str, query: str) -> DataFrame:
+    """Run SQL over the tables and views of a folder as they stand now. Only the tables it uses are read."""
+    register_views(open_folder(spark, folder))
+    return spark.sql(query)
+
+
 def control_totals(spark: SparkSession) -> DataFrame:
     """The row count and one column's sum of each output, read back by name as a consumer would."""
     return union_all(
@@ -83,5 +93,5 @@ def run_analytics_publish(spark: SparkSession, folder: str, target: str | None =
     """Publish all reports, views and the questionnaire summary, and return their control totals."""
     with open_target(spark, target).change() as change:
         reports = publish_reports(change, open_model(spark, folder))
-    register_views(reports, change)
+    register_views(change, reports)
     return control_totals(spark)

@@ -16,11 +16,12 @@ from ticscope.functions.numbers import rounded_ratio, wide
 from ticscope.model import Model
 from ticscope.operators.grid import CELL
 from ticscope.operators.relational import first_per_group
-from ticscope.operators.trajectories import path_lengths, tic_spans, tics_between
+from ticscope.operators.trajectories import SESSIONS, path_lengths, tic_spans, tics_between
 from ticscope.plans import links
 from ticscope.schema import CELL_SIZE, TICS_PER_SECOND
 from ticscope.session import concurrently, materialize
-from ticscope.sources.tables import open_model
+from ticscope.sources.layouts import BY_CELL
+from ticscope.sources.tables import open_folder, open_model
 
 MOVEMENT_VIEW = "v_player_movement"
 HOTSPOT_VIEW = "v_sector_hotspots"
@@ -30,16 +31,18 @@ class Reports:
     """The reports over one state of the model.
 
     All of them start from one of three small summaries of the samples. Call ``share_summaries``
-    before running several, and the samples are summarised once for all.
+    before running several, and the samples are summarised once for all. With ``look_ahead`` off,
+    no sample is read until a report on paths is run, not even to find the long sessions.
     """
 
-    def __init__(self, model: Model, cell_size: float = CELL_SIZE):
+    def __init__(self, model: Model, cell_size: float = CELL_SIZE, look_ahead: bool = True):
         self.model = model
         self.cell_size = cell_size
+        self.look_ahead = look_ahead
 
     @cached_property
     def paths(self) -> DataFrame:
-        return path_lengths(self.model.telemetry)
+        return path_lengths(SESSIONS.points(self.model.telemetry, look_ahead=self.look_ahead))
 
     @cached_property
     def spans(self) -> DataFrame:
@@ -273,5 +276,9 @@ def run_player_ux_summary(spark: SparkSession, folder: str) -> DataFrame:
 def run_cell_stats(
     spark: SparkSession, folder: str, map_code: str = "E3M2", cell_x: int = 0, cell_y: int = -2
 ) -> DataFrame:
-    """Sample count and mean health in one cell of one map."""
-    return Reports(open_model(spark, folder)).cell_stats(map_code, cell_x, cell_y)
+    """Sample count and mean health in one cell of one map.
+
+    Reads the samples stored by cell if that layout is current.
+    """
+    tables = open_folder(spark, folder)
+    return Reports(tables.model.replace(telemetry=BY_CELL.read(tables))).cell_stats(map_code, cell_x, cell_y)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,12 @@ from pyspark.sql import functions as F
 from ticscope.loading.core import load_core
 from ticscope.loading.questionnaires import ensure_answer_sheets, register_questionnaires
 from ticscope.loading.scores import load_scores
-from ticscope.loading.staging import ACCEPTED, stage_uploads
+from ticscope.loading.staging import ACCEPTED, parse_stored_uploads, stage_uploads
 from ticscope.operators.constraints import utc_now
 from ticscope.plans import links
 from ticscope.plans.publishing import publish_reports, register_views
 from ticscope.plans.reports import Reports
-from ticscope.schema import ITEMS, MAIN_QUESTIONNAIRE, SCORE_FEED, STAGING, UPLOAD_LINES
+from ticscope.schema import ITEMS, MAIN_QUESTIONNAIRE, SCORE_FEED, STAGING
 from ticscope.sources.tables import open_model, open_target, read_table
 from ticscope.sources.warehouse import Change, Warehouse
 
@@ -26,9 +27,13 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class StudyInputs:
-    """Uploaded lines, submitted scores, map titles, and the definitions that hold the questionnaire."""
+    """What a study starts from.
 
-    uploads: DataFrame
+    ``uploads`` parses the uploaded lines, and is not called if a resumed run has staged them.
+    ``definitions`` holds the questionnaire that the submitted ``scores`` belong to.
+    """
+
+    uploads: Callable[[], DataFrame]
     scores: DataFrame
     map_titles: DataFrame
     definitions: DataFrame
@@ -46,7 +51,7 @@ def conduct_study(inputs: StudyInputs, warehouse: Warehouse, run_name: str | Non
     loaded_at = utc_now()
 
     def stage(change: Change) -> None:
-        stage_uploads(change, inputs.uploads, admit=[ACCEPTED])
+        stage_uploads(change, inputs.uploads(), admit=[ACCEPTED])
 
     def load(change: Change) -> None:
         load_core(change, change.read(STAGING.name), inputs.map_titles, loaded_at)
@@ -63,7 +68,7 @@ def conduct_study(inputs: StudyInputs, warehouse: Warehouse, run_name: str | Non
     log.info("Publishing the reports")
     with warehouse.change() as change:
         reports = publish_reports(change, change.model)
-    register_views(reports, change)
+    register_views(change, reports)
     return reports
 
 
@@ -94,7 +99,7 @@ def run_study_end_to_end(
 ) -> DataFrame:
     """Run the whole study from its raw inputs, and return an overview of every player."""
     inputs = StudyInputs(
-        uploads=read_table(spark, folder, UPLOAD_LINES),
+        uploads=partial(parse_stored_uploads, spark, folder),
         scores=read_table(spark, folder, SCORE_FEED),
         map_titles=open_model(spark, folder).game_maps,
         definitions=read_table(spark, folder, ITEMS),
