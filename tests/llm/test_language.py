@@ -83,7 +83,8 @@ def test_odd_rows_and_other_columns(spark, models):
 
 def test_ties_go_to_the_first_language_and_the_sample_is_bounded(spark):
     docs = documents(spark, ["same words"] * 4, ids=[1, 1, 2, 2], langs=["zz", "zz", "aa", "aa"])
-    assert {(row.lang_pred, row.score) for row in identify_languages(docs, fit_languages(docs)).collect()} == {("aa", 0.5)}
+    found = identify_languages(docs, fit_languages(docs)).collect()
+    assert {(row.lang_pred, row.score) for row in found} == {("aa", 0.5)}
     many = documents(spark, [f"text {number:05}" for number in range(500)], langs=["en"] * 500)
     assert 0 < language._sample(many, 200).count() <= 20
 

@@ -35,7 +35,8 @@ def plain_spans(text):
 
 def test_patterns_equal_a_plain_scan(spark, tmp_path):
     rng = random.Random(0)
-    pieces = [ACCESS, ACCESS[:-1], HEX, HEX[:-1], RANDOM, "Token", "API_key", "ſecret", "=", ": ", '"', " ", "😀", "\n", "ab"]
+    pieces = [ACCESS, ACCESS[:-1], HEX, HEX[:-1], RANDOM, "Token", "API_key", "ſecret"]
+    pieces += ["=", ": ", '"', " ", "😀", "\n", "ab"]
     texts = [
         *ODD_TEXTS,
         "token=token =abcdefg",

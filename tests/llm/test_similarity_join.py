@@ -76,15 +76,16 @@ def test_against_sql_with_buckets_that_never_get_small(spark, small_study, tmp_p
         *(f"{numbered('passage', 60)} {prose(seed, 5 + seed)}" for seed in range(40)),
         *(edited(numbered("long", 40_000), 300, seed) for seed in range(2)),
     ]
-    docs = documents(spark, texts, ids=range(-len(texts), 0)).union(spark.read.parquet(f"{small_study}/documents.parquet"))
-    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    given = spark.read.parquet(f"{small_study}/documents.parquet")
+    documents(spark, texts, ids=range(-len(texts), 0)).union(given).write.parquet(f"{tmp_path}/documents.parquet")
     joined = jaccard_join(spark.read.parquet(f"{tmp_path}/documents.parquet"), search=ChosenPaths(bucket_limit=10))
     assert_as_stated(joined, str(tmp_path), "jaccard_join")
 
 
 def test_one_row_of_each_class_stays(spark):
     long = numbered("w", 100)
-    rows = [(3, long), (2, f"{long} more"), (2, f"{long} more"), (None, long), (4, None), (5, ""), (5, "own"), (6, "OWN")]
+    rows = [(3, long), (2, f"{long} more"), (2, f"{long} more"), (None, long), (4, None), (5, "")]
+    rows += [(5, "own"), (6, "OWN")]
     docs = documents(spark, [text for _, text in rows], ids=[doc_id for doc_id, _ in rows])
     docs = with_clashing_columns(docs, "document", "node", "digest", "leader", "sketch")
     kept = drop_near_duplicates(docs)

@@ -67,7 +67,8 @@ def test_held_out_labels_have_no_effect(spark, tmp_path):
     for flipped in (False, True):
         folder = tmp_path / str(flipped)
         labels = [(doc_id, int((doc_id % 5 == 0) != (flipped and held_out[doc_id]))) for doc_id in range(600)]
-        spark.createDataFrame([*labels, (700, None)], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+        labels = spark.createDataFrame([*labels, (700, None)], "doc_id long, toxic int")
+        labels.write.parquet(f"{folder}/labels.parquet")
         documents(spark, list(map(text_of, range(600)))).write.parquet(f"{folder}/documents.parquet")
         results.append(sorted(run_toxicity_scores(spark, str(folder)).collect()))
     assert results[0] == results[1]

@@ -5,7 +5,7 @@ WITH vectors AS (
 ),
 scored AS (
     SELECT q.vec_id AS query_id, v.vec_id,
-           coalesce(list_sum([pair[1]::BIGINT * pair[2]::BIGINT FOR pair IN list_zip(q.weights, v.weights)]), 0) AS score
+           coalesce(list_sum([xy[1]::BIGINT * xy[2]::BIGINT FOR xy IN list_zip(q.weights, v.weights)]), 0) AS score
     FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id
     WHERE q.vec_id % 50 = 0
 )

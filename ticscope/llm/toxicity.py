@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticscope.llm.arrays import list_array, owners_of, row_sums, sorted_distinct, unpack_lists
+from ticscope.llm.arrays import list_array, owners_of, row_sums, unpack_lists
 from ticscope.llm.corpus import in_fold, read_corpus_table, whole_text
 from ticscope.llm.tasks import text_function, text_slices
 from ticscope.llm.words import NOT_ALPHANUMERIC, split_words
