@@ -1,12 +1,12 @@
 """For each set, one sufficiently similar set of another owner, without comparing all pairs.
 
-The search is exact: a set that has a match gets one. Three things keep it small.
+Every match is verified exactly, and a set whose only match lies right on the threshold is still
+found with the stated recall. Three things keep the search small.
 
-* Sets within Hamming distance ``d`` agree completely on at least one of ``d + 1`` hash parts of
-  their elements (Arasu, Ganti and Kaushik, 2006), so only sets that share such a part meet.
-* Each part's sets stand on shelves of a few. A set looks at one shelf, then at more and more,
-  and leaves the search at its first match. Popular parts are therefore never joined whole, except
-  by the sets that match nothing.
+* Only sets that agree on a whole band of MinHash values meet. A band is long enough to be very
+  unlikely for sets that merely overlap.
+* Each band's sets stand on shelves of a few. A set looks at one shelf, then at more and more,
+  and leaves the search at its first match. No shelf is left out for a set that has none.
 * A fixed-size parity sketch gives a lower bound on the Hamming distance, and rules out nearly all
   false candidates inside the join. The most promising of the rest is verified on its elements,
   which are never gathered into one row. If the sketch has misled a set, all its candidates are.
@@ -14,17 +14,22 @@ The search is exact: a set that has a match gets one. Three things keep it small
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticscope.functions.keys import bucket_of
 from ticscope.operators.relational import first_per_group, join_summary, union_all
 from ticscope.session import materialize
 
-SHELF_SIZE = 16
+SHELF_SIZE = 4
 SHELF_GROWTH = 32
+RECALL = 0.99
+# A band is so long that a pair on the threshold shares it about this often.
+BAND_CHANCE = 0.1
+MAX_BAND_LENGTH = 16
 
 _SKETCH = ["sketch_0", "sketch_1", "sketch_2", "sketch_3"]
 _CONTENT = ["group", "size", "digest_0", "digest_1"]
@@ -33,7 +38,7 @@ _MATCH = ["match_id", "similarity"]
 
 
 def find_similar_sets(
-    elements: DataFrame, threshold: float, min_size: int = 1, shelf_size: int = SHELF_SIZE
+    elements: DataFrame, threshold: float, min_size: int = 1, recall: float = RECALL, shelf_size: int = SHELF_SIZE
 ) -> DataFrame:
     """One row per set that has a match: ``set_id``, ``match_id`` and their Jaccard ``similarity``.
 
@@ -47,7 +52,7 @@ def find_similar_sets(
     elements = materialize(elements.select("set_id", "group", "owner", "element"))
     sets = _describe(elements).where(F.col("size") >= min_size)
     distinct = materialize(first_per_group(sets, [*_CONTENT, "owner"], ["set_id"]))
-    cards = materialize(_shelved(_parts(elements, distinct, ratio), shelf_size))
+    cards = materialize(_shelved(_bands(elements, distinct, threshold, recall), shelf_size))
     matches = distinct.join(_search(cards, elements, ratio), "set_id").select(*_CONTENT, "owner", *_MATCH)
     return sets.join(matches, [*_CONTENT, "owner"]).select("set_id", *_MATCH)
 
@@ -83,59 +88,39 @@ def _describe(elements: DataFrame) -> DataFrame:
     )
 
 
-def _part_level(size: Column, ratio: Fraction) -> Column:
-    """The first level with more parts than a set of ``size`` can have differences from a match."""
-    max_distance = F.floor(size * (ratio.denominator - ratio.numerator) / ratio.numerator)
-    return F.ceil(F.log2(max_distance + 0.5) * 2 + 1e-9)
+def _bands(elements: DataFrame, sets: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """One row per set and ``band`` signature, with as many bands as the recall needs.
 
-
-def _part_count(level: Column) -> Column:
-    """Grows by the square root of 2, so sets of nearby sizes use the same few partitions."""
-    return F.round(F.pow(2, level / 2)).cast("long")
-
-
-def _parts(elements: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """One row per set and ``part`` signature, at every level on which a possible match may look for it.
-
-    A set itself ``searches`` on just one level. Of identical sets only two, with different owners,
-    are ``offered`` as matches: one of them will do for anybody.
+    Of identical sets only two, with different owners, are ``offered`` as matches: one of them will
+    do for anybody.
     """
-    size = F.col("size")
-    smallest = F.ceil(size * ratio.numerator / ratio.denominator)
-    largest = F.floor(size * ratio.denominator / ratio.numerator)
-    levels = F.sequence(_part_level(smallest, ratio), _part_level(largest, ratio))
-    split = sets.withColumn("parts", F.explode(F.array_distinct(F.transform(levels, _part_count))))
-    filled = (
-        elements.join(split.select("set_id", "parts"), "set_id")
-        .groupBy("set_id", "parts", bucket_of(F.col("parts"), "parts", "element").alias("part_no"))
-        .agg(F.bit_xor(F.xxhash64("element")).alias("content"))
+    length = min(range(1, MAX_BAND_LENGTH + 1), key=lambda size: (abs(threshold**size - BAND_CHANCE), -size))
+    bands = math.ceil(math.log1p(-recall) / math.log1p(-(threshold**length))) if threshold < 1 else 1
+    least_hashes = (F.min(F.xxhash64("draw", F.lit(place))) for place in range(length))
+    signatures = (
+        elements.join(sets, "set_id", "left_semi")
+        .select("set_id", F.xxhash64("group", "element").alias("hash"))
+        .withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .withColumn("draw", F.xxhash64("hash", "number"))
+        .groupBy("set_id", "number")
+        .agg(F.xxhash64(*least_hashes).alias("band"))
     )
     copy_no = F.row_number().over(Window.partitionBy(*_CONTENT).orderBy("set_id"))
     offered = sets.withColumn("copy_no", copy_no).where("copy_no <= 2").select("set_id", F.lit(True).alias("offered"))
-    return (
-        split.join(offered, "set_id", "left")
-        .withColumn("part_no", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-        .join(filled, ["set_id", "parts", "part_no"], "left")
-        .select(
-            *_CARD,
-            "group",
-            F.xxhash64("parts", "part_no", "content").alias("part"),
-            (F.col("parts") == _part_count(_part_level(size, ratio))).alias("searches"),
-            F.col("offered").isNotNull().alias("offered"),
-        )
-    )
+    cards = sets.join(offered, "set_id", "left").join(signatures, "set_id")
+    return cards.select(*_CARD, "group", "band", F.col("offered").isNotNull().alias("offered"))
 
 
-def _shelved(parts: DataFrame, shelf_size: int) -> DataFrame:
-    """Add the part's number of ``shelves`` and the set's own ``shelf``. Parts that nobody shares are dropped."""
-    parts = materialize(parts)
+def _shelved(cards: DataFrame, shelf_size: int) -> DataFrame:
+    """Add the band's number of ``shelves`` and the set's own ``shelf``. Bands that nobody shares are dropped."""
+    cards = materialize(cards)
     shelves = (
-        parts.groupBy("group", "part")
+        cards.groupBy("group", "band")
         .agg(F.ceil(F.count_if("offered") / shelf_size).alias("shelves"), (F.count("*") > 1).alias("shared"))
         .where("shared")
     )
-    return join_summary(parts, shelves, ["group", "part"]).withColumn(
-        "shelf", bucket_of(F.col("shelves"), "set_id", "part")
+    return join_summary(cards, shelves, ["group", "band"]).withColumn(
+        "shelf", bucket_of(F.col("shelves"), "set_id", "band")
     )
 
 
@@ -143,18 +128,18 @@ def _candidates(searching: DataFrame, cards: DataFrame, first: int, upto: int, r
     """Pairs that may match, from the shelves ``first`` to ``upto`` (excluded) on from each set's own."""
     offsets = F.sequence(F.lit(first).cast("long"), F.least(F.lit(upto), "shelves") - 1)
     visits = (
-        searching.where(F.col("searches") & (F.col("shelves") > first))
+        searching.where(F.col("shelves") > first)
         .withColumn("offset", F.explode(offsets))
-        .select(*_CARD, "group", "part", ((F.col("shelf") + F.col("offset")) % F.col("shelves")).alias("shelf"))
+        .select(*_CARD, "group", "band", ((F.col("shelf") + F.col("offset")) % F.col("shelves")).alias("shelf"))
     )
     stock = cards.where("offered").select(
-        *(F.col(name).alias(f"their_{name}") for name in _CARD), "group", "part", "shelf"
+        *(F.col(name).alias(f"their_{name}") for name in _CARD), "group", "band", "shelf"
     )
     least_distance = sum(F.bit_count(F.col(word).bitwiseXOR(F.col(f"their_{word}"))) for word in _SKETCH)
     sizes = F.col("size") + F.col("their_size")
     close = least_distance * (ratio.denominator + ratio.numerator) <= sizes * (ratio.denominator - ratio.numerator)
     return (
-        visits.join(stock, ["group", "part", "shelf"])
+        visits.join(stock, ["group", "band", "shelf"])
         .where(close & (F.col("owner") != F.col("their_owner")))
         .select("set_id", "their_set_id", sizes, least_distance)
         .toDF("set_id", "match_id", "sizes", "least_distance")
