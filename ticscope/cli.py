@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -119,11 +119,31 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
         result.show(args.rows, truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def _delivery_options() -> argparse.ArgumentParser:
     delivery = argparse.ArgumentParser(add_help=False)
     delivery.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     delivery.add_argument("--rows", type=int, default=20, help="how many rows to show (default: 20)")
-    parser = argparse.ArgumentParser(prog="ticscope", description=__doc__)
+    return delivery
+
+
+def add_jobs(parser: argparse.ArgumentParser, jobs: Mapping[str, Job], target_help: str = _TARGET_HELP) -> None:
+    """Give the parser one command per job, with an option for each of its parameters."""
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for name, job in jobs.items():
+        run = commands.add_parser(name, parents=[_delivery_options()], help=purpose(job), description=job.__doc__)
+        run.add_argument("tables", help=_TABLES_HELP)
+        for option in _options(job):
+            run.add_argument(
+                f"--{option.name.replace('_', '-')}",
+                type=_OPTION_TYPES.get(option.annotation, str),
+                default=option.default,
+                help=target_help if option.name == "target" else "(default: %(default)s)",
+            )
+        run.set_defaults(command=_run, job=job)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser, delivery = argparse.ArgumentParser(prog="ticscope", description=__doc__), _delivery_options()
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     study = commands.add_parser("study", parents=[delivery], help="load CSV files and publish all reports")
@@ -146,18 +166,7 @@ def build_parser() -> argparse.ArgumentParser:
     merge.add_argument("warehouse")
     merge.set_defaults(command=_merge)
 
-    jobs = commands.add_parser("run", help="run one job").add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
-        run = jobs.add_parser(name, parents=[delivery], help=purpose(job), description=inspect.getdoc(job))
-        run.add_argument("tables", help=_TABLES_HELP)
-        for option in _options(job):
-            run.add_argument(
-                f"--{option.name.replace('_', '-')}",
-                type=_OPTION_TYPES.get(option.annotation, str),
-                default=option.default,
-                help=_TARGET_HELP if option.name == "target" else "(default: %(default)s)",
-            )
-        run.set_defaults(command=_run, job=job)
+    add_jobs(commands.add_parser("run", help="run one job"), all_jobs())
 
     sql = commands.add_parser("sql", parents=[delivery], help="query the tables, views and stored reports")
     sql.add_argument("tables", help=_TABLES_HELP)
@@ -189,9 +198,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> int:
     """Run one command and return the exit status."""
-    args = build_parser().parse_args(argv)
+    args = (parser or build_parser()).parse_args(argv)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("ticscope").setLevel(logging.INFO)
     try:

@@ -10,6 +10,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,11 +22,17 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job by its name, without the prefix."""
+    """Every job on the study's tables."""
+    return jobs_in(loading, quality, plans, streaming, learning)
+
+
+def jobs_in(*packages: ModuleType) -> dict[str, Job]:
+    """The jobs of some packages by their names, without the prefix."""
     modules = [
         importlib.import_module(found.name)
-        for package in (loading, quality, plans, streaming, learning)
+        for package in packages
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+        if not found.name.endswith(".__main__")
     ]
     return {
         name.removeprefix(PREFIX): function
