@@ -20,7 +20,7 @@ def tokens_of(text):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_class_model(documents(spark, TRAINING), n_classes=5, n_words=20, n_endings=10)
+    return fit_class_model(documents(spark, TRAINING), n_classes=5, n_words=25, seed_words=10, n_endings=10)
 
 
 def test_exchange_finds_words_with_the_same_neighbours():
@@ -41,6 +41,15 @@ def test_no_single_move_improves_the_result(monkeypatch):
             assert log_likelihood(class_bigrams(bigrams, moved, 5)) <= reached + 1e-6
 
 
+def test_words_that_end_alike_part_company_when_their_neighbours_differ(spark):
+    nouns, verbs = ([f"{stem}{number}ing" for number in range(4)] for stem in ("noun", "verb"))
+    docs = documents(spark, [f"the {noun} is {verb}" for noun in ["cat"] * 8 + nouns for verb in ["out"] * 8 + verbs])
+    words = pa.array([word.encode() for word in ["cat", *nouns, "out", *verbs]])
+    model = fit_class_model(docs, n_classes=5, seed_words=4)
+    classes = model.classes[model.units.of(words)].tolist()
+    assert classes == [classes[0]] * 5 + [classes[5]] * 5 and classes[0] != classes[5]
+
+
 def test_probabilities_add_up_to_one(model):
     counts = Counter(token for text in TRAINING for token in tokens_of(text))
     seen, unseen = model.classes[model.units.of(pa.array(list(counts)))], model.classes[len(model.units.words) :]

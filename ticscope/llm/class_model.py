@@ -3,8 +3,11 @@
 The probability of a word is that of its class after the previous word's class, times that of the
 word within its class. All counts are exact and cover every training text.
 
-Classes are found by exchange clustering over *units*. Each of the commonest words is a unit; the
-others, too rare to be placed by their own neighbours, move together with the words that end alike.
+Classes are found by exchange clustering over *units*. Each common word is a unit; the others, too
+rare to be placed by their own neighbours, go with the words that end alike. The commonest words
+and the endings are exchanged first, one by one. With the classes thus seeded, Spark gathers the
+neighbours of every other common word and exchanges those words in parallel.
+
 The vocabulary grows with the corpus and stays a table. Its commonest part is broadcast, which
 also leaves no hot key in the join that fetches the counts of the rest.
 """
@@ -12,7 +15,7 @@ also leaves no hot key in the join that fetches the counts of the rest.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticscope.llm.arrays import list_array, row_sums, struct_array
+from ticscope.llm.arrays import list_array, owners_of, row_sums, run_starts, struct_array, unpack_lists
 from ticscope.llm.corpus import in_fold, read_corpus_table, whole_text
 from ticscope.llm.tasks import per_worker, text_function, text_slices
 from ticscope.llm.word_classes import class_bigrams, exchange_classes
@@ -31,6 +34,8 @@ from ticscope.session import materialize
 END = b""
 ADDED_COUNT = 0.1
 ENDING_BYTES = 3
+# A word seen less often goes by its ending, unless it is among those that seed the classes.
+MIN_EXCHANGED_COUNT = 5
 CHUNK_BYTES = 4 << 20
 BROADCAST_WORDS = 1 << 18
 LONGEST_BROADCAST_BYTES = 64
@@ -90,14 +95,13 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "token binary, count long").groupBy("token").agg(F.sum("count").alias("count"))
 
 
-def _count_bigrams(texts: DataFrame, units: Units) -> np.ndarray:
-    """How often each unit follows each other. A text's first token follows an end token."""
-    size = len(units)
+def _count_bigrams(texts: DataFrame, number: Callable[[pa.Array], np.ndarray], size: int) -> np.ndarray:
+    """How often each of ``size`` numbers, given to tokens, follows each other. A text starts after an end token."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size * size, np.int64)
         for distinct, numbers, _ in _tokenized(batches):
-            sequence = units.of(distinct)[numbers]
+            sequence = number(distinct)[numbers]
             np.add.at(counts, np.roll(sequence, 1) * size + sequence, 1)
         pairs = np.flatnonzero(counts)
         yield pa.record_batch({"pair": pairs, "count": counts[pairs]})
@@ -109,6 +113,48 @@ def _count_bigrams(texts: DataFrame, units: Units) -> np.ndarray:
     return bigrams.reshape(size, size)
 
 
+def _exchange_in_parallel(
+    texts: DataFrame, units: Units, classes: np.ndarray, pairs: np.ndarray, movable: range
+) -> np.ndarray:
+    """The classes after every ``movable`` unit has gone to the class under which its neighbours are likeliest.
+
+    All units move at once, so the classes are taken as they stand. If each unit counted its own
+    effect on a class, all would flock to the smallest. A unit's profile counts its successors by
+    class, and then its predecessors.
+    """
+    n_classes, width = len(pairs), 2 * len(pairs)
+    log_chances = np.log(np.hstack([_witten_bell(side, np.ones(n_classes)) for side in (pairs, pairs.T)]))
+
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(units) * width, np.int32)
+        for distinct, numbers, _ in _tokenized(batches):
+            sequence = units.of(distinct)[numbers]
+            at = np.flatnonzero((sequence >= movable.start) & (sequence < movable.stop))
+            for places in (classes[sequence[at + 1]], n_classes + classes[sequence[at - 1]]):
+                np.add.at(counts, sequence[at] * width + places, np.int32(1))
+        filled = np.flatnonzero(counts)
+        starts = np.flatnonzero(run_starts(filled // width))
+        lists = (list_array(np.append(starts, len(filled)), part) for part in (filled % width, counts[filled]))
+        columns = [filled[starts] // width, *(part.cast(pa.list_(pa.int32())) for part in lists)]
+        yield pa.record_batch(columns, ["unit", "places", "counts"])
+
+    def exchange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        profiles, seen = np.zeros((len(units), width)), np.zeros(len(units), bool)
+        for batch in batches:
+            unit, (places, offsets) = batch["unit"].to_numpy(), unpack_lists(batch["places"])
+            counts = unpack_lists(batch["counts"])[0].astype(float)
+            np.add.at(profiles.reshape(-1), unit[owners_of(offsets)] * width + places, counts)
+            seen[unit] = True
+        own = np.flatnonzero(seen)
+        yield pa.record_batch({"unit": own, "class": 1 + (profiles[own] @ log_chances[1:].T).argmax(axis=1)})
+
+    partial = texts.mapInArrow(profile, "unit long, places array<int>, counts array<int>")
+    moves = partial.repartition("unit").mapInArrow(exchange, "unit long, class long").toArrow()
+    moved = classes.copy()
+    moved[moves["unit"].to_numpy()] = moves["class"].to_numpy()
+    return moved
+
+
 def _commonest(counts: DataFrame, n_tokens: int, size: int) -> pa.Table:
     """Up to ``size`` short tokens. The floor on their counts lets at most 32 times as many into the sort."""
     likely = (F.col("count") > n_tokens // (32 * size)) & (F.length("token") <= LONGEST_BROADCAST_BYTES)
@@ -122,18 +168,29 @@ def _witten_bell(pairs: np.ndarray, in_use: np.ndarray) -> np.ndarray:
     return (pairs + successors * frequencies / frequencies.sum()) / (pairs.sum(axis=1, keepdims=True) + successors)
 
 
-def fit_class_model(docs: DataFrame, n_classes: int = 64, n_words: int = 1535, n_endings: int = 511) -> ClassModel:
+def fit_class_model(
+    docs: DataFrame,
+    n_classes: int = 64,
+    n_words: int = 65_535,
+    seed_words: int = 1023,
+    n_endings: int = 511,
+    sweeps: int = 1,
+) -> ClassModel:
     """Learn from every whole ``text``, as often as it occurs; a null one is empty.
 
     Tokens are the runs between ASCII white space, with A-Z in lower case, and one end token per
-    text. ``n_words`` words and ``n_endings`` endings become units; the driver holds a square matrix
-    of about their sum. Each unit of endings keeps a share of its class for words never seen.
+    text. Up to ``n_words`` words and ``n_endings`` endings become units. The endings and
+    ``seed_words`` of the words seed the classes, from a square matrix of their bigrams on the driver;
+    each of the ``sweeps`` over the other words takes two passes over the texts. Each unit of endings
+    keeps a share of its class for words never seen.
     """
     texts = docs.select(whole_text().alias("text"))
     counts = materialize(_count_tokens(texts))
     n_tokens, n_distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     words = counts.where(F.length("token") > 0)
-    common = _commonest(words, n_tokens, n_words)["token"].to_pylist()
+    ranked = _commonest(words, n_tokens, n_words)
+    often_seen = np.count_nonzero(ranked["count"].to_numpy() >= MIN_EXCHANGED_COUNT)
+    common = ranked["token"][: max(seed_words, often_seen)].to_pylist()
     listed = docs.sparkSession.createDataFrame(pa.table({"token": [END, *common]}))
     endings = (
         words.join(F.broadcast(listed), "token", "left_anti")
@@ -144,13 +201,18 @@ def fit_class_model(docs: DataFrame, n_classes: int = 64, n_words: int = 1535, n
         .toArrow()
     )
     units = Units(pa.array([END, *common]), endings["ending"].combine_chunks())
-    bigrams = _count_bigrams(texts, units)
-    classes = exchange_classes(bigrams, n_classes)
+    seeds = Units(pa.array([END, *common[:seed_words]]), units.endings)
+    bigrams = _count_bigrams(texts, seeds.of, len(seeds))
+    seeded = exchange_classes(bigrams, n_classes)
+    classes = np.append(seeded[seeds.of(units.words)], seeded[len(seeds.words) :])
+    pairs = class_bigrams(bigrams, seeded, n_classes)
+    for _ in range(sweeps):
+        classes = _exchange_in_parallel(texts, units, classes, pairs, range(len(seeds.words), len(units.words)))
+        pairs = _count_bigrams(texts, lambda tokens, classes=classes: classes[units.of(tokens)], n_classes)
 
     by_ending = endings["words"].to_numpy()
     unlisted = max(0, n_distinct - len(units.words) - by_ending.sum())
     outcomes = np.bincount(classes, [*np.ones(len(units.words)), *(by_ending + 1), unlisted + 1], n_classes)
-    pairs = class_bigrams(bigrams, classes, n_classes)
     masses = pairs.sum(axis=0) + ADDED_COUNT * outcomes
     return ClassModel(counts, n_tokens, n_distinct, units, classes, _witten_bell(pairs, outcomes > 0), masses)
 

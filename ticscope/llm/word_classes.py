@@ -40,20 +40,30 @@ def _joining_gains(pairs: np.ndarray, following: np.ndarray, preceding: np.ndarr
     return across + inside - totals
 
 
+def _exchange(pairs: np.ndarray, own: int, following: np.ndarray, preceding: np.ndarray, doubled: float) -> int:
+    """Move a word from its ``own`` class to the best but class 0, staying put on a tie, and update ``pairs``."""
+
+    def shift(target: int, sign: int) -> None:
+        pairs[target] += sign * following
+        pairs[:, target] += sign * preceding
+        pairs[target, target] += sign * doubled
+
+    shift(own, -1)
+    gains = _joining_gains(pairs, following, preceding, doubled)
+    best = 1 + gains[1:].argmax()
+    chosen = best if gains[best] > gains[own] else own
+    shift(chosen, 1)
+    return chosen
+
+
 def exchange_classes(bigrams: np.ndarray, n_classes: int) -> np.ndarray:
     """The class of each word, where ``bigrams[a, b]`` counts word ``b`` after word ``a``.
 
     Word 0, the boundary of a text, has class 0 to itself. The others are dealt out in turn, and
-    then each moves to the class where it fits best, staying put on a tie, until little is gained.
+    then each moves to the class where it fits best, over and over, until little is gained.
     """
     classes = np.append(0, 1 + np.arange(len(bigrams) - 1) % (n_classes - 1))
     pairs = class_bigrams(bigrams, classes, n_classes)
-
-    def shift(own: int, following: np.ndarray, preceding: np.ndarray, doubled: float) -> None:
-        pairs[own] += following
-        pairs[:, own] += preceding
-        pairs[own, own] += doubled
-
     for _ in range(MAX_SWEEPS):
         before = log_likelihood(pairs)
         for word in range(1, len(bigrams)):
@@ -61,12 +71,7 @@ def exchange_classes(bigrams: np.ndarray, n_classes: int) -> np.ndarray:
             following, preceding = (np.bincount(classes, side, n_classes) for side in (bigrams[word], bigrams[:, word]))
             following[own] -= doubled
             preceding[own] -= doubled
-            shift(own, -following, -preceding, -doubled)
-            gains = _joining_gains(pairs, following, preceding, doubled)
-            best = 1 + gains[1:].argmax()
-            if gains[best] > gains[own]:
-                classes[word] = best
-            shift(classes[word], following, preceding, doubled)
+            classes[word] = _exchange(pairs, own, following, preceding, doubled)
         if log_likelihood(pairs) - before <= MIN_GAIN * pairs.sum():
             break
     return classes
