@@ -62,7 +62,8 @@ def test_stored_staging_rows_become_samples_without_a_shuffle(spark, awkward):
     assert built.select("tel_id").distinct().count() == built.count()
 
 
-def test_a_hot_key_joined_to_its_own_summary_is_split(spark, configure):
+@pytest.fixture
+def small_skew_limits(configure):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -70,6 +71,18 @@ def test_a_hot_key_joined_to_its_own_summary_is_split(spark, configure):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
+
+
+@pytest.mark.parametrize("name", ["teammate_shared_cells", "orphan_rows"])
+def test_the_samples_of_a_hot_session_are_split_when_joined_to_it(spark, folder_of, small_skew_limits, name):
+    folder = folder_of(participants=[(str(seat), "g", str(seat % 2)) for seat in range(50)], games=[("g", "m")])
+    session = "string(IF(id < 55000, 0, id % 60)) AS participant_id"
+    columns = ["string(id) AS tel_id", session, "int(id % 55000) AS tic", "0D AS pos_x", "0D AS pos_y"]
+    spark.range(0, 60_000, 1, 8).selectExpr(*columns).write.parquet(f"{folder}/telemetry.parquet")
+    assert "skew=true" in executed_plan(all_jobs()[name](spark, folder))
+
+
+def test_a_hot_key_joined_to_its_own_summary_is_split(spark, small_skew_limits):
     rows = spark.range(0, 60_000, 1, 8).selectExpr("IF(id < 55000, 0, id) AS key", "id")
     assert "skew=true" in executed_plan(join_summary(rows, rows.groupBy("key").count(), ["key"]))
 

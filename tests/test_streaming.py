@@ -16,7 +16,7 @@ from ticscope.quality.violations import require_integrity
 from ticscope.schema import GAME_TABLES, TELEMETRY
 from ticscope.sources.warehouse import Warehouse
 from ticscope.streaming import batches
-from ticscope.streaming.batches import MERGE_FAN, KeyedTable, catch_up, compact, follow, read_stream, record
+from ticscope.streaming.batches import MERGE_FAN, KeyedTable, catch_up, compacting, follow, read_stream, record
 from ticscope.streaming.distances import refresh_weekly, run_movement_incremental_refresh
 
 SOURCES = {
@@ -117,8 +117,9 @@ def test_many_small_batches_leave_few_folders_and_few_replaced_rows(spark, wareh
     table, most_folders = KeyedTable("latest", ["id"]), 0
     with warehouse.change() as change:
         for batch in range(2 * MERGE_FAN + 1):
-            record(change, batch, {table.name: spark.range(batch, 20, 1, 1).selectExpr("id", f"{batch} AS written")})
-            compact(change, [table.name], [table])
+            rows = spark.range(batch, 20, 1, 1).selectExpr("id", f"{batch} AS written")
+            with compacting(change, [table]):
+                record(change, batch, {table.name: rows})
             most_folders = max(most_folders, len(change.folders[table.name]))
     assert (most_folders, len(change.folders[table.name]), change.read(table.name).count()) == (MERGE_FAN, 3, 36)
     assert_rows(table.current(change), [(key, min(key, 2 * MERGE_FAN)) for key in range(20)])

@@ -10,6 +10,7 @@ from ticscope.loading.staging import ACCEPTED, admitted_rows, file_verdicts
 from ticscope.operators.relational import row_counts, union_all
 from ticscope.sources.uploads import list_uploads, read_uploads
 from ticscope.sources.warehouse import Snapshot, Warehouse
+from ticscope.streaming.batches import compacting
 
 _RUN_FEED = "upload runs"
 
@@ -32,7 +33,7 @@ def merge_upload_folder(warehouse: Warehouse, folder: str) -> DataFrame:
     change as its rows. Returns one row: this run's accepted and refused files and refused rows,
     and the sizes of the tables after it. Without new files nothing changes.
     """
-    with warehouse.change() as change:
+    with warehouse.change() as change, compacting(change):
         run_no, files = change.progress.get(_RUN_FEED, 0) + 1, list_uploads(warehouse.spark, folder)
         if MERGED_FILES in change:
             files = files.join(change.read(MERGED_FILES), "file_name", "left_anti")

@@ -9,7 +9,8 @@ and for each key the latest batch's row is the current one.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,9 +67,8 @@ def follow(
         with warehouse.change() as change:
             change.notes[_STREAM_ID + feed] = _stream_id(change, checkpoint, feed, batch)
             if change.claim(feed, batch):
-                before = dict(change.folders)
-                job(change, rows, batch)
-                compact(change, [name for name in change.folders if change.folders[name] != before.get(name)], state)
+                with compacting(change, state):
+                    job(change, rows, batch)
 
     _stream_id(warehouse.snapshot(), checkpoint, feed)
     writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", checkpoint.uri)
@@ -97,15 +97,17 @@ def catch_up(
     return tables
 
 
-def compact(change: Change, appended: Sequence[str], state: Sequence[State] = ()) -> None:
-    """Merge the latest folders of the tables that were just added to, as a counter carries digits.
+@contextmanager
+def compacting(change: Change, state: Sequence[State] = ()) -> Iterator[None]:
+    """Afterwards, merge the latest folders of the tables that the block added to, as a counter carries digits.
 
     ``MERGE_FAN`` folders of one batch each become one, as many of those become one again, and so
     on. Both a table's folders and the rewrites of a row grow with the logarithm of its batches.
     """
-    arrangements = {table.name: table.arrange for table in state}
-    merged = {}
-    for name in appended:
+    before = dict(change.folders)
+    yield
+    arrangements, merged = {table.name: table.arrange for table in state}, {}
+    for name in [name for name, folders in change.folders.items() if folders != before.get(name)]:
         appends = change.notes[_APPENDS + name] = change.notes.get(_APPENDS + name, 0) + 1
         folders = 1
         while appends % MERGE_FAN == 0:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,34 +21,48 @@ from ticscope.operators.trajectories import SESSIONS, Track, join_pieces, path_l
 from ticscope.schema import TELEMETRY
 from ticscope.sources.tables import open_model, open_target
 from ticscope.sources.warehouse import Change, Warehouse
-from ticscope.streaming.batches import BATCH, History, KeyedTable, catch_up, in_batch, read_stream, record
+from ticscope.streaming.batches import BATCH, History, KeyedTable, State, catch_up, in_batch, read_stream, record
 
-POINTS = History("movement_points", ["participant_id", "period"])
-PERIODS = KeyedTable("movement_periods", POINTS.key)
-TOTALS = KeyedTable("session_movement", SESSIONS.keys)
-STATE = [POINTS, POINTS.index, PERIODS, TOTALS]
+PERIOD_KEY = ["participant_id", "period"]
 
 _SAMPLE_COLUMNS = [*SESSIONS.keys, *SESSIONS.sample_order]
-_PERIOD_TRACK = Track(keys=PERIODS.key, row_id="id_hash")
+_PERIOD_TRACK = Track(keys=PERIOD_KEY, row_id="id_hash")
 _APPLIED_WEEKS = "applied weeks of movement"
 
 
+class PathTables(NamedTuple):
+    points: History
+    index: State
+    periods: KeyedTable
+    totals: KeyedTable
+
+
+def _path_tables(prefix: str) -> PathTables:
+    points = History(f"{prefix}movement_points", PERIOD_KEY)
+    periods = KeyedTable(f"{prefix}movement_periods", PERIOD_KEY)
+    return PathTables(points, points.index, periods, KeyedTable(f"{prefix}session_movement", SESSIONS.keys))
+
+
+# Weeks and a stream number their batches differently, so each has tables of its own.
+STREAMED, WEEKLY = _path_tables(""), _path_tables("weekly_")
+
+
 def _as_points(samples: DataFrame, *carried: str) -> DataFrame:
     """A hash stands in for the long id, which is only needed to spread out identical points."""
     placed = samples.withColumns({"period": clock_slice("tic"), "id_hash": F.hash("tel_id")})
-    return placed.select(*POINTS.key, *_PERIOD_TRACK.sample_order, *carried)
+    return placed.select(*PERIOD_KEY, *_PERIOD_TRACK.sample_order, *carried)
 
 
-def _recompute(change: Change, points: DataFrame, batch: int) -> None:
+def _recompute(change: Change, tables: PathTables, points: DataFrame, batch: int) -> None:
     """Store the summaries of the periods whose points are all given, and their participants' new totals."""
-    record(change, batch, {PERIODS.name: path_lengths(points, _PERIOD_TRACK)})
-    periods = PERIODS.current(change, among=change.last_appended(PERIODS.name).select("participant_id"))
-    record(change, batch, {TOTALS.name: join_pieces(periods, SESSIONS.keys, "period")})
+    record(change, batch, {tables.periods.name: path_lengths(points, _PERIOD_TRACK)})
+    periods = tables.periods.current(change, among=change.last_appended(tables.periods.name).select("participant_id"))
+    record(change, batch, {tables.totals.name: join_pieces(periods, SESSIONS.keys, "period")})
 
 
 def update_movement(change: Change, samples: DataFrame, batch: int) -> None:
     """Store a batch's points, and the new totals of every participant that has any."""
-    _recompute(change, POINTS.add(change, _as_points(samples), batch), batch)
+    _recompute(change, STREAMED, STREAMED.points.add(change, _as_points(samples), batch), batch)
 
 
 def _week_digests(samples: DataFrame) -> list[list[int]]:
@@ -61,8 +76,7 @@ def refresh_weekly(warehouse: Warehouse, samples: DataFrame, until: date | None
 
     Each applied calendar week is stored with a digest of its samples. The first week whose digest
     is new or has changed, as that of a week that was still open has, is applied afresh with all
-    that follow. Weeks that are not over by ``until`` are left out. Weeks and a stream number their
-    batches differently, so each needs a warehouse of its own.
+    that follow. Weeks that are not over by ``until`` are left out.
     """
     before, day, monday = warehouse.snapshot(), F.to_date("registered_at"), F.col(BATCH)
     arrived = samples.withColumn(BATCH, (F.unix_date(day) - F.weekday(day)).cast("long"))
@@ -73,25 +87,27 @@ def refresh_weekly(warehouse: Warehouse, samples: DataFrame, until: date | None
 
     def rewind(change: Change, kept: int) -> None:
         """Every week is one append to each table."""
-        for table in STATE:
+        for table in WEEKLY:
             change.take_back(table.name, len(change.folders.get(table.name, [])) - kept)
         change.notes[_APPLIED_WEEKS] = weeks[:kept]
 
     if standing < len(weeks):
-        points, filed = _as_points(arrived.where(monday >= weeks[standing][0]), BATCH), before.new_folder(POINTS.name)
+        points = _as_points(arrived.where(monday >= weeks[standing][0]), BATCH)
+        filed = before.new_folder(WEEKLY.points.name)
         points.withColumn("week", monday).write.partitionBy("week").parquet(filed)
         for kept, week in enumerate(weeks[standing:], standing):
             batch = week[0]
             with warehouse.change() as change:
                 rewind(change, kept)
-                change.adopt(POINTS.name, points.schema, [f"{filed}/week={batch}"])
-                _recompute(change, POINTS.recall(change, change.last_appended(POINTS.name), batch), batch)
+                change.adopt(WEEKLY.points.name, points.schema, [f"{filed}/week={batch}"])
+                affected = WEEKLY.points.recall(change, change.last_appended(WEEKLY.points.name), batch)
+                _recompute(change, WEEKLY, affected, batch)
                 change.notes[_APPLIED_WEEKS].append(week)
     elif standing < len(applied):
         with warehouse.change() as change:
             rewind(change, standing)
-    tables = warehouse.snapshot()
-    totals = tables.read(TOTALS.name) if TOTALS.name in tables else in_batch(path_lengths(samples.limit(0)), 0)
+    tables, name = warehouse.snapshot(), WEEKLY.totals.name
+    totals = tables.read(name) if name in tables else in_batch(path_lengths(samples.limit(0)), 0)
     week_start = F.date_from_unix_date(F.col(BATCH).cast("int")).alias("week_start")
     return totals.select(week_start, "participant_id", "samples", "tics", "dist")
 
@@ -99,7 +115,8 @@ def refresh_weekly(warehouse: Warehouse, samples: DataFrame, until: date | None
 def run_stream_session_movement(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Bring every session's distance and speed up to date with the samples that have arrived."""
     stream = read_stream(spark, folder, TELEMETRY).select(*_SAMPLE_COLUMNS)
-    totals = TOTALS.current(catch_up(stream, open_target(spark, target), "session_movement", update_movement, STATE))
+    tables = catch_up(stream, open_target(spark, target), "session_movement", update_movement, STREAMED)
+    totals = STREAMED.totals.current(tables)
     return totals.select("participant_id", "samples", "dist", "tics", F.try_divide("dist", "tics").alias("speed"))
 
 
