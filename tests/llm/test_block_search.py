@@ -43,6 +43,12 @@ def test_many_shards_and_batches_with_large_weights(spark):
     assert_rows(top_k(table.where("vec_id % 5 = 0"), table, shard_vectors=20, batch_queries=8), expected)
 
 
+def test_a_score_beyond_64_bits_becomes_the_nearest_that_fits(spark):
+    vectors = quantize(spark.createDataFrame([(0, [1e12]), (1, [1e12]), (2, [-3e38]), (3, [1 / 256])], EMBEDDINGS))
+    expected = [(0, 1, 1, 2**63 - 1), (0, 2, 3, 256 * int(np.float32(1e12))), (0, 3, 2, -(2**63))]
+    assert_rows(top_k(vectors.where("vec_id = 0"), vectors), expected)
+
+
 def test_repeated_ids_other_columns_and_too_few_rows(spark):
     rows = [(0, [1.0]), (0, [1.0]), (1, [0.5]), (1, [-0.001]), (2, [-0.001]), (None, [9.0])]
     vectors = quantize(with_clashing_columns(spark.createDataFrame(rows, EMBEDDINGS), "weights", "shard", "rank"))

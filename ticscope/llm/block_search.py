@@ -30,6 +30,7 @@ BATCH_QUERIES = 8_192
 IDS_PER_RUN = 256
 QUERIES_PER_PRODUCT = 256
 
+_EXACT_BITS = {np.float32: 24, np.float64: 53, np.int64: 63}
 _LONG = np.iinfo(np.int64)
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
@@ -83,7 +84,7 @@ def _exact_type(queries: np.ndarray, vectors: np.ndarray) -> type:
     """The fastest type in which no inner product of these is rounded."""
     largest = math.prod(max(int(side.max(initial=1)), -int(side.min(initial=0))) for side in (queries, vectors))
     reach = largest * vectors.shape[1]
-    return np.float32 if reach <= 2**24 else np.float64 if reach <= 2**53 else object
+    return next((kind for kind, bits in _EXACT_BITS.items() if reach < 2**bits), object)
 
 
 def _search_shard(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:

@@ -74,7 +74,8 @@ def remove_boilerplate(
         found = found.where(~F.col("document.doc_id").eqNullSafe(F.col("first_id")))
     document, positions, lines = (unused_name(docs, name) for name in ("document", "positions", "lines"))
     cuts = found.groupBy("document").agg(F.collect_set("position")).toDF(document, positions)
-    joined = docs.join(cuts, row_key() == F.col(document), "left")
+    # Rebalancing lets Spark split the join if one row is repeated very often.
+    joined = docs.join(cuts.hint("rebalance"), row_key() == F.col(document), "left")
 
     untouched = F.col(positions).isNull()
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)

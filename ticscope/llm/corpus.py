@@ -38,7 +38,8 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def whole_text() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """The ``text`` with a null as empty, and with the replacement character for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
 def row_key() -> Column:
