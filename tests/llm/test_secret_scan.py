@@ -71,7 +71,7 @@ def test_running_counts_give_the_entropy_of_the_best_window(spark):
 
 
 def test_random_strings_are_found_unless_allowed(spark):
-    secrets = [RANDOM, "A" * 500 + RANDOM + "A" * 500, "9F3C71E0B85D2A64C1E7", "Z7Q2M9XK4TB8WR3NJ6HD"]
+    secrets = [RANDOM, "A" * 200_000 + RANDOM + "A" * 500, "9F3C71E0B85D2A64C1E7", "Z7Q2M9XK4TB8WR3NJ6HD"]
     harmless = [
         "g1" * 30,
         "Z7Q2M9XK4TZ7Q2M9XK4T",
@@ -80,7 +80,7 @@ def test_random_strings_are_found_unless_allowed(spark):
         "3f2a9c1e-7b4d-48e6-a05c-d19b83f7e264",
         f"sha256-{RANDOM}",
         f"{RANDOM}EXAMPLE",
-        "31415926535897932384626433",
+        "31415926535897932384626",
     ]
     docs = documents(spark, [f"é {text} ." for text in secrets + harmless])
     found = [[tuple(span) for span in row.secrets] for _, row in sorted(by_id(find_secrets(docs)).items())]

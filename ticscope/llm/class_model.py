@@ -180,7 +180,7 @@ def fit_class_model(
 
     Tokens are the runs between ASCII white space, with A-Z in lower case, and one end token per
     text. Up to ``n_words`` words and ``n_endings`` endings become units. The endings and
-    ``seed_words`` of the words seed the classes, from a square matrix of their bigrams on the driver;
+    ``seed_words`` of the words seed the classes, from the collected square matrix of their bigrams;
     each of the ``sweeps`` over the other words takes two passes over the texts. Each unit of endings
     keeps a share of its class for words never seen.
     """

@@ -81,11 +81,14 @@ def peak_entropy(candidate: Column, window: Column) -> Column:
         return state(counts, total, F.least(now.least, F.when(change.measure, total)))
 
     entering = F.transform(F.split(candidate, ""), lambda character: F.ascii(character))
-    leaving = F.slice(F.concat(F.array_repeat(F.lit(1), window), entering), 1, F.length(candidate))
+    leaving = F.concat(F.array_repeat(F.lit(1), window), entering)
+    # A lambda evaluates all that it mentions for every element, so ``window`` has to stay out of them.
+    filling = F.array_repeat(F.lit(True), window - 1)
+    steps = F.arrays_zip(leaving.alias("leaving"), entering.alias("entering"), filling.alias("filling"))
     changes = F.transform(
-        F.arrays_zip(leaving.alias("leaving"), entering.alias("entering")),
-        lambda step, place: F.array(
-            count_change(step.leaving, -1, F.lit(False)), count_change(step.entering, 1, place >= window - 1)
+        F.slice(steps, 1, F.length(candidate)),
+        lambda step: F.array(
+            count_change(step.leaving, -1, F.lit(False)), count_change(step.entering, 1, step.filling.isNull())
         ),
     )
     filled = F.concat(F.char(window), F.repeat(F.char(F.lit(0)), _ASCII - 1))
