@@ -37,7 +37,7 @@ def merge_upload_folder(warehouse: Warehouse, folder: str) -> DataFrame:
         run_no, files = change.progress.get(_RUN_FEED, 0) + 1, list_uploads(warehouse.spark, folder)
         if MERGED_FILES in change:
             files = files.join(change.read(MERGED_FILES), "file_name", "left_anti")
-        # Spark holds the listing of a folder on the driver anyway, and this is a part of it.
+        # Spark needs the whole listing in memory to plan a read, and this is only a part of it.
         if new := [row.location for row in files.select("location").collect()]:
             change.claim(_RUN_FEED, run_no)
             lines = read_uploads(warehouse.spark, folder, only=new)

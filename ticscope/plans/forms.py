@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticscope.errors import UnknownQuestionnaireError
 from ticscope.loading.catalogue import STOCK_QUESTIONNAIRE, instrument_id, stock_questionnaire
 from ticscope.loading.questionnaires import register_questionnaires
 from ticscope.model import Model
@@ -17,6 +17,8 @@ from ticscope.schema import MAIN_QUESTIONNAIRE
 from ticscope.sources.layouts import clustered
 from ticscope.sources.tables import open_target
 
+log = logging.getLogger(__name__)
+
 FORMS = "survey_forms"
 BUILT_IN = "built_in"
 
@@ -49,12 +51,14 @@ def run_survey_outstanding_forms(
 ) -> DataFrame:
     """Store each playing volunteer's unanswered questions of a questionnaire and of the built-in one, in order."""
     with open_target(spark, target, start_from=folder).change() as change:
-        stock = register_questionnaires(change, stock_questionnaire(spark)).first()
-        if not stock.items_stored:
-            raise UnknownQuestionnaireError(f"The built-in {STOCK_QUESTIONNAIRE} cannot be registered: {stock.status}")
+        stock = stock_questionnaire(spark)
+        verdict, model = register_questionnaires(change, stock).first(), change.model
+        if not verdict.items_stored:
+            log.warning("The built-in questionnaire is asked, but could not be registered: %s", verdict.status)
+            model = model.replace(ux_items=model.ux_items.unionByName(stock))
         questionnaires = {
             questionnaire: F.col("instrument_name") == questionnaire,
             BUILT_IN: F.col("instrument_id") == instrument_id(STOCK_QUESTIONNAIRE),
         }
-        change.replace({FORMS: clustered(outstanding_questions(change.model, questionnaires), FORM_ORDER)})
+        change.replace({FORMS: clustered(outstanding_questions(model, questionnaires), FORM_ORDER)})
     return change.read(FORMS)
