@@ -24,6 +24,14 @@ def test_damage_skips_implausible_health_and_a_body_dies_once(model_of):
     assert_rows(heatmaps.damage_heatmap(model), [("m", 0, 0, 4, 160, 1, 50.0), ("m", 1, 0, 2, 50, 0, 155.0)])
 
 
+def test_a_respawn_a_gap_and_a_false_reading_are_no_pickups(model_of):
+    stocks = [(0, 50, 5), (70, 75, 25), (71, 0, 25), (72, 100, 50), (143, 125, 50), (144, 999, 60), (145, 126, None)]
+    rows = samples(a=[(tic, 0, 0, health) for tic, health, _ in stocks])
+    armed = [{**row, "municion": ammunition} for row, (*_, ammunition) in zip(rows, stocks)]
+    found = heatmaps.pickup_spots(model_of(telemetry=armed, **solo_games({"a": "m"})))
+    assert_rows(found, [("m", 0, 0, "health", 2, 1, 26), ("m", 0, 0, "ammunition", 1, 1, 20)])
+
+
 def test_zoom_levels_round_negative_positions_down(model_of):
     model = on_one_map(model_of, a=[(1, -1, 0), (2, 124, 0), (3, 125, 0), (4, 500, 0)])
     cells = {125: {-1: 1, 0: 1, 1: 1, 4: 1}, 250: {-1: 1, 0: 2, 2: 1}, 500: {-1: 1, 0: 2, 1: 1}, 1000: {-1: 1, 0: 3}}

@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 from tests.support import assert_rows, executed_plan, samples
 from ticscope.model import Model
-from ticscope.plans import activity, teams
+from ticscope.plans import activity, progress, teams
 
 
 def shared_games(model_of, **tables):
@@ -97,3 +97,17 @@ def test_a_cohorts_week_ends_on_sunday(model_of):
     first, second = date(2025, 3, 3), date(2025, 3, 10)
     expected = [(first, 0, 2, 1.0), (first, 1, 1, 0.5), (first, 3, 1, 0.5), (second, 0, 1, 1.0)]
     assert_rows(activity.player_retention(model), expected)
+
+
+def test_a_career_ends_on_its_last_map_and_unrecorded_attempts_still_count(model_of):
+    played = [("a", "x"), ("a", "x"), ("a", "y"), ("a", "x"), ("a", "x"), ("b", "x")]
+    seats = [(f"s{n}", game, name, datetime(2025, 3, 3 + n)) for n, (name, game) in enumerate(played)]
+    model = model_of(
+        participants=[*seats, ("undated", "y", "b")],
+        games=[("x", "X", "abandoned"), ("y", "Y")],
+        telemetry=samples(s0=[(0, 0, 0, 9), (70, 0, 0, 0)], s3=[(1, 0, 0)], s4=[(1, 0, 0, 0)], s5=[(1, 0, 0, 9)]),
+    )
+    moves = [("X", "X", 2, 1, 0.4), ("X", "Y", 1, 1, 0.2), ("X", None, 2, 2, 0.4), ("Y", "X", 1, 1, 1.0)]
+    assert_rows(progress.map_progression(model), moves)
+    stages = [("X", 1, 2, 1.0, 0.5, 1.0), ("X", 2, 1, 0.0, 0.0, 1.0), ("X", 4, 1, 0.0, 1.0, 1.0)]
+    assert_rows(progress.learning_curves(model), stages)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ticscope.functions.geometry import cell_index
 from ticscope.model import Model
+from ticscope.operators.constraints import satisfies
 from ticscope.operators.graphs import connected_components
 from ticscope.operators.grid import CELL, grid_cells
 from ticscope.operators.histograms import histogram
@@ -15,10 +16,13 @@ from ticscope.operators.sequences import shifted
 from ticscope.operators.trajectories import MAX_GAP_TICS, SESSIONS, steps, tics_between, trajectory_ends
 from ticscope.plans import links
 from ticscope.plans.links import MAP_CELL
-from ticscope.schema import CELL_SIZE
+from ticscope.schema import CELL_SIZE, TELEMETRY
 from ticscope.session import materialize
 from ticscope.sources.tables import open_model
 
+# What can be picked up, and the column that holds a player's stock of it.
+SUPPLIES = {"health": "salud", "armour": "armadura", "ammunition": "municion"}
+
 
 def cell_dwell(model: Model, cell_size: float = CELL_SIZE, max_gap: int = MAX_GAP_TICS) -> DataFrame:
     """Per cell: ``entries``, distinct ``visitors`` and ``dwell_tics``, none of which depends on the logger's rate.
@@ -69,6 +73,33 @@ def damage_heatmap(model: Model, cell_size: float = CELL_SIZE) -> DataFrame:
     )
 
 
+def pickup_spots(model: Model, cell_size: float = CELL_SIZE, max_gap: int = MAX_GAP_TICS) -> DataFrame:
+    """Per cell and ``supply``: how often a player's stock rose there, for how many ``collectors``, and by how much.
+
+    Samples with a stock out of range are skipped. A rise is no pickup if it comes within one tic,
+    across a break in recording, or with a respawn.
+    """
+    plausible = model.telemetry.where(satisfies([rule for rule in TELEMETRY.rules if rule.column in SUPPLIES.values()]))
+    gains = (
+        F.struct(F.lit(supply).alias("supply"), (F.col(stock) - F.col(f"{supply}_before")).alias("gain"))
+        for supply, stock in SUPPLIES.items()
+    )
+    readings = steps(plausible, previous={f"{supply}_before": stock for supply, stock in SUPPLIES.items()})
+    per_collector = (
+        grid_cells(readings, cell_size)
+        .where(F.col("elapsed").between(1, max_gap) & ~F.col("health_before").eqNullSafe(0))
+        .select("participant_id", *CELL, F.inline(F.array(*gains)))
+        .where("gain > 0")
+        .groupBy("participant_id", *CELL, "supply")
+        .agg(F.count("*").alias("pickups"), F.sum("gain").alias("gained"))
+    )
+    return (
+        links.with_map(per_collector, model)
+        .groupBy(*MAP_CELL, "supply")
+        .agg(F.sum("pickups").alias("pickups"), F.count("*").alias("collectors"), F.sum("gained").alias("gained"))
+    )
+
+
 def abandonment_hotspots(model: Model, cell_size: float = CELL_SIZE) -> DataFrame:
     """Per cell: the sessions of finished or abandoned games that end there, and the share abandoned."""
     last_cells = grid_cells(trajectory_ends(model.telemetry), cell_size, "end_x", "end_y")
@@ -157,6 +188,11 @@ def run_damage_heatmap(spark: SparkSession, folder: str) -> DataFrame:
     return damage_heatmap(open_model(spark, folder))
 
 
+def run_pickup_spots(spark: SparkSession, folder: str) -> DataFrame:
+    """Where players collect health, armour and ammunition."""
+    return pickup_spots(open_model(spark, folder))
+
+
 def run_abandonment_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     """Where on each map players give up."""
     return abandonment_hotspots(open_model(spark, folder))
