@@ -48,7 +48,7 @@ def test_an_empty_table(spark):
 def test_keys_beyond_the_hot_ones_are_joined_too(spark):
     rows = spark.createDataFrame([(key,) for key in "aaabbcd"], "key string")
     lookup = rows.groupBy("key").count().where("key <> 'd'")
-    assert_rows(join_hot_keys(rows, lookup, "key", "count", hot_keys=1), [("a", 3)] * 3 + [("b", 2)] * 2 + [("c", 1)])
+    assert_rows(join_hot_keys(rows, lookup, "key", "count", hot_keys=3), [("a", 3)] * 3 + [("b", 2)] * 2 + [("c", 1)])
 
 
 def test_against_sql(spark, small_study, tmp_path):

@@ -67,9 +67,10 @@ def select_documents(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 def join_hot_keys(rows: DataFrame, lookup: DataFrame, key: str, weight: str, hot_keys: int = HOT_KEYS) -> DataFrame:
     """Inner join to a ``lookup`` of short rows whose ``weight`` says how many ``rows`` have each key.
 
-    The ``hot_keys`` heaviest are broadcast, so none of the lookup's keys that is shuffled holds
-    more than that fraction of the rows. Both tables are read twice.
+    The keys with more than one part in ``hot_keys`` of the whole weight, of which there are fewer
+    than that, are broadcast, and only the others are shuffled. Both tables are read more than once.
     """
-    hot = materialize(lookup.orderBy(F.desc(weight), key).limit(hot_keys))
+    (total,) = lookup.agg(F.zeroifnull(F.sum(weight))).first()
+    hot = lookup.where(F.col(weight) > total / hot_keys)
     others = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
     return rows.join(F.broadcast(hot), key).unionByName(others.join(lookup, key))

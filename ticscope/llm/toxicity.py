@@ -78,8 +78,12 @@ def _sample(docs: DataFrame, confirmed: DataFrame, max_confirmed: int, max_unlab
     """``confirmed`` and ``text`` of two independent samples. Ids are drawn first, so that no other text is moved."""
 
     def draw(rows: DataFrame, is_confirmed: bool, size: int) -> DataFrame:
-        ids = rows.select("doc_id", F.lit(is_confirmed).alias("confirmed")).distinct()
-        return ids.orderBy(F.xxhash64("doc_id", "confirmed"), "doc_id").limit(size)
+        (population,) = rows.agg(F.approx_count_distinct("doc_id")).first()
+        lot = F.xxhash64("doc_id", "confirmed")
+        # Ids whose lot is far too high to be drawn are not even shuffled.
+        hopeful = (lot / 2.0**64 + 0.5) * population <= 2 * size + 100
+        ids = rows.select("doc_id", F.lit(is_confirmed).alias("confirmed")).where(hopeful).distinct()
+        return ids.orderBy(lot, "doc_id").limit(size)
 
     drawn = draw(confirmed, True, max_confirmed).unionByName(draw(docs, False, max_unlabelled))
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
