@@ -10,6 +10,7 @@ from ticscope.jobs import all_jobs
 from ticscope.loading.normalise import build_telemetry
 from ticscope.loading.staging import with_origin
 from ticscope.operators.relational import broadcast_if_few, join_summary
+from ticscope.operators.sequences import MIN_ROWS_TO_SPLIT
 from ticscope.plans.reports import Reports
 from ticscope.schema import STAGING, UPLOAD_LINES
 from ticscope.sources.layouts import by_cell, by_trajectory
@@ -52,6 +53,11 @@ def test_the_cell_drill_down_reaches_the_parquet_reader(plan_of):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(pos_x,.*LessThanOrEqual\(pos_y,", plan_of("cell_stats"))
 
 
+def test_the_second_look_at_a_cut_session_reads_only_that_session(plan_of, configure):
+    configure({MIN_ROWS_TO_SPLIT: "1000"})
+    assert re.search(r"PushedFilters: [^]]*(EqualTo|In)\(participant_id", plan_of("impossible_moves"))
+
+
 def test_uploaded_lines_become_samples_without_a_shuffle(spark, awkward):
     assert "Exchange" not in executed_plan(build_telemetry(parse_lines(read_table(spark, awkward, UPLOAD_LINES))))
 

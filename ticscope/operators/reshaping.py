@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ticscope.operators.kernels import splits_by_lot, thin_pieces
 from ticscope.operators.relational import broadcast_if_few, first_per_group, union_all
-from ticscope.operators.sequences import is_cut, shifted, within_slice
+from ticscope.operators.sequences import cut_rows, is_cut, shifted, within_slice
 from ticscope.operators.trajectories import SESSIONS, Track, tics_between
 from ticscope.schema import TICS_PER_SECOND
 from ticscope.session import materialize
@@ -49,7 +49,7 @@ def _legs(samples: DataFrame, track: Track) -> DataFrame:
     position crosses each cut. For the others a second look along the sorted rows is enough.
     """
     points = track.points(samples)
-    one_per_tic = first_per_group(points.where(is_cut()), [*track.keys, track.clock], [track.x, track.y])
+    one_per_tic = first_per_group(cut_rows(points), [*track.keys, track.clock], [track.x, track.y])
     before = dict(zip(("_from_tic", "_from_x", "_from_y"), track.path_order))
     shifts = {name: (source, 1) for name, source in before.items()}
     inside = within_slice(track.keys, track.path_order)

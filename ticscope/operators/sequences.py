@@ -22,6 +22,7 @@ SLICE = "_slice"
 
 # The entry in the metadata of a table's first key column that holds its ``measure``, as JSON.
 MEASURED = "sequence_sizes"
+_CUT_KEYS = "cut_keys"
 
 # The one slice of a sequence that is not cut.
 WHOLE = -(2**62)
@@ -47,27 +48,45 @@ def is_cut() -> Column:
     return F.col(SLICE) != WHOLE
 
 
+def _naming_cut_keys(key: str, sequences: Sequence[Sequence]) -> dict:
+    values = [sequence[0] for sequence in sequences]
+    return {_CUT_KEYS: json.dumps([key, values])} if isinstance(values[0], str | int) else {}
+
+
+def cut_rows(rows: DataFrame) -> DataFrame:
+    """The sliced rows of the sequences that were cut. Their keys, if known, go down to the Parquet reader."""
+    key, values = json.loads(rows.schema[SLICE].metadata.get(_CUT_KEYS, "[null, []]"))
+    return rows.where(is_cut() & F.col(key).isin(values) if key in rows.columns else is_cut())
+
+
 def _min_rows_to_split(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MIN_ROWS_TO_SPLIT, str(DEFAULT_MIN_ROWS_TO_SPLIT)))
 
 
-def measure(rows: DataFrame, keys: Sequence[str], clock: str, width: int = SLICE_WIDTH) -> dict:
-    """Count all ``rows``, those of the ``longest`` sequences, and those of the ``fullest`` stretch of any clock.
+def _count_sequences(rows: DataFrame, keys: Sequence[str]) -> dict:
+    """The number of all ``rows``, and the keys and sizes of the ``longest`` sequences, a few per task."""
+    sizes = rows.groupBy(*keys).count().rollup(*keys).agg(F.sum("count").alias("_size"))
+    large = sizes.where(F.col("_size") > _min_rows_to_split(rows)).orderBy(F.desc("_size"))
+    largest = [list(row) for row in large.take(1 + PARTS_PER_TASK * shuffle_partitions(rows.sparkSession))]
+    return {"rows": largest[0][-1] if largest else 0, "longest": [row for row in largest if None not in row]}
 
-    Only so many sequences and stretches can be large enough to matter, a few per task.
-    """
-    stretches = rows.groupBy(*keys, clock_slice(clock, width).alias(SLICE)).count()
-    sizes = stretches.groupingSets([[], list(keys), [*keys, SLICE]], *keys, SLICE).agg(
-        F.grouping(keys[0]).alias("is_table"), F.grouping(SLICE).alias("is_whole"), F.sum("count").alias("size")
-    )
-    large = sizes.where(F.col("size") > _min_rows_to_split(rows)).orderBy(F.desc("size"), F.desc("is_table"))
-    largest = large.take(1 + 2 * PARTS_PER_TASK * shuffle_partitions(rows.sparkSession))
-    return {
-        "of": [*keys, clock, width],
-        "rows": largest[0].size if largest else 0,
-        "longest": [[*row[: len(keys)], row.size] for row in largest if row.is_whole and not row.is_table],
-        "fullest": max((row.size for row in largest if not row.is_whole), default=0),
-    }
+
+def _is_among(keys: Sequence[str], sequences: Sequence[Sequence]) -> Column:
+    """Picks at least the sequences whose key values are given, in a form that reaches the Parquet reader."""
+    listed = (F.col(name).isin(list(set(values))) & F.isnotnull(name) for name, values in zip(keys, zip(*sequences)))
+    return reduce(Column.__and__, listed)
+
+
+def _fullest_stretch(rows: DataFrame, keys: Sequence[str], sequences: Sequence[Sequence], stretch: Column) -> int:
+    return rows.where(_is_among(keys, sequences)).groupBy(*keys, stretch).count().agg(F.max("count")).first()[0]
+
+
+def measure(rows: DataFrame, keys: Sequence[str], clock: str, width: int = SLICE_WIDTH) -> dict:
+    """All that ``sliced`` may need to count in these rows, to be stored with them."""
+    sizes = {"of": [*keys, clock, width], **_count_sequences(rows, keys)}
+    if sizes["longest"]:
+        sizes["fullest"] = _fullest_stretch(rows, keys, sizes["longest"], clock_slice(clock, width))
+    return sizes
 
 
 def _stored_measure(rows: DataFrame, keys: Sequence[str], clock: str, width: int) -> dict | None:
@@ -90,20 +109,21 @@ def sliced(
     """
     if SLICE in rows.columns:
         return rows
+    stretch = clock_slice(order[0], width)
     if not look_ahead:
-        return rows.withColumn(SLICE, clock_slice(order[0], width))
-    sizes = _stored_measure(rows, keys, order[0], width) or measure(rows, keys, order[0], width)
+        return rows.withColumn(SLICE, stretch)
+    sizes = _stored_measure(rows, keys, order[0], width) or _count_sequences(rows, keys)
     task_rows = sizes["rows"] / shuffle_partitions(rows.sparkSession)
     part_rows = max(task_rows / PARTS_PER_TASK, _min_rows_to_split(rows), 1)
-    long = {tuple(key): size for *key, size in sizes["longest"] if size > part_rows and None not in key}
+    long = [sequence for sequence in sizes["longest"] if sequence[-1] > part_rows]
     if not long:
         return rows.withColumn(SLICE, F.lit(WHOLE))
 
-    listed = (F.col(name).isin(list(set(values))) & F.isnotnull(name) for name, values in zip(keys, zip(*long)))
-    is_long = reduce(Column.__and__, listed)
-    if sizes["fullest"] <= task_rows:
-        return rows.withColumn(SLICE, F.when(is_long, clock_slice(order[0], width)).otherwise(WHOLE))
-    parts = math.ceil(sum(long.values()) / part_rows)
+    is_long, lengths = _is_among(keys, long), [sequence[-1] for sequence in long]
+    if max(lengths) <= task_rows or (sizes.get("fullest") or _fullest_stretch(rows, keys, long, stretch)) <= task_rows:
+        number = F.when(is_long, stretch).otherwise(WHOLE)
+        return rows.select("*", number.alias(SLICE, metadata=_naming_cut_keys(keys[0], long)))
+    parts = math.ceil(sum(lengths) / part_rows)
     ranges = rows.where(is_long).repartitionByRange(parts, *keys, *order, F.xxhash64(*rows.columns))
     cut = materialize(ranges.withColumn(SLICE, F.spark_partition_id().cast("long")))
     return cut.unionByName(rows.where(~is_long).withColumn(SLICE, F.lit(WHOLE)))
@@ -136,7 +156,7 @@ def shifted(
         Window.partitionBy(*keys).orderBy(direction(SLICE)).rowsBetween(1, 2 * reach - 1)
     )
     lent = (
-        rows.where(is_cut())
+        cut_rows(rows)
         .withColumn("_from_end", F.row_number().over(within_slice(keys, [backwards(name) for name in order])))
         .where(F.col("_from_end") <= reach)
         .withColumn("_borrowers", F.array_remove(borrowers, F.col(SLICE)))
@@ -155,7 +175,7 @@ def shifted(
 def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, total: str) -> DataFrame:
     """Add the sum of ``value`` up to and including each row, over whole sequences."""
     rows = sliced(rows, keys, order)
-    subtotals = rows.where(is_cut()).groupBy(*keys, SLICE).agg(F.sum(value).alias("_subtotal"))
+    subtotals = cut_rows(rows).groupBy(*keys, SLICE).agg(F.sum(value).alias("_subtotal"))
     carried = F.sum("_subtotal").over(Window.partitionBy(*keys).orderBy(SLICE)) - F.col("_subtotal")
     so_far = F.sum(value).over(within_slice(keys, order).rowsBetween(Window.unboundedPreceding, 0))
     return (
