@@ -67,6 +67,11 @@ def test_tokenizing_by_word_changes_no_token(word_encoder, tokenizer, texts):
     assert word_encoder(pa.array(texts, pa.string())).to_pylist() == expected
 
 
+def test_every_letter_is_spelled_as_the_tokenizer_would(word_encoder, tokenizer):
+    text = " ".join(f"{char} a{char}{char}b{char}" for char in map(chr, range(0x600)))
+    assert word_encoder(pa.array([text])).to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids]
+
+
 def test_odd_rows_come_back_in_order_over_many_shards(spark, tmp_path, configure, vocabulary, tokenizer):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     texts = [*ODD_TEXTS, prose(0, 20_000), *(prose(seed, 20) for seed in range(30))]

@@ -103,7 +103,8 @@ class ContextMixer:
         """A hit raises a guess's confidence and a miss lowers it; without any left, the guess is replaced."""
         revised = self._held + ((hit & (self._confidence < 3)).view(np.int8) - (~hit).view(np.int8))
         revised += (ids * 4 - revised) * (~hit & (self._confidence == 0))
-        self._slots.put(self._contexts, revised)
+        # Of several lanes in the same context, the last one has its way.
+        self._slots[self._contexts.ravel()] = revised.ravel()
         unsigned = ids.view(np.uint32)
         self._contexts[0] = ids + (1 << _PAIR_BITS)
         self._contexts[1] = (self._last_hash + unsigned) * _PAIR_HASH >> (32 - _PAIR_BITS)

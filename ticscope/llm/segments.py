@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from ticscope.llm.arrays import list_array, pack_bytes, unpack_bytes
 
@@ -40,19 +41,18 @@ class SegmentEncoder:
         cuts[text_offsets] = True
         cuts = np.flatnonzero(cuts)
         segments = pack_bytes(data, cuts).dictionary_encode()
-        packed = self._look_up(segments.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, offsets = unpack_bytes(pa.array(packed, pa.large_binary()).take(segments.indices))
+        ids, offsets = unpack_bytes(self._look_up(segments.dictionary).take(segments.indices))
         return list_array(offsets[np.searchsorted(cuts, text_offsets)] // 4, ids.view(np.int32))
 
-    def _look_up(self, segments: list[bytes]) -> list[bytes]:
-        packed = list(map(self._known.get, segments))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(missing, self._encode([segments[place] for place in missing])):
-            packed[place] = ids
-            if len(segments[place]) <= LONGEST_CACHED_BYTES:
-                self._known[segments[place]] = ids
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        segments = distinct.to_numpy(zero_copy_only=False)
+        packed = pa.array(map(self._known.get, segments), pa.large_binary(), size=len(segments))
+        missing = packed.is_null()
+        new = segments[missing.to_numpy(zero_copy_only=False)].tolist()
+        encoded = list(self._encode(new))
+        self._known.update(entry for entry in zip(new, encoded) if len(entry[0]) <= LONGEST_CACHED_BYTES)
         if len(self._known) > self._capacity:
             # Common segments were met early, so the latest entries are the ones to give up.
             for _ in range(len(self._known) - self._capacity * 3 // 4):
                 self._known.popitem()
-        return packed
+        return pc.replace_with_mask(packed, missing, pa.array(encoded, pa.large_binary()))

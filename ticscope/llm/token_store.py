@@ -9,9 +9,9 @@ A store is a Parquet folder with one file per shard, a range of document ids, an
 
 from __future__ import annotations
 
-import os
+from array import array
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from functools import partial
 from pathlib import Path
 from string import ascii_letters
 
@@ -35,7 +35,7 @@ END_ID = 1
 BLOCK_IDS = 1 << 22
 
 BLOCKS = "shard int, shard_start long, n_ids long, doc_ids array<long>, lengths array<long>, payload binary"
-_MARKER, _WORDS_PER_CALL = b" ~ ", 256
+_END_OF_CYRILLIC = 0x500
 # Payloads are large and already compressed, and a reader holds a whole row group.
 _PARQUET_OPTIONS = {
     "compression": "none",
@@ -52,35 +52,38 @@ def _word_cuts(data: bytes) -> np.ndarray:
     return cuts
 
 
+def _letter_spellings(tokenizer: Tokenizer) -> dict[str, str]:
+    """What the tokenizer hands to its model for each letter that neither combines with others nor splits a word."""
+
+    def pre_tokens(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer is not None else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    spelled = {letter: pre_tokens(letter) for letter in map(chr, range(_END_OF_CYRILLIC)) if letter.isalpha()}
+    return {letter: pieces[0] for letter, pieces in spelled.items() if len(pieces) == 1}
+
+
 def text_encoder(definition: str, by_word: bool) -> SegmentEncoder:
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def ids_of(text: bytes) -> np.ndarray:
-        (encoding,) = tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
-        return np.array(encoding.ids, np.int32)
+    def encode_text(text: bytes) -> bytes:
+        return array("i", tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids).tobytes()
 
-    def one_by_one(segments: list[bytes]) -> list[bytes]:
-        return [ids_of(segment).tobytes() for segment in segments]
+    if not by_word:
+        return SegmentEncoder(lambda data: np.zeros(len(data), bool), partial(map, encode_text))
+    spell, split_word = (_letter_spellings(tokenizer) | {" ": "", "\n": ""}).__getitem__, tokenizer.model.tokenize
 
-    def many_at_once(words: list[bytes]) -> Iterator[bytes]:
-        """A call costs more than a word, so words are sent in lots, with a marker after each."""
-        marker = ids_of(_MARKER)[-1]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            lot = words[first : first + _WORDS_PER_CALL]
-            ids = ids_of(_MARKER.join(lot) + _MARKER)
-            ends, packed = (4 * np.flatnonzero(ids == marker)).tolist(), ids.tobytes()
-            if len(ends) == len(lot):
-                yield from [packed[previous + 4 : end] for previous, end in pairwise([-4, *ends])]
-            else:
-                yield from one_by_one(lot)
+    def encode_word(word: bytes) -> bytes:
+        """Normalizing costs more than the model itself, and for a word of plain letters its result is known."""
+        try:
+            spelled = "".join(map(spell, word.decode(errors="replace")))
+        except KeyError:
+            return encode_text(word)
+        return array("i", [token.id for token in split_word(spelled)]).tobytes()
 
-    if by_word:
-        return SegmentEncoder(_word_cuts, many_at_once if len(ids_of(_MARKER)) == 1 else one_by_one)
-    return SegmentEncoder(lambda data: np.zeros(len(data), bool), one_by_one)
+    return SegmentEncoder(_word_cuts, partial(map, encode_word))
 
 
 def _fill_blocks(encoded: Iterable[pa.RecordBatch], block_ids: int) -> Iterator[pa.RecordBatch]:
@@ -109,7 +112,7 @@ def write_token_store(
     are ignored, and an empty table gives an empty store. A document is never split between blocks.
 
     ``by_word`` tokenizes each distinct word once, which is many times faster. It is right only
-    for tokenizers that drop white space and keep words apart from punctuation.
+    for tokenizers that drop white space and make each run of letters one pre-token.
     """
     definition = Path(tokenizer_json).read_text(encoding="utf-8")
     vocabulary = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
