@@ -69,7 +69,7 @@ def _differences(members: DataFrame, shingle_words: int, threshold: Fraction) ->
 
 
 def _overlaps(left: pa.ListArray, right: pa.ListArray, same: bool) -> np.ndarray:
-    """How many elements each left set shares with each right one. If the sides are the ``same``, the diagonal is off."""
+    """How many elements each left set shares with each right one; ignore the diagonal of the ``same`` sides."""
     (left_values, left_offsets), (right_values, right_offsets) = unpack_lists(left), unpack_lists(right)
     distinct, numbers = np.unique(np.concatenate([left_values, right_values]), return_inverse=True)
     numbers = np.split(numbers, [len(left_values)])
@@ -137,7 +137,9 @@ def exact_links(members: DataFrame, shingle_words: int, threshold: float, block_
         placed.where(outer > 0)
         .select(*differences.columns, block.alias("block"), F.explode(partners).alias("partner"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .groupBy("group", "low", "high")
+        # Grouping by the three columns would let Spark keep the join's partitioning, with a whole group in one task.
+        .withColumn("tile", F.concat_ws(" ", "group", "low", "high"))
+        .groupBy("tile")
     )
     compared = tiles.applyInArrow(lambda tile: _link_tile(tile, exactly), "node long, links long, root long")
     return within_core.unionByName(compared)
