@@ -58,9 +58,10 @@ class ChosenPaths:
         chance = ways * self.threshold**shared * (1 - self.threshold) ** shared[::-1]
         sure, extra = divmod(1 / self.threshold, 1)
         alive = (shared >= max(1, self.min_shared_tokens)).astype(float)
-        for _ in range(self.splits_per_pass * self.passes):
+        # All pairs share a run's first split, so an extra child there cannot be counted on.
+        for chance_of_extra in [extra] * (self.splits_per_pass * self.passes - 1) + [0]:
             lost = 1 - alive * shared / SKETCH_TOKENS
-            alive = 1 - lost**sure * (1 - extra + extra * lost)
+            alive = 1 - lost**sure * (1 - chance_of_extra * (1 - lost))
         if chance @ (alive > 0) <= self.recall:
             raise ValueError(f"Sketches of {SKETCH_TOKENS} tokens cannot reach a recall of {self.recall}.")
         return next(runs for runs in count(1) if chance @ (1 - (1 - alive) ** runs) >= self.recall)
