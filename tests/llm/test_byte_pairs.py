@@ -11,7 +11,7 @@ from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_
 from ticscope.llm import byte_pairs
 from ticscope.llm.byte_pairs import BytePairCodec, RankQueue, merge_bytes, tokenize
 from ticscope.llm.corpus import tokenizer_file
-from ticscope.llm.segments import SegmentEncoder
+from ticscope.llm.segments import ID_LISTS, SegmentEncoder
 
 
 @pytest.fixture(scope="module")
@@ -59,13 +59,15 @@ def test_very_long_pre_tokens(encoder, expected):
     assert encoder(pa.array(texts)).to_pylist() == [expected(text) for text in texts]
 
 
-def test_a_full_cache_gives_the_same_ids():
-    def lengths(segments):
-        return [len(segment).to_bytes(4, "little") for segment in segments]
+@pytest.mark.parametrize("slots", [1, 300, 10_000])
+def test_a_cache_of_any_size_gives_every_segment_its_own_ids(slots):
+    def as_bytes(segments):
+        return pa.array([list(segment.encode()) for segment in segments.to_pylist()], ID_LISTS)
 
-    texts = pa.array([prose(seed, 50) for seed in range(5)])
-    small, large = (SegmentEncoder(byte_pairs.pre_token_cuts, lengths, capacity) for capacity in (8, 1000))
-    assert small(texts) == small(texts) == large(texts)
+    look_alikes = " ".join("!" * length + end for length in range(30) for end in ("?", "?\0", "\x17"))
+    encode = SegmentEncoder(byte_pairs.pre_token_cuts, as_bytes, slots)
+    for text in [look_alikes, *(prose(seed, 50) for seed in range(9))] * 2:
+        assert encode(pa.array([text])).to_pylist() == [list(text.encode())]
 
 
 def test_odd_rows_round_trip(spark, tmp_path, expected):

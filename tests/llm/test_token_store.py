@@ -68,7 +68,7 @@ def test_tokenizing_by_word_changes_no_token(word_encoder, tokenizer, texts):
 
 
 def test_every_letter_is_spelled_as_the_tokenizer_would(word_encoder, tokenizer):
-    text = " ".join(f"{char} a{char}{char}b{char}" for char in map(chr, range(0x600)))
+    text = " ".join(f"{char} a{char}{char}b{char}.," for char in map(chr, range(0x600)))
     assert word_encoder(pa.array([text])).to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids]
 
 

@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticscope.llm.arrays import pack_bytes, row_chunks, unpack_bytes, unpack_lists
+from ticscope.llm.arrays import list_array, pack_bytes, row_chunks, unpack_bytes, unpack_lists
 from ticscope.llm.corpus import read_corpus_table, tokenizer_file, whole_text
 from ticscope.llm.segments import SegmentEncoder
 from ticscope.llm.tasks import per_worker, text_function
@@ -125,12 +125,13 @@ def pre_token_cuts(data: bytes) -> np.ndarray:
 def text_encoder(ranks: dict[bytes, int]) -> SegmentEncoder:
     pre_tokens, queue = regex.compile(SPLIT_PATTERN).findall, RankQueue(max(ranks.values()) + 1)
 
-    def encode(segments: list[bytes]) -> Iterator[bytes]:
-        for segment in segments:
-            ids = array("i")
-            for piece in pre_tokens(segment.decode(errors="replace")):
+    def encode(segments: pa.Array) -> pa.ListArray:
+        ids, offsets = array("i"), [0]
+        for segment in segments.to_numpy(zero_copy_only=False):
+            for piece in pre_tokens(segment):
                 ids.fromlist(merge_bytes(piece.encode(), ranks, queue))
-            yield ids.tobytes()
+            offsets.append(len(ids))
+        return list_array(np.array(offsets), np.array(ids, np.int32))
 
     return SegmentEncoder(pre_token_cuts, encode)
 

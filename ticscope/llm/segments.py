@@ -1,39 +1,85 @@
 """Tokenizing each distinct stretch of text only once.
 
 A tokenizer never looks across certain places, such as the gap between two words. Texts are cut
-there, and only the segments that a worker has not met yet go through the tokenizer itself.
+there, and only the segments that are not in a worker's cache go through the tokenizer itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from ticscope.llm.arrays import list_array, pack_bytes, unpack_bytes
+from ticscope.llm.arrays import list_array, offsets_of, pack_bytes, ranges, scramble, unpack_bytes, unpack_lists
+from ticscope.llm.words import read_integers
 
-# About 130 MB in a worker.
-CACHED_SEGMENTS = 900_000
-LONGEST_CACHED_BYTES = 32
+# A slot and its share of the ids take 48 bytes, so this is about 100 MB in a worker.
+CACHE_SLOTS = 1 << 21
+IDS_PER_SLOT = 4
+LONGEST_CACHED_BYTES = 23
+
+ID_LISTS = pa.list_(pa.int32())
+
+
+def interleave(chosen: np.ndarray, if_chosen: pa.ListArray, otherwise: pa.ListArray) -> pa.ListArray:
+    """Merge the results for the ``chosen`` rows and for the others back into the order of the rows."""
+    places = np.where(chosen, np.cumsum(chosen), len(if_chosen) + np.cumsum(~chosen)) - 1
+    return pa.concat_arrays([if_chosen, otherwise]).take(places)
+
+
+class SegmentCache:
+    """The ids of short segments in a hash table of fixed size, where a newcomer replaces its slot's entry.
+
+    An entry is four integers: three for the segment's bytes and length, and one for where its ids
+    lie. When the room for ids is used up, the cache starts afresh.
+    """
+
+    def __init__(self, slots: int):
+        self._entries = np.zeros((slots, 4), np.uint64)
+        self._ids, self._used = np.zeros(slots * IDS_PER_SLOT, np.int32), 0
+
+    def fetch(self, segments: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+        """The ids of distinct, non-empty ``segments``; ``encode`` is asked for those not held."""
+        data, offsets = unpack_bytes(segments)
+        starts, ends = offsets[:-1], offsets[1:]
+        short = ends - starts <= LONGEST_CACHED_BYTES
+        key = [read_integers(data, at, ends - at) for at in (np.minimum(starts + skip, ends) for skip in (0, 8, 16))]
+        key[2] |= (ends - starts).view(np.uint64) << np.uint64(56)
+        slots = (scramble(key[0] ^ scramble(key[1] ^ scramble(key[2]))) % np.uint64(len(self._entries))).view(np.int64)
+        *held_key, place = self._entries.take(slots, axis=0).T
+        hit = short & (held_key[0] == key[0]) & (held_key[1] == key[1]) & (held_key[2] == key[2])
+        first, count = np.divmod(place[hit].view(np.int64), 1 << 32)
+        held = list_array(offsets_of(count), self._ids[ranges(first, count)])
+        encoded = encode(segments.filter(~hit))
+        self._store(slots[short & ~hit], [part[short & ~hit] for part in key], encoded.filter(short[~hit]))
+        return interleave(hit, held, encoded)
+
+    def _store(self, slots: np.ndarray, key: list[np.ndarray], encoded: pa.ListArray) -> None:
+        ids, offsets = unpack_lists(encoded)
+        if self._used + len(ids) > len(self._ids):
+            self._entries[:], self._used = 0, 0
+            return
+        self._ids[self._used : self._used + len(ids)] = ids
+        places = (self._used + offsets[:-1]) << 32 | np.diff(offsets)
+        self._entries[slots] = np.column_stack([*key, places.view(np.uint64)])
+        self._used += len(ids)
 
 
 class SegmentEncoder:
     """Turns texts into lists of token ids; a null text is empty.
 
     ``safe_cuts`` marks the bytes before which a text may be cut without changing its tokens.
-    ``encode`` gives the ids of each segment as packed 32-bit integers.
+    ``encode`` gives the 32-bit ids of each of an array of segments.
     """
 
     def __init__(
         self,
         safe_cuts: Callable[[bytes], np.ndarray],
-        encode: Callable[[list[bytes]], Iterable[bytes]],
-        capacity: int = CACHED_SEGMENTS,
+        encode: Callable[[pa.Array], pa.ListArray],
+        slots: int = CACHE_SLOTS,
     ):
-        self._safe_cuts, self._encode, self._capacity = safe_cuts, encode, capacity
-        self._known: dict[bytes, bytes] = {}
+        self._safe_cuts, self._encode, self._cache = safe_cuts, encode, SegmentCache(slots)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         data, text_offsets = unpack_bytes(texts)
@@ -41,18 +87,7 @@ class SegmentEncoder:
         cuts[text_offsets] = True
         cuts = np.flatnonzero(cuts)
         segments = pack_bytes(data, cuts).dictionary_encode()
-        ids, offsets = unpack_bytes(self._look_up(segments.dictionary).take(segments.indices))
+        ids, offsets = unpack_lists(self._cache.fetch(segments.dictionary.view(pa.large_string()), self._encode))
+        # Arrow gathers byte strings much faster than lists.
+        ids, offsets = unpack_bytes(pack_bytes(ids, 4 * offsets).take(segments.indices))
         return list_array(offsets[np.searchsorted(cuts, text_offsets)] // 4, ids.view(np.int32))
-
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
-        segments = distinct.to_numpy(zero_copy_only=False)
-        packed = pa.array(map(self._known.get, segments), pa.large_binary(), size=len(segments))
-        missing = packed.is_null()
-        new = segments[missing.to_numpy(zero_copy_only=False)].tolist()
-        encoded = list(self._encode(new))
-        self._known.update(entry for entry in zip(new, encoded) if len(entry[0]) <= LONGEST_CACHED_BYTES)
-        if len(self._known) > self._capacity:
-            # Common segments were met early, so the latest entries are the ones to give up.
-            for _ in range(len(self._known) - self._capacity * 3 // 4):
-                self._known.popitem()
-        return pc.replace_with_mask(packed, missing, pa.array(encoded, pa.large_binary()))

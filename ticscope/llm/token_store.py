@@ -9,14 +9,13 @@ A store is a Parquet folder with one file per shard, a range of document ids, an
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterable, Iterator
-from functools import partial
 from pathlib import Path
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ from tokenizers import Tokenizer
 from ticscope.llm.arrays import list_array, offsets_of, unpack_lists
 from ticscope.llm.corpus import read_corpus_table, tokenizer_file, whole_text
 from ticscope.llm.range_coder import compress, decompress, ids_crc32
-from ticscope.llm.segments import SegmentEncoder
+from ticscope.llm.segments import ID_LISTS, SegmentEncoder, interleave
 from ticscope.llm.tasks import per_worker, text_slices
 from ticscope.llm.words import WHITE_SPACE, is_any_of
 from ticscope.session import scratch_path
@@ -46,9 +45,12 @@ _PARQUET_OPTIONS = {
 
 
 def _word_cuts(data: bytes) -> np.ndarray:
-    """Before white space, and between a letter and a full stop or comma."""
-    cuts = is_any_of(data, WHITE_SPACE).copy()
-    cuts[1:] |= is_any_of(data, ascii_letters.encode())[:-1] & is_any_of(data, b".,")[1:]
+    """Before white space, and between a letter of ASCII or Latin-1 and a full stop or comma."""
+    codes, cuts = np.frombuffer(data, np.uint8), is_any_of(data, WHITE_SPACE).copy()
+    ends_letter = is_any_of(data, ascii_letters.encode()).copy()
+    (lead, times), (_, divided_by) = "×".encode(), "÷".encode()
+    ends_letter[1:] |= (codes[:-1] == lead) & (codes[1:] != times) & (codes[1:] != divided_by)
+    cuts[1:] |= ends_letter[:-1] & ((codes[1:] == ord(".")) | (codes[1:] == ord(",")))
     return cuts
 
 
@@ -68,22 +70,25 @@ def text_encoder(definition: str, by_word: bool) -> SegmentEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_text(text: bytes) -> bytes:
-        return array("i", tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids).tobytes()
+    def encode_texts(texts: pa.Array) -> pa.ListArray:
+        return pa.array([tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()], ID_LISTS)
 
     if not by_word:
-        return SegmentEncoder(lambda data: np.zeros(len(data), bool), partial(map, encode_text))
-    spell, split_word = (_letter_spellings(tokenizer) | {" ": "", "\n": ""}).__getitem__, tokenizer.model.tokenize
+        return SegmentEncoder(lambda data: np.zeros(len(data), bool), encode_texts)
+    spellings, split_word = _letter_spellings(tokenizer) | {" ": "", "\n": ""}, tokenizer.model.tokenize
+    by_code = [spellings.get(chr(code), code) for code in range(_END_OF_CYRILLIC)]
 
-    def encode_word(word: bytes) -> bytes:
+    def encode_words(words: pa.Array) -> pa.ListArray:
         """Normalizing costs more than the model itself, and for a word of plain letters its result is known."""
-        try:
-            spelled = "".join(map(spell, word.decode(errors="replace")))
-        except KeyError:
-            return encode_text(word)
-        return array("i", [token.id for token in split_word(spelled)]).tobytes()
-
-    return SegmentEncoder(_word_cuts, partial(map, encode_word))
+        plain = pc.equal(pc.utf8_ltrim(words, "".join(spellings)), "").to_numpy(zero_copy_only=False)
+        ids, offsets = [], [0]
+        for word in words.filter(plain).to_numpy(zero_copy_only=False):
+            ids += [token.id for token in split_word(word.translate(by_code))]
+            offsets.append(len(ids))
+        tokenized = list_array(np.array(offsets), np.array(ids, np.int32))
+        return interleave(plain, tokenized, encode_texts(words.filter(~plain)))
+
+    return SegmentEncoder(_word_cuts, encode_words)
 
 
 def _fill_blocks(encoded: Iterable[pa.RecordBatch], block_ids: int) -> Iterator[pa.RecordBatch]:
