@@ -74,6 +74,27 @@ def _as_loops(seeds: DataFrame) -> DataFrame:
     return seeds.select(*NODE, F.col("cell_x").alias("from_x"), F.col("cell_y").alias("from_y"), "weight")
 
 
+def _tile_sides(rows: DataFrame, tile_rows: int) -> DataFrame:
+    """Each map's ``side``. All sides are tried at once, but only on the maps that do not fit one tile."""
+    whole = F.when(F.count("*") <= tile_rows, _SIDES[-1]).alias("side")
+    sides = materialize(rows.groupBy("map_id").agg(whole))
+    if (large := sides.where("side IS NULL")).isEmpty():
+        return sides
+    fullest = (
+        rows.groupBy("map_id", "from_x", "from_y")
+        .count()
+        .join(large, "map_id", "left_semi")
+        .withColumn("side", F.explode(F.lit(_SIDES)))
+        .withColumns(_tile("from_x", "from_y"))
+        .groupBy(*TILE, "side")
+        .agg(F.sum("count").alias("rows"))
+        .groupBy("map_id", "side")
+        .agg(F.max("rows").alias("rows"))
+    )
+    widest = F.max(F.when(F.col("rows") <= tile_rows, F.col("side")).otherwise(1)).alias("side")
+    return materialize(fullest.groupBy("map_id").agg(widest).unionByName(sides.where("side IS NOT NULL")))
+
+
 class TiledGraph:
     """The weighted ``edges`` of all maps, divided among tasks by the tile of their origin.
 
@@ -83,17 +104,7 @@ class TiledGraph:
 
     def __init__(self, edges: DataFrame, seeds: DataFrame, tile_rows: int):
         self._edges = materialize(edges.select(*NODE, "from_x", "from_y", "weight"))
-        origins = self._edges.unionByName(_as_loops(seeds)).groupBy("map_id", "from_x", "from_y").count()
-        fullest = (
-            origins.withColumn("side", F.explode(F.lit(_SIDES)))
-            .withColumns(_tile("from_x", "from_y"))
-            .groupBy(*TILE, "side")
-            .agg(F.sum("count").alias("rows"))
-            .groupBy("map_id", "side")
-            .agg(F.max("rows").alias("rows"))
-        )
-        widest = F.max(F.when(F.col("rows") <= tile_rows, F.col("side")).otherwise(1))
-        self.sides = broadcast_if_few(materialize(fullest.groupBy("map_id").agg(widest.alias("side"))))
+        self.sides = broadcast_if_few(_tile_sides(self._edges.unionByName(_as_loops(seeds)), tile_rows))
 
     def solve(self, seeds: DataFrame, solve: Callable[[pd.DataFrame], pd.DataFrame], returns: str) -> DataFrame:
         """Run ``solve`` on the seeds and edges of each tile with a seed. ``home`` marks results for its own cells."""
