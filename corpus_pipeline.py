@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticscope.llm.boilerplate import remove_boilerplate
-from ticscope.llm.byte_pairs import RANK_FILE, BytePairCodec, tokenize, with_round_trip_digests
+from ticscope.llm.byte_pairs import RANK_FILE, BytePairCodec, tokenize
 from ticscope.llm.corpus import read_corpus_table, tokenizer_file, unused_name
 from ticscope.llm.decontamination import decontaminate
 from ticscope.llm.language import drop_rejected, fit_languages
@@ -51,7 +51,7 @@ def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text, a null one being empty, by its token ids and the digests of a round trip through them."""
     codec = BytePairCodec(spark, tokenizer_file(RANK_FILE))
-    return with_round_trip_digests(tokenize(docs, codec).drop("text"), codec)
+    return tokenize(docs, codec).drop("text")
 
 
 STAGES = [

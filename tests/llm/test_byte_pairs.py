@@ -82,10 +82,11 @@ def test_odd_rows_round_trip(spark, tmp_path, expected):
 
 def test_repeated_rows_other_columns_and_empty_tables(spark, expected):
     codec = BytePairCodec(spark, tokenizer_file(byte_pairs.RANK_FILE))
-    docs = with_clashing_columns(documents(spark, ["same"] * 3, ids=[1, 1, None]), "token_ids", "n_tokens")
+    docs = with_clashing_columns(documents(spark, ["same"] * 3, ids=[1, 1, None]), "token_ids", "n_tokens", "trip")
     found = tokenize(docs, codec)
-    assert found.columns == docs.columns
+    assert found.columns == [*docs.columns, "ids_sha256", "decoded_sha256"]
     assert [(row.token_ids, row.key) for row in found.collect()] == [(expected("same"), "mine")] * 3
     assert tokenize(docs.limit(0), codec).collect() == []
+    assert bytes(docs.select(codec.decode(codec.encode("text"))).first()[0]) == b"same"
     lists = spark.createDataFrame([(None,), ([],), (expected("é"),)], "ids array<int>")
     assert [bytes(row[0]) for row in lists.select(codec.decode("ids")).collect()] == [b"", b"", "é".encode()]

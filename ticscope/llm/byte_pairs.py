@@ -10,7 +10,8 @@ from __future__ import annotations
 import base64
 from array import array
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from hashlib import sha256
 from heapq import heappop, heappush
 from pathlib import Path
 from string import ascii_letters
@@ -21,8 +22,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticscope.llm.arrays import list_array, pack_bytes, row_chunks, unpack_bytes, unpack_lists
-from ticscope.llm.corpus import read_corpus_table, tokenizer_file, whole_text
+from ticscope.llm.arrays import list_array, pack_bytes, row_chunks, struct_array, unpack_bytes, unpack_lists
+from ticscope.llm.corpus import read_corpus_table, tokenizer_file, unused_name, whole_text
 from ticscope.llm.segments import SegmentEncoder
 from ticscope.llm.tasks import per_worker, text_function
 from ticscope.llm.words import WHITE_SPACE, is_any_of
@@ -141,6 +142,28 @@ def _token_bytes(ranks: dict[bytes, int]) -> pa.Array:
     return pa.array([by_id.get(rank, b"") for rank in range(max(by_id) + 1)], pa.large_binary())
 
 
+def _spell(token_ids: pa.ListArray, spellings: pa.Array) -> pa.Array:
+    """For each list of ids, the spellings of all in a row."""
+    ids, offsets = unpack_lists(token_ids)
+    data, token_offsets = unpack_bytes(spellings.take(ids))
+    return pack_bytes(data, token_offsets[offsets]).cast(pa.binary())
+
+
+def _round_tripper(ranks: dict[bytes, int]) -> Callable[[pa.Array], pa.StructArray]:
+    encode, tokens = text_encoder(ranks), _token_bytes(ranks)
+    decimals = pa.array([b" %d" % token_id for token_id in range(len(tokens))], pa.large_binary())
+
+    def round_trip(texts: pa.Array) -> pa.StructArray:
+        ids = encode(texts)
+        return struct_array(
+            token_ids=ids,
+            ids_sha256=pa.array([sha256(listed[1:]).hexdigest() for listed in _spell(ids, decimals).to_pylist()]),
+            decoded_sha256=pa.array([sha256(decoded).hexdigest() for decoded in _spell(ids, tokens).to_pylist()]),
+        )
+
+    return round_trip
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """A rank file has a token in Base64 and its rank on each line."""
     entries = (line.split() for line in Path(path).read_bytes().splitlines() if line)
@@ -165,31 +188,33 @@ class BytePairCodec:
         def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
                 for rows in row_chunks(batch.offsets.to_numpy(), IDS_PER_CHUNK):
-                    ids, offsets = unpack_lists(batch[rows])
-                    data, token_offsets = unpack_bytes(tokens().take(ids))
-                    yield pack_bytes(data, token_offsets[offsets]).cast(pa.binary())
+                    yield _spell(batch[rows], tokens())
 
         return F.arrow_udf(decode_ids, "binary")(token_ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A text's ``token_ids``, the SHA-256 of those in decimal with single spaces, and that of their decoded bytes.
+
+        This takes one Python worker per task, where ``decode`` of ``encode`` takes two.
+        """
+        built = per_worker(self._spark, _round_tripper, self._ranks)
+        fields = "token_ids array<int>, ids_sha256 string, decoded_sha256 string"
+        return text_function(lambda texts: built()(texts), fields)(text)
+
 
 def tokenize(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``, replacing columns of those names.
+    """Add ``n_tokens`` and the three results of ``round_trip``, replacing columns of those names.
 
     Every row is encoded whole and by itself, repeated ones too. A null text counts as empty.
     """
-    encoded = docs.withColumn("token_ids", codec.encode(whole_text()))
+    trip = unused_name(docs, "trip")
+    added = {name: F.col(trip)[name] for name in ("token_ids", "ids_sha256", "decoded_sha256")}
+    encoded = docs.withColumn(trip, codec.round_trip(whole_text())).withColumns(added).drop(trip)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
-def with_round_trip_digests(tokenized: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Add the SHA-256 of the ids, in decimal with single spaces, and that of the bytes they decode to."""
-    in_decimal = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    digests = {"ids_sha256": F.sha2(in_decimal, 256), "decoded_sha256": F.sha2(codec.decode("token_ids"), 256)}
-    return tokenized.withColumns(digests)
-
-
 def run_byte_pair_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document, and return its token count and the digests of both results."""
     codec = BytePairCodec(spark, tokenizer_file(RANK_FILE, tokenizers))
-    checked = with_round_trip_digests(tokenize(read_corpus_table(spark, folder), codec), codec)
-    return checked.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    encoded = tokenize(read_corpus_table(spark, folder), codec)
+    return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")

@@ -31,6 +31,9 @@ def text_function(
         for texts in batches:
             for rows in text_slices(texts, chunk_bytes):
                 yield kernel(texts[rows])
+            # A worker outlives its tasks, and would keep its largest size from the rest of the executor.
+            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                pool.release_unused()
 
     # The mark keeps the optimizer from evaluating the function a second time for a filter on its result.
     return F.arrow_udf(over_texts, returns).asNondeterministic()
