@@ -32,6 +32,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # The pre-tokens that the rank files were made for: contractions, words, numbers, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+CHUNK_BYTES = 1 << 20
+CACHE_SLOTS = 1 << 20
 IDS_PER_CHUNK = 1 << 20
 # Every Unicode white-space character starts with one of these bytes.
 _WHITE_SPACE_LEADS = WHITE_SPACE + b"\xc2\xe1\xe2\xe3"
@@ -134,7 +136,7 @@ def text_encoder(ranks: dict[bytes, int]) -> SegmentEncoder:
             offsets.append(len(ids))
         return list_array(np.array(offsets), np.array(ids, np.int32))
 
-    return SegmentEncoder(pre_token_cuts, encode)
+    return SegmentEncoder(pre_token_cuts, encode, CACHE_SLOTS)
 
 
 def _token_bytes(ranks: dict[bytes, int]) -> pa.Array:
@@ -179,7 +181,7 @@ class BytePairCodec:
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, without special tokens. A null or empty text has none."""
         encoder = per_worker(self._spark, text_encoder, self._ranks)
-        return text_function(lambda texts: encoder()(texts), "array<int>")(text)
+        return text_function(self._spark, lambda texts: encoder()(texts), "array<int>", CHUNK_BYTES)(text)
 
     def decode(self, token_ids: Column | str) -> Column:
         """The bytes that ids stand for. A null list gives none; an id beyond the vocabulary is an error."""
@@ -199,7 +201,7 @@ class BytePairCodec:
         """
         built = per_worker(self._spark, _round_tripper, self._ranks)
         fields = "token_ids array<int>, ids_sha256 string, decoded_sha256 string"
-        return text_function(lambda texts: built()(texts), fields)(text)
+        return text_function(self._spark, lambda texts: built()(texts), fields, CHUNK_BYTES)(text)
 
 
 def tokenize(docs: DataFrame, codec: BytePairCodec) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ticscope.llm.arrays import list_array, owners_of, row_sums, run_starts, struct_array, unpack_lists
 from ticscope.llm.corpus import in_fold, read_corpus_table, whole_text
-from ticscope.llm.tasks import per_worker, text_function, text_slices
+from ticscope.llm.tasks import map_texts, per_worker, text_function, text_slices
 from ticscope.llm.word_classes import class_bigrams, exchange_classes
 from ticscope.llm.words import WHITE_SPACE, split_words
 from ticscope.session import materialize
@@ -92,7 +92,7 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
         for distinct, numbers, _ in _tokenized(batches):
             yield pa.record_batch({"token": distinct, "count": np.bincount(numbers)})
 
-    return texts.mapInArrow(count, "token binary, count long").groupBy("token").agg(F.sum("count").alias("count"))
+    return map_texts(texts, count, "token binary, count long").groupBy("token").agg(F.sum("count").alias("count"))
 
 
 def _count_bigrams(texts: DataFrame, number: Callable[[pa.Array], np.ndarray], size: int) -> np.ndarray:
@@ -106,7 +106,7 @@ def _count_bigrams(texts: DataFrame, number: Callable[[pa.Array], np.ndarray], s
         pairs = np.flatnonzero(counts)
         yield pa.record_batch({"pair": pairs, "count": counts[pairs]})
 
-    partial = texts.mapInArrow(count, "pair long, count long")
+    partial = map_texts(texts, count, "pair long, count long")
     summed = partial.groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
     bigrams = np.zeros(size * size)
     bigrams[summed["pair"].to_numpy()] = summed["count"].to_numpy()
@@ -148,7 +148,7 @@ def _exchange_in_parallel(
         own = np.flatnonzero(seen)
         yield pa.record_batch({"unit": own, "class": 1 + (profiles[own] @ log_chances[1:].T).argmax(axis=1)})
 
-    partial = texts.mapInArrow(profile, "unit long, places array<int>, counts array<int>")
+    partial = map_texts(texts, profile, "unit long, places array<int>, counts array<int>")
     moves = partial.repartition("unit").mapInArrow(exchange, "unit long, class long").toArrow()
     moved = classes.copy()
     moved[moves["unit"].to_numpy()] = moves["class"].to_numpy()
@@ -243,7 +243,7 @@ def score_texts(docs: DataFrame, model: ClassModel, broadcast_words: int = BROAD
         )
 
     fields = "n_tokens long, log_counts double, log_steps double, rare array<binary>"
-    part = text_function(score_in_part, fields, CHUNK_BYTES)(whole_text()).alias("part")
+    part = text_function(docs.sparkSession, score_in_part, fields, CHUNK_BYTES)(whole_text()).alias("part")
     # The checkpoint fixes the row numbers before anything refers to them.
     numbered = docs.select("doc_id", part).select("doc_id", "part.*", F.monotonically_increasing_id().alias("row"))
     parts = materialize(numbered)

@@ -159,7 +159,7 @@ def find_contamination(
 
     def search(items: pa.Table) -> DataFrame:
         block = per_worker(docs.sparkSession, BenchmarkBlock, items, window)
-        findings = text_function(lambda texts: search_shard(texts, block()), _FINDINGS, SHARD_BYTES)
+        findings = text_function(docs.sparkSession, lambda texts: search_shard(texts, block()), _FINDINGS, SHARD_BYTES)
         keyed = docs.select(row_key().alias("document"), whole_text().alias("text"))
         return keyed.select("document", findings("text").alias("found"))
 

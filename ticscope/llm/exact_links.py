@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ticscope.functions.keys import bucket_of
 from ticscope.llm.arrays import list_array, offsets_of, owners_of, unpack_lists
 from ticscope.llm.shingles import shingle_sets
-from ticscope.llm.tasks import text_slices
+from ticscope.llm.tasks import map_texts, text_slices
 from ticscope.operators.kernels import least_connected
 from ticscope.operators.relational import join_summary
 from ticscope.session import materialize
@@ -65,7 +65,7 @@ def _differences(members: DataFrame, shingle_words: int, threshold: Fraction) ->
     ballots = voters.groupBy("group").agg(F.collect_list("text").alias("texts"))
     common = ballots.select("group", F.arrow_udf(vote, "array<long>")("texts").alias("common"))
     returns = "group string, node long, copies long, slack long, difference array<long>"
-    return join_summary(members, common, ["group"]).mapInArrow(differ, returns)
+    return map_texts(join_summary(members, common, ["group"]), differ, returns)
 
 
 def _overlaps(left: pa.ListArray, right: pa.ListArray, same: bool) -> np.ndarray:

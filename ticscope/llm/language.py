@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ticscope.llm.arrays import struct_array
 from ticscope.llm.character_models import Table, cross_entropies, distinct_grams, folding_table, hash_grams
 from ticscope.llm.corpus import in_fold, read_corpus_table, unused_name, whole_text
-from ticscope.llm.tasks import per_worker, text_function, text_slices
+from ticscope.llm.tasks import map_texts, per_worker, text_function, text_slices
 from ticscope.session import materialize
 
 UNDETERMINED = "und"
@@ -79,7 +79,7 @@ def count_grams(labelled: DataFrame, order: int) -> DataFrame:
                         columns = {"lang": pa.repeat(lang, len(grams)), "gram": spelled, "count": np.bincount(which)}
                         yield pa.record_batch(columns)
 
-    partial = labelled.select("lang", "text").mapInArrow(count, "lang string, gram string, count long")
+    partial = map_texts(labelled.select("lang", "text"), count, "lang string, gram string, count long")
     return partial.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
 
 
@@ -169,7 +169,7 @@ def _judge(texts: pa.Array, models: LanguageModels, folding: np.ndarray) -> pa.S
 
 def _verdict(spark: SparkSession, models: LanguageModels) -> Column:
     shipped = per_worker(spark, lambda fields, table: (LanguageModels(**fields), table), vars(models), folding_table())
-    return text_function(lambda texts: _judge(texts, *shipped()), _VERDICT)(whole_text())
+    return text_function(spark, lambda texts: _judge(texts, *shipped()), _VERDICT)(whole_text())
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:

@@ -7,6 +7,8 @@ the pairs of a group, so a million near copies give a million rows.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ DEFAULT_SEARCH = ChosenPaths()
 def _classify(docs: DataFrame, shingle_words: int, search: ChosenPaths) -> DataFrame:
     """Each row's key ``document``, the least key in its class as ``leader``, and ``n_links``."""
     keyed = docs.where(F.col("doc_id").isNotNull()).select(row_key().alias("document"), whole_text().alias("text"))
-    sketch = text_function(lambda texts: sketch_texts(texts, shingle_words), "binary", SKETCH_CHUNK_BYTES)
+    sketch = text_function(docs.sparkSession, partial(sketch_texts, size=shingle_words), "binary", SKETCH_CHUNK_BYTES)
     rows = materialize(keyed.select("document", F.unhex(F.md5("text")).alias("digest"), sketch("text").alias("sketch")))
     # The checkpoint fixes the node numbers before anything refers to them.
     texts = materialize(

@@ -7,7 +7,7 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticscope.llm.arrays import offsets_of, row_chunks
@@ -15,6 +15,24 @@ from ticscope.llm.arrays import offsets_of, row_chunks
 Built = TypeVar("Built")
 
 CHUNK_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8_000_000
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches, unless it has a limit of its own.
+
+    The JVM and each Python worker hold several copies of a batch, all outside the heap. At Spark's
+    default size, whole texts take hundreds of megabytes per core that way.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def map_texts(rows: DataFrame, over_batches: Callable[[Iterator], Iterator], returns: str) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts."""
+    _use_small_batches(rows.sparkSession)
+    return rows.mapInArrow(over_batches, returns)
 
 
 def text_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
@@ -23,9 +41,10 @@ def text_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[sli
 
 
 def text_function(
-    kernel: Callable[[pa.Array], pa.Array], returns: str, chunk_bytes: int = CHUNK_BYTES
+    spark: SparkSession, kernel: Callable[[pa.Array], pa.Array], returns: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Callable[[Column | str], Column]:
     """A column function from a kernel that gives one value per text."""
+    _use_small_batches(spark)
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:

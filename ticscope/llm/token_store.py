@@ -25,7 +25,7 @@ from ticscope.llm.arrays import list_array, offsets_of, unpack_lists
 from ticscope.llm.corpus import read_corpus_table, tokenizer_file, whole_text
 from ticscope.llm.range_coder import compress, decompress, ids_crc32
 from ticscope.llm.segments import ID_LISTS, SegmentEncoder, interleave
-from ticscope.llm.tasks import per_worker, text_slices
+from ticscope.llm.tasks import map_texts, per_worker, text_slices
 from ticscope.llm.words import WHITE_SPACE, is_any_of
 from ticscope.session import scratch_path
 
@@ -148,7 +148,7 @@ def write_token_store(
     order = [F.col("doc_id"), F.col("text_hash")]
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), F.xxhash64("text").alias("text_hash"))
     shards = rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("text_hash")
-    shards.mapInArrow(write_blocks, BLOCKS).write.options(**_PARQUET_OPTIONS).parquet(path)
+    map_texts(shards, write_blocks, BLOCKS).write.options(**_PARQUET_OPTIONS).parquet(path)
 
 
 def read_token_store(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:

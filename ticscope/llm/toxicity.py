@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ticscope.llm.arrays import list_array, owners_of, row_sums, unpack_lists
 from ticscope.llm.corpus import in_fold, read_corpus_table, whole_text
-from ticscope.llm.tasks import text_function, text_slices
+from ticscope.llm.tasks import map_texts, text_function, text_slices
 from ticscope.llm.words import NOT_ALPHANUMERIC, split_words
 from ticscope.session import materialize
 
@@ -107,7 +107,7 @@ def _telling_terms(sample: DataFrame, n_confirmed: int, n_unlabelled: int, prior
         return F.when(seen > 0, 2 * seen * F.log(seen / (pooled * texts))).otherwise(0.0)
 
     counts = (
-        sample.mapInArrow(count, "term string, confirmed long, unlabelled long")
+        map_texts(sample, count, "term string, confirmed long, unlabelled long")
         .groupBy("term")
         .agg(F.sum(confirmed).alias("confirmed"), F.sum(unlabelled).alias("unlabelled"))
         .withColumn("evidence", surprise(confirmed, n_confirmed) + surprise(unlabelled, n_unlabelled))
@@ -168,7 +168,7 @@ def fit_toxicity(
     terms = _telling_terms(sample, sizes[True], sizes[False], prior, max_terms) if len(sizes) == 2 else []
     if not terms:
         return ToxicityModel([], np.zeros(0), float(np.log(prior / (1 - prior))))
-    present = text_function(lambda texts: _terms_present(texts, terms)[1], "array<int>")
+    present = text_function(docs.sparkSession, lambda texts: _terms_present(texts, terms)[1], "array<int>")
     design = sample.select("confirmed", "doc_id", present("text").alias("present")).toArrow()
     design = design.sort_by([("confirmed", "ascending"), ("doc_id", "ascending")])
     return _minimise_risk(design["present"].combine_chunks(), design["confirmed"].to_numpy(), terms, prior)
@@ -185,7 +185,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
         numbers, offsets = unpack_lists(_terms_present(texts, model.terms)[1])
         return pa.array(_sigmoid(model.bias + row_sums(model.weights[numbers], offsets)))
 
-    scored = docs.withColumn("score", text_function(score, "double")(whole_text()))
+    scored = docs.withColumn("score", text_function(docs.sparkSession, score, "double")(whole_text()))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
