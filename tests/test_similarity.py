@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tests.support import stated, tuples
-from ticscope.operators.similarity import find_similar_sets
+from ticscope.operators.similarity import CROWD, RECALL, band_cards, describe_sets, find_similar_sets
 from ticscope.plans.routes import run_similar_routes
 
 
@@ -36,8 +36,8 @@ def families_of_sets():
     return dict(enumerate(sets))
 
 
-@pytest.mark.parametrize("threshold", [0.8, 0.5, 1.0])
-def test_sets_with_a_match_get_a_true_one(spark, threshold):
+@pytest.mark.parametrize(("threshold", "crowd"), [(0.8, CROWD), (0.5, CROWD), (1.0, CROWD), (0.8, 2)])
+def test_sets_with_a_match_get_a_true_one(spark, threshold, crowd):
     sets = families_of_sets()
     rows = [
         {"set_id": number, "group": group, "owner": owner, "element": element}
@@ -50,10 +50,27 @@ def test_sets_with_a_match_get_a_true_one(spark, threshold):
         for other, (their_group, their_owner, theirs) in sets.items()
         if group == their_group and owner != their_owner and min(len(mine), len(theirs)) >= 4
     }
-    result = find_similar_sets(spark.createDataFrame(pa.Table.from_pylist(rows)), threshold, min_size=4, shelf_size=1)
+    elements = spark.createDataFrame(pa.Table.from_pylist(rows))
+    result = find_similar_sets(elements, threshold, min_size=4, shelf_size=1, crowd=crowd)
     assert_one_true_match_for_nearly_each(result, {pair: j for pair, j in similarities.items() if j >= threshold})
 
 
+def test_longer_bands_keep_the_near_misses_of_a_large_group_apart(spark):
+    chance, count = random.Random(5), 1600
+    rows = [
+        {"set_id": number, "group": "map", "owner": number, "element": element}
+        for number in range(count)
+        for element in chance.sample(range(60), 36)
+    ]
+    elements = spark.createDataFrame(pa.Table.from_pylist(rows))
+
+    def meetings(crowd):
+        bands = band_cards(elements, describe_sets(elements), 0.8, RECALL, crowd).groupBy("band").count()
+        return bands.selectExpr("sum(count * (count - 1) / 2)").first()[0]
+
+    assert meetings(crowd=count // 64) < meetings(crowd=count) / 16
+
+
 def test_sessions_are_matched_on_their_own_map_with_other_players(spark, small_study):
     pairs = stated(small_study, "session_similarities")
     matches = {(row["participant_id"], row["match_id"]): row["similarity"] for row in pairs if row["similarity"] >= 0.8}

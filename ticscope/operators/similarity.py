@@ -4,7 +4,7 @@ Every match is verified exactly, and a set whose only match lies right on the th
 found with the stated recall. Three things keep the search small.
 
 * Only sets that agree on a whole band of MinHash values meet. A band is long enough to be very
-  unlikely for sets that merely overlap.
+  unlikely for sets that merely overlap, and longer in a larger group, which has more of those.
 * Each band's sets stand on shelves of a few. A set looks at one shelf, then at more and more,
   and leaves the search at its first match. No shelf is left out for a set that has none.
 * A fixed-size parity sketch gives a lower bound on the Hamming distance, and rules out nearly all
@@ -27,9 +27,10 @@ from ticscope.session import materialize
 SHELF_SIZE = 4
 SHELF_GROWTH = 32
 RECALL = 0.99
-# A band is so long that a pair on the threshold shares it about this often.
+# In a group of up to CROWD sets, a band is so long that a pair on the threshold shares it about this often.
 BAND_CHANCE = 0.1
-MAX_BAND_LENGTH = 16
+CROWD = 2_000
+MAX_BAND_LENGTH = 48
 
 _SKETCH = ["sketch_0", "sketch_1", "sketch_2", "sketch_3"]
 _CONTENT = ["group", "size", "digest_0", "digest_1"]
@@ -38,21 +39,27 @@ _MATCH = ["match_id", "similarity"]
 
 
 def find_similar_sets(
-    elements: DataFrame, threshold: float, min_size: int = 1, recall: float = RECALL, shelf_size: int = SHELF_SIZE
+    elements: DataFrame,
+    threshold: float,
+    min_size: int = 1,
+    recall: float = RECALL,
+    shelf_size: int = SHELF_SIZE,
+    crowd: int = CROWD,
 ) -> DataFrame:
     """One row per set that has a match: ``set_id``, ``match_id`` and their Jaccard ``similarity``.
 
     ``elements`` has one row per ``set_id`` and ``element``, with the set's ``group`` and ``owner``.
     A match is in the same group, has another owner, and reaches ``threshold``. Sets smaller than
-    ``min_size`` take no part.
+    ``min_size`` take no part. Groups of more than ``crowd`` distinct sets get longer bands, and more
+    of them, for the same recall.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(10_000)
     elements = materialize(elements.select("set_id", "group", "owner", "element"))
-    sets = _describe(elements).where(F.col("size") >= min_size)
+    sets = describe_sets(elements).where(F.col("size") >= min_size)
     distinct = materialize(first_per_group(sets, [*_CONTENT, "owner"], ["set_id"]))
-    cards = materialize(_shelved(_bands(elements, distinct, threshold, recall), shelf_size))
+    cards = materialize(_shelved(band_cards(elements, distinct, threshold, recall, crowd), shelf_size))
     matches = distinct.join(_search(cards, elements, ratio), "set_id").select(*_CONTENT, "owner", *_MATCH)
     return sets.join(matches, [*_CONTENT, "owner"]).select("set_id", *_MATCH)
 
@@ -77,7 +84,7 @@ def _search(cards: DataFrame, elements: DataFrame, ratio: Fraction) -> DataFrame
     return found.unionByName(first_per_group(overlooked, ["set_id"], [F.desc("similarity"), "match_id"]))
 
 
-def _describe(elements: DataFrame) -> DataFrame:
+def describe_sets(elements: DataFrame) -> DataFrame:
     """Per set: its size, a 128-bit digest by which copies are recognised, and its parity sketch."""
     bit = F.expr("shiftleft(1L, int(xxhash64('bit', element) & 63))")
     word = bucket_of(len(_SKETCH), F.lit("word"), "element")
@@ -88,19 +95,34 @@ def _describe(elements: DataFrame) -> DataFrame:
     )
 
 
-def _bands(elements: DataFrame, sets: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """One row per set and ``band`` signature, with as many bands as the recall needs.
+def _band_shapes(sets: DataFrame, threshold: float, recall: float, crowd: int) -> DataFrame:
+    """Each group's band ``length``, and the number of such ``bands`` that the recall needs.
+
+    The chance of sharing a band falls with the cube root of the group's size. A set's bands and its
+    meetings with sets as similar as the threshold cubed then both grow with that root, and no faster.
+    """
+    chance = BAND_CHANCE / F.cbrt(F.greatest(F.count("*") / crowd, F.lit(1)))
+    fitting = F.round(F.try_divide(F.log(chance), F.lit(math.log(threshold))))
+    length = F.greatest(F.least(fitting, F.lit(MAX_BAND_LENGTH)), F.lit(1)).cast("int")
+    bands = F.ceil(math.log1p(-recall) / F.log1p(-F.pow(F.lit(threshold), "length"))) if threshold < 1 else F.lit(1)
+    return sets.groupBy("group").agg(length.alias("length")).withColumn("bands", bands.cast("int"))
+
+
+def band_cards(elements: DataFrame, sets: DataFrame, threshold: float, recall: float, crowd: int) -> DataFrame:
+    """One row per described set and ``band`` signature.
 
     Of identical sets only two, with different owners, are ``offered`` as matches: one of them will
     do for anybody.
     """
-    length = min(range(1, MAX_BAND_LENGTH + 1), key=lambda size: (abs(threshold**size - BAND_CHANCE), -size))
-    bands = math.ceil(math.log1p(-recall) / math.log1p(-(threshold**length))) if threshold < 1 else 1
-    least_hashes = (F.min(F.xxhash64("draw", F.lit(place))) for place in range(length))
+    shapes = materialize(_band_shapes(sets, threshold, recall, crowd))
+    least_hashes = (
+        F.min(F.when(F.col("length") > place, F.xxhash64("draw", F.lit(place))))
+        for place in range(shapes.agg(F.max("length")).first()[0] or 1)
+    )
     signatures = (
-        elements.join(sets, "set_id", "left_semi")
-        .select("set_id", F.xxhash64("group", "element").alias("hash"))
-        .withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        elements.join(sets.join(shapes, "group").select("set_id", "length", "bands"), "set_id")
+        .select("set_id", "length", "bands", F.xxhash64("group", "element").alias("hash"))
+        .withColumn("number", F.explode(F.sequence(F.lit(1), "bands")))
         .withColumn("draw", F.xxhash64("hash", "number"))
         .groupBy("set_id", "number")
         .agg(F.xxhash64(*least_hashes).alias("band"))
