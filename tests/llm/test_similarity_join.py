@@ -8,7 +8,7 @@ import pytest
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_as_stated, assert_rows
 from ticscope.llm.chosen_path import ChosenPaths
-from ticscope.llm.exact_links import exact_links
+from ticscope.llm.exact_links import CandidateGroups
 from ticscope.llm.shingles import sketch_texts, sketch_tokens
 from ticscope.llm.similarity_join import drop_near_duplicates, jaccard_join
 from ticscope.llm.words import hash_words
@@ -54,18 +54,47 @@ def test_an_unreachable_recall_is_refused():
         assert ChosenPaths(recall=1.0).runs
 
 
-def test_links_are_exact_across_tiles_and_the_core(spark):
-    texts = [edited(numbered("w", 150), node % 6, node) for node in range(70)]
+def one_group(spark, texts, block_texts):
     rows = [("group", node, 1 + node % 3, text) for node, text in enumerate(texts)]
     members = spark.createDataFrame(rows, "group string, node long, copies long, text string").coalesce(2)
+    return CandidateGroups(members, 5, 0.8, block_texts)
+
+
+def assert_links_of_brute_force(group, texts):
     found, sets = Counter(), list(map(shingles_of, texts))
-    for row in exact_links(members, 5, 0.8, block_texts=16).collect():
+    for row in group.links().collect():
         found[row.node] += row.links
     for node, own in enumerate(sets):
         similar = [other for other, theirs in enumerate(sets) if 5 * len(own & theirs) >= 4 * len(own | theirs)]
         assert found[node] == sum(1 + other % 3 for other in similar if other != node)
 
 
+@pytest.mark.parametrize("block_texts", [16, 2])
+def test_links_are_exact_across_tiles_and_the_core(spark, block_texts):
+    texts = [edited(numbered("w", 150), node % 6, node) for node in range(70)]
+    # Two pairs right on the threshold: one set inside the other, and two of one size.
+    texts += [numbered("inside", 44), numbered("inside", 54)]
+    texts += [f"{numbered('equal', 44)} {numbered(end, 5)}" for end in "ab"]
+    assert_links_of_brute_force(one_group(spark, texts, block_texts), texts)
+
+
+def test_a_text_in_a_long_chain_of_revisions_meets_only_its_neighbours(spark):
+    words = numbered("w", 3000).split()
+    texts = [" ".join(words[5 * node : 5 * node + 94]) for node in range(500)]
+    group = one_group(spark, texts, block_texts=3)
+    # Of 167 blocks, a text may visit its own and those of the 17 texts that overlap it on either side.
+    assert max(Counter(row.node for row in group.visits().select("node").collect()).values()) <= 1 + 2 * 17
+    assert_links_of_brute_force(group, texts)
+
+
+def test_pages_that_share_only_a_template_are_not_compared(spark):
+    texts = [f"{numbered('template', 84)} {numbered(page, 12)}" for page in range(200)]
+    texts.append(f"{texts[0]} again")
+    group = one_group(spark, texts, block_texts=4)
+    assert {row.node for row in group.visits().collect()} == {0, 200}
+    assert_links_of_brute_force(group, texts)
+
+
 def test_against_sql_with_buckets_that_never_get_small(spark, small_study, tmp_path):
     texts = [
         *ODD_TEXTS * 2,

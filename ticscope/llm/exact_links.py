@@ -5,11 +5,12 @@ threshold ``p / q``, give a set ``A`` the slack ``(q - p) |A| - (q + p) |D|``. T
 the threshold exactly if their slacks and ``2 (q + p)`` times the overlap of their differences add
 up to zero or more. So the *core* of a group, whose slack is not negative, is fully linked without
 any comparison. Only pairs with a text outside the core are compared, in tiles of bounded size.
+Where those are many, a text goes only to the tiles that an exact prefix filter leaves for it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -18,8 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticscope.functions.keys import bucket_of
-from ticscope.llm.arrays import list_array, offsets_of, owners_of, unpack_lists
-from ticscope.llm.shingles import shingle_sets
+from ticscope.llm.arrays import owners_of, unpack_lists
+from ticscope.llm.prefix_filter import partner_blocks
+from ticscope.llm.shingles import as_lists, shingle_sets
 from ticscope.llm.tasks import map_texts, text_slices
 from ticscope.operators.kernels import least_connected
 from ticscope.operators.relational import join_summary
@@ -29,11 +31,8 @@ VOTERS = 7
 BLOCK_TEXTS = 1024
 BLOCK_SHINGLES = 1 << 19
 SHINGLES_PER_PRODUCT = 2048
-
-
-def _as_lists(sets: Iterable[np.ndarray]) -> pa.ListArray:
-    sets = list(sets)
-    return list_array(offsets_of([len(own) for own in sets]), np.concatenate(sets).view(np.int64))
+# Up to this many blocks outside the core, meeting all costs less than filtering. The links are the same.
+UNFILTERED_BLOCKS = 8
 
 
 def _differences(members: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
@@ -47,7 +46,7 @@ def _differences(members: DataFrame, shingle_words: int, threshold: Fraction) ->
             shingles, votes = np.unique(np.concatenate(shingle_sets(texts, shingle_words)), return_counts=True)
             return shingles[2 * votes > len(texts)]
 
-        return _as_lists(majority(ballot.values) for ballot in ballots)
+        return as_lists(majority(ballot.values) for ballot in ballots)
 
     def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         p, q = threshold.as_integer_ratio()
@@ -58,7 +57,7 @@ def _differences(members: DataFrame, shingle_words: int, threshold: Fraction) ->
                 differences = [np.setxor1d(own, usual, assume_unique=True) for own, usual in zip(sets, common)]
                 slack = [(q - p) * len(own) - (q + p) * len(apart) for own, apart in zip(sets, differences)]
                 kept = rows.select(["group", "node", "copies"])
-                yield kept.append_column("slack", pa.array(slack)).append_column("difference", _as_lists(differences))
+                yield kept.append_column("slack", pa.array(slack)).append_column("difference", as_lists(differences))
 
     place = F.row_number().over(Window.partitionBy("group").orderBy(F.xxhash64("node")))
     voters = members.withColumn("place", place).where(F.col("place") <= VOTERS)
@@ -107,39 +106,68 @@ def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"node": nodes, "links": links, "root": roots}).filter(links > 0)
 
 
-def exact_links(members: DataFrame, shingle_words: int, threshold: float, block_texts: int = BLOCK_TEXTS) -> DataFrame:
-    """Link the texts of each ``group`` in materialized ``members``, where a ``node`` has ``text`` and ``copies``.
+def _in_core() -> Column:
+    return F.col("slack") >= 0
 
-    Returns ``node``, ``links`` and ``root``, several times for some nodes. A node's ``links`` add up to
-    the copies of all other texts similar to it, and the edges to the roots connect what the links connect.
-    """
-    exactly = Fraction(threshold).limit_denominator()
-    differences, in_core = materialize(_differences(members, shingle_words, exactly)), F.col("slack") >= 0
+
+def _measure_groups(differences: DataFrame, block_texts: int) -> DataFrame:
+    """Per group: its core's copies and least node, and how many blocks the core and the other texts need."""
 
     def blocks_for(part: Column) -> Column:
         shingles = F.sum(F.when(part, F.size("difference")))
         return F.ceil(F.greatest(F.count_if(part) / block_texts, shingles / BLOCK_SHINGLES))
 
-    groups = differences.groupBy("group").agg(
-        F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
-        F.min(F.when(in_core, F.col("node"))).alias("root"),
-        blocks_for(~in_core).alias("outer_blocks"),
-        blocks_for(in_core).alias("core_blocks"),
+    return differences.groupBy("group").agg(
+        F.sum(F.when(_in_core(), F.col("copies"))).alias("core_copies"),
+        F.min(F.when(_in_core(), F.col("node"))).alias("root"),
+        blocks_for(~_in_core()).alias("outer_blocks"),
+        blocks_for(_in_core()).alias("core_blocks"),
     )
-    placed = differences.join(materialize(groups), "group")
-    within_core = placed.where(in_core).select("node", (F.col("core_copies") - F.col("copies")).alias("links"), "root")
-
-    # The blocks outside the core are numbered first. They meet every block, and those of the core only them.
-    outer, core = F.col("outer_blocks"), F.col("core_blocks")
-    block = F.when(in_core, outer + bucket_of(core, "node")).otherwise(bucket_of(outer, "node"))
-    partners = F.sequence(F.lit(0).cast("long"), F.when(in_core, outer).otherwise(outer + core) - 1)
-    tiles = (
-        placed.where(outer > 0)
-        .select(*differences.columns, block.alias("block"), F.explode(partners).alias("partner"))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        # Grouping by the three columns would let Spark keep the join's partitioning, with a whole group in one task.
-        .withColumn("tile", F.concat_ws(" ", "group", "low", "high"))
-        .groupBy("tile")
-    )
-    compared = tiles.applyInArrow(lambda tile: _link_tile(tile, exactly), "node long, links long, root long")
-    return within_core.unionByName(compared)
+
+
+class CandidateGroups:
+    """The texts of each ``group`` in materialized ``members``, where a ``node`` has ``text`` and ``copies``."""
+
+    def __init__(self, members: DataFrame, shingle_words: int, threshold: float, block_texts: int = BLOCK_TEXTS):
+        self._members, self._shingle_words = members, shingle_words
+        self._threshold = Fraction(threshold).limit_denominator()
+        self._differences = materialize(_differences(members, shingle_words, self._threshold))
+        self._groups = materialize(_measure_groups(self._differences, block_texts))
+
+    def visits(self) -> DataFrame:
+        """A text's difference and own ``block``, once for each ``partner`` block that it is compared with."""
+        outer, core, in_core = F.col("outer_blocks"), F.col("core_blocks"), _in_core()
+        # The blocks outside the core are numbered first. They meet every block, and those of the core only them.
+        block = F.when(in_core, outer + bucket_of(core, "node")).otherwise(bucket_of(outer, "node"))
+        every = F.sequence(F.lit(0).cast("long"), F.when(in_core, outer).otherwise(outer + core) - 1)
+
+        def blocked(groups: DataFrame) -> DataFrame:
+            return self._differences.join(groups, "group").withColumn("block", block)
+
+        small = self._groups.where(outer.between(1, UNFILTERED_BLOCKS))
+        large = self._groups.where(outer > UNFILTERED_BLOCKS)
+        visits = blocked(small).withColumn("partner", F.explode(every))
+        if not large.isEmpty():
+            texts = self._members.join(blocked(large).select("node", "block", in_core.alias("in_core")), "node")
+            partners = partner_blocks(texts, self._shingle_words, self._threshold)
+            visits = visits.unionByName(blocked(large).join(partners, "node"))
+        return visits.select(*self._differences.columns, "block", "partner")
+
+    def links(self) -> DataFrame:
+        """``node``, ``links`` and ``root``, several times for some nodes.
+
+        A node's ``links`` add up to the copies of all other texts similar to it, and the edges to
+        the roots connect what the links connect.
+        """
+        threshold = self._threshold
+        cores = self._differences.where(_in_core()).join(self._groups, "group")
+        within_core = cores.select("node", (F.col("core_copies") - F.col("copies")).alias("links"), "root")
+        tiles = (
+            self.visits()
+            .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+            # Grouping by the three columns would let Spark keep the join's partitioning, with a group in one task.
+            .withColumn("tile", F.concat_ws(" ", "group", "low", "high"))
+            .groupBy("tile")
+        )
+        compared = tiles.applyInArrow(lambda tile: _link_tile(tile, threshold), "node long, links long, root long")
+        return within_core.unionByName(compared)

@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 
-from ticscope.llm.arrays import GOLDEN, offsets_of, pack_bytes, ranges, scramble, sorted_distinct, unpack_bytes
+from ticscope.llm.arrays import (
+    GOLDEN,
+    list_array,
+    offsets_of,
+    pack_bytes,
+    ranges,
+    scramble,
+    sorted_distinct,
+    unpack_bytes,
+)
 from ticscope.llm.words import WHITE_SPACE, hash_words, split_words
 
 SKETCH_TOKENS = 128
@@ -32,6 +43,15 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return [sorted_distinct(own) for own in np.split(shingles, offsets[1:-1])]
 
 
+def as_lists(sets: Iterable[np.ndarray]) -> pa.ListArray:
+    sets = list(sets)
+    return list_array(offsets_of([len(own) for own in sets]), np.concatenate(sets).view(np.int64))
+
+
+def shingle_lists(texts: pa.Array, size: int) -> pa.ListArray:
+    return as_lists(shingle_sets(texts, size))
+
+
 def sketch_texts(texts: pa.Array, size: int) -> pa.Array:
     """Each text as ``SKETCH_TOKENS`` 16-bit tokens, or no bytes if it has no words.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ticscope.llm.chosen_path import ChosenPaths, candidate_ties
 from ticscope.llm.corpus import MAX_BROADCAST_KEYS, read_corpus_table, row_key, select_documents, whole_text
-from ticscope.llm.exact_links import exact_links
+from ticscope.llm.exact_links import CandidateGroups
 from ticscope.llm.shingles import SKETCH_CHUNK_BYTES, sketch_texts
 from ticscope.llm.tasks import text_function
 from ticscope.operators.graphs import connected_components
@@ -43,7 +43,8 @@ def _classify(docs: DataFrame, shingle_words: int, search: ChosenPaths) -> DataF
     candidates = materialize(connected_components(tied, ties))
     wanted = broadcast_if_few(candidates.drop("digest"), MAX_BROADCAST_KEYS // 2)
     members = materialize(keyed.join(wanted, "document").drop("document").dropDuplicates(["node"]))
-    links = materialize(exact_links(members.withColumnRenamed("component", "group"), shingle_words, search.threshold))
+    groups = CandidateGroups(members.withColumnRenamed("component", "group"), shingle_words, search.threshold)
+    links = materialize(groups.links())
 
     linked = candidates.drop("component").join(links.groupBy("node").agg(F.sum("links").alias("links")), "node")
     classes = materialize(connected_components(linked, links.selectExpr("node AS a", "root AS b")))
