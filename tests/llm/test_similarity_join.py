@@ -8,7 +8,7 @@ import pytest
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_as_stated, assert_rows
 from ticscope.llm.chosen_path import ChosenPaths
-from ticscope.llm.exact_links import CandidateGroups
+from ticscope.llm.exact_links import CandidateGroups, count_overlaps
 from ticscope.llm.shingles import sketch_texts, sketch_tokens
 from ticscope.llm.similarity_join import drop_near_duplicates, jaccard_join
 from ticscope.llm.words import hash_words
@@ -54,6 +54,14 @@ def test_an_unreachable_recall_is_refused():
         assert ChosenPaths(recall=1.0).runs
 
 
+@pytest.mark.parametrize("sizes", [(0, 3), (3, 0), (1, 1), (2, 5), (150, 200)])
+def test_overlaps_of_rare_and_frequent_elements(sizes):
+    rng = random.Random(3)
+    left, right = ([{int(rng.paretovariate(0.4)) % 10**6 for _ in range(own % 40)} for own in range(n)] for n in sizes)
+    lists = (pa.array(list(map(sorted, side)), pa.list_(pa.int64())) for side in (left, right))
+    assert count_overlaps(*lists).tolist() == [[len(ours & theirs) for theirs in right] for ours in left]
+
+
 def one_group(spark, texts, block_texts):
     rows = [("group", node, 1 + node % 3, text) for node, text in enumerate(texts)]
     members = spark.createDataFrame(rows, "group string, node long, copies long, text string").coalesce(2)

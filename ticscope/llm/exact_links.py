@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticscope.functions.keys import bucket_of
-from ticscope.llm.arrays import owners_of, unpack_lists
+from ticscope.llm.arrays import offsets_of, owners_of, ranges, row_chunks, unpack_lists
 from ticscope.llm.prefix_filter import partner_blocks
 from ticscope.llm.shingles import as_lists, shingle_sets
 from ticscope.llm.tasks import map_texts, text_slices
@@ -31,6 +31,9 @@ VOTERS = 7
 BLOCK_TEXTS = 1024
 BLOCK_SHINGLES = 1 << 19
 SHINGLES_PER_PRODUCT = 2048
+# Counting one pair's shared shingle directly costs as much as this many cells of a matrix product.
+CELLS_PER_MEETING = 1024
+MEETINGS_PER_CHUNK = 1 << 20
 # Up to this many blocks outside the core, meeting all costs less than filtering. The links are the same.
 UNFILTERED_BLOCKS = 8
 
@@ -67,25 +70,37 @@ def _differences(members: DataFrame, shingle_words: int, threshold: Fraction) ->
     return map_texts(join_summary(members, common, ["group"]), differ, returns)
 
 
-def _overlaps(left: pa.ListArray, right: pa.ListArray, same: bool) -> np.ndarray:
-    """How many elements each left set shares with each right one; ignore the diagonal of the ``same`` sides."""
+def count_overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
+    """How many elements each left set shares with each right one.
+
+    Elements that many pairs share are counted by matrix products, and the others pair by pair.
+    """
     (left_values, left_offsets), (right_values, right_offsets) = unpack_lists(left), unpack_lists(right)
     distinct, numbers = np.unique(np.concatenate([left_values, right_values]), return_inverse=True)
-    numbers = np.split(numbers, [len(left_values)])
-    shared = np.minimum(*(np.bincount(side, minlength=len(distinct)) for side in numbers)) > same
-    column = np.where(shared, np.cumsum(shared) - 1, -1)
+    left_numbers, right_numbers = np.split(numbers, [len(left_values)])
+    left_owners, right_owners = owners_of(left_offsets), owners_of(right_offsets)
+    on_left, on_right = (np.bincount(side, minlength=len(distinct)) for side in (left_numbers, right_numbers))
+    overlaps = np.zeros((len(left), len(right)), np.int64)
+    frequent = on_left * on_right > max(1, overlaps.size // CELLS_PER_MEETING)
 
-    def incidence(side: np.ndarray, offsets: np.ndarray, first: int) -> np.ndarray:
-        width, columns = min(SHINGLES_PER_PRODUCT, shared.sum() - first), column[side] - first
+    holders, first_holder = right_owners[np.argsort(right_numbers)], offsets_of(on_right)
+    met = np.where(frequent, 0, on_right)[left_numbers]
+    for lot in row_chunks(offsets_of(met), MEETINGS_PER_CHUNK):
+        others = holders[ranges(first_holder[left_numbers[lot]], met[lot])]
+        np.add.at(overlaps.reshape(-1), np.repeat(left_owners[lot] * len(right), met[lot]) + others, 1)
+
+    column = np.where(frequent, np.cumsum(frequent) - 1, -1)
+
+    def incidence(side: np.ndarray, owners: np.ndarray, sets: int, first: int) -> np.ndarray:
+        width, columns = min(SHINGLES_PER_PRODUCT, frequent.sum() - first), column[side] - first
         inside = (columns >= 0) & (columns < width)
-        matrix = np.zeros((len(offsets) - 1, width), np.float32)
-        matrix[owners_of(offsets)[inside], columns[inside]] = 1
+        matrix = np.zeros((sets, width), np.float32)
+        matrix[owners[inside], columns[inside]] = 1
         return matrix
 
-    overlaps = np.zeros((len(left), len(right)), np.int64)
-    for first in range(0, shared.sum(), SHINGLES_PER_PRODUCT):
-        product = incidence(numbers[0], left_offsets, first) @ incidence(numbers[1], right_offsets, first).T
-        overlaps += product.astype(np.int64)
+    for first in range(0, frequent.sum(), SHINGLES_PER_PRODUCT):
+        ours = incidence(left_numbers, left_owners, len(left), first)
+        overlaps += (ours @ incidence(right_numbers, right_owners, len(right), first).T).astype(np.int64)
     return overlaps
 
 
@@ -94,7 +109,7 @@ def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     block, slack, copies, nodes = (tile[name].to_numpy() for name in ("block", "slack", "copies", "node"))
     low, high, differences = tile["low"][0].as_py(), tile["high"][0].as_py(), tile["difference"].combine_chunks()
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    overlaps = _overlaps(differences.take(left), differences.take(right), low == high)
+    overlaps = count_overlaps(differences.take(left), differences.take(right))
     linked = slack[left, None] + slack[right] + 2 * sum(threshold.as_integer_ratio()) * overlaps >= 0
     if low == high:
         linked = np.triu(linked, 1)
