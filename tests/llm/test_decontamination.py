@@ -103,3 +103,20 @@ def test_empty_tables(spark):
     docs, benchmark = documents(spark, ["two words"]), spark.createDataFrame([(1, "two")], BENCHMARK)
     assert_rows(find_contamination(docs, benchmark.limit(0)).select("n_words", "n_hit"), [(2, 0)])
     assert find_contamination(docs.limit(0), benchmark).collect() == []
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 20, 100])
+def test_quoting_rows_go_whatever_the_number_of_blocks(spark, block_bytes):
+    items = [(f"item {item}", " ".join(f"i{item}w{word}" for word in range(12))) for item in range(6)]
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    texts = [None, "", "clean", "clean", *(f"before {text} after" for _, text in items)]
+    docs = documents(spark, texts, ids=[None, 1, 2, 2, None, 1, 2, 3, 4, 5])
+    kept = decontaminate(docs, benchmark, block_bytes=block_bytes)
+    assert_rows(kept.select("doc_id", "text"), [(None, None), (1, ""), (2, "clean"), (2, "clean")])
+
+
+def test_a_benchmark_of_one_block_filters_in_place(spark):
+    benchmark = spark.createDataFrame([("item", "one two three")], "item_id string, text string")
+    plan = decontaminate(documents(spark, ["one two"]), benchmark)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert "Exchange" not in plan

@@ -128,6 +128,17 @@ def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Tab
         yield items.where(number == block).toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
 
 
+def _findings_by_block(benchmark: DataFrame, window: int, block_bytes: int) -> list[Column]:
+    """For each block of the benchmark, a column with what a row's ``text`` has in common with it."""
+    spark = benchmark.sparkSession
+
+    def findings(items: pa.Table) -> Column:
+        block = per_worker(spark, BenchmarkBlock, items, window)
+        return text_function(spark, lambda texts: search_shard(texts, block()), _FINDINGS, SHARD_BYTES)(whole_text())
+
+    return [findings(items) for items in _benchmark_blocks(benchmark, block_bytes)]
+
+
 def _covered_words(spans: Column) -> Column:
     """The number of words in sorted spans, which may overlap."""
 
@@ -157,16 +168,11 @@ def find_contamination(
     other columns are ignored. A benchmark of over ``block_bytes`` takes one pass per block.
     """
 
-    def search(items: pa.Table) -> DataFrame:
-        block = per_worker(docs.sparkSession, BenchmarkBlock, items, window)
-        findings = text_function(docs.sparkSession, lambda texts: search_shard(texts, block()), _FINDINGS, SHARD_BYTES)
-        keyed = docs.select(row_key().alias("document"), whole_text().alias("text"))
-        return keyed.select("document", findings("text").alias("found"))
-
     def gathered(name: str) -> Column:
         return F.sort_array(F.array_compact(F.array_distinct(F.flatten(F.collect_set(f"found.{name}"))))).alias(name)
 
-    passes = union_all(map(search, _benchmark_blocks(benchmark, block_bytes)))
+    findings = _findings_by_block(benchmark, window, block_bytes)
+    passes = union_all(docs.select(row_key().alias("document"), found.alias("found")) for found in findings)
     merged = passes.groupBy("document").agg(
         F.max("found.n_words").alias("n_words"),
         gathered("spans"),
@@ -176,10 +182,19 @@ def find_contamination(
     return merged.select("document.doc_id", "*", _covered_words(F.col("spans")).alias("n_hit"))
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The rows in which ``find_contamination`` finds nothing, with their columns and repeats as they are."""
-    affected = find_contamination(docs, benchmark, window).where("n_hit > 0")
-    return select_documents(docs, affected.select("document"), "left_anti")
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BENCHMARK_BLOCK_BYTES
+) -> DataFrame:
+    """The rows in which ``find_contamination`` finds nothing, with their columns and repeats as they are.
+
+    The first block of the benchmark filters the rows where they lie, with no shuffle however many
+    go. Further blocks list theirs in passes of their own, so that a task needs only one Python worker.
+    """
+    first, *further = (F.size(found.spans) > 0 for found in _findings_by_block(benchmark, window, block_bytes))
+    if further:
+        affected = union_all(docs.where(quotes).select(row_key().alias("document")) for quotes in further)
+        docs = select_documents(docs, affected, "left_anti")
+    return docs.where(~first)
 
 
 def run_benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
