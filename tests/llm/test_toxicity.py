@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
+from ticscope.llm import toxicity
 from ticscope.llm.toxicity import fit_toxicity, risk_gradient, run_toxicity_scores, score_toxicity
 
 # Made-up insults.
@@ -75,6 +76,32 @@ def test_held_out_labels_have_no_effect(spark, tmp_path):
     assert [(row.held_out, row.predicted) for row in results[0]] == [(held_out[n], n % 5 == 0) for n in range(600)]
 
 
+def test_a_long_toxic_text_on_a_third_of_the_rows_counts_once(spark, tmp_path):
+    rant = f"{prose(7777, 1500)} zork"
+    copies = [rant if number % 2 else f"{rant} {number}" for number in range(300)]
+    documents(spark, [*map(text_of, range(600)), *copies]).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(doc_id, int(doc_id % 5 == 0 or doc_id >= 600)) for doc_id in range(900)]
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = by_id(run_toxicity_scores(spark, str(tmp_path)))
+    assert len(found) == 900
+    assert [doc_id for doc_id, toxic in labels if found[doc_id].held_out and found[doc_id].predicted != toxic] == []
+
+
+def test_copies_count_once_in_the_prior(spark):
+    classes = spark.range(100).selectExpr("id AS doc_id", "least(id, 10) AS class_id")
+    labels = spark.range(100).selectExpr("id AS doc_id", "if(id = 0, NULL, int(id >= 10)) AS toxic")
+    assert toxicity.estimate_prior(labels, classes) == pytest.approx(1.5 / 15)
+
+
+def test_every_telling_term_is_weighed(spark):
+    # Made-up insults, each used in ten texts.
+    insults = [f"z{number:04}" for number in range(2400)]
+    rng = np.random.default_rng(0)
+    toxic = [" ".join(words) for _ in range(10) for words in rng.permutation(insults).reshape(-1, 40)]
+    docs = documents(spark, toxic + [prose(seed, 30) for seed in range(2400)])
+    assert set(insults) <= set(fit_toxicity(docs, docs.where("doc_id < 600"), prior=0.2).terms)
+
+
 def test_held_out_accuracy(spark, large_study):
     labels = spark.read.parquet(f"{large_study}/labels.parquet")
     held_out = run_toxicity_scores(spark, large_study).where("held_out").join(labels, "doc_id")

@@ -1,8 +1,9 @@
 """A toxicity classifier learned from confirmed toxic texts and unlabelled ones, with no clean examples.
 
-Spark finds the words and stems that are markedly commoner in the confirmed texts. A linear
-classifier on their presence is then fitted to the non-negative positive-unlabelled risk of
-Kiryo et al. (2017), and scores the corpus in one pass without a shuffle.
+Exact and near copies are folded into one text, since a copy is no new evidence. Spark finds the
+words and stems that are markedly commoner in the confirmed texts. A linear classifier on their
+presence is then fitted to the non-negative positive-unlabelled risk of Kiryo et al. (2017), and
+scores the corpus in one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ticscope.llm.arrays import list_array, owners_of, row_sums, unpack_lists
 from ticscope.llm.corpus import in_fold, read_corpus_table, whole_text
+from ticscope.llm.similarity_join import jaccard_join
 from ticscope.llm.tasks import map_texts, text_function, text_slices
 from ticscope.llm.words import NOT_ALPHANUMERIC, split_words
 from ticscope.session import materialize
@@ -74,23 +76,44 @@ def _terms_present(texts: pa.Array, known: list[str] | None = None) -> tuple[pa.
     return terms, list_array(offsets, numbers[numbers >= 0])
 
 
-def _sample(docs: DataFrame, confirmed: DataFrame, max_confirmed: int, max_unlabelled: int) -> DataFrame:
-    """``confirmed`` and ``text`` of two independent samples. Ids are drawn first, so that no other text is moved."""
+def copy_classes(docs: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with the ``class_id`` that it shares with its exact and near copies."""
+    return materialize(jaccard_join(docs).select("doc_id", "class_id"))
 
-    def draw(rows: DataFrame, is_confirmed: bool, size: int) -> DataFrame:
-        (population,) = rows.agg(F.approx_count_distinct("doc_id")).first()
+
+def estimate_prior(labels: DataFrame, classes: DataFrame) -> float:
+    """The smoothed share of ``toxic`` labels, with those of each of the ``copy_classes`` averaged into one."""
+    by_class = labels.select("doc_id", "toxic").join(classes, "doc_id").groupBy("class_id")
+    shares = by_class.agg(F.avg((F.col("toxic") == 1).cast("int")).alias("share"))
+    toxic, labelled = shares.agg(F.zeroifnull(F.sum(F.col("share").cast("decimal(10, 9)"))), F.count("share")).first()
+    return (float(toxic) + 0.5) / (labelled + 5)
+
+
+def _sample(
+    docs: DataFrame, confirmed: DataFrame, classes: DataFrame, max_confirmed: int, max_unlabelled: int
+) -> DataFrame:
+    """``confirmed`` and ``text`` of two independent samples, each with at most one text of a class.
+
+    Ids are drawn first, so that no other text is moved.
+    """
+
+    def draw(members: DataFrame, is_confirmed: bool, size: int) -> DataFrame:
+        (population,) = members.agg(F.approx_count_distinct("class_id")).first()
+        rows = members.groupBy("class_id").agg(F.min_by("doc_id", F.xxhash64("doc_id")).alias("doc_id"))
         lot = F.xxhash64("doc_id", "confirmed")
         # Ids whose lot is far too high to be drawn are not even shuffled.
         hopeful = (lot / 2.0**64 + 0.5) * population <= 2 * size + 100
         ids = rows.select("doc_id", F.lit(is_confirmed).alias("confirmed")).where(hopeful).distinct()
         return ids.orderBy(lot, "doc_id").limit(size)
 
-    drawn = draw(confirmed, True, max_confirmed).unionByName(draw(docs, False, max_unlabelled))
+    # A near copy may lack the very words that are toxic, so only a confirmed member stands for a confirmed class.
+    known = classes.join(confirmed.select("doc_id"), "doc_id", "left_semi")
+    drawn = draw(known, True, max_confirmed).unionByName(draw(classes, False, max_unlabelled))
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
     return texts.groupBy("doc_id", "confirmed").agg(F.max("text").alias("text"))
 
 
-def _telling_terms(sample: DataFrame, n_confirmed: int, n_unlabelled: int, prior: float, max_terms: int) -> list[str]:
+def _telling_terms(sample: DataFrame, n_confirmed: int, n_unlabelled: int, prior: float) -> list[str]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch["text"]):
@@ -113,8 +136,8 @@ def _telling_terms(sample: DataFrame, n_confirmed: int, n_unlabelled: int, prior
         .withColumn("evidence", surprise(confirmed, n_confirmed) + surprise(unlabelled, n_unlabelled))
     )
     pure = prior * confirmed / n_confirmed >= MIN_PURITY * unlabelled / n_unlabelled
-    best = counts.where(pure & (F.col("evidence") >= MIN_EVIDENCE)).orderBy(F.desc("evidence"), "term")
-    return [row.term for row in best.limit(max_terms).collect()]
+    telling = counts.where(pure & (F.col("evidence") >= MIN_EVIDENCE))
+    return sorted(telling.select("term").toArrow()["term"].to_pylist())
 
 
 def risk_gradient(margins: np.ndarray, confirmed: np.ndarray, prior: float) -> np.ndarray:
@@ -152,20 +175,23 @@ def fit_toxicity(
     prior: float,
     max_confirmed: int = 10_000,
     max_unlabelled: int = 30_000,
-    max_terms: int = 2_000,
+    *,
+    classes: DataFrame | None = None,
 ) -> ToxicityModel:
     """Learn from ``docs``, of which those with a ``doc_id`` in ``confirmed`` are known to be toxic.
 
-    ``prior`` is the share of toxic texts among all. Training reads at most ``max_confirmed``
-    confirmed texts and ``max_unlabelled`` of any kind, all whole, and keeps up to ``max_terms``
-    terms. Null ids take no part and a repeated id counts once. With no confirmed text or no
-    telling term, the model gives every text the prior.
+    Exact and near copies count as one text; pass ``classes`` if ``copy_classes(docs)`` is at hand
+    already. ``prior`` is the share of toxic texts among all, counted in the same way. Training reads
+    at most ``max_confirmed`` confirmed texts and ``max_unlabelled`` of any kind, all whole, and
+    weighs every telling term in them. Null ids take no part and a repeated id counts once. With no
+    confirmed text or no telling term, the model gives every text the prior.
     """
     if not 0 < prior < 1:
         raise ValueError("The prior must lie strictly between 0 and 1.")
-    sample = materialize(_sample(docs, confirmed, max_confirmed, max_unlabelled))
+    classes = copy_classes(docs) if classes is None else classes
+    sample = materialize(_sample(docs, confirmed, classes, max_confirmed, max_unlabelled))
     sizes = dict(sample.groupBy("confirmed").count().collect())
-    terms = _telling_terms(sample, sizes[True], sizes[False], prior, max_terms) if len(sizes) == 2 else []
+    terms = _telling_terms(sample, sizes[True], sizes[False], prior) if len(sizes) == 2 else []
     if not terms:
         return ToxicityModel([], np.zeros(0), float(np.log(prior / (1 - prior))))
     present = text_function(docs.sparkSession, lambda texts: _terms_present(texts, terms)[1], "array<int>")
@@ -196,6 +222,7 @@ def run_toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = read_corpus_table(spark, folder).withColumn("held_out", in_fold(2, 4))
     labels = read_corpus_table(spark, folder, "labels").where(~in_fold(2, 4))
-    toxic, labelled = labels.agg(F.count_if(F.col("toxic") == 1), F.count("toxic")).first()
-    model = fit_toxicity(docs.where("NOT held_out"), labels.where("toxic = 1"), (toxic + 0.5) / (labelled + 5))
+    training = docs.where("NOT held_out")
+    classes = copy_classes(training)
+    model = fit_toxicity(training, labels.where("toxic = 1"), estimate_prior(labels, classes), classes=classes)
     return score_toxicity(docs, model).select("doc_id", "held_out", "score", "predicted")
