@@ -88,6 +88,28 @@ def test_random_strings_are_found_unless_allowed(spark):
     assert by_id(find_secrets(docs, allow_list=["^q8Z"]))[0].secrets == []
 
 
+@pytest.mark.parametrize(
+    ("alphabet", "least_recall"),
+    [
+        (string.digits + "abcdef", 0.9),
+        (string.digits + string.ascii_uppercase, 0.94),
+        (string.digits + string.ascii_lowercase, 0.94),
+        (string.digits + string.ascii_letters, 0.97),
+        (string.digits + string.ascii_letters + "+/", 0.97),
+        (string.digits + string.ascii_letters + "-_", 0.97),
+    ],
+    ids=["hex", "capitals", "lower_case", "mixed_case", "base64", "base64_url"],
+)
+def test_random_keys_of_every_length_and_alphabet_are_found(spark, alphabet, least_recall):
+    # The keys are made up for the test.
+    rng = random.Random(2)
+    keys = ["".join(rng.choices(alphabet, k=size)) for size in range(20, 41) for _ in range(300)]
+    found = by_id(find_secrets(documents(spark, keys)))
+    hits = Counter(len(key) for doc_id, key in enumerate(keys) if ("entropy", 0, len(key)) in found[doc_id].secrets)
+    assert min(hits[size] for size in range(20, 28)) / 300 >= least_recall
+    assert min(hits[size] for size in range(28, 41)) / 300 >= 0.98
+
+
 def test_repeated_ids_other_columns_and_empty_tables(spark):
     docs = documents(spark, [HEX, HEX, f" {HEX}", None], ids=[1, 1, 1, None])
     found = find_secrets(with_clashing_columns(docs, "hex", "kind", "document", "secrets")).collect()

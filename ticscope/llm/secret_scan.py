@@ -35,11 +35,13 @@ PATTERNS = {
 }
 MIN_ASSIGNED_CHARACTERS = 6
 
-# The narrowest first: hexadecimal, capitals with digits, and Base64 in both its alphabets.
+# The narrowest first: hexadecimal, letters of one case with digits, and Base64 in both its alphabets.
+# No window is longer than the shortest candidate, which would otherwise never be measured.
 CHARACTER_CLASSES = (
     CharacterClass("0-9A-Fa-f", 20, 3.0),
     CharacterClass("A-Z0-9", 20, 3.5),
-    CharacterClass("A-Za-z0-9+/_-", 24, 4.0),
+    CharacterClass("a-z0-9", 20, 3.5),
+    CharacterClass("A-Za-z0-9+/_-", 20, 3.6),
 )
 
 # Strings that look random but are harmless: words and paths of words, numbers and dates, UUIDs,
