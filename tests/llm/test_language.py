@@ -89,6 +89,29 @@ def test_ties_go_to_the_first_language_and_the_sample_is_bounded(spark):
     assert 0 < language._sample(many, 200).count() <= 20
 
 
+@pytest.mark.parametrize(
+    ("langs", "allowance"),
+    [(["en"] * 70 + ["de"] * 17, 2_000_000), (["en", "de"] * 3, 2_000_000), (["en", "de"] * 70, 3_000)],
+    ids=["one_rare_language", "none_held_back", "long_texts"],
+)
+def test_gibberish_is_rejected_however_few_texts_are_learned(spark, langs, allowance):
+    training = documents(spark, [prose(seed, 150, lang) for seed, lang in enumerate(langs)], langs=langs)
+    fitted = fit_languages(training, chars_per_language=allowance)
+    sound = [prose(1000 + seed, 60, lang) for seed, lang in enumerate(["en", "de"] * 10)]
+    # The gibberish is made up for the test.
+    docs = documents(spark, [*sound, "qxzj vkqw jjxq " * 20, "ßqüx öxßq üqöx " * 20])
+    assert sorted(by_id(drop_rejected(docs, fitted))) == list(range(20))
+    assert np.isfinite(fitted.spread).all()
+
+
+def test_calibration_texts_are_drawn_apart_from_the_allowance(spark):
+    many = documents(spark, [f"text {number:05}" for number in range(500)] * 2, langs=["en"] * 1000)
+    for allowance, learned in ((200, 20), (10, 1)):
+        sample = language._sample(many, allowance, 30).collect()
+        assert Counter(row.held_back for row in sample) == {True: 30, False: learned}
+        assert len({row.text for row in sample}) == len(sample)
+
+
 def test_nothing_to_learn_from(spark):
     nothing = fit_languages(documents(spark, []))
     assert identify_languages(documents(spark, []), nothing).collect() == []

@@ -7,10 +7,12 @@ far more than held-back texts of the language need, as for gibberish or a langua
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,6 +28,7 @@ UNDETERMINED = "und"
 LETTER = r"\p{L}"
 
 CALIBRATE_EVERY = 5
+CALIBRATION_TEXTS = 500
 MIN_CALIBRATION_TEXTS = 10
 # In a text of this length, chance and subject matter move the cross-entropy about equally.
 STEADY_CHARACTERS = 1000
@@ -49,20 +52,29 @@ def _length_factor(characters: np.ndarray) -> np.ndarray:
     return np.sqrt(1 + STEADY_CHARACTERS / np.maximum(characters, 1))
 
 
-def _sample(labelled: DataFrame, chars_per_language: int) -> DataFrame:
-    """Each language's distinct texts in a fixed random order, up to the one that fills its allowance."""
-    draw = (F.xxhash64("doc_id", "text") / 2.0**64 + 0.5).alias("draw")
+def _sample(labelled: DataFrame, chars_per_language: int, calibration_texts: int = 0) -> DataFrame:
+    """Each language's distinct texts in a fixed random order, up to the one that fills its allowance.
+
+    Every fifth text is ``held_back`` until there are ``calibration_texts``. Those neither use up the
+    allowance nor end with it. Hashes are drawn first, so that no other text is moved.
+    """
     usable = labelled.where(F.col("lang").isNotNull() & whole_text().rlike(LETTER))
-    usable = usable.select(F.col("lang").cast("string"), whole_text().alias("text"), draw)
-    ample = F.greatest(2 * chars_per_language / F.sum(F.length("text")), F.min("draw"))
-    rates = [F.lit(value) for row in usable.groupBy("lang").agg(ample).collect() for value in row]
-    drawn = usable.where(F.col("draw") <= F.create_map(*rates)[F.col("lang")]) if rates else usable
-    in_order = Window.partitionBy("lang").orderBy("draw", "text")
-    before = F.sum(F.length("text")).over(in_order) - F.length("text")
-    held_back = F.row_number().over(in_order) % CALIBRATE_EVERY == 0
-    distinct = drawn.groupBy("lang", "text").agg(F.min("draw").alias("draw"))
-    numbered = distinct.select("lang", "text", before.alias("before"), held_back.alias("held_back"))
-    return numbered.where(F.col("before") < chars_per_language).drop("before")
+    usable = usable.select(F.col("lang").cast("string"), whole_text().alias("text"))
+    usable = usable.withColumn("lot", F.xxhash64("text"))
+    lots = materialize(usable.select("lang", "lot", F.length("text").alias("size")).distinct())
+    draw = F.col("lot") / 2.0**64 + 0.5
+    needed = F.greatest(chars_per_language / F.sum("size"), CALIBRATE_EVERY * calibration_texts / F.count("*"))
+    rates = lots.groupBy("lang").agg(F.greatest(2 * needed, F.min(draw)).alias("ample"))
+    hopeful = lots.join(F.broadcast(rates), "lang").where(draw <= F.col("ample"))
+
+    in_order = Window.partitionBy("lang").orderBy("lot", "size")
+    place = F.row_number().over(in_order)
+    held_back = (place % CALIBRATE_EVERY == 0) & (place <= CALIBRATE_EVERY * calibration_texts)
+    spent = F.when(F.col("held_back"), 0).otherwise(F.col("size"))
+    numbered = hopeful.withColumn("held_back", held_back).withColumn("before", F.sum(spent).over(in_order) - spent)
+    drawn = numbered.where(F.col("held_back") | (F.col("before") < chars_per_language))
+    texts = usable.join(F.broadcast(drawn), ["lang", "lot"])
+    return texts.select("lang", "text", "held_back").distinct()
 
 
 def count_grams(labelled: DataFrame, order: int) -> DataFrame:
@@ -111,6 +123,27 @@ def _hash_table(smoothed: pa.Table, order: int) -> Table:
     return keys, discounted, leftover
 
 
+def _learn(training: DataFrame, order: int, discount: float) -> LanguageModels:
+    """Models that are not calibrated yet."""
+    smoothed = kneser_ney(materialize(count_grams(training, order)), order, discount).toArrow()
+    languages = sorted(smoothed["lang"].unique().to_pylist())
+    tables = [_hash_table(smoothed.filter(pc.field("lang") == lang), order) for lang in languages]
+    return LanguageModels(order, languages, tables, np.zeros(len(languages)), np.full(len(languages), np.inf), 0.0)
+
+
+def _try_out(unseen: DataFrame, models: LanguageModels) -> pd.DataFrame:
+    """The verdicts on those texts that get their own language."""
+    tried = unseen.select("lang", _verdict(unseen.sparkSession, models).alias("verdict"))
+    return tried.where("lang = verdict.lang_pred AND NOT verdict.rejected").select("verdict.*").toPandas()
+
+
+def _try_out_endings(training: DataFrame, order: int, discount: float) -> pd.DataFrame:
+    """The verdicts on the last fifth of each text, by models that have learned only what comes before."""
+    cut = F.length("text") - F.ceil(F.length("text") / CALIBRATE_EVERY).cast("int")
+    beginnings = training.withColumn("text", F.left("text", cut)).where(F.col("text").rlike(LETTER))
+    return _try_out(training.withColumn("text", F.substr("text", cut + 1)), _learn(beginnings, order, discount))
+
+
 def fit_languages(
     labelled: DataFrame,
     order: int = 4,
@@ -122,28 +155,38 @@ def fit_languages(
     """Learn from the ``text`` and ``lang`` of the rows that have a language and a letter.
 
     The sample holds whole, distinct texts, up to the one that takes a language to
-    ``chars_per_language``, and so bounds the models. Every fifth is held back to calibrate
-    rejection: a text may exceed their median cross-entropy by ``deviations`` robust standard
-    deviations for its length, and always by ``min_excess_bits``. A language with too few texts
-    to calibrate rejects nothing.
+    ``chars_per_language``, and so bounds the models. Apart from that allowance, every fifth text of a
+    language, up to ``CALIBRATION_TEXTS``, is held back to calibrate rejection: a text may exceed
+    their median cross-entropy by ``deviations`` robust standard deviations for its length, and
+    always by ``min_excess_bits``.
+
+    A language with too few of them takes the spread of all languages together, and the endings of
+    its training texts help to find its median. If no text or ending of any language can be
+    measured, a warning says that nothing with a letter will be rejected.
     """
-    spark = labelled.sparkSession
-    sample = materialize(_sample(labelled, chars_per_language).repartition(spark.sparkContext.defaultParallelism))
-    smoothed = kneser_ney(materialize(count_grams(sample.where("NOT held_back"), order)), order, discount).toArrow()
-    languages = sorted(smoothed["lang"].unique().to_pylist())
-    tables = [_hash_table(smoothed.filter(pc.field("lang") == lang), order) for lang in languages]
-    usual, spread = np.zeros(len(languages)), np.full(len(languages), np.inf)
-    models = LanguageModels(order, languages, tables, usual.copy(), spread.copy(), min_excess_bits)
-
-    tried = sample.where("held_back").select("lang", _verdict(spark, models).alias("verdict"))
-    tried = tried.where("lang = verdict.lang_pred").select("verdict.*").toPandas()
-    for lang, texts in tried.groupby("lang_pred"):
-        if len(texts) >= MIN_CALIBRATION_TEXTS:
-            index = languages.index(lang)
-            usual[index] = texts["cross_entropy"].median()
-            deviation = (texts["cross_entropy"] - usual[index]).abs() / _length_factor(texts["characters"])
-            spread[index] = deviations * _DEVIATIONS_PER_MAD * deviation.median()
-    return replace(models, usual=usual, spread=spread)
+    sample = _sample(labelled, chars_per_language, CALIBRATION_TEXTS)
+    sample = materialize(sample.repartition(labelled.sparkSession.sparkContext.defaultParallelism))
+    training = sample.where("NOT held_back")
+    models = replace(_learn(training, order, discount), min_excess_bits=min_excess_bits)
+
+    tried = _try_out(sample.where("held_back"), models)
+    scarce = [lang for lang in models.languages if (tried["lang_pred"] == lang).sum() < MIN_CALIBRATION_TEXTS]
+    if scarce:
+        endings = _try_out_endings(training.where(F.col("lang").isin(scarce)), order, discount)
+        tried = pd.concat([tried, endings], ignore_index=True)
+    if tried.empty:
+        if models.languages:
+            warnings.warn("Too little text to calibrate on: no text with a letter will be rejected.", stacklevel=2)
+        return models
+
+    bits, langs = tried["cross_entropy"], tried["lang_pred"]
+    usual = bits.groupby(langs).median().reindex(models.languages, fill_value=bits.median())
+    deviation = (bits - langs.map(usual)).abs() / _length_factor(tried["characters"])
+    # A text that is its language's median says nothing about the spread.
+    pooled = deviation[deviation > 0].median() if deviation.any() else 0.0
+    typical = deviation.groupby(langs).median().drop(scarce, errors="ignore")
+    spread = deviations * _DEVIATIONS_PER_MAD * typical.reindex(models.languages, fill_value=pooled)
+    return replace(models, usual=usual.to_numpy(), spread=spread.to_numpy())
 
 
 def _judge(texts: pa.Array, models: LanguageModels, folding: np.ndarray) -> pa.StructArray:
