@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -17,6 +18,10 @@ MAX_LISTED_KEYS = 1_000
 COPIES_PER_TASK = 100_000
 MEMBERS_PER_BLOCK = 64
 
+# The session setting for the number of rows that one task should sort or group, and its default.
+ROWS_PER_TASK = "spark.ticscope.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 500_000
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
@@ -28,6 +33,21 @@ def row_counts(tables: Mapping[str, DataFrame], count: str = "rows") -> DataFram
     return union_all(rows.select(F.lit(name).alias("table_name"), counted) for name, rows in tables.items())
 
 
+def rows_per_task(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def spread(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Deal about ``size`` rows out by ``keys``, so that more rows make more tasks instead of larger ones.
+
+    Spark sizes tasks by compressed bytes, and rows with repeated ids take ten times that once they
+    are sorted or grouped. What fits into one task per core is left to Spark.
+    """
+    spark, tasks = rows.sparkSession, math.ceil(size / rows_per_task(rows))
+    anyway = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return rows.repartition(tasks, *keys) if tasks > anyway else rows
+
+
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each group in the given order.
 
@@ -84,17 +104,18 @@ def expand_copies(rows: DataFrame, copies: str, number: str, per_task: int = COP
     return lots.withColumn(number, F.explode(numbers)).drop(copies, "_lot")
 
 
-def meetings(rows: DataFrame, occasion: Sequence[str], member: str, per_block: int = MEMBERS_PER_BLOCK) -> DataFrame:
+def meetings(
+    rows: DataFrame, occasion: Sequence[str], member: str, per_block: int = MEMBERS_PER_BLOCK, size: int = 0
+) -> DataFrame:
     """Match the members present on the same occasion, for results that are about pairs.
 
     The other columns come back twice, ending in ``_a`` for the lower member and ``_b`` for the
     higher. Whoever is alone is dropped before the join. A large crowd is cut into blocks and each
     pair of blocks is its own join key, so no task matches more than about ``per_block`` members
-    against as many; a smaller one is not replicated at all.
+    against as many; a smaller one is not replicated at all. ``size`` is about the number of ``rows``.
     """
-    rows = materialize(rows)
-    crowds = rows.groupBy(*occasion).agg(F.count("*").alias("_crowd")).where("_crowd > 1")
-    attended = materialize(join_summary(rows, crowds, occasion))
+    crowd = F.count("*").over(Window.partitionBy(*occasion))
+    attended = materialize(spread(rows, occasion, size).withColumn("_crowd", crowd).where("_crowd > 1"))
     blocks = F.ceil(F.col("_crowd") / per_block)
     own, every = bucket_of(blocks, member), F.explode(F.sequence(F.lit(0), blocks - 1))
     carried = [name for name in rows.columns if name not in occasion]
@@ -103,14 +124,17 @@ def meetings(rows: DataFrame, occasion: Sequence[str], member: str, per_block: i
         renamed = [F.col(name).alias(f"{name}_{suffix}") for name in carried]
         return attended.select(*occasion, *renamed, block_a.alias("_block_a"), block_b.alias("_block_b"))
 
-    matched = multiplying_join(side("a", own, every), side("b", every, own), [*occasion, "_block_a", "_block_b"])
+    matched = multiplying_join(side("a", own, every), side("b", every, own), [*occasion, "_block_a", "_block_b"], size)
     return matched.where(F.col(f"{member}_a") < F.col(f"{member}_b")).drop("_block_a", "_block_b")
 
 
-def multiplying_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A join that gives far more rows than it takes. Judging by its input, Spark would run it in too few tasks."""
-    tasks = shuffle_partitions(left.sparkSession)
-    return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), list(keys))
+def multiplying_join(left: DataFrame, right: DataFrame, keys: Sequence[str], size: int = 0) -> DataFrame:
+    """A join that gives far more rows than the about ``size`` that it takes from each side.
+
+    Judging by its input, Spark would run it in too few tasks, or even broadcast a side whose files are small.
+    """
+    tasks = max(shuffle_partitions(left.sparkSession), math.ceil(size / rows_per_task(left)))
+    return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), list(keys))
 
 
 def rows_matching(rows: DataFrame, wanted: DataFrame, max_listed: int = MAX_LISTED_KEYS) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticscope.operators.grid import CELL, grid_cells
-from ticscope.operators.relational import join_summary, meetings
+from ticscope.operators.relational import join_summary, meetings, spread
 from ticscope.operators.sequences import clock_slice
 from ticscope.plans import links
 from ticscope.plans.teams import team_participants
@@ -94,12 +94,13 @@ def update_encounters(change: Change, samples: DataFrame, batch: int, teams: Dat
     """Store where teammates were, and recount the encounters in each period of a game that the batch touches."""
     present = (
         grid_cells(samples)
-        .join(teams, "participant_id")
+        .join(teams.hint("shuffle_hash"), "participant_id")
         .select("game_id", clock_slice("tic").alias("period"), "tic", *CELL, "participant_id", "player_id")
     )
-    attendance = PRESENCE.add(change, present, batch).drop(BATCH).distinct()
+    attendance = PRESENCE.add(change, present, batch).drop(BATCH)
+    occasion, size = ["game_id", "period", "tic", *CELL], attendance.count()
     together = (
-        meetings(attendance, ["game_id", "period", "tic", *CELL], "participant_id")
+        meetings(spread(attendance, occasion, size).distinct(), occasion, "participant_id", size=size)
         .where("player_id_a <> player_id_b")
         .withColumnsRenamed({"participant_id_a": "participant_a", "participant_id_b": "participant_b"})
         .groupBy(*ENCOUNTERS.key)
