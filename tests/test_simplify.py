@@ -93,3 +93,11 @@ def test_a_long_zigzag_does_not_take_one_pass_per_point():
     steps = np.arange(50_000)
     lots = np.random.default_rng(0).permutation(steps)
     assert douglas_peucker(100 * steps + 100j * (steps % 2), steps == 0, 16, 0 * steps, lots).all()
+
+
+def test_the_size_estimate_does_not_explode_with_the_number_of_splits(model_of):
+    arc = [(tic, 10.0 * tic, float(tic * tic)) for tic in range(64)]
+    kept = simplify(model_of(telemetry=samples(a=arc)).telemetry, piece_samples=24)
+    estimate = kept._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert int(str(estimate)) < 2**40
+    assert kept.count() == textbook_count([point[1:] for point in arc], 16)

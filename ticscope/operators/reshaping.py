@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticscope.operators.kernels import splits_by_lot, thin_pieces
-from ticscope.operators.relational import broadcast_if_few, first_per_group, union_all
+from ticscope.operators.relational import broadcast_if_few, first_per_group, spread, union_all
 from ticscope.operators.sequences import cut_rows, is_cut, shifted, within_slice
 from ticscope.operators.trajectories import SESSIONS, Track, tics_between
 from ticscope.schema import TICS_PER_SECOND
-from ticscope.session import materialize
+from ticscope.session import materialize, spool
 
 # The most samples of one trajectory that a task simplifies at once.
 PIECE_SAMPLES = 2**18
@@ -80,10 +80,10 @@ def simplify(
             break
         long = broadcast_if_few(long)
         pieces.append(points.join(long, segment, "left_anti"))
-        points = materialize(_split_segments(points.join(long, segment, "left_semi"), depth, tolerance, track))
+        points = spool(_split_segments(points.join(long, segment, "left_semi"), depth, tolerance, track))
 
     opens = F.row_number().over(Window.partitionBy(*segment).orderBy(*track.sample_order)) == 1
-    marked = union_all([*pieces, points]).withColumn("_opens", opens)
+    marked = spread(union_all([*pieces, points]), segment, samples.count()).withColumn("_opens", opens)
     in_order = marked.sortWithinPartitions(*segment, *track.sample_order)
     thinned = in_order.mapInArrow(partial(thin_pieces, x=track.x, y=track.y, tolerance=tolerance), in_order.schema)
     return thinned.where("NOT _copy").select(*columns)

@@ -63,6 +63,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spool(rows: DataFrame) -> DataFrame:
+    """As ``materialize``, but through Parquet files, for rows that a loop joins again and again.
+
+    A checkpoint keeps its plan's size estimate, and a join multiplies those of its sides. In a loop
+    the number of its digits then grows exponentially. Files are estimated afresh by their size.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "spool")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
