@@ -1,10 +1,14 @@
 """What jobs hold in the memory of one process, and how much they shuffle."""
 
+import random
 from contextlib import contextmanager
 from types import SimpleNamespace
 
+import pyarrow as pa
+
 from tests.support import assert_as_stated, assert_rows
 from ticscope.jobs import all_jobs
+from ticscope.operators.similarity import find_similar_sets
 
 
 @contextmanager
@@ -46,3 +50,17 @@ def test_arriving_samples_are_never_broadcast_however_small_their_files(spark, f
     assert sample_plans and not any("BroadcastExchange" in plan for plan in sample_plans)
     assert_rows(pairs.groupBy("together_tics").count(), [(100, 100)])
     assert_as_stated(pairs, folder, "stream_teammate_encounters")
+
+
+def test_the_bands_of_a_large_group_are_shuffled_about_once(spark):
+    chance = random.Random(7)
+    routes = [chance.sample(range(5000), 6) for _ in range(200)]
+    rows = [
+        {"set_id": number, "group": "map", "owner": number, "element": element}
+        for number in range(2000)
+        for element in routes[number % 200]
+    ]
+    elements = spark.createDataFrame(pa.Table.from_pylist(rows))
+    with watched(spark) as seen:
+        assert_rows(find_similar_sets(elements, 0.8, crowd=20).groupBy("similarity").count(), [(1.0, 2000)])
+    assert sum(stage.shuffleWriteRecords() for stage in seen.stages) < 2000 * 200

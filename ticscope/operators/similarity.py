@@ -1,12 +1,14 @@
 """For each set, one sufficiently similar set of another owner, without comparing all pairs.
 
 Every match is verified exactly, and a set whose only match lies right on the threshold is still
-found with the stated recall. Three things keep the search small.
+found with the stated recall. Four things keep the search small.
 
 * Only sets that agree on a whole band of MinHash values meet. A band is long enough to be very
   unlikely for sets that merely overlap, and longer in a larger group, which has more of those.
 * Each band's sets stand on shelves of a few. A set looks at one shelf, then at more and more,
   and leaves the search at its first match. No shelf is left out for a set that has none.
+* In a large group the first few bands settle most sets, and only those bands are shelved. The sets
+  left over look through all the others in one join, whose rows hold nothing but numbers.
 * A fixed-size parity sketch gives a lower bound on the Hamming distance, and rules out nearly all
   false candidates inside the join. The most promising of the rest is verified on its elements,
   which are never gathered into one row. If the sketch has misled a set, all its candidates are.
@@ -15,13 +17,14 @@ found with the stated recall. Three things keep the search small.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticscope.functions.keys import bucket_of
-from ticscope.operators.relational import first_per_group, join_summary, union_all
+from ticscope.operators.relational import first_per_group, join_summary, multiplying_join, spread, union_all
 from ticscope.session import materialize
 
 SHELF_SIZE = 4
@@ -31,6 +34,8 @@ RECALL = 0.99
 BAND_CHANCE = 0.1
 CROWD = 2_000
 MAX_BAND_LENGTH = 48
+# How many bands of a larger group are shelved.
+FIRST_BANDS = 2
 
 _SKETCH = ["sketch_0", "sketch_1", "sketch_2", "sketch_3"]
 _CONTENT = ["group", "size", "digest_0", "digest_1"]
@@ -57,10 +62,15 @@ def find_similar_sets(
         raise ValueError("The threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(10_000)
     elements = materialize(elements.select("set_id", "group", "owner", "element"))
-    sets = describe_sets(elements).where(F.col("size") >= min_size)
+    sets = materialize(describe_sets(elements).where(F.col("size") >= min_size))
     distinct = materialize(first_per_group(sets, [*_CONTENT, "owner"], ["set_id"]))
-    cards = materialize(_shelved(band_cards(elements, distinct, threshold, recall, crowd), shelf_size))
-    matches = distinct.join(_search(cards, elements, ratio), "set_id").select(*_CONTENT, "owner", *_MATCH)
+    cards = materialize(_shelved(band_cards(elements, distinct, threshold, recall, crowd, FIRST_BANDS), shelf_size))
+    found = _search(cards, elements, ratio)
+    crowded = _band_shapes(distinct, threshold, recall, crowd).where(F.col("crowded") & (F.col("bands") > FIRST_BANDS))
+    if not crowded.isEmpty():
+        found = materialize(found)
+        found = found.unionByName(_search_further(_offered(distinct).join(crowded, "group"), found, elements, ratio))
+    matches = distinct.join(found, "set_id").select(*_CONTENT, "owner", *_MATCH)
     return sets.join(matches, [*_CONTENT, "owner"]).select("set_id", *_MATCH)
 
 
@@ -84,6 +94,34 @@ def _search(cards: DataFrame, elements: DataFrame, ratio: Fraction) -> DataFrame
     return found.unionByName(first_per_group(overlooked, ["set_id"], [F.desc("similarity"), "match_id"]))
 
 
+def _search_further(sets: DataFrame, found: DataFrame, elements: DataFrame, ratio: Fraction) -> DataFrame:
+    """Matches for the sets that are not yet ``found``, from all bands after the first few."""
+    sets = sets.join(found.select("set_id", "matches"), "set_id", "left").where("offered OR matches IS NULL")
+    owner = F.when(F.isnotnull("owner"), F.xxhash64("owner"))
+    sets = materialize(sets.withColumns({"serial": F.monotonically_increasing_id(), "owner": owner}))
+    card = ["serial", *_CARD[1:]]
+    visits = _signatures(elements, sets.where("matches IS NULL"), card, FIRST_BANDS).toDF(*_CARD, "band")
+    stock = _signatures(elements, sets.where("offered"), card, FIRST_BANDS)
+    stock = stock.toDF(*(f"their_{name}" for name in _CARD), "band")
+    met = multiplying_join(visits, stock, ["band"], sets.agg(F.sum("bands")).first()[0] or 0)
+    candidates = materialize(
+        _close_pairs(met, ratio)
+        .distinct()
+        .toDF("own", "other", "sizes", "least_distance")
+        .join(sets.selectExpr("serial AS own", "set_id", "group"), "own")
+        .join(sets.selectExpr("serial AS other", "set_id AS match_id", "group"), ["other", "group"])
+        .drop("own", "other", "group")
+    )
+    promising = first_per_group(candidates, ["set_id"], ["least_distance", "match_id"])
+    attempt = materialize(_verified(promising, elements, ratio))
+    misled = attempt.where("NOT matches")
+    if misled.isEmpty():
+        return attempt
+    overlooked = _verified(candidates.join(misled, "set_id", "left_semi"), elements, ratio).where("matches")
+    best = first_per_group(overlooked, ["set_id"], [F.desc("similarity"), "match_id"])
+    return attempt.where("matches").unionByName(best)
+
+
 def describe_sets(elements: DataFrame) -> DataFrame:
     """Per set: its size, a 128-bit digest by which copies are recognised, and its parity sketch."""
     bit = F.expr("shiftleft(1L, int(xxhash64('bit', element) & 63))")
@@ -96,7 +134,7 @@ def describe_sets(elements: DataFrame) -> DataFrame:
 
 
 def _band_shapes(sets: DataFrame, threshold: float, recall: float, crowd: int) -> DataFrame:
-    """Each group's band ``length``, and the number of such ``bands`` that the recall needs.
+    """Each group's band ``length``, the number of such ``bands`` that the recall needs, and if it is ``crowded``.
 
     The chance of sharing a band falls with the cube root of the group's size. A set's bands and its
     meetings with sets as similar as the threshold cubed then both grow with that root, and no faster.
@@ -105,32 +143,44 @@ def _band_shapes(sets: DataFrame, threshold: float, recall: float, crowd: int) -
     fitting = F.round(F.try_divide(F.log(chance), F.lit(math.log(threshold))))
     length = F.greatest(F.least(fitting, F.lit(MAX_BAND_LENGTH)), F.lit(1)).cast("int")
     bands = F.ceil(math.log1p(-recall) / F.log1p(-F.pow(F.lit(threshold), "length"))) if threshold < 1 else F.lit(1)
-    return sets.groupBy("group").agg(length.alias("length")).withColumn("bands", bands.cast("int"))
-
+    shapes = sets.groupBy("group").agg(length.alias("length"), (F.count("*") > crowd).alias("crowded"))
+    return shapes.withColumn("bands", bands.cast("int"))
 
-def band_cards(elements: DataFrame, sets: DataFrame, threshold: float, recall: float, crowd: int) -> DataFrame:
-    """One row per described set and ``band`` signature.
 
-    Of identical sets only two, with different owners, are ``offered`` as matches: one of them will
-    do for anybody.
-    """
+def band_cards(
+    elements: DataFrame, sets: DataFrame, threshold: float, recall: float, crowd: int, first: int | None = None
+) -> DataFrame:
+    """One row per described set and ``band`` signature; in a crowded group only for the ``first`` bands, if given."""
     shapes = materialize(_band_shapes(sets, threshold, recall, crowd))
+    if first is not None:
+        shapes = shapes.withColumn("bands", F.least("bands", F.when(F.col("crowded"), first)))
+    signatures = _signatures(elements, sets.join(shapes, "group"), ["set_id"])
+    return _offered(sets).join(signatures, "set_id").select(*_CARD, "group", "band", "offered")
+
+
+def _offered(sets: DataFrame) -> DataFrame:
+    """Of identical sets only two, with different owners, are ``offered`` as matches: one will do for anybody."""
+    copy_no = F.row_number().over(Window.partitionBy(*_CONTENT).orderBy("set_id"))
+    offered = sets.withColumn("copy_no", copy_no).where("copy_no <= 2").select("set_id", F.lit(True).alias("offered"))
+    return sets.join(offered, "set_id", "left").withColumn("offered", F.isnotnull("offered"))
+
+
+def _signatures(elements: DataFrame, sets: DataFrame, carried: Sequence[str], skipped: int = 0) -> DataFrame:
+    """The ``carried`` columns of each set, with every ``band`` of it after the ``skipped`` ones."""
+    longest, size = sets.agg(F.max("length"), F.sum(F.col("bands") - skipped)).first()
     least_hashes = (
-        F.min(F.when(F.col("length") > place, F.xxhash64("draw", F.lit(place))))
-        for place in range(shapes.agg(F.max("length")).first()[0] or 1)
+        F.min(F.when(F.col("length") > place, F.xxhash64("draw", F.lit(place)))) for place in range(longest or 1)
     )
-    signatures = (
-        elements.join(sets.join(shapes, "group").select("set_id", "length", "bands"), "set_id")
-        .select("set_id", "length", "bands", F.xxhash64("group", "element").alias("hash"))
-        .withColumn("number", F.explode(F.sequence(F.lit(1), "bands")))
+    constants = [F.min(name).alias(name) for name in carried if name != "set_id"]
+    hashes = spread(elements.select("set_id", F.xxhash64("group", "element").alias("hash")), ["set_id"], size or 0)
+    return (
+        hashes.join(sets.hint("shuffle_hash"), "set_id")
+        .withColumn("number", F.explode(F.sequence(F.lit(skipped + 1), "bands")))
         .withColumn("draw", F.xxhash64("hash", "number"))
         .groupBy("set_id", "number")
-        .agg(F.xxhash64(*least_hashes).alias("band"))
+        .agg(F.xxhash64(*least_hashes).alias("band"), *constants)
+        .select(*carried, "band")
     )
-    copy_no = F.row_number().over(Window.partitionBy(*_CONTENT).orderBy("set_id"))
-    offered = sets.withColumn("copy_no", copy_no).where("copy_no <= 2").select("set_id", F.lit(True).alias("offered"))
-    cards = sets.join(offered, "set_id", "left").join(signatures, "set_id")
-    return cards.select(*_CARD, "group", "band", F.col("offered").isNotNull().alias("offered"))
 
 
 def _shelved(cards: DataFrame, shelf_size: int) -> DataFrame:
@@ -157,12 +207,16 @@ def _candidates(searching: DataFrame, cards: DataFrame, first: int, upto: int, r
     stock = cards.where("offered").select(
         *(F.col(name).alias(f"their_{name}") for name in _CARD), "group", "band", "shelf"
     )
+    return _close_pairs(visits.join(stock, ["group", "band", "shelf"]), ratio)
+
+
+def _close_pairs(met: DataFrame, ratio: Fraction) -> DataFrame:
+    """Those pairs of cards that have different owners and that the sketches don't rule out."""
     least_distance = sum(F.bit_count(F.col(word).bitwiseXOR(F.col(f"their_{word}"))) for word in _SKETCH)
     sizes = F.col("size") + F.col("their_size")
     close = least_distance * (ratio.denominator + ratio.numerator) <= sizes * (ratio.denominator - ratio.numerator)
     return (
-        visits.join(stock, ["group", "band", "shelf"])
-        .where(close & (F.col("owner") != F.col("their_owner")))
+        met.where(close & (F.col("owner") != F.col("their_owner")))
         .select("set_id", "their_set_id", sizes, least_distance)
         .toDF("set_id", "match_id", "sizes", "least_distance")
     )
