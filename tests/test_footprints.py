@@ -1,6 +1,7 @@
 """What jobs hold in the memory of one process, and how much they shuffle."""
 
 import random
+import re
 from contextlib import contextmanager
 from types import SimpleNamespace
 
@@ -64,3 +65,16 @@ def test_the_bands_of_a_large_group_are_shuffled_about_once(spark):
     with watched(spark) as seen:
         assert_rows(find_similar_sets(elements, 0.8, crowd=20).groupBy("similarity").count(), [(1.0, 2000)])
     assert sum(stage.shuffleWriteRecords() for stage in seen.stages) < 2000 * 200
+
+
+def sorts_by_participant(seen):
+    return re.search(r"Arguments: \[participant_id#\d+ ASC NULLS FIRST]", seen.plans) is not None
+
+
+def test_the_audit_does_not_sort_the_samples(spark, folder_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    folder = duels(spark, folder_of, seats=20_002, tics=1)
+    with watched(spark) as seen:
+        verdicts = all_jobs()["model_integrity_audit"](spark, folder)
+    assert not sorts_by_participant(seen)
+    assert_rows(verdicts.where("table_name = 'telemetry'").select("total_rows", "orphaned_rows"), [(20_002, 0)])

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticscope.model import Model
-from ticscope.operators.relational import join_summary
+from ticscope.operators.relational import hashed_if_many, join_summary
 from ticscope.rules import Rule, Table
 from ticscope.schema import MODEL_TABLES
 
@@ -71,7 +71,7 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFram
 
 def orphans(children: DataFrame, column: str, parents: DataFrame, parent_key: str) -> DataFrame:
     """The children whose ``column`` names no parent. A null names nobody and passes."""
-    known = parents.select(F.col(parent_key).alias(column))
+    known = hashed_if_many(parents.select(F.col(parent_key).alias(column)))
     return children.where(F.col(column).isNotNull()).join(known, column, "left_anti")
 
 

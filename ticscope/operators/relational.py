@@ -76,6 +76,14 @@ def broadcast_if_few(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(lookup) if has_at_most(lookup, max_rows) else lookup
 
 
+def hashed_if_many(lookup: DataFrame) -> DataFrame:
+    """Mark a table with one short row per key for a hash join, unless a count, run right away, shows it to be small.
+
+    The rows joined to it then stream past its partitions. A merge join would sort them, a hot key's all in one task.
+    """
+    return lookup if has_at_most(lookup, MAX_BROADCAST_ROWS) else lookup.hint("shuffle_hash")
+
+
 def absent_rows(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``new`` whose key is not stored yet, one per key. A key with a null never collides."""
     complete = reduce(Column.__and__, (F.col(key).isNotNull() for key in keys))
