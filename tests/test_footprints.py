@@ -9,6 +9,7 @@ import pyarrow as pa
 
 from tests.support import assert_as_stated, assert_rows
 from ticscope.jobs import all_jobs
+from ticscope.operators.relational import ROWS_PER_TASK
 from ticscope.operators.similarity import find_similar_sets
 
 
@@ -78,3 +79,11 @@ def test_the_audit_does_not_sort_the_samples(spark, folder_of, configure):
         verdicts = all_jobs()["model_integrity_audit"](spark, folder)
     assert not sorts_by_participant(seen)
     assert_rows(verdicts.where("table_name = 'telemetry'").select("total_rows", "orphaned_rows"), [(20_002, 0)])
+
+
+def test_more_samples_make_more_tasks_when_looking_for_idle_spells(spark, folder_of, configure):
+    configure({ROWS_PER_TASK: "1000"})
+    folder = duels(spark, folder_of)
+    with watched(spark) as seen:
+        assert_rows(all_jobs()["idle_spells"](spark, folder), [])
+    assert [stage.numTasks() for stage in seen.stages if stage.shuffleReadRecords() >= 20_000] == [20]

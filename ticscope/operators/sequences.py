@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
+from ticscope.operators.relational import rows_per_task, spread
 from ticscope.session import materialize, shuffle_partitions
 
 SLICE = "_slice"
@@ -23,6 +24,7 @@ SLICE = "_slice"
 # The entry in the metadata of a table's first key column that holds its ``measure``, as JSON.
 MEASURED = "sequence_sizes"
 _CUT_KEYS = "cut_keys"
+_SLICED_ROWS = "sliced_rows"
 
 # The one slice of a sequence that is not cut.
 WHOLE = -(2**62)
@@ -113,20 +115,21 @@ def sliced(
     if not look_ahead:
         return rows.withColumn(SLICE, stretch)
     sizes = _stored_measure(rows, keys, order[0], width) or _count_sequences(rows, keys)
-    task_rows = sizes["rows"] / shuffle_partitions(rows.sparkSession)
+    counted = {_SLICED_ROWS: sizes["rows"]}
+    task_rows = min(sizes["rows"] / shuffle_partitions(rows.sparkSession), rows_per_task(rows))
     part_rows = max(task_rows / PARTS_PER_TASK, _min_rows_to_split(rows), 1)
     long = [sequence for sequence in sizes["longest"] if sequence[-1] > part_rows]
     if not long:
-        return rows.withColumn(SLICE, F.lit(WHOLE))
+        return rows.select("*", F.lit(WHOLE).alias(SLICE, metadata=counted))
 
     is_long, lengths = _is_among(keys, long), [sequence[-1] for sequence in long]
     if max(lengths) <= task_rows or (sizes.get("fullest") or _fullest_stretch(rows, keys, long, stretch)) <= task_rows:
         number = F.when(is_long, stretch).otherwise(WHOLE)
-        return rows.select("*", number.alias(SLICE, metadata=_naming_cut_keys(keys[0], long)))
+        return rows.select("*", number.alias(SLICE, metadata=counted | _naming_cut_keys(keys[0], long)))
     parts = math.ceil(sum(lengths) / part_rows)
     ranges = rows.where(is_long).repartitionByRange(parts, *keys, *order, F.xxhash64(*rows.columns))
     cut = materialize(ranges.withColumn(SLICE, F.spark_partition_id().cast("long")))
-    return cut.unionByName(rows.where(~is_long).withColumn(SLICE, F.lit(WHOLE)))
+    return cut.unionByName(rows.where(~is_long).withColumn(SLICE, F.lit(WHOLE))).withMetadata(SLICE, counted)
 
 
 def within_slice(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
@@ -165,7 +168,7 @@ def shifted(
     )
     inside = within_slice(keys, [direction(name) for name in (*order, "_home")])
     return (
-        rows.unionByName(lent)
+        spread(rows.unionByName(lent), [*keys, SLICE], rows.schema[SLICE].metadata.get(_SLICED_ROWS, 0))
         .withColumns({name: F.lag(source, offset).over(inside) for name, (source, offset) in shifts.items()})
         .where(F.col("_home") == F.col(SLICE))
         .drop("_home")

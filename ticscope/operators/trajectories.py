@@ -144,16 +144,17 @@ def stretches(samples: DataFrame, breaks: Column, min_tics: int = 0, track: Trac
     """
     inside, opens = within_slice(track.keys, track.path_order), F.col("_opens")
     marked = steps(samples, track, by_id=False).withColumn("_opens", F.isnull("step") | breaks)
-    pieces = (
-        marked.withColumns({"_piece": F.count_if(opens).over(inside), "_next_tic": F.lead(track.clock).over(inside)})
-        .groupBy(*track.keys, SLICE, "_piece")
-        .agg(
-            *_extent(track),
-            F.sum(F.when(opens, 0.0).otherwise(F.col("step"))).alias("dist"),
-            *_position(track, "start", opens),
-            F.max(F.when(opens, F.col("elapsed"))).alias("gap_before"),
-            F.max(F.when(F.isnull("_next_tic"), F.col("_piece")).otherwise(0)).alias("_opened_in_slice"),
-        )
+    following = {"_next_tic": F.lead(track.clock).over(inside), "_closes": F.lead(opens).over(inside)}
+    marked = marked.withColumns({"_piece": F.count_if(opens).over(inside), **following})
+    if min_tics > 0:
+        # A stretch of one sample lasts no time. Once counted it can go, instead of being a group of its own.
+        marked = marked.where("(_opens AND _closes AND _next_tic IS NOT NULL) IS NOT TRUE")
+    pieces = marked.groupBy(*track.keys, SLICE, "_piece").agg(
+        *_extent(track),
+        F.sum(F.when(opens, 0.0).otherwise(F.col("step"))).alias("dist"),
+        *_position(track, "start", opens),
+        F.max(F.when(opens, F.col("elapsed"))).alias("gap_before"),
+        F.max(F.when(F.isnull("_next_tic"), F.col("_piece")).otherwise(0)).alias("_opened_in_slice"),
     )
     # Piece 0 carries on from the slice before. A slice's last piece may go on in the next, and holds its count.
     long_enough = tics_between("first_tic", "last_tic") >= min_tics
