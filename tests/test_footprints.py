@@ -87,3 +87,13 @@ def test_more_samples_make_more_tasks_when_looking_for_idle_spells(spark, folder
     with watched(spark) as seen:
         assert_rows(all_jobs()["idle_spells"](spark, folder), [])
     assert [stage.numTasks() for stage in seen.stages if stage.shuffleReadRecords() >= 20_000] == [20]
+
+
+def test_the_constrained_copy_neither_shuffles_nor_sorts_the_samples(spark, folder_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    folder = duels(spark, folder_of)
+    with watched(spark) as seen:
+        counts = all_jobs()["model_constrained_copy"](spark, folder)
+    sample_plans = [plan for plan in seen.plans.split("== Physical Plan ==") if "tic#" in plan]
+    assert sample_plans and not any(re.search(r"\) (Sort|Exchange)", plan) for plan in sample_plans)
+    assert_rows(counts.where("table_name = 'telemetry'").select("rows_in"), [(20_000,)])

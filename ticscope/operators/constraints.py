@@ -9,13 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticscope.model import Model
-from ticscope.operators.relational import hashed_if_many, join_summary
+from ticscope.operators.relational import has_at_most, hashed_if_many, join_summary
 from ticscope.rules import Rule, Table
 from ticscope.schema import MODEL_TABLES
+from ticscope.session import materialize
 
 REFUSAL = "refusal"
 INVALID, DUPLICATED, ORPHANED = "invalid", "duplicate", "orphaned"
 
+# Up to this many missing parents are broadcast, so that their children are judged where they lie.
+MAX_BROADCAST_IDS = 200_000
+
 
 def utc_now() -> datetime:
     """The default load time: now in UTC, without a zone like every timestamp in the model."""
@@ -95,9 +99,10 @@ def with_refusal(rows: DataFrame, table: Table, parents: Model, stored: DataFram
         loses = F.col(first).isNotNull() if key in primary else F.col(first) < F.col(table.primary_key)
         refusal = refusal.when(loses, DUPLICATED)
     for link in table.foreign_keys:
-        found = f"_found_{link.column}"
-        parent_key = F.col(MODEL_TABLES[link.parent].primary_key)
-        known = parents[link.parent].select(parent_key.alias(link.column), F.lit(True).alias(found))
-        judged = judged.join(known, link.column, "left")
-        refusal = refusal.when(F.col(found).isNull(), ORPHANED)
+        lost, named = f"_lost_{link.column}", rows.select(link.column).distinct()
+        missing = orphans(named, link.column, parents[link.parent], MODEL_TABLES[link.parent].primary_key)
+        missing = materialize(missing.withColumn(lost, F.lit(True)))
+        strategy = "broadcast" if has_at_most(missing, MAX_BROADCAST_IDS) else "shuffle_hash"
+        judged = judged.join(missing.hint(strategy), link.column, "left")
+        refusal = refusal.when(F.isnull(link.column) | F.col(lost), ORPHANED)
     return judged.select(*rows.columns, refusal.alias(REFUSAL))

@@ -52,7 +52,12 @@ def constrained_copy(change: Change, source: Model) -> None:
     """
 
     def copy(table: Table, parents: Model) -> None:
-        change.append_split(with_refusal(source[table.name], table, parents), REFUSAL, table.name, table.refused_name)
+        judged, kept = with_refusal(source[table.name], table, parents), F.isnull(REFUSAL)
+        if table.unique:
+            change.append_split(judged, REFUSAL, table.name, table.refused_name)
+        else:
+            # These rows need no shuffle, and two scans spare the sort by which one write would part them.
+            change.append({table.name: judged.where(kept).drop(REFUSAL), table.refused_name: judged.where(~kept)})
 
     for table in MODEL_TABLES.values():
         change.drop(table.name, table.refused_name)
