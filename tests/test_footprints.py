@@ -9,6 +9,7 @@ import pyarrow as pa
 
 from tests.support import assert_as_stated, assert_rows
 from ticscope.jobs import all_jobs
+from ticscope.loading.folders import merge_upload_folder
 from ticscope.operators.relational import ROWS_PER_TASK
 from ticscope.operators.similarity import find_similar_sets
 
@@ -97,3 +98,15 @@ def test_the_constrained_copy_neither_shuffles_nor_sorts_the_samples(spark, fold
     sample_plans = [plan for plan in seen.plans.split("== Physical Plan ==") if "tic#" in plan]
     assert sample_plans and not any(re.search(r"\) (Sort|Exchange)", plan) for plan in sample_plans)
     assert_rows(counts.where("table_name = 'telemetry'").select("rows_in"), [(20_000,)])
+
+
+def test_many_short_uploads_are_merged_in_few_tasks(spark, configure, warehouse, tmp_path):
+    configure({"spark.sql.files.openCostInBytes": "128m"})
+    folder, files = tmp_path / "uploads", 8 * max(spark.sparkContext.defaultParallelism, 8)
+    folder.mkdir()
+    for number in range(files):
+        (folder / f"ana's {number}.csv").write_text(f"header\nana,1,E1M2,c,{number + 1},1.5,2,0,,,,,,100,0,7")
+    with watched(spark) as seen:
+        summary = merge_upload_folder(warehouse, str(folder))
+    assert max(stage.numTasks() for stage in seen.stages) <= files / 2
+    assert_rows(summary.select("files_accepted", "samples"), [(files, files)])

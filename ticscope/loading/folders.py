@@ -38,9 +38,9 @@ def merge_upload_folder(warehouse: Warehouse, folder: str) -> DataFrame:
         if MERGED_FILES in change:
             files = files.join(change.read(MERGED_FILES), "file_name", "left_anti")
         # Spark needs the whole listing in memory to plan a read, and this is only a part of it.
-        if new := [row.location for row in files.select("location").collect()]:
+        if new := dict(files.select("location", "length").collect()):
             change.claim(_RUN_FEED, run_no)
-            lines = read_uploads(warehouse.spark, folder, only=new)
+            lines = read_uploads(warehouse.spark, folder, only=list(new), length=sum(new.values()))
             change.append({MERGED_FILES: file_verdicts(lines).withColumn("run_no", F.lit(run_no))})
             accepted = admitted_rows(lines, change.last_appended(MERGED_FILES), [ACCEPTED])
             merge_staging(change, accepted, _batch_name(run_no))

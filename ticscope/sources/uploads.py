@@ -12,6 +12,7 @@ declared schema:
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 from functools import reduce
@@ -27,6 +28,7 @@ from ticscope.session import materialize
 from ticscope.sources.files import Folder
 
 MAX_BROADCAST_BLOCKS = 100_000
+BYTES_PER_TASK = 32 * 2**20
 
 _ANY_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
 _INTEGER = r" *+[+-]?[0-9]++ *+"
@@ -36,39 +38,52 @@ _DATA_LINE = r"\A" + ",".join(f"(?:{_FIELD_OF_TYPE[kind]})" for kind in STAGING.
 
 
 def _name_within(spark: SparkSession, path: str) -> Column:
-    """A file's path below the folder ``path``, or below the part of ``path`` that leads to a file or pattern."""
+    """A ``location`` below the folder ``path``, or below the part of ``path`` that leads to a file or pattern."""
     fixed_part = re.sub(r"[^/]*[*?\[{].*", "", Folder(spark, path).uri)
-    parts = F.array_remove(F.split("_metadata.file_path", "/"), "")
+    parts = F.array_remove(F.split("location", "/"), "")
     skipped = F.least(F.lit(len([part for part in fixed_part.split("/") if part])), F.size(parts) - 1)
     quoted = F.array_join(F.slice(parts, skipped + 1, F.size(parts)), "/")
     return F.url_decode(F.replace(quoted, F.lit("+"), F.lit("%2B")))
 
 
 def list_uploads(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` within ``path`` and the full ``location`` of each file there that is not empty."""
+    """The ``file_name`` within ``path``, the full ``location`` and the ``length`` of each file there that is not empty."""
     files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True).where("length > 0")
-    return files.select(_name_within(spark, path).alias("file_name"), F.col("_metadata.file_path").alias("location"))
+    located = files.selectExpr("_metadata.file_path AS location", "length")
+    named = located.select(_name_within(spark, path).alias("file_name"), "*")
+    return materialize(named.coalesce(spark.sparkContext.defaultParallelism))
 
 
-def read_uploads(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
+def _is_located_at(locations: Sequence[str]) -> Column:
+    """One expression for the whole list, where ``isin`` would call the JVM several times per file."""
+    listed = ", ".join("'" + re.sub(r"['\\]", r"\\\g<0>", location) + "'" for location in locations)
+    return F.expr(f"_metadata.file_path IN ({listed})") if locations else F.lit(False)
+
+
+def read_uploads(
+    spark: SparkSession, path: str, only: Sequence[str] | None = None, length: int | None = None
+) -> DataFrame:
     """The parsed lines of the files at ``path``, or of those whose location is in ``only``, numbered from 1.
 
     A large file is read in parallel blocks. Its text is parsed on the spot, once, and goes no
     further. Lines are counted per block, and the counts of a file's earlier blocks are added on.
+    Spark starts a task per few dozen files, however short; given their total ``length``, tasks go by bytes.
     """
-    location = F.col("_metadata.file_path")
-    text = spark.read.text(path, recursiveFileLookup=True).where(F.lit(True) if only is None else location.isin(only))
+    text = spark.read.text(path, recursiveFileLookup=True).where(F.lit(True) if only is None else _is_located_at(only))
     blockwise = text.select(
-        location.alias("location"),
+        F.col("_metadata.file_path").alias("location"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line_text"),
     )
+    if length is not None:
+        blockwise = blockwise.coalesce(max(spark.sparkContext.defaultParallelism, math.ceil(length / BYTES_PER_TASK)))
     lines = materialize(parse_lines(blockwise))
     blocks = lines.groupBy("location", "block").agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
     last_line_no = F.sum("lines").over(Window.partitionBy("location").orderBy("block"))
     offsets = blocks.select("location", "block", (last_line_no - F.col("last_serial")).alias("offset"))
-    named = broadcast_if_few(materialize(offsets.join(list_uploads(spark, path), "location")), MAX_BROADCAST_BLOCKS)
+    offsets = materialize(offsets.withColumn("file_name", _name_within(spark, path)))
+    named = broadcast_if_few(offsets, MAX_BROADCAST_BLOCKS)
     line_no = (F.col("serial") + F.col("offset")).alias("line_no")
     return lines.join(named, ["location", "block"]).select("file_name", line_no, *STAGING.columns, "malformed")
 
