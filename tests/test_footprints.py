@@ -6,10 +6,12 @@ from contextlib import contextmanager
 from types import SimpleNamespace
 
 import pyarrow as pa
+import pytest
 
 from tests.support import assert_as_stated, assert_rows
 from ticscope.jobs import all_jobs
 from ticscope.loading.folders import merge_upload_folder
+from ticscope.operators import sieves
 from ticscope.operators.relational import ROWS_PER_TASK
 from ticscope.operators.similarity import find_similar_sets
 
@@ -110,3 +112,20 @@ def test_many_short_uploads_are_merged_in_few_tasks(spark, configure, warehouse,
         summary = merge_upload_folder(warehouse, str(folder))
     assert max(stage.numTasks() for stage in seen.stages) <= files / 2
     assert_rows(summary.select("files_accepted", "samples"), [(files, files)])
+
+
+def test_samples_with_a_tic_to_themselves_are_stored_without_a_shuffle(spark, folder_of):
+    folder = duels(spark, folder_of)
+    with watched(spark) as seen:
+        unique = all_jobs()["stream_sample_dedup"](spark, folder)
+    assert [stage.shuffleReadRecords() for stage in seen.stages if stage.outputRecords() == 20_000] == [0]
+    assert unique.count() == 20_000
+
+
+@pytest.mark.parametrize("words", [1, sieves.WORDS])
+def test_a_sieve_catches_every_repeat_and_loses_no_row_however_full_it_is(spark, monkeypatch, words):
+    monkeypatch.setattr(sieves, "WORDS", words)
+    rows = spark.range(1000).selectExpr("id", "nullif(id % 980, 0) AS key")
+    caught, alone = sieves.sift_repeats(rows, ["key"])
+    assert alone.where("id % 980 < 20").isEmpty()
+    assert_rows(caught.union(alone).select("id"), [(number,) for number in range(1000)])

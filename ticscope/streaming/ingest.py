@@ -16,6 +16,7 @@ from ticscope.model import Model
 from ticscope.operators.constraints import utc_now
 from ticscope.operators.relational import first_per_group
 from ticscope.operators.sequences import clock_slice
+from ticscope.operators.sieves import sift_repeats
 from ticscope.operators.trajectories import tic_spans
 from ticscope.plans import links
 from ticscope.schema import GAME_TABLES, MODEL_TABLES, SCORE_FEED, STAGING, TELEMETRY
@@ -65,9 +66,11 @@ def dedup_sample_batch(change: Change, samples: DataFrame, batch: int) -> None:
     """Keep the earliest registered sample of each participant and tic, the least id on a tie.
 
     A row is written only if its tic is new or it beats the stored one, so resends add nothing.
+    The samples that have their tic to themselves are written without being sorted or shuffled.
     """
     contenders = SAMPLE_HISTORY.recall(change, samples.withColumn("period", clock_slice("tic")), batch)
-    winners = first_per_group(contenders, UNIQUE_SAMPLES.key, ["registered_at", "tel_id", BATCH])
+    contested, alone = sift_repeats(contenders, UNIQUE_SAMPLES.key)
+    winners = alone.unionByName(first_per_group(contested, UNIQUE_SAMPLES.key, ["registered_at", "tel_id", BATCH]))
     record(change, batch, {UNIQUE_SAMPLES.name: winners.where(F.col(BATCH) == batch)})
 
 
