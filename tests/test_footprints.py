@@ -129,3 +129,12 @@ def test_a_sieve_catches_every_repeat_and_loses_no_row_however_full_it_is(spark,
     caught, alone = sieves.sift_repeats(rows, ["key"])
     assert alone.where("id % 980 < 20").isEmpty()
     assert_rows(caught.union(alone).select("id"), [(number,) for number in range(1000)])
+
+
+def test_a_delete_does_not_shuffle_the_samples_that_stay(spark, folder_of, configure, warehouse):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    folder = duels(spark, folder_of)
+    with watched(spark) as seen:
+        all_jobs()["game_cascade_delete"](spark, folder, warehouse.root)
+    assert sum(stage.shuffleWriteRecords() for stage in seen.stages) < 2000
+    assert warehouse.read("telemetry").count() == 19_800

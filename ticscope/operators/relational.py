@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from ticscope.functions.keys import bucket_of
+from ticscope.operators.sieves import sift_among
 from ticscope.session import materialize, shuffle_partitions
 
 MAX_BROADCAST_ROWS = 20_000
@@ -149,11 +150,14 @@ def rows_matching(rows: DataFrame, wanted: DataFrame, max_listed: int = MAX_LIST
     """The stored ``rows`` that equal a row of ``wanted`` in all its columns.
 
     While its first column holds only a few texts or integers, they also go down to the Parquet
-    reader, which can then skip most of a table that is sorted by that column.
+    reader, which can then skip most of a table that is sorted by that column. If it holds
+    more, the rows that cannot match are sifted out before the join.
     """
     leading = wanted.schema[0]
     if isinstance(leading.dataType, StringType | IntegralType):
         values = [value for (value,) in wanted.select(leading.name).distinct().take(max_listed + 1)]
         if len(values) <= max_listed:
             rows = rows.where(F.col(leading.name).isin(values))
+        elif rows.schema[leading.name].dataType == leading.dataType:
+            rows, _ = sift_among(rows, leading.name, wanted)
     return rows.join(wanted, wanted.columns, "left_semi")

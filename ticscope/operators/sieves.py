@@ -42,3 +42,9 @@ def sift(rows: DataFrame, keys: Sequence[str], hashes: DataFrame) -> tuple[DataF
 def sift_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows that may share their ``keys`` with another, and those that don't. Only hashes are shuffled."""
     return sift(rows, keys, rows.groupBy(F.xxhash64(*keys).alias("hash")).count().where("count > 1"))
+
+
+def sift_among(rows: DataFrame, column: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``column`` may be among the values that it has in ``wanted``, and those whose isn't."""
+    value = F.col(column).try_cast(rows.schema[column].dataType)
+    return sift(rows, [column], wanted.select(F.xxhash64(value).alias("hash")))

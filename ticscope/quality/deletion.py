@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ticscope.errors import DeleteBlockedError
 from ticscope.model import Model
 from ticscope.operators.relational import union_all
+from ticscope.operators.sieves import sift_among
 from ticscope.quality.dependants import Dependant, cascading, dependants, flattened, restraining, with_dependant_counts
 from ticscope.rules import Table
 from ticscope.schema import GAMES, INSTRUMENTS, ITEMS, MAPS, PLAYERS, VOLUNTEERS
@@ -79,8 +80,10 @@ def _survivors(
 ) -> dict[str, DataFrame]:
     """What remains of ``table`` and its dependants once the rows whose ``column`` is in ``doomed`` are gone."""
     rows, doomed = model[table.name], doomed.toDF(column)
-    remaining = {table.name: rows.join(doomed, column, "left_anti").select(*rows.columns)}
-    deleted = doomed if column == table.primary_key else rows.join(doomed, column, "left_semi")
+    suspects, spared = sift_among(rows, column, doomed)
+    hashed = doomed.hint("shuffle_hash")
+    remaining = {table.name: spared.unionByName(suspects.join(hashed, column, "left_anti"))}
+    deleted = doomed if column == table.primary_key else suspects.join(hashed, column, "left_semi")
     deleted_ids = deleted.select(table.primary_key)
     for child in tree:
         remaining.update(_survivors(model, child.table, child.link.column, deleted_ids, child.below))

@@ -14,6 +14,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
+from ticscope.functions.geometry import cell_label
 from ticscope.operators.grid import CELL, grid_cells
 from ticscope.operators.trajectories import SESSIONS, Track
 from ticscope.schema import CELL_SIZE
@@ -38,7 +39,8 @@ def by_cell(
 ) -> DataFrame:
     """The samples with their grid cell, each cell's together."""
     placed = grid_cells(samples, cell_size, track.x, track.y)
-    return clustered(placed, [*CELL, *track.keys, track.clock, track.row_id], files)
+    in_order = clustered(placed.drop("celda"), [*CELL, *track.keys, track.clock, track.row_id], files)
+    return in_order.withColumn("celda", cell_label()).select(*placed.columns)
 
 
 @dataclass(frozen=True)
@@ -70,10 +72,10 @@ LAYOUTS = (BY_TRAJECTORY, BY_CELL, BY_PLAYER, BY_MAP, BY_USER)
 
 
 def store_layouts(change: Change, layouts: Sequence[Layout], source: Snapshot) -> None:
-    """Write the layouts afresh from the model in ``source``."""
+    """Write the layouts afresh from the model in ``source``. Being extra copies, they are packed tightly."""
     model = source.model
     change.notes.update({_MADE_FROM + layout.name: source.fingerprint(layout.table) for layout in layouts})
-    change.replace({layout.name: layout.arrange(model[layout.table]) for layout in layouts})
+    change.replace({layout.name: layout.arrange(model[layout.table]) for layout in layouts}, compression="zstd")
 
 
 def refresh_layouts(change: Change, layouts: Sequence[Layout] = LAYOUTS) -> None:

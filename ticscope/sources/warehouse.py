@@ -109,10 +109,10 @@ def _rebased(manifest: dict, old: str, new: str) -> dict:
 class Change(Snapshot):
     """The next version in the making. It reads its own writes; nobody else does."""
 
-    def append(self, tables: Mapping[str, DataFrame]) -> None:
-        """Add rows to tables, writing them side by side."""
+    def append(self, tables: Mapping[str, DataFrame], **options: str) -> None:
+        """Add rows to tables, writing them side by side with any Parquet writer ``options``."""
         targets = {name: self.new_folder(name) for name in tables}
-        concurrently(self.spark, lambda name: tables[name].write.parquet(targets[name]), tables)
+        concurrently(self.spark, lambda name: tables[name].write.options(**options).parquet(targets[name]), tables)
         for name, rows in tables.items():
             self.adopt(name, rows.schema, [targets[name]])
 
@@ -136,10 +136,10 @@ class Change(Snapshot):
         self.artifacts[name] = self.new_folder(name)
         return self.artifacts[name]
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> None:
+    def replace(self, tables: Mapping[str, DataFrame], **options: str) -> None:
         """Swap the contents of tables. The new rows may be computed from the old ones."""
         self.clear(*tables)
-        self.append(tables)
+        self.append(tables, **options)
 
     def drop(self, *names: str) -> None:
         """Leave tables out of the next version altogether."""
