@@ -138,3 +138,13 @@ def test_a_delete_does_not_shuffle_the_samples_that_stay(spark, folder_of, confi
         all_jobs()["game_cascade_delete"](spark, folder, warehouse.root)
     assert sum(stage.shuffleWriteRecords() for stage in seen.stages) < 2000
     assert warehouse.read("telemetry").count() == 19_800
+
+
+def test_orphans_are_found_without_sorting_the_samples(spark, folder_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    seats = [(str(seat), "g", "p") for seat in range(20_001)]
+    folder = folder_of(participants=seats, telemetry=[("kept", "7"), ("lost", "gone"), ("unnamed", None)])
+    with watched(spark) as seen:
+        lost = all_jobs()["orphan_rows"](spark, folder).where("table_name = 'telemetry'")
+        assert_rows(lost, [("telemetry", "lost", "participant_id", "gone")])
+    assert not sorts_by_participant(seen)
