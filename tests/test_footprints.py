@@ -148,3 +148,11 @@ def test_orphans_are_found_without_sorting_the_samples(spark, folder_of, configu
         lost = all_jobs()["orphan_rows"](spark, folder).where("table_name = 'telemetry'")
         assert_rows(lost, [("telemetry", "lost", "participant_id", "gone")])
     assert not sorts_by_participant(seen)
+
+
+def test_teammates_are_paired_in_bounded_tasks_without_sorting_whole_sessions(spark, folder_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_TASK: "1000"})
+    folder = duels(spark, folder_of)
+    with watched(spark) as seen:
+        assert_as_stated(all_jobs()["teammate_proximity"](spark, folder), folder, "teammate_proximity")
+    assert not sorts_by_participant(seen) and 20 in [stage.numTasks() for stage in seen.stages]

@@ -33,8 +33,8 @@ def team_participants(model: Model) -> DataFrame:
 
 
 def _team_positions(model: Model) -> DataFrame:
-    """One position, the lowest, per player and tic of each shared game. Solo games are never shuffled."""
-    samples = model.telemetry.join(team_participants(model), "participant_id")
+    """One position, the lowest, per player and tic of each shared game. Solo games are never sorted."""
+    samples = model.telemetry.join(team_participants(model).hint("shuffle_hash"), "participant_id")
     moment = ["game_id", "tic", "player_id"]
     return first_per_group(samples.select(*moment, "pos_x", "pos_y"), moment, ["pos_x", "pos_y"])
 
@@ -43,7 +43,7 @@ def teammate_proximity(model: Model, close: float = CELL_SIZE) -> DataFrame:
     """Per pair of players who were ever recorded at the same tic of a game: how often, and how far apart."""
     apart = distance("pos_x_a", "pos_y_a", "pos_x_b", "pos_y_b")
     return (
-        meetings(_team_positions(model), ["game_id", "tic"], "player_id")
+        meetings(_team_positions(model), ["game_id", "tic"], "player_id", size=model.telemetry.count())
         .groupBy(F.col("player_id_a").alias("player_a"), F.col("player_id_b").alias("player_b"))
         .agg(
             F.count_distinct("game_id").alias("shared_games"),
