@@ -156,3 +156,11 @@ def test_teammates_are_paired_in_bounded_tasks_without_sorting_whole_sessions(sp
     with watched(spark) as seen:
         assert_as_stated(all_jobs()["teammate_proximity"](spark, folder), folder, "teammate_proximity")
     assert not sorts_by_participant(seen) and 20 in [stage.numTasks() for stage in seen.stages]
+
+
+def test_gatherings_are_counted_in_bounded_tasks_without_sorting_whole_sessions(spark, folder_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_TASK: "1000"})
+    folder = duels(spark, folder_of)
+    with watched(spark) as seen:
+        assert_rows(all_jobs()["teammate_shared_cells"](spark, folder), [("m", 0, 0, 10_000, 100, 2)])
+    assert not sorts_by_participant(seen) and 20 in [stage.numTasks() for stage in seen.stages]

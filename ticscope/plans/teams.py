@@ -16,6 +16,7 @@ from ticscope.operators.relational import (
     join_summary,
     meetings,
     multiplying_join,
+    spread,
     union_all,
 )
 from ticscope.plans import links
@@ -56,9 +57,9 @@ def teammate_proximity(model: Model, close: float = CELL_SIZE) -> DataFrame:
 
 def teammate_shared_cells(model: Model, cell_size: float = CELL_SIZE) -> DataFrame:
     """Per cell: how often two or more players of a game were in it at once, in how many games, and the most ever."""
-    gatherings = (
-        grid_cells(_team_positions(model), cell_size).groupBy("game_id", "tic", *CELL).count().where("count > 1")
-    )
+    gathering = ["game_id", "tic", *CELL]
+    present = grid_cells(_team_positions(model), cell_size).select(*gathering)
+    gatherings = spread(present, gathering, model.telemetry.count()).groupBy(*gathering).count().where("count > 1")
     per_game = gatherings.groupBy("game_id", *CELL).agg(F.count("*").alias("tics"), F.max("count").alias("peak"))
     return (
         per_game.join(model.games, "game_id")
