@@ -7,15 +7,29 @@ from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.support import assert_as_stated, assert_rows
 from ticscope.jobs import all_jobs
 from ticscope.loading.folders import merge_upload_folder
-from ticscope.operators import sieves
+from ticscope.operators import constraints, sieves
 from ticscope.operators.relational import ROWS_PER_TASK
 from ticscope.operators.similarity import find_similar_sets
 
 
+def stages_between(store, first, last):
+    """A long session forgets its skipped stages, then the oldest. While it knows ``first``, none that ran is lost."""
+    stages = []
+    for number in range(first + 1, last):
+        try:
+            stages.append(store.lastStageAttempt(number))
+        except Py4JJavaError as error:
+            if error.java_exception.getMessage() != f"No stage with id {number}":
+                raise
+    assert store.lastStageAttempt(first).status().toString() == "COMPLETE"
+    return stages
+
+
 @contextmanager
 def watched(spark):
     """Afterwards holds the ``stages`` that the block ran and the text of its ``plans``."""
@@ -32,7 +46,7 @@ def watched(spark):
     last_query, last_stage = position()
     executions = [queries.execution(number) for number in range(first_query + 1, last_query)]
     seen.plans = "".join(found.get().physicalPlanDescription() for found in executions if found.isDefined())
-    seen.stages = [store.lastStageAttempt(number) for number in range(first_stage + 1, last_stage)]
+    seen.stages = stages_between(store, first_stage, last_stage)
 
 
 def duels(spark, folder_of, seats=200, tics=100):
@@ -150,6 +164,35 @@ def test_orphans_are_found_without_sorting_the_samples(spark, folder_of, configu
     assert not sorts_by_participant(seen)
 
 
+def stray_samples(spark, folder_of, seats):
+    """100,000 samples of one session, except for six that name three unknown sessions and one that names none."""
+    folder = folder_of(participants=[(str(seat), "g", "p") for seat in range(seats)])
+    session = "CASE WHEN id < 6 THEN 'gone-' || id % 3 WHEN id > 6 THEN '0' END AS participant_id"
+    spark.range(100_000).selectExpr("string(id) AS tel_id", session).write.parquet(f"{folder}/telemetry.parquet")
+    return folder, [("telemetry", str(number), "participant_id", f"gone-{number % 3}") for number in range(6)]
+
+
+@pytest.mark.parametrize("seats", [1000, 20_001])
+def test_orphans_are_found_without_shuffling_the_samples(spark, folder_of, configure, seats):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    folder, strays = stray_samples(spark, folder_of, seats)
+    with watched(spark) as seen:
+        assert_rows(all_jobs()["orphan_rows"](spark, folder).where("table_name = 'telemetry'"), strays)
+    assert sum(stage.shuffleWriteRecords() for stage in seen.stages) < 99_999
+
+
+@pytest.mark.parametrize(("seats", "threshold"), [(1000, "-1"), (20_001, "1k")])
+def test_samples_are_not_sorted_where_no_ids_can_be_broadcast(
+    spark, folder_of, configure, monkeypatch, seats, threshold
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    monkeypatch.setattr(constraints, "MAX_BROADCAST_IDS", 2)
+    folder, strays = stray_samples(spark, folder_of, seats)
+    with watched(spark) as seen:
+        assert_rows(all_jobs()["orphan_rows"](spark, folder).where("table_name = 'telemetry'"), strays)
+    assert not sorts_by_participant(seen) and "BroadcastExchange" not in seen.plans
+
+
 def test_teammates_are_paired_in_bounded_tasks_without_sorting_whole_sessions(spark, folder_of, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_TASK: "1000"})
     folder = duels(spark, folder_of)

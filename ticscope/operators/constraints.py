@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticscope.model import Model
-from ticscope.operators.relational import has_at_most, hashed_if_many, join_summary
+from ticscope.operators.relational import MAX_BROADCAST_ROWS, has_at_most, hashed_if_many, join_summary
 from ticscope.rules import Rule, Table
 from ticscope.schema import MODEL_TABLES
-from ticscope.session import materialize
+from ticscope.session import allows_broadcasts, materialize
 
 REFUSAL = "refusal"
 INVALID, DUPLICATED, ORPHANED = "invalid", "duplicate", "orphaned"
@@ -73,10 +73,28 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFram
     )
 
 
-def orphans(children: DataFrame, column: str, parents: DataFrame, parent_key: str) -> DataFrame:
-    """The children whose ``column`` names no parent. A null names nobody and passes."""
+def missing_parents(children: DataFrame, column: str, parents: DataFrame, parent_key: str) -> DataFrame:
+    """The ids in ``column`` that no parent has, each once. They are computed right away, from the ids alone."""
+    named = children.select(column).where(F.col(column).isNotNull()).distinct()
     known = hashed_if_many(parents.select(F.col(parent_key).alias(column)))
-    return children.where(F.col(column).isNotNull()).join(known, column, "left_anti")
+    return materialize(named.join(known, column, "left_anti"))
+
+
+def orphans(children: DataFrame, column: str, parents: DataFrame, parent_key: str) -> DataFrame:
+    """The children whose ``column`` names no parent. A null names nobody and passes.
+
+    The children are judged where they lie, against a broadcast of the parents' ids or else of the
+    missing ones. If both are too many, or broadcasts are switched off, they stream past hashed
+    parents. They are never sorted for the join, which would hold all of one parent's in one task.
+    """
+    naming, known = children.where(F.col(column).isNotNull()), parents.select(F.col(parent_key).alias(column))
+    if allows_broadcasts(children.sparkSession):
+        if has_at_most(known, MAX_BROADCAST_ROWS):
+            return naming.join(F.broadcast(known), column, "left_anti")
+        missing = missing_parents(children, column, parents, parent_key)
+        if has_at_most(missing, MAX_BROADCAST_IDS):
+            return naming.join(F.broadcast(missing), column, "left_semi")
+    return naming.join(known.hint("shuffle_hash"), column, "left_anti")
 
 
 def with_refusal(rows: DataFrame, table: Table, parents: Model, stored: DataFrame | None = None) -> DataFrame:
@@ -99,10 +117,9 @@ def with_refusal(rows: DataFrame, table: Table, parents: Model, stored: DataFram
         loses = F.col(first).isNotNull() if key in primary else F.col(first) < F.col(table.primary_key)
         refusal = refusal.when(loses, DUPLICATED)
     for link in table.foreign_keys:
-        lost, named = f"_lost_{link.column}", rows.select(link.column).distinct()
-        missing = orphans(named, link.column, parents[link.parent], MODEL_TABLES[link.parent].primary_key)
-        missing = materialize(missing.withColumn(lost, F.lit(True)))
+        lost = f"_lost_{link.column}"
+        missing = missing_parents(rows, link.column, parents[link.parent], MODEL_TABLES[link.parent].primary_key)
         strategy = "broadcast" if has_at_most(missing, MAX_BROADCAST_IDS) else "shuffle_hash"
-        judged = judged.join(missing.hint(strategy), link.column, "left")
+        judged = judged.join(missing.withColumn(lost, F.lit(True)).hint(strategy), link.column, "left")
         refusal = refusal.when(F.isnull(link.column) | F.col(lost), ORPHANED)
     return judged.select(*rows.columns, refusal.alias(REFUSAL))
