@@ -15,6 +15,9 @@ from ticscope.loading.folders import merge_upload_folder
 from ticscope.operators import constraints, sieves
 from ticscope.operators.relational import ROWS_PER_TASK
 from ticscope.operators.similarity import find_similar_sets
+from ticscope.plans.lookups import Lookups
+from ticscope.quality import deletion
+from ticscope.sources.tables import open_folder
 
 
 def stages_between(store, first, last):
@@ -154,6 +157,40 @@ def test_a_delete_does_not_shuffle_the_samples_that_stay(spark, folder_of, confi
     assert warehouse.read("telemetry").count() == 19_800
 
 
+def test_a_delete_reads_the_samples_once_to_count_and_once_to_copy(spark, folder_of, warehouse):
+    folder = duels(spark, folder_of)
+    with watched(spark) as seen:
+        assert_rows(all_jobs()["game_cascade_delete"](spark, folder, warehouse.root), [("0", 2, 200)])
+    assert sum(stage.inputRecords() for stage in seen.stages) < 2.5 * 20_000
+
+
+@pytest.mark.parametrize("max_ids", [0, deletion.MAX_PASSED_IDS])
+def test_a_delete_spares_unlinked_samples_however_many_ids_it_has(spark, folder_of, monkeypatch, warehouse, max_ids):
+    monkeypatch.setattr(deletion, "MAX_PASSED_IDS", max_ids)
+    folder = folder_of(
+        games=[("lost", "m", "abandoned"), ("won", "m", "finished")],
+        participants=[("a", "lost"), ("a", "lost"), (None, "lost"), ("b", "won"), ("c", None)],
+        telemetry=[("1", "a"), ("1", "a"), ("2", "b"), ("2", "b"), ("3", "c"), ("4", None), ("5", "unknown")],
+    )
+    all_jobs()["game_cascade_delete"](spark, folder, warehouse.root)
+    kept = warehouse.read("telemetry")
+    assert kept.columns == open_folder(spark, folder).read("telemetry").columns
+    assert_rows(kept.select("tel_id"), [("2",), ("2",), ("3",), ("4",), ("5",)])
+    assert_rows(warehouse.read("participants").select("participant_id"), [("b",), ("c",)])
+
+
+def test_the_sessions_on_a_map_are_found_once(spark, folder_of):
+    folder = folder_of(
+        game_maps=[("m", 3, "E3M2")],
+        games=[("g", "m"), ("g", "m"), ("elsewhere", None)],
+        participants=[*((str(seat), "g") for seat in range(5000)), ("7", "g"), (None, "g"), ("far", "elsewhere")],
+        telemetry=[("1", "7"), ("1", "7"), ("2", "far"), ("3", None)],
+    )
+    with watched(spark) as seen:
+        assert_rows(Lookups(open_folder(spark, folder)).on_map("E3M2").select("tel_id"), [("1",), ("1",)])
+    assert sum("participants.parquet" in plan for plan in seen.plans.split("== Physical Plan ==")) == 1
+
+
 def test_orphans_are_found_without_sorting_the_samples(spark, folder_of, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     seats = [(str(seat), "g", "p") for seat in range(20_001)]

@@ -13,6 +13,7 @@ from ticscope.model import Model
 from ticscope.operators.relational import join_summary, rows_matching
 from ticscope.operators.trajectories import Track, trajectory_ends
 from ticscope.schema import CELL_SIZE, TELEMETRY
+from ticscope.session import materialize
 from ticscope.sources.layouts import BY_CELL, BY_MAP, BY_PLAYER, BY_TRAJECTORY, BY_USER, Layout, by_cell, store_layouts
 from ticscope.sources.tables import open_folder, open_target
 from ticscope.sources.warehouse import Snapshot
@@ -32,7 +33,8 @@ class Lookups:
         return inside.join(self._sessions_on(map_code), "participant_id", "left_semi").select(*TELEMETRY.columns)
 
     def on_map(self, map_code: str) -> DataFrame:
-        return self._samples_of(self._sessions_on(map_code))
+        """A map has many sessions, which are listed, sifted by and joined to, so they are found just once."""
+        return self._samples_of(materialize(self._sessions_on(map_code).select("participant_id")))
 
     def of_player(self, player_name: str) -> DataFrame:
         players = self.tables.model.players.where(F.col("player_name") == player_name)

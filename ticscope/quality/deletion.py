@@ -9,9 +9,17 @@ from pyspark.sql import functions as F
 
 from ticscope.errors import DeleteBlockedError
 from ticscope.model import Model
-from ticscope.operators.relational import union_all
+from ticscope.operators.relational import has_at_most, union_all
 from ticscope.operators.sieves import sift_among
-from ticscope.quality.dependants import Dependant, cascading, dependants, flattened, restraining, with_dependant_counts
+from ticscope.quality.dependants import (
+    MAX_PASSED_IDS,
+    Dependant,
+    cascading,
+    dependants,
+    flattened,
+    restraining,
+    with_dependant_counts,
+)
 from ticscope.rules import Table
 from ticscope.schema import GAMES, INSTRUMENTS, ITEMS, MAPS, PLAYERS, VOLUNTEERS
 from ticscope.session import materialize
@@ -78,13 +86,20 @@ def delete_rows(change: Change, table: Table, condition: Column | str, skip_bloc
 def _survivors(
     model: Model, table: Table, column: str, doomed: DataFrame, tree: Sequence[Dependant]
 ) -> dict[str, DataFrame]:
-    """What remains of ``table`` and its dependants once the rows whose ``column`` is in ``doomed`` are gone."""
+    """What remains of ``table`` and its dependants once the rows whose ``column`` is in ``doomed`` are gone.
+
+    The tables at the end of a cascade hold most of the rows. They are copied in one pass while the
+    ids are few enough to broadcast, as they are for counting. Sifting takes two.
+    """
     rows, doomed = model[table.name], doomed.toDF(column)
+    if not tree and has_at_most(doomed, MAX_PASSED_IDS):
+        return {table.name: rows.join(F.broadcast(doomed), column, "left_anti").select(*rows.columns)}
     suspects, spared = sift_among(rows, column, doomed)
     hashed = doomed.hint("shuffle_hash")
     remaining = {table.name: spared.unionByName(suspects.join(hashed, column, "left_anti"))}
-    deleted = doomed if column == table.primary_key else suspects.join(hashed, column, "left_semi")
-    deleted_ids = deleted.select(table.primary_key)
+    deleted_ids = doomed
+    if tree and column != table.primary_key:
+        deleted_ids = materialize(suspects.join(hashed, column, "left_semi").select(table.primary_key))
     for child in tree:
         remaining.update(_survivors(model, child.table, child.link.column, deleted_ids, child.below))
     return remaining
