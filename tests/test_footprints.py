@@ -238,6 +238,26 @@ def test_teammates_are_paired_in_bounded_tasks_without_sorting_whole_sessions(sp
     assert not sorts_by_participant(seen) and 20 in [stage.numTasks() for stage in seen.stages]
 
 
+def test_the_samples_of_ordinary_games_are_shuffled_once_to_their_team_and_once_to_meet(spark, folder_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    folder = duels(spark, folder_of)
+    with watched(spark) as seen:
+        assert_as_stated(all_jobs()["teammate_proximity"](spark, folder), folder, "teammate_proximity")
+    assert sum(stage.shuffleWriteRecords() for stage in seen.stages) < 2.5 * 20_000
+    assert sum(stage.shuffleReadRecords() for stage in seen.stages) < 2.5 * 20_000
+
+
+def test_a_flood_at_one_tic_is_thinned_before_teammates_meet(spark, folder_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_TASK: "1000"})
+    folder = duels(spark, folder_of)
+    flood = ["'0' AS participant_id", "0 AS tic", "double(id) AS pos_x", "0D AS pos_y"]
+    spark.range(50_000).selectExpr(*flood).write.mode("append").parquet(f"{folder}/telemetry.parquet")
+    with watched(spark) as seen:
+        pairs = all_jobs()["teammate_proximity"](spark, folder)
+        assert_rows(pairs.groupBy("shared_tics", "mean_distance").count(), [(100, 0.0, 100)])
+    assert sum(stage.shuffleWriteRecords() >= 50_000 for stage in seen.stages) == 1
+
+
 def test_gatherings_are_counted_in_bounded_tasks_without_sorting_whole_sessions(spark, folder_of, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_TASK: "1000"})
     folder = duels(spark, folder_of)

@@ -3,8 +3,11 @@
 import re
 from datetime import date, datetime
 
+import pytest
+
 from tests.support import assert_rows, executed_plan, samples
 from ticscope.model import Model
+from ticscope.operators.relational import ROWS_PER_TASK
 from ticscope.plans import activity, progress, teams
 
 
@@ -43,6 +46,27 @@ def test_close_means_250_units_or_less_and_nobody_meets_themselves(model_of):
     assert_rows(teams.teammate_proximity(shared_games(model_of)), expected)
 
 
+@pytest.mark.parametrize("rows_per_task", ["1000", "20"])
+def test_nulls_and_repeats_count_alike_in_ordinary_and_overfull_games(model_of, configure, rows_per_task):
+    """In the smaller tasks, only the first game is overfull."""
+    configure({ROWS_PER_TASK: rows_per_task})
+    seats = [("a1", "g1", "a"), ("a1", "g1", "a"), ("b1", "g1", "b"), ("x", "g1", None), (None, "g1", "c")]
+    seats += [("a2", "g2", "a"), ("b2", "g2", "b"), ("a3", None, "a"), ("b3", None, "b")]
+    played = samples(
+        a1=[(1, 0, 0), (1, 0, 0), (1, 7, 7), (None, 0, 0), (5000, 0, 0)],
+        b1=[(1, 3, 4), (None, 0, 0), (5000, None, 0), (5000, 1, 1)],
+        a2=[(-1, 0, 0), (None, 0, 0)],
+        b2=[(-1, 0, 255), (None, 0, 0)],
+        **{name: [(1, 0, 0)] for name in ("x", "a3", "b3", "unknown")},
+    )
+    model = model_of(participants=seats, telemetry=[*played, ("unnamed", None, 1, 0, 0)])
+    assert_rows(teams.teammate_proximity(model), [("a", "b", 2, 3, 130.0, 1)])
+
+
+def test_nobody_meets_without_samples(model_of):
+    assert_rows(teams.teammate_proximity(model_of(participants=[("a", "g", "a"), ("b", "g", "b")], telemetry=[])), [])
+
+
 def test_a_gathering_of_three_counts_once(model_of):
     assert_rows(teams.teammate_shared_cells(shared_games(model_of)), [("m", 0, 0, 1, 1, 3)])
 

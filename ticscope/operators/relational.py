teammate_proximity: match teammates where one shuffle puts them

Symptom: The job shuffled about nine times its input to compare teammates' positions.
Evidence: At 4.6M samples, all of them were shuffled to find their game (65 MB). Those of shared games then moved to drop repeats (73 MB), to count who is present (145 MB) and as both sides of a self-join (257 MB), which scattered each game over all tasks.
Fix: Samples of solo games are sifted out at the scan by a filter of fixed size. One shuffle by game and stretch of the clock then serves both dropping repeats and pairing. Games with a crowd or a flood of samples, found by a narrow count, are still spread by tic.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 619 -> 384 s, shuffle 9.69 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.45 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 369 -> 72 MB; at 6 GB of input CPU 2597 -> 1041 s, shuffle 60.16 -> 6.67 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 2.62 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 369 -> 604 MB; with hot keys, at 1 GB of input CPU 561 -> 496 s, shuffle 7.25 -> 1.22 GB, spill 0.08 -> 0.00 GB, read 0.39 -> 0.82 GB, longest task 31 -> 34 s, peak JVM execution memory of a task 1174 -> 1309 MB.

@@ -114,7 +114,12 @@ def expand_copies(rows: DataFrame, copies: str, number: str, per_task: int = COP
 
 
 def meetings(
-    rows: DataFrame, occasion: Sequence[str], member: str, per_block: int = MEMBERS_PER_BLOCK, size: int = 0
+    rows: DataFrame,
+    occasion: Sequence[str],
+    member: str,
+    per_block: int = MEMBERS_PER_BLOCK,
+    size: int = 0,
+    crowds: bool = True,
 ) -> DataFrame:
     """Match the members present on the same occasion, for results that are about pairs.
 
@@ -122,19 +127,36 @@ def meetings(
     higher. Whoever is alone is dropped before the join. A large crowd is cut into blocks and each
     pair of blocks is its own join key, so no task matches more than about ``per_block`` members
     against as many; a smaller one is not replicated at all. ``size`` is about the number of ``rows``.
+
+    Pass ``crowds=False`` if no occasion has more than a block's members. They are then matched
+    without a join, and without a shuffle if the rows of each occasion lie together already.
     """
+    carried = [name for name in rows.columns if name not in occasion]
+    in_order = F.col(f"{member}_a") < F.col(f"{member}_b")
+
+    def renamed(suffix: str) -> list[Column]:
+        return [F.col(name).alias(f"{name}_{suffix}") for name in carried]
+
+    if not crowds:
+        known = rows.where(reduce(Column.__and__, map(F.isnotnull, occasion)))
+        present = F.collect_list(F.struct(*renamed("b"))).over(Window.partitionBy(*occasion))
+        return known.withColumn("_all", present).select(*occasion, *renamed("a"), F.inline("_all")).where(in_order)
+
     crowd = F.count("*").over(Window.partitionBy(*occasion))
     attended = materialize(spread(rows, occasion, size).withColumn("_crowd", crowd).where("_crowd > 1"))
     blocks = F.ceil(F.col("_crowd") / per_block)
     own, every = bucket_of(blocks, member), F.explode(F.sequence(F.lit(0), blocks - 1))
-    carried = [name for name in rows.columns if name not in occasion]
 
     def side(suffix: str, block_a: Column, block_b: Column) -> DataFrame:
-        renamed = [F.col(name).alias(f"{name}_{suffix}") for name in carried]
-        return attended.select(*occasion, *renamed, block_a.alias("_block_a"), block_b.alias("_block_b"))
+        return attended.select(*occasion, *renamed(suffix), block_a.alias("_block_a"), block_b.alias("_block_b"))
 
     matched = multiplying_join(side("a", own, every), side("b", every, own), [*occasion, "_block_a", "_block_b"], size)
-    return matched.where(F.col(f"{member}_a") < F.col(f"{member}_b")).drop("_block_a", "_block_b")
+    return matched.where(in_order).drop("_block_a", "_block_b")
+
+
+def multiplying_tasks(rows: DataFrame, size: int) -> int:
+    """The number of tasks for a step that gives far more rows than the about ``size`` that it takes."""
+    return max(shuffle_partitions(rows.sparkSession), math.ceil(size / rows_per_task(rows)))
 
 
 def multiplying_join(left: DataFrame, right: DataFrame, keys: Sequence[str], size: int = 0) -> DataFrame:
@@ -142,7 +164,7 @@ def multiplying_join(left: DataFrame, right: DataFrame, keys: Sequence[str], siz
 
     Judging by its input, Spark would run it in too few tasks, or even broadcast a side whose files are small.
     """
-    tasks = max(shuffle_partitions(left.sparkSession), math.ceil(size / rows_per_task(left)))
+    tasks = multiplying_tasks(left, size)
     return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), list(keys))
 
 

@@ -16,15 +16,21 @@ from ticscope.operators.relational import (
     join_summary,
     meetings,
     multiplying_join,
+    multiplying_tasks,
+    rows_per_task,
     spread,
     union_all,
 )
+from ticscope.operators.sequences import PARTS_PER_TASK, clock_slice
+from ticscope.operators.sieves import sift_among
 from ticscope.plans import links
 from ticscope.plans.links import MAP_CELL
 from ticscope.schema import CELL_SIZE, MAIN_QUESTIONNAIRE
 from ticscope.session import materialize
 from ticscope.sources.tables import open_model
 
+_GAME_STRETCH = ["game_id", "stretch"]
+
 
 def team_participants(model: Model) -> DataFrame:
     """The participants of games with two or more different players."""
@@ -33,18 +39,55 @@ def team_participants(model: Model) -> DataFrame:
     return shared.select("participant_id", "game_id", "player_id")
 
 
-def _team_positions(model: Model) -> DataFrame:
-    """One position, the lowest, per player and tic of each shared game. Solo games are never sorted."""
-    samples = model.telemetry.join(team_participants(model).hint("shuffle_hash"), "participant_id")
+def _team_positions(samples: DataFrame, teams: DataFrame, tasks: int | None = None) -> DataFrame:
+    """One position, the lowest, per player and tic of each game in ``teams``. Other games are never sorted.
+
+    Given a number of ``tasks``, each ``stretch`` of a game's clock goes to one of them whole, and stays there.
+    """
     moment = ["game_id", "tic", "player_id"]
-    return first_per_group(samples.select(*moment, "pos_x", "pos_y"), moment, ["pos_x", "pos_y"])
+    played = samples.join(teams.hint("shuffle_hash"), "participant_id").select(*moment, "pos_x", "pos_y")
+    if tasks:
+        played = played.withColumn("stretch", clock_slice("tic")).repartition(tasks, *_GAME_STRETCH)
+        moment = [*_GAME_STRETCH, "tic", "player_id"]
+    return first_per_group(played, moment, ["pos_x", "pos_y"])
+
+
+def _stretch_loads(samples: DataFrame, teams: DataFrame) -> DataFrame:
+    """Per stretch of a game's clock: the participants ``present`` and their ``samples``. Solo games count as null."""
+    recorded = samples.groupBy("participant_id", clock_slice("tic").alias("stretch")).count()
+    placed = recorded.join(teams.hint("shuffle_hash"), "participant_id", "left")
+    return placed.groupBy(*_GAME_STRETCH).agg(F.count("*").alias("present"), F.sum("count").alias("samples"))
+
+
+def _team_meetings(samples: DataFrame, teams: DataFrame) -> DataFrame:
+    """The positions of every two teammates at the same tic.
+
+    One shuffle brings each stretch of a game together, where repeats are dropped and players matched.
+    A game with a crowd, or with more samples in one stretch than a task should get, is spread out by tic instead.
+    """
+    loads = materialize(_stretch_loads(samples, teams))
+    size = loads.agg(F.sum("samples")).first()[0] or 0
+    too_full = (F.col("present") > MEMBERS_PER_BLOCK) | (F.col("samples") > rows_per_task(samples) / PARTS_PER_TASK)
+    crowded = loads.where(too_full & F.isnotnull("game_id")).select("game_id")
+
+    def matched(seats: DataFrame, crowds: bool) -> DataFrame:
+        theirs, _ = sift_among(samples, "participant_id", seats)
+        positions = _team_positions(theirs, seats, None if crowds else multiplying_tasks(samples, size))
+        occasion = ["game_id", "tic"] if crowds else [*_GAME_STRETCH, "tic"]
+        return meetings(positions, occasion, "player_id", size=size, crowds=crowds).drop("stretch")
+
+    if crowded.isEmpty():
+        return matched(teams, crowds=False)
+    in_crowds = matched(teams.join(crowded, "game_id", "left_semi"), crowds=True)
+    ordinary = teams.join(crowded, "game_id", "left_anti")
+    return in_crowds if ordinary.isEmpty() else in_crowds.unionByName(matched(ordinary, crowds=False))
 
 
 def teammate_proximity(model: Model, close: float = CELL_SIZE) -> DataFrame:
     """Per pair of players who were ever recorded at the same tic of a game: how often, and how far apart."""
     apart = distance("pos_x_a", "pos_y_a", "pos_x_b", "pos_y_b")
     return (
-        meetings(_team_positions(model), ["game_id", "tic"], "player_id", size=model.telemetry.count())
+        _team_meetings(model.telemetry, materialize(team_participants(model)))
         .groupBy(F.col("player_id_a").alias("player_a"), F.col("player_id_b").alias("player_b"))
         .agg(
             F.count_distinct("game_id").alias("shared_games"),
@@ -58,7 +101,7 @@ def teammate_proximity(model: Model, close: float = CELL_SIZE) -> DataFrame:
 def teammate_shared_cells(model: Model, cell_size: float = CELL_SIZE) -> DataFrame:
     """Per cell: how often two or more players of a game were in it at once, in how many games, and the most ever."""
     gathering = ["game_id", "tic", *CELL]
-    present = grid_cells(_team_positions(model), cell_size).select(*gathering)
+    present = grid_cells(_team_positions(model.telemetry, team_participants(model)), cell_size).select(*gathering)
     gatherings = spread(present, gathering, model.telemetry.count()).groupBy(*gathering).count().where("count > 1")
     per_game = gatherings.groupBy("game_id", *CELL).agg(F.count("*").alias("tics"), F.max("count").alias("peak"))
     return (
@@ -78,7 +121,7 @@ def teamwork_ux(model: Model, questionnaire: str = MAIN_QUESTIONNAIRE, cell_size
     ``together`` players share their cell with a teammate at half or more of their tics in shared
     games, ``apart`` ones at fewer, and ``solo`` ones have joined games but have no such tics.
     """
-    positions = grid_cells(_team_positions(model), cell_size)
+    positions = grid_cells(_team_positions(model.telemetry, team_participants(model)), cell_size)
     in_company = F.count("*").over(Window.partitionBy("game_id", "tic", *CELL)) > 1
     company = (
         positions.withColumn("in_company", in_company)
