@@ -3,6 +3,7 @@
 import random
 import re
 from contextlib import contextmanager
+from datetime import date
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -14,10 +15,12 @@ from ticscope.jobs import all_jobs
 from ticscope.loading.folders import merge_upload_folder
 from ticscope.operators import constraints, sieves
 from ticscope.operators.relational import ROWS_PER_TASK
+from ticscope.operators.sequences import MIN_ROWS_TO_SPLIT
 from ticscope.operators.similarity import find_similar_sets
 from ticscope.plans.lookups import Lookups
 from ticscope.quality import deletion
 from ticscope.sources.tables import open_folder
+from ticscope.streaming.distances import refresh_weekly
 
 
 def stages_between(store, first, last):
@@ -264,3 +267,26 @@ def test_gatherings_are_counted_in_bounded_tasks_without_sorting_whole_sessions(
     with watched(spark) as seen:
         assert_rows(all_jobs()["teammate_shared_cells"](spark, folder), [("m", 0, 0, 10_000, 100, 2)])
     assert not sorts_by_participant(seen) and 20 in [stage.numTasks() for stage in seen.stages]
+
+
+def test_a_week_is_read_to_digest_file_and_measure_its_paths_and_no_more(spark, folder_of, warehouse):
+    arrived = spark.read.parquet(f"{duels(spark, folder_of)}/telemetry.parquet").selectExpr(
+        "*", "TIMESTAMP_NTZ '2025-03-04 12:00:00' AS registered_at"
+    )
+    with watched(spark) as seen:
+        totals = refresh_weekly(warehouse, arrived)
+    assert sum(stage.inputRecords() for stage in seen.stages) < 3.5 * 20_000
+    assert_rows(totals.groupBy("samples", "tics", "dist").count(), [(100, 99, 99.0, 200)])
+
+
+def test_a_period_that_overfills_over_two_weeks_is_cut_among_nulls_and_repeats(spark, configure, warehouse):
+    configure({MIN_ROWS_TO_SPLIT: "50"})
+    rows = [("1", "stuck", 7, float(x), 0.0, f"2025-03-{10 if x % 2 else 3:02}") for x in range(80)]
+    rows += [("2", name, tic, 0.0, 0.0, "2025-03-03") for name, tic in [(None, 1), ("a", None), ("b", 1), ("b", 1)]]
+    columns = "tel_id string, participant_id string, tic int, pos_x double, pos_y double, registered_at string"
+    with watched(spark) as seen:
+        totals = refresh_weekly(warehouse, spark.createDataFrame(rows, columns))
+    first, second = date(2025, 3, 3), date(2025, 3, 10)
+    stuck = [(first, "stuck", 40, 0, 78.0), (second, "stuck", 80, 0, 79.0)]
+    assert_rows(totals, [*stuck, (first, "a", 1, None, None), (first, "b", 2, 0, 0.0)])
+    assert "rangepartitioning(participant_id" in seen.plans

@@ -91,6 +91,19 @@ def measure(rows: DataFrame, keys: Sequence[str], clock: str, width: int = SLICE
     return sizes
 
 
+def measure_parts(sizes: DataFrame, part: str, keys: Sequence[str], clock: str) -> dict:
+    """The ``measure`` of each ``part`` of a table, given the ``size`` of its sequences, of one stretch each."""
+    totals = sizes.groupBy(part).sum("size").collect()
+    measures = {name: {"of": [*keys, clock, SLICE_WIDTH], "rows": rows, "longest": []} for name, rows in totals}
+    large = sizes.where(F.col("size") > _min_rows_to_split(sizes)).dropna(subset=list(keys))
+    ranked = large.withColumn("_place", F.row_number().over(Window.partitionBy(part).orderBy(F.desc("size"))))
+    largest = ranked.where(F.col("_place") <= PARTS_PER_TASK * shuffle_partitions(sizes.sparkSession))
+    for name, *sequence in largest.select(part, *keys, "size").collect():
+        measures[name]["longest"].append(sequence)
+        measures[name]["fullest"] = max(measures[name].get("fullest", 0), sequence[-1])
+    return measures
+
+
 def _stored_measure(rows: DataFrame, keys: Sequence[str], clock: str, width: int) -> dict | None:
     stored = json.loads(rows.schema[keys[0]].metadata.get(MEASURED, "{}"))
     return stored if stored.get("of") == [*keys, clock, width] else None

@@ -172,10 +172,13 @@ class History(State):
         record(change, batch, {self.name: rows})
         return self.recall(change, change.last_appended(self.name), batch)
 
-    def recall(self, change: Change, rows: DataFrame, batch: int) -> DataFrame:
-        """As ``add``, but leaving it to the caller which of the new rows to store."""
+    def recall(self, change: Change, rows: DataFrame, batch: int, touched: DataFrame | None = None) -> DataFrame:
+        """As ``add``, but leaving it to the caller which of the new rows to store.
+
+        A caller that knows their distinct keys spares a pass over the rows by giving them as ``touched``.
+        """
         index, key, rows = self.index.name, list(self.key), in_batch(rows, batch)
-        touched = rows.select(*key).distinct()
+        touched = rows.select(*key).distinct() if touched is None else touched.select(*key)
         if index not in change:
             record(change, batch, {index: touched})
             return rows

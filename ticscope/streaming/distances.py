@@ -8,17 +8,19 @@ each batch only its recent samples.
 
 from __future__ import annotations
 
+import json
 from datetime import date
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticscope.functions.numbers import wide
-from ticscope.operators.sequences import clock_slice
+from ticscope.operators.sequences import MEASURED, clock_slice, measure_parts
 from ticscope.operators.trajectories import SESSIONS, Track, join_pieces, path_lengths
 from ticscope.schema import TELEMETRY
+from ticscope.session import materialize
 from ticscope.sources.tables import open_model, open_target
 from ticscope.sources.warehouse import Change, Warehouse
 from ticscope.streaming.batches import BATCH, History, KeyedTable, State, catch_up, in_batch, read_stream, record
@@ -65,10 +67,17 @@ def update_movement(change: Change, samples: DataFrame, batch: int) -> None:
     _recompute(change, STREAMED, STREAMED.points.add(change, _as_points(samples), batch), batch)
 
 
-def _week_digests(samples: DataFrame) -> list[list[int]]:
+def _weekly_periods(samples: DataFrame) -> DataFrame:
+    """Per week and period that it adds to: the new ``samples``, a sum of their hashes, and the ``size`` so far."""
+    digest = F.sum(wide(F.xxhash64(*SESSIONS.keys, *SESSIONS.path_order))).alias("digest")
+    placed = samples.withColumn("period", clock_slice("tic"))
+    added = placed.groupBy(BATCH, *PERIOD_KEY).agg(F.count("*").alias("samples"), digest)
+    return added.withColumn("size", F.sum("samples").over(Window.partitionBy(*PERIOD_KEY).orderBy(BATCH)))
+
+
+def _week_digests(periods: DataFrame) -> list[list[int]]:
     """Each week in order, with the number of its samples and a sum of their hashes."""
-    digest = F.sum(wide(F.xxhash64(*SESSIONS.keys, *SESSIONS.path_order)))
-    return sorted(list(map(int, week)) for week in samples.groupBy(BATCH).agg(F.count("*"), digest).collect())
+    return sorted(list(map(int, week)) for week in periods.groupBy(BATCH).sum("samples", "digest").collect())
 
 
 def refresh_weekly(warehouse: Warehouse, samples: DataFrame, until: date | None = None) -> DataFrame:
@@ -76,13 +85,15 @@ def refresh_weekly(warehouse: Warehouse, samples: DataFrame, until: date | None
 
     Each applied calendar week is stored with a digest of its samples. The first week whose digest
     is new or has changed, as that of a week that was still open has, is applied afresh with all
-    that follow. Weeks that are not over by ``until`` are left out.
+    that follow. Weeks that are not over by ``until`` are left out. The pass that takes the digests
+    also tells which periods each week touches and how large they are, so no week has to count them.
     """
     before, day, monday = warehouse.snapshot(), F.to_date("registered_at"), F.col(BATCH)
     arrived = samples.withColumn(BATCH, (F.unix_date(day) - F.weekday(day)).cast("long"))
     if until is not None:
         arrived = arrived.where(monday + 7 <= F.unix_date(F.lit(until)))
-    weeks, applied = _week_digests(arrived), before.notes.get(_APPLIED_WEEKS, [])
+    periods = materialize(_weekly_periods(arrived))
+    weeks, applied = _week_digests(periods), before.notes.get(_APPLIED_WEEKS, [])
     standing = len(list(takewhile(lambda both: both[0] == both[1], zip(weeks, applied))))
 
     def rewind(change: Change, kept: int) -> None:
@@ -95,13 +106,16 @@ def refresh_weekly(warehouse: Warehouse, samples: DataFrame, until: date | None
         points = _as_points(arrived.where(monday >= weeks[standing][0]), BATCH)
         filed = before.new_folder(WEEKLY.points.name)
         points.withColumn("week", monday).write.partitionBy("week").parquet(filed)
+        measures = measure_parts(periods.where(monday >= weeks[standing][0]), BATCH, PERIOD_KEY, _PERIOD_TRACK.clock)
         for kept, week in enumerate(weeks[standing:], standing):
             batch = week[0]
             with warehouse.change() as change:
                 rewind(change, kept)
                 change.adopt(WEEKLY.points.name, points.schema, [f"{filed}/week={batch}"])
-                affected = WEEKLY.points.recall(change, change.last_appended(WEEKLY.points.name), batch)
-                _recompute(change, WEEKLY, affected, batch)
+                new, touched = change.last_appended(WEEKLY.points.name), periods.where(monday == batch)
+                affected = WEEKLY.points.recall(change, new, batch, touched)
+                measured = affected.withMetadata(PERIOD_KEY[0], {MEASURED: json.dumps(measures[batch])})
+                _recompute(change, WEEKLY, measured, batch)
                 change.notes[_APPLIED_WEEKS].append(week)
     elif standing < len(applied):
         with warehouse.change() as change:
